@@ -1,0 +1,164 @@
+"""Betweenness centrality, to find the accounts that bridge otherwise separate groups.
+
+This is the method of Brandes, "A faster algorithm for betweenness centrality" (2001), with many sources
+searched at once: a table per distance holds the shortest-path counts, and dependencies flow back through
+the same tables. Nodes with a single partner are folded into that partner beforehand, so the customers
+who only pay a hub are never paired with those who are only paid by it.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from muletrace.functions.hashing import uniform
+from muletrace.operators.relational import skew_join, union_all
+from muletrace.sources.scratch import materialize, materialize_counted, materialize_measured, release
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The nodes first ``reached`` at one distance from each source, and those of them searched onward."""
+
+    reached: DataFrame
+    expanded: DataFrame
+
+
+def betweenness(
+    nodes: DataFrame, edges: DataFrame, work_per_edge: int | None = None, sources_per_pass: int = 1_000_000
+) -> DataFrame:
+    """Each ``node`` with its ``betweenness`` in the directed, unweighted graph; not normalised.
+
+    The result is exact unless ``work_per_edge`` is given. Then, at any distance where the searches would
+    together follow more than that many times the graph's edges, only a sample of the expensive ones goes
+    on, weighted so that the estimate stays unbiased. Cheap searches always finish.
+
+    Searches run ``sources_per_pass`` at a time, which bounds the intermediate tables.
+    """
+    core, links, link_count, core_count = _fold_leaves(edges)
+    passes = max(1, -(-core_count // sources_per_pass)) if work_per_edge is None else 1
+    budget = None if work_per_edge is None else work_per_edge * link_count
+    totals = nodes.selectExpr("node", "0D AS betweenness")
+    for number in range(passes):
+        sources = core.where(F.pmod(F.xxhash64("node"), F.lit(passes)) == number)
+        levels = _search(sources, links, budget)
+        loads = _flow_back(levels, links)
+        summed = union_all([totals, *_credits(loads, sources)]).groupBy("node")
+        updated = materialize(summed.agg(F.sum("betweenness").alias("betweenness")), "betweenness")
+        release(totals, *loads, *(table for level in levels for table in (level.reached, level.expanded)))
+        totals = updated
+    release(core, links)
+    return totals
+
+
+def _fold_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+    """The nodes with several partners, the links between them, and how many there are of both.
+
+    A node stands for ``senders`` starting points and ``receivers`` end points of paths: itself and its
+    leaves. ``both_ways`` counts the leaves that are both.
+    """
+    seen = edges.where("src != dst").selectExpr(
+        "stack(2, src, dst, true, dst, src, false) AS (node, partner, outgoing)"
+    )
+    partners = materialize(
+        seen.groupBy("node", "partner").agg(
+            F.expr("bool_or(outgoing) AS pays"), F.expr("bool_or(NOT outgoing) AS is_paid")
+        ),
+        "bridge-partners",
+    )
+    kinds = partners.groupBy("partner").agg((F.count("*") == 1).alias("is_leaf"))
+    core, core_count = materialize_counted(
+        skew_join(partners, kinds, "partner")
+        .groupBy("node")
+        .agg(
+            F.count("*").alias("partners"),
+            F.expr("1 + count_if(is_leaf AND is_paid) AS senders"),
+            F.expr("1 + count_if(is_leaf AND pays) AS receivers"),
+            F.expr("count_if(is_leaf AND pays AND is_paid) AS both_ways"),
+            F.expr("count_if(NOT is_leaf AND pays) AS onward"),
+        )
+        .where("partners > 1"),
+        "bridge-core",
+    )
+    from_core = skew_join(partners.where("pays"), core.select("node"), "node", "left_semi")
+    targets = core.selectExpr("node AS next", "receivers AS next_receivers", "onward AS next_onward")
+    links, link_count = materialize_counted(
+        skew_join(from_core.selectExpr("node", "partner AS next"), targets, "next"), "bridge-links"
+    )
+    release(partners)
+    return core, links, link_count, core_count
+
+
+def _search(sources: DataFrame, links: DataFrame, budget: int | None) -> list[_Level]:
+    """Breadth-first search from all ``sources``; ``chance`` is how likely a search was to get this far."""
+    frontier = sources.selectExpr(
+        "node AS source", "senders", "1D AS chance", "node", "receivers", "onward", "1D AS paths"
+    )
+    levels: list[_Level] = []
+    while True:
+        reached, measured = materialize_measured(frontier, "bridge-level", work=F.sum("onward"))
+        work = measured["work"] or 0
+        levels.append(_Level(reached, reached if budget is None or work <= budget else _thin(reached, budget)))
+        if not work:
+            return levels
+        visited = union_all(level.reached.select("source", "node") for level in levels)
+        frontier = (
+            skew_join(levels[-1].expanded, links, "node")
+            .groupBy("source", F.col("next").alias("node"))
+            .agg(
+                F.max("senders").alias("senders"),
+                F.max("chance").alias("chance"),
+                F.max("next_receivers").alias("receivers"),
+                F.max("next_onward").alias("onward"),
+                F.sum("paths").alias("paths"),
+            )
+            .join(visited, ["source", "node"], "left_anti")
+        )
+
+
+def _thin(reached: DataFrame, budget: int) -> DataFrame:
+    """Spend up to half the budget on all cheap searches, and half on a sample of the expensive ones."""
+    searches, count = materialize_counted(
+        reached.groupBy("source", "senders", "chance").agg(F.sum("onward").alias("work")), "bridge-work"
+    )
+    expensive = F.col("work") > budget / (2 * count)
+    # Dividing by the chance also counts the searches that an earlier sample stands for.
+    demand = searches.where(expensive).agg(F.expr("sum(work / chance * senders)")).first()[0]
+    fair_chance = F.least("chance", F.col("senders") * (budget / (2 * demand)))
+    chances = searches.select("source", F.when(expensive, fair_chance).otherwise(F.col("chance")).alias("chance"))
+    survivors = chances.where(uniform("source", seed=0) < F.col("chance"))
+    expanded = materialize(skew_join(reached.drop("chance"), survivors, "source"), "bridge-sample")
+    release(searches)
+    return expanded
+
+
+def _flow_back(levels: list[_Level], links: DataFrame) -> list[DataFrame]:
+    """Per distance, the ``load`` on each shortest path to a node: the end points at or beyond that node."""
+    loads: list[DataFrame] = []
+    for level in reversed(levels):
+        parts = level.reached.selectExpr(
+            "source", "node", "senders", "chance", "paths", "receivers / chance / paths AS load"
+        )
+        if loads:
+            steps = skew_join(level.expanded.select("source", "node"), links.select("node", "next"), "node")
+            beyond = loads[-1].selectExpr("source", "node AS next", "load")
+            passed_back = skew_join(steps, beyond, ["source", "next"]).drop("next")
+            kept = (F.max(name).alias(name) for name in ("senders", "chance", "paths"))
+            summed = parts.unionByName(passed_back, allowMissingColumns=True).groupBy("source", "node")
+            parts = materialize(summed.agg(*kept, F.sum("load").alias("load")), "bridge-load")
+        loads.append(parts)
+    return loads[::-1]
+
+
+def _credits(loads: list[DataFrame], sources: DataFrame) -> list[DataFrame]:
+    """Credit each node with the paths that go on past it."""
+    # The rounding error of load * paths must not credit a node that no path goes past.
+    beyond = "IF(load * paths * chance < 1 + 1e-12, 0, load * paths - 1 / chance)"
+    at_sources = loads[0].join(sources.select("node", "both_ways"), "node")
+    return [
+        # A source lies between its own leaves and everything that it reaches, but no leaf pairs with itself.
+        at_sources.selectExpr("node", f"(senders - 1) * {beyond} - both_ways AS betweenness"),
+        *(load.selectExpr("node", f"senders * {beyond} AS betweenness") for load in loads[1:]),
+    ]
