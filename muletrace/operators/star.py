@@ -63,9 +63,9 @@ def last_complete_step(tx: DataFrame) -> int:
 
 
 def date_dimension(spark: SparkSession, last_step: int) -> DataFrame:
-    """Calendar time for every step from 1 to ``last_step``, also for hours without transactions."""
+    """Calendar time for steps 1 to ``last_step``, hours without transactions included, in one partition."""
     return (
-        spark.range(1, last_step + 1)
+        spark.range(1, last_step + 1, numPartitions=1)
         .selectExpr("int(id) AS date_key")
         .withColumns(
             {

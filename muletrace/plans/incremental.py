@@ -11,6 +11,7 @@ from muletrace.operators.accounts import distinct_accounts
 from muletrace.operators.cleaning import has_both_accounts
 from muletrace.operators.feed import new_transactions, unusable_rows
 from muletrace.operators.relational import skew_join
+from muletrace.plans.detection import Detection, Network
 from muletrace.plans.star_schema import DIM_DATE
 from muletrace.rules import FLAGS
 from muletrace.session import concurrently
@@ -38,6 +39,27 @@ class Store:
         self.unusable = Table(f"{folder}/quarantine/unusable", schemas.REJECTED_TRANSACTION)
         self.unexportable = Table(f"{folder}/quarantine/unexportable", schemas.REJECTED_TRANSACTION)
 
+    def seed(self, network: Network) -> None:
+        """Start all tables from a network's transactions and accounts, in place of what they held."""
+        concurrently(
+            network.tx.sparkSession,
+            lambda: self.seed_accounts(network.nodes),
+            lambda: self.seed_transactions(network.tx),
+            lambda: self.seed_facts(network.tx),
+            lambda: self.community_stats.replace(communities.community_statistics(network.community_flows)),
+            lambda: self.scores.replace(Detection(network).scores),
+        )
+
+    def update(self, feed: DataFrame) -> DataFrame:
+        """Bring all tables up to date with ``feed``, and list the scores that are new or changed."""
+        nodes = self.merge_accounts(feed).drop("is_new")
+        merged = self.merge_transactions(feed)
+        # The stored version of each delivered id, so that a replay with other values changes nothing.
+        accepted = materialize(merged.join(feed.select("tx_id").distinct(), "tx_id", "left_semi"), "accepted")
+        self.backfill_facts(accepted)
+        self.refresh_community_stats(merged, nodes, accepted)
+        return self.refresh_scores(Detection(Network(merged, nodes)).scores)
+
     def seed_accounts(self, nodes: DataFrame) -> DataFrame:
         """Start the account table from ``nodes``, none of which counts as new."""
         return self.accounts.replace(nodes.withColumn("is_new", F.lit(0)))
@@ -46,6 +68,16 @@ class Store:
         """Start the transaction table from ``tx``, which belongs to no batch."""
         return self.transactions.replace(tx.withColumn("batch_no", F.lit(None).cast("int")))
 
+    def seed_facts(self, tx: DataFrame) -> DataFrame:
+        """Start the fact table and its date dimension from ``tx``."""
+        spark = tx.sparkSession
+        facts, _ = concurrently(
+            spark,
+            lambda: self.facts.replace(star.dated_transactions(tx)),
+            lambda: self.dates.replace(star.date_dimension(spark, star.last_complete_step(tx))),
+        )
+        return facts
+
     def merge_accounts(self, feed: DataFrame) -> DataFrame:
         """Add the unknown accounts of usable feed rows, without a community; return all accounts."""
         offered = distinct_accounts(feed.where(has_both_accounts())).selectExpr(
@@ -87,7 +119,7 @@ class Store:
         )
         after = materialize(recounted, "facts-after")
         last_step = after.agg(F.max("last_step")).first()[0] or 0
-        self.dates.replace(star.date_dimension(spark, last_step).coalesce(1))
+        self.dates.replace(star.date_dimension(spark, last_step))
         return (
             after.join(before, "date", "left")
             .fillna(0, ["rows_before"])

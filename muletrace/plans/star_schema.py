@@ -63,7 +63,7 @@ class StarSchema:
 
     def write_dates(self, tx: DataFrame) -> DataFrame:
         """The date dimension, as one file."""
-        return self.dates.replace(star.date_dimension(tx.sparkSession, star.last_complete_step(tx)).coalesce(1))
+        return self.dates.replace(star.date_dimension(tx.sparkSession, star.last_complete_step(tx)))
 
     def write_facts(self, tx: DataFrame, cashout_legs: DataFrame) -> DataFrame:
         """The fact table, with a folder per date, and the type dimension that its keys come from.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muletrace.operators import cleaning, communities, feed, star
+from muletrace.operators import cleaning, communities, feed
 from muletrace.operators.accounts import distinct_accounts
 from muletrace.plans.detection import Detection, Network
 from muletrace.plans.incremental import Store
@@ -76,7 +76,7 @@ def fact_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed to a fact table stored by date, and report each date's rows before and after."""
     tx = read_transactions(spark, data_dir)
     store = Store(scratch_path(spark, "store"))
-    store.facts.replace(star.dated_transactions(tx))
+    store.seed_facts(tx)
     return store.backfill_facts(read_feed(spark, data_dir), loaded=tx)
 
 
