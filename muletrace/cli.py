@@ -15,6 +15,7 @@ from muletrace.plans.export import BatchedExport
 from muletrace.plans.incremental import Store
 from muletrace.plans.star_schema import StarSchema, build_from_csv
 from muletrace.queries.catalog import all_queries
+from muletrace.queries.runs import OUTPUT_DIR
 from muletrace.session import build_session
 from muletrace.sources.schemas import ACCOUNT_NODE, FEED, TRANSACTION
 from muletrace.sources.scratch import clear_scratch, scratch_path
@@ -41,7 +42,7 @@ _HELP = {
     "store": "folder of the tables that are kept current",
     "data": "folder with the five input tables",
     "--nodes": "Parquet table of account_id and community_id (default: find communities by Louvain)",
-    "--output": "folder to write the result to (default: show its first rows)",
+    "--output": "folder for the result and the tables that the query stores (default: show the first rows)",
 }
 
 
@@ -113,11 +114,12 @@ def stream_associates(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a data folder."""
-    result = all_queries()[args.name](spark, args.data)
+    job = all_queries()[args.name]
     if args.output:
-        publish(result, f"{args.output}/{args.name}")
+        spark.conf.set(OUTPUT_DIR, args.output)
+        publish(job(spark, args.data), f"{args.output}/results/{args.name}")
     else:
-        result.show(truncate=False)
+        job(spark, args.data).show(truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

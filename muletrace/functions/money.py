@@ -1,4 +1,8 @@
-"""Sums of money that are exact to the cent, whatever order the rows are added in."""
+"""Sums of money that are exact to the cent, whatever order the rows are added in.
+
+An amount is split into whole blocks and the cents left over, and the two are summed as whole numbers. That
+costs far less than summing wide decimals, and unlike a single sum of cents it can take trillions of rows.
+"""
 
 from __future__ import annotations
 
@@ -7,21 +11,28 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Cents in a 64-bit integer would overflow at about a trillion ordinary transactions.
-MONEY = "decimal(38,2)"
+# A power of two, so that splitting a double by it rounds nothing.
+_BLOCK = 2**13
 
 
-def exact_sum(amount: str, where: Column | None = None) -> Column:
-    """Decimal sum of column ``amount`` over the rows that meet ``where``; skips nulls, 0 over nothing."""
-    cents = F.col(amount).cast(MONEY)
-    return F.coalesce(F.sum(cents if where is None else F.when(where, cents)), F.lit(0))
+def money_sum(amount: str, where: Column | None = None) -> Column:
+    """Sum of column ``amount`` over the rows that meet ``where``, as a double; skips nulls, 0 over nothing."""
+    blocks, cents = _summed_parts(amount, where)
+    return F.coalesce((blocks * (100 * _BLOCK) + cents) / 100, F.lit(0.0))
 
 
-def money_sum(amount: str, where: Column | None = None) -> Column:
-    """``exact_sum`` as a double, the type in which money is stored and reported."""
-    return exact_sum(amount, where).cast("double")
+def exact_sum(amount: str, where: Column | None = None) -> Column:
+    """``money_sum`` as a decimal, for totals that are compared or added up further."""
+    blocks, cents = _summed_parts(amount, where)
+    return F.coalesce(blocks.cast("decimal(28,0)") * _BLOCK + cents * F.lit(Decimal("0.01")), F.lit(0))
 
 
 def exceeds_multiple(amount: str, factor: float, other: str) -> Column:
     """Whether one decimal column is strictly above ``factor`` times another, without binary rounding."""
     return F.col(amount) > F.col(other) * F.lit(Decimal(str(factor)))
+
+
+def _summed_parts(amount: str, where: Column | None) -> list[Column]:
+    blocks = F.expr(f"({amount} - {amount} % {_BLOCK}) / {_BLOCK}")
+    cents = F.expr(f"bigint({amount} % {_BLOCK} * 100 + signum({amount}) / 2)")
+    return [F.sum(part if where is None else F.when(where, part)) for part in (blocks, cents)]

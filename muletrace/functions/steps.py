@@ -49,6 +49,6 @@ def time_bucket(step: Column, width: int) -> Column:
     return F.floor(step / width)
 
 
-def time_buckets(first_step: Column, width: int) -> Column:
-    """The one or two buckets touched by the ``width`` hours that start at ``first_step``."""
-    return F.sequence(time_bucket(first_step, width), time_bucket(first_step + (width - 1), width))
+def time_buckets(first_step: Column, last_step: Column, width: int) -> Column:
+    """The buckets of ``width`` hours that the steps from ``first_step`` to ``last_step`` fall in."""
+    return F.sequence(time_bucket(first_step, width), time_bucket(last_step, width))

@@ -1,0 +1,136 @@
+"""Shortest-path searches on a graph that is small enough to broadcast, with the sources shared out.
+
+Even a small graph can have billions of connected pairs. Here they exist only as arrays inside a task, and
+nothing but one sum per node and task is shuffled.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from muletrace.graph.betweenness.core import Core
+
+# The search code travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SOURCES_PER_TASK = 4096
+# Searches run side by side in a task within these bounds on their cells and on the links that they follow.
+_MAX_CELLS = 2**26
+_MAX_LINKS = 2**22
+
+
+class _Graph(NamedTuple):
+    """Nodes by position in ``numbers``. Node i links to ``targets[offsets[i]:offsets[i + 1]]``."""
+
+    numbers: np.ndarray
+    receivers: np.ndarray
+    offsets: np.ndarray
+    targets: np.ndarray
+
+
+class _Level(NamedTuple):
+    """The pairs of ``search`` and ``node`` at one distance. Links run from ``tails`` here to later ``heads``."""
+
+    search: np.ndarray
+    node: np.ndarray
+    paths: np.ndarray
+    chance: np.ndarray
+    tails: np.ndarray
+    heads: np.ndarray
+
+
+def paths_through(core: Core, allowance: float) -> DataFrame:
+    """Each ``node`` on a shortest path with ``paths_through``, its summed share of all of them."""
+    shared = core.nodes.sparkSession.sparkContext.broadcast(tuple(_as_arrays(core)))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graph = _Graph(*shared.value)
+        for batch in batches:
+            totals = _search_all(graph, allowance, *(column.to_numpy() for column in batch.columns))
+            credited = np.flatnonzero(totals)
+            yield pa.record_batch({"node": graph.numbers[credited], "paths_through": totals[credited]})
+
+    tasks = max(1, math.ceil(core.node_count / _SOURCES_PER_TASK))
+    sources = core.nodes.select("node", "senders", "draw").repartition(tasks, "node")
+    partial_sums = sources.mapInArrow(search, "node long, paths_through double")
+    return partial_sums.groupBy("node").agg(F.sum("paths_through").alias("paths_through"))
+
+
+def _as_arrays(core: Core) -> _Graph:
+    def by_node(rows: DataFrame, value: str) -> list[np.ndarray]:
+        return [column.to_numpy() for column in rows.select("node", value).toArrow().sort_by("node").columns]
+
+    numbers, receivers = by_node(core.nodes, "receivers")
+    tails, heads = by_node(core.links, "next")
+    offsets = np.append(np.searchsorted(tails, numbers), len(tails))
+    return _Graph(numbers, receivers, offsets, np.searchsorted(numbers, heads))
+
+
+def _search_all(
+    graph: _Graph, allowance: float, numbers: np.ndarray, senders: np.ndarray, draws: np.ndarray
+) -> np.ndarray:
+    """Every node's share of the shortest paths that start at the given sources."""
+    size, sources = len(graph.numbers), np.searchsorted(graph.numbers, numbers)
+    abreast = max(1, min(len(sources), _MAX_CELLS // size))
+    visited, totals = np.zeros(abreast * size, dtype=bool), np.zeros(size)
+    first = 0
+    while first < len(sources):
+        block = slice(first, first + abreast)
+        levels = _search(graph, visited, sources[block], senders[block] * allowance, draws[block])
+        if levels is None:
+            abreast //= 2
+            visited.fill(False)
+            continue
+        _flow_back(graph, levels, senders[block], totals)
+        for level in levels:
+            visited[level.search * size + level.node] = False
+        first += abreast
+    return totals
+
+
+def _search(
+    graph: _Graph, visited: np.ndarray, sources: np.ndarray, allowances: np.ndarray, draws: np.ndarray
+) -> list[_Level] | None:
+    """Breadth-first search, with a cell of ``visited`` per search and node; None if fewer must run at once."""
+    size, levels, followed = len(graph.numbers), [], 0
+    cells = np.arange(len(sources)) * size + sources
+    paths, chance = np.ones(len(cells)), np.ones(len(cells))
+    while len(cells):
+        visited[cells] = True
+        search, node = np.divmod(cells, size)
+        onward = graph.offsets[node + 1] - graph.offsets[node]
+        work = np.bincount(search, onward, len(sources))
+        next_chance = np.minimum(chance, allowances / np.maximum(work, 1))
+        onward *= (draws < next_chance)[search]
+        followed += onward.sum()
+        if followed > _MAX_LINKS and len(sources) > 1:
+            return None
+
+        tails = np.repeat(np.arange(len(cells)), onward)
+        links = np.arange(len(tails)) + (graph.offsets[node] - np.cumsum(onward) + onward)[tails]
+        ends = (cells - node)[tails] + graph.targets[links]
+        unvisited = ~visited[ends]
+        cells, heads = np.unique(ends[unvisited], return_inverse=True)
+        levels.append(_Level(search, node, paths, chance[search], tails[unvisited], heads))
+        paths, chance = np.bincount(heads, paths[levels[-1].tails]), next_chance
+    return levels
+
+
+def _flow_back(graph: _Graph, levels: list[_Level], senders: np.ndarray, totals: np.ndarray) -> None:
+    """Add to ``totals`` the paths that go on past each node. A source lies only on those of its leaves."""
+    load = np.zeros(0)
+    for distance, level in reversed(list(enumerate(levels))):
+        receivers = graph.receivers[level.node]
+        beyond = np.bincount(level.tails, load[level.heads], len(level.node))
+        starts = senders[level.search] - (distance == 0)
+        np.add.at(totals, level.node, starts * ((receivers - 1) / level.chance + level.paths * beyond))
+        load = receivers / level.chance / level.paths + beyond

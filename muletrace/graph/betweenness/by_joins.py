@@ -1,0 +1,96 @@
+"""Shortest-path searches on a graph of any size: a table per distance, each joined from the one before."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from muletrace.graph.betweenness.core import Core
+from muletrace.operators.relational import skew_join, union_all
+from muletrace.sources.scratch import materialize, materialize_measured, release
+
+_SEARCH = ["source", "senders", "draw", "chance"]
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The nodes first ``reached`` at one distance from each source, and those of them searched onward."""
+
+    reached: DataFrame
+    expanded: DataFrame
+
+
+def paths_through(core: Core, allowance: float, sources_per_pass: int = 1_000_000) -> DataFrame:
+    """Each ``node`` of the core with ``paths_through``, its summed share of all shortest paths.
+
+    Exact searches run ``sources_per_pass`` at a time to bound the tables; an allowance bounds them already.
+    """
+    targets = core.nodes.selectExpr("node AS next", "receivers AS next_receivers", "onward AS next_onward")
+    links = materialize(skew_join(core.links, targets, "next"), "bridge-targets")
+    passes = math.ceil(core.node_count / sources_per_pass) if math.isinf(allowance) else 1
+    totals = core.nodes.selectExpr("node", "0D AS paths_through")
+    for number in range(passes):
+        levels = _search(core.nodes.where(F.floor(F.col("draw") * passes) == number), links, allowance)
+        loads = _flow_back(levels, links)
+        credits = (_credit(load, distance) for distance, load in enumerate(loads))
+        summed = union_all([totals, *credits]).groupBy("node").agg(F.sum("paths_through").alias("paths_through"))
+        totals, previous = materialize(summed, "bridge-totals"), totals
+        release(previous, *loads, *(table for level in levels for table in (level.reached, level.expanded)))
+    release(links)
+    return totals
+
+
+def _search(sources: DataFrame, links: DataFrame, allowance: float) -> list[_Level]:
+    """Breadth-first search from all ``sources``; ``chance`` is how likely a search was to get this far."""
+    frontier = sources.selectExpr(
+        "node AS source", "senders", "draw", "1D AS chance", "node", "receivers", "onward", "1D AS paths"
+    )
+    levels: list[_Level] = []
+    while True:
+        reached, measured = materialize_measured(frontier, "bridge-level", work=F.sum("onward"))
+        work = measured["work"] or 0
+        levels.append(_Level(reached, reached if work <= allowance else _thinned(reached, allowance)))
+        if not work:
+            return levels
+        visited = union_all(level.reached.select("source", "node") for level in levels)
+        frontier = (
+            skew_join(levels[-1].expanded, links, "node")
+            .groupBy(*_SEARCH, "next", "next_receivers", "next_onward")
+            .agg(F.sum("paths"))
+            .toDF(*_SEARCH, "node", "receivers", "onward", "paths")
+            .join(visited, ["source", "node"], "left_anti")
+        )
+
+
+def _thinned(reached: DataFrame, allowance: float) -> DataFrame:
+    """The searches that go on, with their lowered ``chance``."""
+    work = reached.groupBy("source").agg(F.greatest(F.sum("onward"), F.lit(1)).alias("work"))
+    chance = F.least("chance", F.col("senders") * allowance / F.col("work"))
+    going_on = skew_join(reached, work, "source").withColumn("chance", chance).where("draw < chance")
+    return materialize(going_on, "bridge-sample")
+
+
+def _flow_back(levels: list[_Level], links: DataFrame) -> list[DataFrame]:
+    """Per distance, each node with ``beyond``: the end points that one shortest path to it goes on to."""
+    loads: list[DataFrame] = []
+    kept = ("senders", "receivers", "chance", "paths")
+    for level in reversed(levels):
+        load = level.reached.selectExpr("source", "node", *kept, "0D AS beyond")
+        if loads:
+            steps = skew_join(level.expanded.select("source", "node"), links.select("node", "next"), "node")
+            further = loads[-1].selectExpr("source", "node AS next", "receivers / chance / paths + beyond AS beyond")
+            passed_back = skew_join(steps, further, ["source", "next"]).drop("next")
+            parts = load.unionByName(passed_back, allowMissingColumns=True).groupBy("source", "node")
+            summed = parts.agg(*(F.max(name).alias(name) for name in kept), F.sum("beyond").alias("beyond"))
+            load = materialize(summed, "bridge-load")
+        loads.append(load)
+    return loads[::-1]
+
+
+def _credit(load: DataFrame, distance: int) -> DataFrame:
+    """Credit each node with the paths that go on past it. A source lies only on those of its leaves."""
+    starts = "senders" if distance else "(senders - 1)"
+    return load.selectExpr("node", f"{starts} * ((receivers - 1) / chance + paths * beyond) AS paths_through")

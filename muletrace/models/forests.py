@@ -17,6 +17,8 @@ from muletrace.sources.scratch import materialize, materialize_measured
 
 # The last hour of the first 23 days.
 LAST_TRAINING_STEP = 552
+_EXAMPLES_PER_TASK = 500_000
+_MIN_TASKS = 8
 
 
 def fraud_probabilities(
@@ -27,8 +29,8 @@ def fraud_probabilities(
     features = [name for name in described.columns if name not in ("tx_id", "step")]
     known = labels.where("is_fraud IN (0, 1)").selectExpr("tx_id", "is_fraud AS label")
     examples = described.where(F.col("step") <= last_training_step).join(known, "tx_id")
-    scored = _predict(examples, described.where(F.col("step") > last_training_step), features)
-    return scored.selectExpr("tx_id", "probability AS fraud_probability")
+    scored = _predict(examples, described.where(F.col("step") > last_training_step), "tx_id", features)
+    return scored.withColumnRenamed("probability", "fraud_probability")
 
 
 def behaving_like(tx: DataFrame, flagged: DataFrame, min_lift: float = 2.0) -> DataFrame:
@@ -49,7 +51,7 @@ def behaving_like(tx: DataFrame, flagged: DataFrame, min_lift: float = 2.0) -> D
 
     def score(held_out: int) -> DataFrame:
         clean = described.where((half == held_out) & (F.col("label") == 0))
-        return _predict(described.where(half != held_out), clean, features).select("account_id", "probability")
+        return _predict(described.where(half != held_out), clean, "account_id", features)
 
     odds = F.col("probability") / F.greatest(1 - F.col("probability"), F.lit(1e-6))
     return (
@@ -60,11 +62,13 @@ def behaving_like(tx: DataFrame, flagged: DataFrame, min_lift: float = 2.0) -> D
     )
 
 
-def _predict(examples: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add to ``rows`` the ``probability`` of ``label`` 1, as learned from ``examples``."""
-    share = examples.agg(F.avg("label")).first()[0] or 0.0
-    if share in (0.0, 1.0):
-        return rows.withColumn("probability", F.lit(share))
+def _predict(examples: DataFrame, rows: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
+    """The ``key`` of each of the ``rows`` with its ``probability`` of ``label`` 1, learned from ``examples``."""
+    count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if positives in (0, count):
+        return rows.select(key, F.lit(float(positives > 0)).alias("probability"))
+    # Bagging draws by partition and position. Fixing both makes the model depend on the examples alone.
+    arranged = examples.repartition(max(_MIN_TASKS, count // _EXAMPLES_PER_TASK), key).sortWithinPartitions(key)
     vector = array_to_vector(F.array(*features)).alias("features")
     # On a 0/1 label, a regression tree splits as a classification tree does and predicts the share of ones.
     forest = RandomForestRegressor(
@@ -75,4 +79,4 @@ def _predict(examples: DataFrame, rows: DataFrame, features: Sequence[str]) -> D
         featureSubsetStrategy="sqrt",
         seed=1,
     )
-    return forest.fit(examples.select("label", vector)).transform(rows.select("*", vector)).drop("features")
+    return forest.fit(arranged.select("label", vector)).transform(rows.select(key, vector)).drop("features")

@@ -9,7 +9,7 @@ from muletrace.operators.accounts import both_ends
 from muletrace.operators.communities import with_communities
 from muletrace.operators.relational import skew_join, with_membership
 from muletrace.operators.reports import riskiest_accounts
-from muletrace.operators.scoring import fired_signals
+from muletrace.operators.scoring import signal_list
 from muletrace.sources.scratch import materialize
 
 _DETAILS = ("step", "tx_type", "amount")
@@ -17,9 +17,7 @@ _DETAILS = ("step", "tx_type", "amount")
 
 def account_cases(tx: DataFrame, scores: DataFrame, cashout_legs: DataFrame, count: int = 3) -> DataFrame:
     """One row for each of the ``count`` riskiest accounts and each transaction that it takes part in."""
-    few_cases = riskiest_accounts(scores, count).select(
-        "account_id", "risk_score", F.array_join(fired_signals()["signal"], ",").alias("signals")
-    )
+    few_cases = riskiest_accounts(scores, count).select("account_id", "risk_score", signal_list().alias("signals"))
     seen_once = both_ends(tx).where("sent OR name_orig != name_dest")
     dealings = seen_once.join(F.broadcast(few_cases), "account_id")
     others = scores.selectExpr("account_id AS counterparty", "risk_score AS counterparty_score")

@@ -8,6 +8,7 @@ account is spread over many keys and only plausible partners meet. Pairs are lis
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,16 +24,60 @@ _CELL = ["account_id", "bucket", "band"]
 _SLACK = 1e-9
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """The cells that legs are joined on: ``scale`` times the allowed range of hours by ``scale`` bands.
+
+    In larger cells fewer rows are copied to a neighbouring cell, and more are compared within each.
+    """
+
+    rule: CashoutRule
+    scale: int
+
+    def in_own_cell(self, legs: DataFrame) -> DataFrame:
+        """Add each leg's ``bucket`` and ``band``."""
+        bucket = F.lit(0) if self.rule.min_gap is None else time_bucket(F.col("step"), self._hours)
+        return legs.withColumns({"bucket": bucket, "band": self.band("amount")})
+
+    def in_partner_cells(
+        self, rows: DataFrame, is_transfer: Column, step: str, smallest: str, largest: str
+    ) -> DataFrame:
+        """Copy each row to the few cells in which its partners can lie."""
+        min_gap, max_gap = self.rule.min_gap, self.rule.max_gap
+        if min_gap is None:
+            bucket = F.lit(0)
+        else:
+            earliest = F.col(step) + F.when(is_transfer, min_gap).otherwise(-max_gap)
+            bucket = F.explode(time_buckets(earliest, earliest + (max_gap - min_gap), self._hours))
+        bands = self.partner_bands(is_transfer, smallest, largest)
+        return rows.withColumn("bucket", bucket).withColumn("band", F.explode(bands))
+
+    def band(self, amount: str, log_factor: Column | float = 0.0) -> Column:
+        """The band of ``amount`` times e to the ``log_factor``."""
+        width = 0.99 * (math.log1p(self.rule.tolerance) - math.log1p(-self.rule.tolerance))
+        return F.floor((F.log(amount) + log_factor) / (self.scale * width))
+
+    def partner_bands(self, is_transfer: Column, smallest: str, largest: str) -> Column:
+        """All bands that can hold a partner for an amount between ``smallest`` and ``largest``."""
+        below, above = math.log1p(-self.rule.tolerance) - _SLACK, math.log1p(self.rule.tolerance) + _SLACK
+        return F.sequence(
+            self.band(smallest, F.when(is_transfer, below).otherwise(-above)),
+            self.band(largest, F.when(is_transfer, above).otherwise(-below)),
+        )
+
+    @property
+    def _hours(self) -> int:
+        return self.scale * (self.rule.max_gap - self.rule.min_gap + 1)
+
+
 def cashout_pairs(tx: DataFrame, rule: CashoutRule = SPECIFIED.cashout) -> DataFrame:
     """One row per transfer and matching cash-out. Also works on a stream."""
-    legs = _legs(tx)
+    legs, grid = _legs(tx), _Grid(rule, scale=1)
     transfers = legs.where("is_transfer").selectExpr(
         "account_id", "tx_id AS transfer_tx_id", "bigint(step) AS transfer_step", "amount AS transfer_amount"
     )
-    transfers = _in_partner_cells(
-        transfers, F.lit(True), "transfer_step", "transfer_amount", "transfer_amount", rule
-    )
-    cashouts = _in_own_cell(legs.where("NOT is_transfer"), rule)
+    transfers = grid.in_partner_cells(transfers, F.lit(True), "transfer_step", "transfer_amount", "transfer_amount")
+    cashouts = grid.in_own_cell(legs.where("NOT is_transfer"))
     gap = F.col("step") - F.col("transfer_step")
     matches = _in_time(gap, rule) & _similar(F.col("transfer_amount"), F.col("amount"), rule)
     return skew_join(cashouts, transfers, _CELL, where=matches).select(
@@ -53,18 +98,18 @@ def matched_legs(tx: DataFrame, rule: CashoutRule = SPECIFIED.cashout) -> DataFr
     A band is narrower than the range of amounts that match any one leg. So if anything in one hour and
     band matches, its smallest or largest amount does, and those two stand for all the others.
     """
-    legs = _in_own_cell(_legs(tx), rule)
+    legs, grid = _legs(tx), _Grid(rule, scale=4)
     extremes = (
         legs.groupBy(
             "account_id",
-            "band",
+            _Grid(rule, scale=1).band("amount").alias("narrow_band"),
             F.col("is_transfer").alias("of_transfers"),
             F.col("step").cast("long").alias("other_step"),
         )
         .agg(F.min("amount").alias("smallest"), F.max("amount").alias("largest"))
         .withColumn("is_transfer", ~F.col("of_transfers"))
     )
-    partners = _in_partner_cells(extremes, F.col("of_transfers"), "other_step", "smallest", "largest", rule)
+    partners = grid.in_partner_cells(extremes, F.col("of_transfers"), "other_step", "smallest", "largest")
 
     def similar_to(other: str) -> Column:
         as_cashout = _similar(F.col(other), F.col("amount"), rule)
@@ -73,7 +118,8 @@ def matched_legs(tx: DataFrame, rule: CashoutRule = SPECIFIED.cashout) -> DataFr
 
     gap = F.expr("IF(of_transfers, step - other_step, other_step - step)")
     matches = _in_time(gap, rule) & (similar_to("smallest") | similar_to("largest"))
-    return skew_join(legs, partners, [*_CELL, "is_transfer"], "left_semi", matches).drop("bucket", "band")
+    matched = skew_join(grid.in_own_cell(legs), partners, [*_CELL, "is_transfer"], "left_semi", matches)
+    return matched.drop("bucket", "band")
 
 
 def with_pair_counts(matched: DataFrame, rule: CashoutRule = SPECIFIED.cashout) -> DataFrame:
@@ -90,7 +136,7 @@ def with_pair_counts(matched: DataFrame, rule: CashoutRule = SPECIFIED.cashout)
     points = alike.where("NOT is_transfer").withColumns(
         {
             "hour": F.col("step").cast("long"),
-            "band": _band(F.col("amount"), rule),
+            "band": _Grid(rule, scale=1).band("amount"),
             "position": F.col("amount"),
             "tie_break": F.lit(0),
             "opens": F.lit(0),
@@ -139,39 +185,6 @@ def _in_time(gap: Column, rule: CashoutRule) -> Column:
     return gap <= rule.max_gap if rule.min_gap is None else gap.between(rule.min_gap, rule.max_gap)
 
 
-def _band(amount: Column, rule: CashoutRule, log_factor: Column | float = 0.0) -> Column:
-    """The band of ``amount`` times e to the ``log_factor``."""
-    width = 0.99 * (math.log1p(rule.tolerance) - math.log1p(-rule.tolerance))
-    return F.floor((F.log(amount) + log_factor) / width)
-
-
-def _partner_bands(is_transfer: Column, smallest: str, largest: str, rule: CashoutRule) -> Column:
-    """All bands that can hold a partner for an amount between ``smallest`` and ``largest``."""
-    below, above = math.log1p(-rule.tolerance) - _SLACK, math.log1p(rule.tolerance) + _SLACK
-    return F.sequence(
-        _band(F.col(smallest), rule, F.when(is_transfer, below).otherwise(-above)),
-        _band(F.col(largest), rule, F.when(is_transfer, above).otherwise(-below)),
-    )
-
-
-def _in_own_cell(legs: DataFrame, rule: CashoutRule) -> DataFrame:
-    bucket = F.lit(0) if rule.min_gap is None else time_bucket(F.col("step"), rule.max_gap - rule.min_gap + 1)
-    return legs.withColumns({"bucket": bucket, "band": _band(F.col("amount"), rule)})
-
-
-def _in_partner_cells(
-    rows: DataFrame, is_transfer: Column, step: str, smallest: str, largest: str, rule: CashoutRule
-) -> DataFrame:
-    """Copy each row to the few cells in which its partners can lie."""
-    if rule.min_gap is None:
-        bucket = F.lit(0)
-    else:
-        earliest = F.col(step) + F.when(is_transfer, rule.min_gap).otherwise(-rule.max_gap)
-        bucket = F.explode(time_buckets(earliest, rule.max_gap - rule.min_gap + 1))
-    bands = _partner_bands(is_transfer, smallest, largest, rule)
-    return rows.withColumn("bucket", bucket).withColumn("band", F.explode(bands))
-
-
 def _range_ends(transfers: DataFrame, rule: CashoutRule) -> DataFrame:
     """An opening and a closing event per transfer in every hour and band where its cash-outs can lie."""
     amount, step = F.col("amount"), F.col("step").cast("long")
@@ -184,6 +197,6 @@ def _range_ends(transfers: DataFrame, rule: CashoutRule) -> DataFrame:
 
     return (
         transfers.withColumn("hour", F.explode(F.sequence(step + rule.min_gap, step + rule.max_gap)))
-        .withColumn("band", F.explode(_partner_bands(F.lit(True), "amount", "amount", rule)))
+        .withColumn("band", F.explode(_Grid(rule, scale=1).partner_bands(F.lit(True), "amount", "amount")))
         .select("*", F.inline(F.array(end(1), end(-1))))
     )

@@ -8,10 +8,10 @@ Following every chain of hops would pair all receipts of a hub with all of its p
   later than the last one costs a lap. Hops are in time order, from some starting point, exactly if they
   take less than one lap together.
 * Searches run forward and backward from the anchor and keep only the quickest way to each account and
-  hour. An account is on a cycle where the two meet in time.
+  hour. A hop is on a cycle where the two meet in time.
 
-That yields ``cycle_members`` without listing any path. Cycles are then spelled out only among those
-members, and only along hops that leave enough hops to get home.
+That yields ``cycle_links``, and with them every flag, without listing any path. Only to list or count the
+cycles are they spelled out, along those links alone.
 """
 
 from __future__ import annotations
@@ -28,33 +28,45 @@ from muletrace.sources.scratch import materialize, release
 # Longer than the distance between any two 32-bit steps.
 _LAP = 2**33
 _SEARCH = ["anchor", "anchor_degree", "direction"]
+# Parallel transactions agree in these columns.
+_LINK = ["step", "name_orig", "name_dest"]
 
 
-def cycle_members(tx: DataFrame, degrees: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
-    """The accounts on cycles, once for each anchor that they share a cycle with.
+def cycle_links(tx: DataFrame, degrees: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
+    """Each ``step``, ``name_orig`` and ``name_dest`` that a cycle uses, once per ``anchor`` of such a cycle.
 
-    Returns ``anchor``, ``account_id`` and ``hops_home``, the fewest hops from the account to the anchor
-    along a cycle. ``degrees`` are the account degrees of ``tx`` or of any table that includes it.
+    ``hops_home`` is the fewest hops that one of them takes from the receiver to the anchor. ``degrees``
+    are the account degrees of ``tx`` or of any table that includes it.
     """
-    links = materialize(_relay_links(tx, degrees, rule), "cycle-links")
-    first_hops = links.selectExpr(
-        "account_id AS anchor", "degree AS anchor_degree", "direction", "next", "next_degree", "time"
-    )
-    levels = [_arrivals(first_hops.withColumn("elapsed", F.lit(0).cast("long")), 1)]
+    network = materialize(_relay_network(tx, degrees, rule), "cycle-network")
+    links = network.where("next IS NOT NULL")
+    timetable = network.where("next IS NULL").selectExpr("direction", "account_id", "time AS departure")
+
+    starts = links.selectExpr("*", "account_id AS anchor", "degree AS anchor_degree", "0L AS elapsed")
+    levels = [_taken(starts, 1)]
     for hops in range(2, rule.max_hops):
-        level = _advance(levels[-1], links, hops)
+        arrivals = levels[0] if hops == 2 else _quickest(levels[-1])
+        level = _advance(arrivals, timetable, links, hops)
         hops_left = rule.max_hops - hops
         if 1 < hops_left < hops:
             level = _met_by_opposite_search(level, union_all(levels[:hops_left]))
         levels.append(materialize(level, "cycle-search") if hops_left > 1 else level)
-    members = materialize(_meeting_points(union_all(levels), rule), "cycle-members")
-    release(links, *levels)
-    return members
+    # Every hop of a cycle lies within half its length of the anchor, in one direction or the other.
+    near_anchor = union_all(levels[: (rule.max_hops + 1) // 2])
+    closing = materialize(_closing_links(near_anchor, _quickest(union_all(levels)), rule), "cycle-links")
+    release(network, *levels)
+    return closing
+
+
+def cycle_transactions(tx: DataFrame, links: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
+    """The rows of ``tx`` that are a hop of at least one cycle, given the ``cycle_links``."""
+    return skew_join(_hops(tx, rule), links.select(*_LINK).distinct(), _LINK, "left_semi")
 
 
-def list_cycles(tx: DataFrame, members: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
+def list_cycles(tx: DataFrame, links: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
     """One row per cycle, starting at its earliest hop. Parallel transactions make separate cycles."""
-    return _closed_paths(_hops(tx, rule), members, ["tx_id", "amount"], rule).selectExpr(
+    hops = skew_join(_hops(tx, rule).select(*_LINK, "tx_id", "amount"), links, _LINK)
+    return _closed_paths(hops, ["tx_id", "amount"], rule).selectExpr(
         "path.tx_id AS tx_ids",
         "path.name_orig AS account_ids",
         "size(path) AS hop_count",
@@ -64,14 +76,15 @@ def list_cycles(tx: DataFrame, members: DataFrame, rule: CycleRule = SPECIFIED.c
     )
 
 
-def cycle_routes(tx: DataFrame, members: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
+def cycle_routes(tx: DataFrame, links: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
     """Cycles with the same accounts and hours merged into one row.
 
     Returns ``path``, the hops in time order with ``step``, ``name_orig`` and ``name_dest``, and
     ``cycle_count``, the number of cycles that parallel transactions make of it.
     """
-    bundles = _hops(tx, rule).groupBy("name_orig", "name_dest", "step").agg(F.count("*").alias("parallel"))
-    return _closed_paths(bundles, members, ["parallel"], rule).withColumn(
+    hops = skew_join(_hops(tx, rule).select(*_LINK), links, _LINK)
+    bundles = hops.groupBy(*links.columns).agg(F.count("*").alias("parallel"))
+    return _closed_paths(bundles, ["parallel"], rule).withColumn(
         "cycle_count", F.expr("aggregate(path.parallel, 1L, (product, rows) -> product * rows)")
     )
 
@@ -84,13 +97,6 @@ def cycles_per_account(routes: DataFrame) -> DataFrame:
     )
 
 
-def cycle_transactions(tx: DataFrame, routes: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
-    """The rows of ``tx`` that are a hop of at least one of the ``cycle_routes``."""
-    link = ["name_orig", "name_dest", "step"]
-    used = routes.select(F.inline("path")).select(*link).distinct()
-    return skew_join(_hops(tx, rule), used, link, "left_semi")
-
-
 def _hops(tx: DataFrame, rule: CycleRule) -> DataFrame:
     return tx.where(F.col("step").isNotNull() & (F.col("amount") >= rule.min_amount))
 
@@ -100,77 +106,81 @@ def _wait(arrival: str, departure: str) -> Column:
     return F.expr(f"pmod(bigint({departure}) - {arrival} - 1, {_LAP}) + 1")
 
 
-def _relay_links(tx: DataFrame, degrees: DataFrame, rule: CycleRule) -> DataFrame:
+def _relay_network(tx: DataFrame, degrees: DataFrame, rule: CycleRule) -> DataFrame:
     """Distinct hops between accounts that both send and receive, once as they run and once mirrored.
 
     The mirror image has ``direction`` -1, swapped ends and negated time, so that one join advances the
-    forward and the backward searches together.
+    forward and the backward searches together. The rows without a ``next`` account are the timetable:
+    each hour in which anything leaves an account.
     """
     relays = degrees.where("out_degree > 0 AND in_degree > 0")
-    links = _hops(tx, rule).selectExpr("name_orig AS src", "name_dest AS dst", "bigint(step) AS step")
+    hops = _hops(tx, rule).selectExpr("name_orig AS src", "name_dest AS dst", "bigint(step) AS step")
     for end in ("dst", "src"):
         ranked = relays.selectExpr(f"account_id AS {end}", f"out_degree + in_degree AS {end}_degree")
-        links = skew_join(links, ranked, end)
-    return links.distinct().selectExpr(
+        hops = skew_join(hops, ranked, end)
+    both_ways = hops.selectExpr(
         "stack(2, 1, src, src_degree, dst, dst_degree, step, -1, dst, dst_degree, src, src_degree, -step)"
         " AS (direction, account_id, degree, next, next_degree, time)"
     )
+    departure = ["direction", "account_id", "degree", "time"]
+    link = [*departure, "next"]
+    return both_ways.groupingSets([link, departure], *link).agg(F.min("next_degree").alias("next_degree"))
+
 
+def _taken(links: DataFrame, hops: int) -> DataFrame:
+    """Move the searches along ``links``, except to an account that outranks their anchor."""
+    allowed = links.where("next_degree < anchor_degree OR (next_degree = anchor_degree AND next <= anchor)")
+    position = ["account_id AS previous", "next AS account_id", "time"]
+    return allowed.selectExpr(*_SEARCH, *position, "elapsed", f"{hops} AS hops")
 
-def _arrivals(taken: DataFrame, hops: int) -> DataFrame:
-    """Where the searches stand after the links in ``taken``, unless that account outranks the anchor."""
-    allowed = taken.where("next_degree < anchor_degree OR (next_degree = anchor_degree AND next <= anchor)")
-    return allowed.selectExpr(*_SEARCH, "next AS account_id", "time", "elapsed", f"{hops} AS hops")
 
+def _quickest(taken: DataFrame) -> DataFrame:
+    """One way per search, account, hour and hop count, so that the calendar bounds those into any account."""
+    return taken.groupBy(*_SEARCH, "account_id", "time", "hops").agg(F.min("elapsed").alias("elapsed"))
 
-def _advance(level: DataFrame, links: DataFrame, hops: int) -> DataFrame:
+
+def _advance(arrivals: DataFrame, timetable: DataFrame, links: DataFrame, hops: int) -> DataFrame:
     """Take one more hop. Waiting for an hour comes first, so that each link is taken once per search."""
-    timetable = links.selectExpr("direction", "account_id", "time AS departure").distinct()
     elapsed = F.col("elapsed") + _wait("time", "departure")
     ready = (
-        skew_join(level, timetable, ["direction", "account_id"], where=elapsed < _LAP)
+        skew_join(arrivals, timetable, ["direction", "account_id"], where=elapsed < _LAP)
         .groupBy(*_SEARCH, "account_id", F.col("departure").alias("time"))
         .agg(F.min(elapsed).alias("elapsed"))
     )
-    arrived = _arrivals(skew_join(ready, links, ["direction", "account_id", "time"]), hops)
-    return arrived.groupBy(*_SEARCH, "account_id", "time", "hops").agg(F.min("elapsed").alias("elapsed"))
+    return _taken(skew_join(ready, links, ["direction", "account_id", "time"]), hops)
 
 
 def _met_by_opposite_search(level: DataFrame, near_anchor: DataFrame) -> DataFrame:
     within_reach = near_anchor.selectExpr("anchor", "account_id", "-direction AS direction").distinct()
-    return level.join(within_reach, ["anchor", "account_id", "direction"], "left_semi")
-
-
-def _meeting_points(reached: DataFrame, rule: CycleRule) -> DataFrame:
-    """Accounts where a way out and a way home fit into one lap.
-
-    There is at most one way per direction, hour and hop count, so the calendar bounds each group.
-    """
-    way = F.expr("struct(hops, time * direction AS step, elapsed)")
-    ways = reached.groupBy("anchor", "account_id").agg(
-        F.collect_list(F.when(F.col("direction") == 1, way)).alias("ways_out"),
-        F.collect_list(F.when(F.col("direction") == -1, way)).alias("ways_home"),
-    )
-    closes = (
-        f"out.hops + home.hops BETWEEN {rule.min_hops} AND {rule.max_hops}"
-        f" AND out.elapsed + pmod(home.step - out.step - 1, {_LAP}) + 1 + home.elapsed < {_LAP}"
+    return skew_join(level, within_reach, ["anchor", "account_id", "direction"], "left_semi")
+
+
+def _closing_links(taken: DataFrame, ways: DataFrame, rule: CycleRule) -> DataFrame:
+    """The links in ``taken`` from whose end one of the opposite ``ways`` completes a cycle within the lap."""
+    rest = ways.selectExpr(
+        "anchor",
+        "account_id",
+        "-direction AS direction",
+        "-time AS departure",
+        "elapsed AS rest_elapsed",
+        "hops AS rest_hops",
     )
-    hops_home = F.expr(f"array_min(filter(ways_home, home -> exists(ways_out, out -> {closes})).hops)")
-    met = ways.withColumn("hops_home", hops_home).where("hops_home IS NOT NULL")
-    with_anchors = met.selectExpr(
-        "anchor", "stack(2, account_id, hops_home, anchor, 0) AS (account_id, hops_home)"
+    in_time = F.col("elapsed") + _wait("time", "departure") + F.col("rest_elapsed") < _LAP
+    closes = in_time & F.expr("hops + rest_hops").between(rule.min_hops, rule.max_hops)
+    unmirrored = skew_join(taken, rest, ["anchor", "account_id", "direction"], where=closes).selectExpr(
+        "anchor",
+        "int(time * direction) AS step",
+        "IF(direction = 1, previous, account_id) AS name_orig",
+        "IF(direction = 1, account_id, previous) AS name_dest",
+        "IF(direction = 1, rest_hops, hops - 1) AS hops_home",
     )
-    return with_anchors.groupBy("anchor", "account_id").agg(F.min("hops_home").alias("hops_home"))
+    return unmirrored.groupBy("anchor", *_LINK).agg(F.min("hops_home").alias("hops_home"))
 
 
-def _closed_paths(hops: DataFrame, members: DataFrame, details: Sequence[str], rule: CycleRule) -> DataFrame:
-    """Every cycle once, as a ``path`` of hops in time order that also carry the columns ``details``."""
-    receivers = members.selectExpr("anchor", "account_id AS name_dest", "hops_home")
-    from_members = skew_join(hops, members.selectExpr("anchor", "account_id AS name_orig"), "name_orig")
-    hop_columns = ["step", "name_orig", "name_dest", *details]
-    among_members = skew_join(from_members, receivers, ["anchor", "name_dest"])
-    usable = materialize(among_members.select("anchor", "hops_home", *hop_columns), "cycle-hops")
-    hop = F.struct(*hop_columns)
+def _closed_paths(hops: DataFrame, details: Sequence[str], rule: CycleRule) -> DataFrame:
+    """Every cycle once, as a ``path`` in time order of ``hops``: cycle links that also carry ``details``."""
+    hops = materialize(hops, "cycle-hops")
+    hop = F.struct(*_LINK, *details)
 
     def walked(rows: DataFrame, path: Column, elapsed: Column) -> DataFrame:
         position = [F.col("name_dest").alias("name_orig"), F.col("step").alias("arrival")]
@@ -179,10 +189,10 @@ def _closed_paths(hops: DataFrame, members: DataFrame, details: Sequence[str], r
     elapsed = F.col("elapsed") + _wait("arrival", "step")
     # A cycle that passes its anchor twice is started from the earlier departure only.
     in_order = (elapsed < _LAP) & F.expr("name_orig != anchor OR step > path[0].step")
-    paths = walked(usable.where("name_orig = anchor"), F.array(hop), F.lit(0).cast("long"))
+    paths = walked(hops.where("name_orig = anchor"), F.array(hop), F.lit(0).cast("long"))
     closed = []
     for length in range(2, rule.max_hops + 1):
-        onward = usable.where(F.col("hops_home") <= rule.max_hops - length)
+        onward = hops.where(F.col("hops_home") <= rule.max_hops - length)
         extended = skew_join(paths, onward, ["anchor", "name_orig"], where=in_order)
         paths = walked(extended, F.array_append("path", hop), elapsed)
         if length >= rule.min_hops:

@@ -24,9 +24,10 @@ def draining_payments(tx: DataFrame, rule: DrainRule = SPECIFIED.drain) -> DataF
     receipts = _receipts(tx).where("received IS NOT NULL")
     if rule.min_inflow is not None:
         receipts = receipts.where(F.col("received") >= rule.min_inflow)
-    width = rule.max_gap + 1
+    # With buckets several gaps wide, few receipts have to be copied into a second one.
+    width = 4 * (rule.max_gap + 1)
     largest = _best_receipts(receipts, ["account_id", "received_at"], "received").withColumn(
-        "bucket", F.explode(time_buckets(F.col("received_at"), width))
+        "bucket", F.explode(time_buckets(F.col("received_at"), F.col("received_at") + rule.max_gap, width))
     )
     payments = _payments(tx).withColumn("bucket", time_bucket(F.col("step"), width))
     in_time = (F.col("step") - F.col("received_at")).between(0, rule.max_gap)

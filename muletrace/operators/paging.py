@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.functions.money import money_sum
-from muletrace.operators.relational import top_rows
+from muletrace.operators.relational import top_rows, with_position
 
 PAGE_SIZE = 25_000
 _LARGEST_ID = 2**63 - 1
 
 
+def after_cursor(tx: DataFrame, cursor: int | None) -> DataFrame:
+    """The transactions whose id is above ``cursor``; all of them if it is None."""
+    return tx if cursor is None else tx.where(F.col("tx_id") > cursor)
+
+
 def next_page(tx: DataFrame, cursor: int | None, page_size: int = PAGE_SIZE) -> DataFrame:
     """The ``page_size`` lowest ids above ``cursor``, with ``page_position``; None starts at the beginning.
 
     Only a range of ids that is wide enough to fill the page is read. In a table stored roughly by id,
     Parquet statistics skip the rest, so the cost of a page doesn't grow with the table.
     """
-    remaining = tx if cursor is None else tx.where(F.col("tx_id") > cursor)
+    remaining = after_cursor(tx, cursor)
     span = 4 * page_size
     while (last_id := (cursor or 0) + span) <= _LARGEST_ID:
         nearby = remaining.where(F.col("tx_id") <= last_id)
@@ -29,11 +34,15 @@ def next_page(tx: DataFrame, cursor: int | None, page_size: int = PAGE_SIZE) ->
     return top_rows(remaining, ["tx_id"], page_size, "page_position")
 
 
-def describe_batches(numbered: DataFrame) -> DataFrame:
-    """One log row per ``batch_no`` of transactions that carry their ``position`` in the whole export."""
-    return numbered.groupBy("batch_no").agg(
+def describe_batches(
+    tx: DataFrame, batch_size: int = PAGE_SIZE, batches_done: int = 0, rows_done: int = 0
+) -> DataFrame:
+    """One log row for each batch that ``tx`` falls into along the cursor, numbered on from earlier ones."""
+    numbered = with_position(tx.select("tx_id", "step", "amount"), ["tx_id"], "position")
+    batch_no = F.expr(f"{batches_done} + 1 + (position - 1) div {batch_size}")
+    return numbered.groupBy(batch_no.alias("batch_no")).agg(
         F.count("*").alias("row_count"),
-        F.max("position").alias("total_rows"),
+        (F.max("position") + rows_done).alias("total_rows"),
         F.max("tx_id").alias("last_cursor"),
         F.max("step").alias("max_step"),
         money_sum("amount").alias("total_amount"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from muletrace.functions.money import money_sum
 from muletrace.operators.relational import top_rows, union_all
+from muletrace.operators.scoring import signal_list
 from muletrace.rules import FLAGS, MAX_SCORE, SIGNAL_POINTS, flag_name
 
 BIN_WIDTH = 10
@@ -65,6 +66,14 @@ def valley_threshold(histogram: DataFrame) -> DataFrame:
     )
 
 
+def high_risk(scores: DataFrame) -> DataFrame:
+    """The accounts that reach the ``valley_threshold``, with their ``signals`` and that ``threshold``."""
+    threshold = valley_threshold(score_histogram(scores)).first()["threshold"]
+    return scores.where(F.col("risk_score") >= threshold).select(
+        "account_id", "risk_score", signal_list().alias("signals"), F.lit(threshold).alias("threshold")
+    )
+
+
 def headline_numbers(facts: DataFrame, threshold: DataFrame, rings: DataFrame) -> DataFrame:
     """One row with the dashboard's five key figures; ``threshold`` is the row of ``valley_threshold``."""
     totals = facts.agg(
@@ -78,11 +87,11 @@ def headline_numbers(facts: DataFrame, threshold: DataFrame, rings: DataFrame) -
     return parts.agg(*(F.max(name).alias(name) for name in names))
 
 
-def daily_flagged_volume(facts: DataFrame) -> DataFrame:
-    """``flagged_count`` and ``flagged_volume`` for each date with a flagged transaction."""
+def flagged_volume(facts: DataFrame, period: str) -> DataFrame:
+    """``flagged_count`` and ``flagged_volume`` for each ``period``, date or step, with a flagged transaction."""
     return (
         facts.where("transfer_cashout_flag = 1")
-        .groupBy("date")
+        .groupBy(period)
         .agg(F.count("*").alias("flagged_count"), money_sum("amount").alias("flagged_volume"))
     )
 

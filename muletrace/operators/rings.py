@@ -58,6 +58,20 @@ def member_turnover(tx: DataFrame, ring_members: DataFrame) -> DataFrame:
     return ring_members.join(turnover, "account_id", "left").fillna(0, ["sent_inside", "received_inside"])
 
 
+def member_links(tx: DataFrame, ring_members: DataFrame) -> DataFrame:
+    """Who pays whom inside each ring: ``tx_count``, ``volume``, ``first_step`` and ``last_step`` per link."""
+    return (
+        internal_transactions(tx, ring_members)
+        .groupBy("community_id", "name_orig", "name_dest")
+        .agg(
+            F.count("*").alias("tx_count"),
+            money_sum("amount").alias("volume"),
+            F.min("step").alias("first_step"),
+            F.max("step").alias("last_step"),
+        )
+    )
+
+
 def transactions_between_rings(tx: DataFrame, ring_members: DataFrame) -> DataFrame:
     """The transactions from one ring to another, with ``from_community`` and ``to_community``."""
     return with_communities(tx, ring_members).where("from_community != to_community")
@@ -85,7 +99,7 @@ def networks_of_rings(rings: DataFrame, flows: DataFrame) -> DataFrame:
     networks = connected_components(rings.selectExpr("community_id AS node"), links).selectExpr(
         "node AS community_id", "component AS network_id"
     )
-    sent = flows.groupBy(F.col("from_community").alias("community_id")).agg(exact_sum("volume").alias("sent"))
+    sent = flows.groupBy(F.col("from_community").alias("community_id")).agg(F.sum("volume").alias("sent"))
     totals = (
         networks.join(rings, "community_id")
         .join(sent, "community_id", "left")
@@ -93,7 +107,7 @@ def networks_of_rings(rings: DataFrame, flows: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("ring_count"),
             F.sum("member_count").alias("account_count"),
-            money_sum("sent").alias("cross_volume"),
+            F.expr("double(coalesce(sum(sent), 0)) AS cross_volume"),
         )
     )
     return skew_join(networks, totals, "network_id")
@@ -105,15 +119,15 @@ def cycles_inside_rings(
     """``cycle_count``, ``members_in_cycles`` and ``cycled_amount`` of the cycles that never leave a ring."""
     hop_columns = tx.select("name_orig", "name_dest", "step", "amount")
     inside = materialize(internal_transactions(hop_columns, ring_members), "ring-transactions")
-    on_cycles = cycles.cycle_members(inside, account_degrees(inside), rule)
-    routes = materialize(cycles.cycle_routes(inside, on_cycles, rule), "ring-routes")
+    links = cycles.cycle_links(inside, account_degrees(inside), rule)
+    routes = cycles.cycle_routes(inside, links, rule)
     counts = (
         skew_join(routes.withColumn("account_id", F.expr("path[0].name_orig")), ring_members, "account_id")
         .groupBy("community_id")
         .agg(F.sum("cycle_count").alias("cycle_count"))
     )
     cycled = (
-        cycles.cycle_transactions(inside, routes, rule)
+        cycles.cycle_transactions(inside, links, rule)
         .groupBy("community_id")
         .agg(
             F.count_distinct("name_orig").alias("members_in_cycles"),

@@ -40,15 +40,19 @@ def with_risk_score(flags: DataFrame) -> DataFrame:
     return flags.withColumn("risk_score", F.expr(weighted))
 
 
-def fired_signals() -> Column:
-    """For a row of flags, an array of the ``signal`` names that fired, in order, with their ``points``."""
+def explain_scores(scores: DataFrame) -> DataFrame:
+    """One row per account and signal that fired, with the signal's points and the whole score."""
+    return scores.where("risk_score > 0").select("account_id", F.inline(_fired_signals()), "risk_score")
+
+
+def signal_list() -> Column:
+    """For a row of flags, the names of the signals that fired, sorted and separated by commas."""
+    return F.array_join(_fired_signals()["signal"], ",")
+
+
+def _fired_signals() -> Column:
     fired = ", ".join(
         f"IF({flag_name(signal)} = 1, struct('{signal}' AS signal, {points} AS points), NULL)"
         for signal, points in sorted(SIGNAL_POINTS.items())
     )
     return F.expr(f"array_compact(array({fired}))")
-
-
-def explain_scores(scores: DataFrame) -> DataFrame:
-    """One row per account and signal that fired, with the signal's points and the whole score."""
-    return scores.where("risk_score > 0").select("account_id", F.inline(fired_signals()), "risk_score")

@@ -14,6 +14,7 @@ falls under exactly one of three cases:
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,9 +47,9 @@ class ReceiverSets:
     """The receiver sets of the accounts that take part in a search.
 
     ``entries`` has a row per account and receiver, with the set's ``size`` and the receiver's number of
-    ``senders``. ``packed`` has a row per set that is small enough, with its ``receivers`` from rarest to
-    most popular and the number of ``rare`` ones. The two ``has_`` fields are False where a kind of search
-    is certain to find nothing.
+    ``senders``. ``packed`` has a row per set that is small enough, with those of its ``receivers`` that
+    someone else pays too, from rarest to most popular, and the number of ``rare`` ones among them. The two
+    ``has_`` fields are False where a kind of search is certain to find nothing.
     """
 
     entries: DataFrame
@@ -86,18 +87,22 @@ def receiver_sets(
     entries, measured = materialize_measured(
         skew_join(sized, popularity, "receiver"),
         "receivers",
-        largest=F.coalesce(F.max("size"), F.lit(0)),
-        sizeable_sets=F.sum(F.when(_near_large(rule, tuning), 1 / F.col("size"))),
+        # Sizes that add up to n take at most sqrt(2n) different values.
+        sizes=F.collect_set(F.when(_near_large(rule, tuning), F.col("size"))),
+        large_sets=F.sum(F.when(F.col("size") > tuning.packed_receivers, 1 / F.col("size"))),
     )
+    has_large_pairs = _sizes_allow_large_pair(measured["sizes"], round(measured["large_sets"] or 0), rule, tuning)
     packed = (
-        entries.where(F.col("size") <= tuning.packed_receivers)
+        entries.where((F.col("size") <= tuning.packed_receivers) & (F.col("senders") > 1))
+        # Lists gain nothing from being started before the shuffle, and cost more to send than plain rows.
+        .repartition("account_id")
         .groupBy("account_id", "size")
         .agg(
             F.sort_array(F.collect_list(F.struct("senders", "receiver")))["receiver"].alias("receivers"),
             F.count_if(F.col("senders") <= tuning.rare_senders).alias("rare"),
         )
+        .where(F.size("receivers") >= _fewest_shared(rule))
     )
-    has_large_pairs = measured["largest"] > tuning.packed_receivers and round(measured["sizeable_sets"]) > 1
     is_wide = (_popular_count() > tuning.subset_receivers) & (_popular_count() >= _fewest_shared(rule))
     packed, measured = materialize_measured(packed, "receiver-sets", wide_sets=F.count_if(is_wide))
     return ReceiverSets(entries, packed, measured["wide_sets"] > 0, has_large_pairs, rule, tuning)
@@ -144,6 +149,13 @@ def best_matches(similar: DataFrame, account: str) -> DataFrame:
     )
 
 
+def _sizes_allow_large_pair(sizes: list[int], large_sets: int, rule: SimilarityRule, tuning: SearchTuning) -> bool:
+    """Whether a set that is too large to pack is close enough in size to any other, given the distinct sizes."""
+    if large_sets > sum(size > tuning.packed_receivers for size in sizes):
+        return True
+    return any(b > tuning.packed_receivers and a / b >= rule.cutoff for a, b in pairwise(sorted(sizes)))
+
+
 def _by_rare_receiver(seekers: ReceiverSets, candidates: ReceiverSets) -> DataFrame:
     """Pairs whose rarest shared receiver is rare."""
     rule = seekers.rule
@@ -213,7 +225,7 @@ def _ranked(packed_pairs: list[DataFrame], seekers: ReceiverSets, candidates: Re
 
 def _prefixes(packed: DataFrame, rule: SimilarityRule) -> DataFrame:
     """A row per receiver in each set's prefix: adds it as ``key``, with its ``position`` from 0."""
-    prefix = F.slice("receivers", 1, _prefix_length(rule).cast("int"))
+    prefix = F.slice("receivers", 1, _prefix_length(F.size("receivers"), rule).cast("int"))
     return packed.select("*", F.posexplode(prefix).alias("position", "key"))
 
 
@@ -221,7 +233,7 @@ def _unpacked_prefixes(entries: DataFrame, rule: SimilarityRule) -> DataFrame:
     """The entries in each set's prefix, and those tied with its end; found without sorting any set."""
     tiers = entries.groupBy("account_id", "size", "senders").agg(F.count("*").alias("receivers"))
     rarer = F.sum("receivers").over(Window.partitionBy("account_id").orderBy("senders")) - F.col("receivers")
-    early = tiers.withColumn("rarer", rarer).where(F.col("rarer") < _prefix_length(rule))
+    early = tiers.withColumn("rarer", rarer).where(F.col("rarer") < _prefix_length(F.col("size"), rule))
     return skew_join(entries, early.select("account_id", "senders"), ["account_id", "senders"], "left_semi")
 
 
@@ -276,12 +288,13 @@ def _fewest_shared(rule: SimilarityRule) -> Column:
     return F.greatest(F.ceil(F.col("size") * rule.cutoff - _EPSILON), F.lit(1 if one_can_do else 2))
 
 
-def _prefix_length(rule: SimilarityRule) -> Column:
-    return F.col("size") - _fewest_shared(rule) + 1
+def _prefix_length(listed: Column, rule: SimilarityRule) -> Column:
+    """How many of a set's ``listed`` receivers, rarest first, are sure to include one that a look-alike pays."""
+    return listed - _fewest_shared(rule) + 1
 
 
 def _popular_count() -> Column:
-    return F.expr("size - rare")
+    return F.expr("size(receivers) - rare")
 
 
 def _smaller_size() -> Column:
@@ -290,7 +303,7 @@ def _smaller_size() -> Column:
 
 def _shorter_rest() -> Column:
     """The most that two sets can share if they meet on the first receiver they have in common."""
-    return F.expr("least(size - position, other_size - other_position)")
+    return F.expr("least(size(receivers) - position, size(other_receivers) - other_position)")
 
 
 def _jaccard(shared: Column) -> Column:

@@ -29,7 +29,7 @@ def refresh_dashboard(star: StarSchema, rings: DataFrame, folder: str) -> dict[s
     distribution = publish_threshold(scores, folder)
     others = {
         "kpi_summary": lambda: reports.headline_numbers(facts, distribution["risk_threshold"], rings),
-        "flagged_volume_by_day": lambda: reports.daily_flagged_volume(facts),
+        "flagged_volume_by_day": lambda: reports.flagged_volume(facts, "date"),
         "fraud_rate_by_type": lambda: reports.flagged_share_by_type(facts),
         "top_risky_accounts": lambda: reports.riskiest_accounts(scores),
         "rings_by_volume": lambda: ranked_by_volume(rings),

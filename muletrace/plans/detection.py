@@ -1,15 +1,10 @@
-"""The detection runs: which signals feed which, and what is stored in between.
-
-A run is an object whose stages are computed when first asked for, and then only once, so a caller pays
-for just the signals that it reads. Stages that several others read are written to scratch tables.
-"""
+"""The detection runs: which signals feed which. Stages that several others read are stored in between."""
 
 from __future__ import annotations
 
-import threading
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import partial
-from typing import Any, Generic, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,45 +13,12 @@ from muletrace.operators import cashout, communities, cycles, degrees, drain, ri
 from muletrace.operators.accounts import between_accounts
 from muletrace.operators.association import guilty_associates
 from muletrace.operators.relational import skew_join
+from muletrace.plans.stages import StagedRun, stage
 from muletrace.rules import AS_RUN, SPECIFIED, AsRunRules, Rules, SimilarityRule
-from muletrace.session import concurrently
 from muletrace.sources.scratch import materialize
 
-T = TypeVar("T")
-
-
-class _Stages:
-    """Keeps results by key, and lets concurrent callers wait for one computation of each."""
-
-    def __init__(self, tx: DataFrame) -> None:
-        self.tx = tx
-        self._locks: dict[Any, threading.Lock] = {}
-        self._results: dict[Any, Any] = {}
-
-    def once(self, key: Any, compute: Callable[[], T]) -> T:
-        """The result of the first successful ``compute`` under ``key``."""
-        with self._locks.setdefault(key, threading.Lock()):
-            if key not in self._results:
-                self._results[key] = compute()
-            return self._results[key]
-
-    def together(self, *stages: Callable[[], Any]) -> list[Any]:
-        """Compute independent stages side by side."""
-        return concurrently(self.tx.sparkSession, *stages)
-
 
-class stage(Generic[T]):
-    """A property that is computed on first use and then kept, also if several threads ask at once."""
-
-    def __init__(self, compute: Callable[[Any], T]) -> None:
-        self._compute = compute
-        self.__doc__ = compute.__doc__
-
-    def __get__(self, run: _Stages | None, owner: type | None = None) -> T:
-        return self if run is None else run.once(self, partial(self._compute, run))
-
-
-class Network(_Stages):
+class Network(StagedRun):
     """Transactions and their community grouping, with the summaries that both rule sets start from."""
 
     def __init__(self, tx: DataFrame, nodes: DataFrame) -> None:
@@ -88,58 +50,27 @@ class Network(_Stages):
         return communities.with_community_statistics(accounts, self.nodes, statistics)
 
 
-class Detection(_Stages):
-    """The specified run: six signals on the raw network, two more around what they flag, and a score."""
+class _TwoPasses(StagedRun, ABC):
+    """What both rule sets do alike: gather independent signals, then flag the associates of what they list."""
 
-    def __init__(self, network: Network, rules: Rules = SPECIFIED) -> None:
+    def __init__(self, network: Network, rules: Rules | AsRunRules) -> None:
         super().__init__(network.tx)
         self.network = network
         self.rules = rules
 
-    @stage
-    def fan_outliers(self) -> DataFrame:
-        """Accounts with an unusually high degree, per ``direction``."""
-        outliers = degrees.percentile_outliers(self.network.degrees, self.rules.fan_percentile)
-        return materialize(outliers, "fan-outliers")
-
-    @stage
-    def drained(self) -> DataFrame:
-        """Accounts that were nearly emptied soon after a receipt."""
-        payments = drain.draining_payments(self.tx, self.rules.drain)
-        return materialize(drain.drained_accounts(payments), "drained")
+    @abstractmethod
+    def _first_pass_signals(self) -> dict[str, Callable[[], DataFrame]]:
+        """For each signal, how to get the accounts that it lists."""
 
     @stage
     def cashout_legs(self) -> DataFrame:
         """Both transactions of every transfer and cash-out pair."""
         return materialize(cashout.matched_legs(self.tx, self.rules.cashout), "cashout-legs")
 
-    @stage
-    def rings(self) -> DataFrame:
-        """The suspicious rings."""
-        flows, members = self.together(lambda: self.network.community_flows, lambda: self.network.members)
-        return materialize(rings.find_rings(flows, members, self.rules.ring), "rings")
-
-    @stage
-    def ring_members(self) -> DataFrame:
-        """The accounts of the suspicious rings."""
-        return materialize(rings.members_of(self.rings, self.network.members), "ring-members")
-
-    @stage
-    def cycle_members(self) -> DataFrame:
-        """The accounts on time-ordered cycles."""
-        return cycles.cycle_members(self.tx, self.network.degrees, self.rules.cycle)
-
     @stage
     def first_pass(self) -> DataFrame:
-        """The accounts that any of the six independent signals lists, with a flag for each."""
-        signals = {
-            "fan_out": lambda: self.fan_outliers.where("direction = 'out'"),
-            "fan_in": lambda: self.fan_outliers.where("direction = 'in'"),
-            "drain": lambda: self.drained,
-            "transfer_cashout": lambda: self.cashout_legs,
-            "in_suspicious_ring": lambda: self.ring_members,
-            "in_cycle": lambda: self.cycle_members,
-        }
+        """The accounts that any of the independent signals lists, with a flag for each."""
+        signals = self._first_pass_signals()
         listed = dict(zip(signals, self.together(*signals.values()), strict=True))
         return materialize(scoring.flag_table(listed), "first-pass")
 
@@ -154,9 +85,51 @@ class Detection(_Stages):
         """First-pass accounts and their associates, with ``flagged_pass`` and ``signal_count``."""
         signal_count = " + ".join(name for name in self.first_pass.columns if name != "account_id")
         first = self.first_pass.selectExpr("account_id", "1 AS flagged_pass", f"{signal_count} AS signal_count")
-        return first.unionByName(
-            self.associates.selectExpr("account_id", "2 AS flagged_pass", "1 AS signal_count")
-        )
+        return first.union(self.associates.selectExpr("account_id", "2 AS flagged_pass", "1 AS signal_count"))
+
+
+class Detection(_TwoPasses):
+    """The specified run: six signals on the raw network, two more around what they flag, and a score."""
+
+    def __init__(self, network: Network, rules: Rules = SPECIFIED) -> None:
+        super().__init__(network, rules)
+
+    def _first_pass_signals(self) -> dict[str, Callable[[], DataFrame]]:
+        return {
+            "fan_out": lambda: self.fan_outliers.where("direction = 'out'"),
+            "fan_in": lambda: self.fan_outliers.where("direction = 'in'"),
+            "drain": lambda: self.draining_payments,
+            "transfer_cashout": lambda: self.cashout_legs,
+            "in_suspicious_ring": lambda: self.ring_members,
+            "in_cycle": lambda: self.cycle_links.selectExpr("name_orig AS account_id"),
+        }
+
+    @stage
+    def fan_outliers(self) -> DataFrame:
+        """Accounts with an unusually high degree, per ``direction``."""
+        outliers = degrees.percentile_outliers(self.network.degrees, self.rules.fan_percentile)
+        return materialize(outliers, "fan-outliers")
+
+    @stage
+    def draining_payments(self) -> DataFrame:
+        """The payments that nearly emptied an account soon after a receipt."""
+        return materialize(drain.draining_payments(self.tx, self.rules.drain), "draining-payments")
+
+    @stage
+    def rings(self) -> DataFrame:
+        """The suspicious rings."""
+        flows, members = self.together(lambda: self.network.community_flows, lambda: self.network.members)
+        return materialize(rings.find_rings(flows, members, self.rules.ring), "rings")
+
+    @stage
+    def ring_members(self) -> DataFrame:
+        """The accounts of the suspicious rings."""
+        return materialize(rings.members_of(self.rings, self.network.members), "ring-members")
+
+    @stage
+    def cycle_links(self) -> DataFrame:
+        """The hops of time-ordered cycles."""
+        return cycles.cycle_links(self.tx, self.network.degrees, self.rules.cycle)
 
     @property
     def flagged_transactions(self) -> DataFrame:
@@ -183,24 +156,24 @@ class Detection(_Stages):
         return materialize(scoring.with_risk_score(flags), "scores")
 
 
-class AsRunDetection(_Stages):
+class AsRunDetection(_TwoPasses):
     """The run under the as-run rules: four first-pass signals, the same second pass, and no score."""
 
     def __init__(self, network: Network, rules: AsRunRules = AS_RUN) -> None:
-        super().__init__(network.tx)
-        self.network = network
-        self.rules = rules
+        super().__init__(network, rules)
 
-    @stage
-    def drained(self) -> DataFrame:
-        """Accounts that were left with a low balance around a receipt."""
-        payments = drain.low_balance_payments(self.tx, self.rules.drain)
-        return materialize(drain.drained_accounts(payments), "drained")
+    def _first_pass_signals(self) -> dict[str, Callable[[], DataFrame]]:
+        return {
+            "fan_in": lambda: self.network.degrees.where(F.col("in_degree") > self.rules.fan_in_limit),
+            "drain": lambda: self.draining_payments,
+            "transfer_cashout": lambda: self.cashout_legs,
+            "dense_community": lambda: self.dense_members,
+        }
 
     @stage
-    def cashout_legs(self) -> DataFrame:
-        """Both transactions of every transfer and cash-out pair."""
-        return materialize(cashout.matched_legs(self.tx, self.rules.cashout), "cashout-legs")
+    def draining_payments(self) -> DataFrame:
+        """The payments that left an account with a low balance around a receipt."""
+        return materialize(drain.low_balance_payments(self.tx, self.rules.drain), "draining-payments")
 
     @property
     def community_profiles(self) -> DataFrame:
@@ -214,29 +187,6 @@ class AsRunDetection(_Stages):
         dense = profiles.where("dense_flag = 1").select("community_id")
         return skew_join(members, dense, "community_id", "left_semi")
 
-    @stage
-    def first_pass(self) -> DataFrame:
-        """The accounts that any of the four independent signals lists, with a flag for each."""
-        signals = {
-            "fan_in": lambda: self.network.degrees.where(F.col("in_degree") > self.rules.fan_in_limit),
-            "drain": lambda: self.drained,
-            "transfer_cashout": lambda: self.cashout_legs,
-            "dense_community": lambda: self.dense_members,
-        }
-        listed = dict(zip(signals, self.together(*signals.values()), strict=True))
-        return materialize(scoring.flag_table(listed), "first-pass")
-
-    @stage
-    def associates(self) -> DataFrame:
-        """Clean accounts that deal with several first-pass accounts."""
-        guilty = guilty_associates(self.tx, self.first_pass, self.rules.min_bad_neighbors)
-        return materialize(guilty, "associates")
-
-    @property
-    def flagged(self) -> DataFrame:
-        """First-pass accounts and their associates."""
-        return self.first_pass.select("account_id").union(self.associates.select("account_id"))
-
     @stage
     def similar_pairs(self) -> DataFrame:
         """Every account's closest look-alikes, flagged or not."""
@@ -247,7 +197,7 @@ class AsRunDetection(_Stages):
     def lookalikes(self) -> DataFrame:
         """Clean accounts that have a flagged account among their own closest look-alikes."""
         pairs, flagged = self.together(lambda: self.similar_pairs, lambda: self.flagged)
-        to_flagged = skew_join(pairs, flagged.toDF("similar_id"), "similar_id", "left_semi")
+        to_flagged = skew_join(pairs, flagged.selectExpr("account_id AS similar_id"), "similar_id", "left_semi")
         return similarity.best_matches(to_flagged.join(flagged, "account_id", "left_anti"), "account_id")
 
     @property

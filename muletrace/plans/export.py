@@ -7,12 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muletrace.operators.paging import PAGE_SIZE, describe_batches
-from muletrace.operators.relational import with_position
+from muletrace.operators.paging import PAGE_SIZE, after_cursor, describe_batches
 from muletrace.operators.star import export_outcome, is_complete
 from muletrace.session import concurrently
 from muletrace.sources.schemas import DOUBLE, INT, LONG, RECORD, REJECTED_TRANSACTION, schema
-from muletrace.sources.scratch import materialize_measured, release
+from muletrace.sources.scratch import materialize_counted, release
 from muletrace.sources.tables import Table, empty_frame
 
 log = logging.getLogger(__name__)
@@ -54,27 +53,22 @@ class BatchedExport:
         return self.progress.read(spark)
 
     def _export_remaining(self, spark: SparkSession, complete: DataFrame) -> None:
-        last = self.progress.read(spark).orderBy(F.desc("batch_no")).first()
-        if last is None:
+        last = self.progress.read(spark).agg(F.max("batch_no"), F.max("total_rows"), F.max("last_cursor"))
+        batches_done, rows_done, cursor = last.first()
+        if cursor is None:
             self.transactions.replace(empty_frame(spark, RECORD))
             batches_done = rows_done = 0
-        else:
-            complete = complete.where(F.col("tx_id") > last.last_cursor)
-            batches_done, rows_done = last.batch_no, last.total_rows
-        numbered, measured = materialize_measured(
-            with_position(complete, ["tx_id"], "position").withColumns(
-                {
-                    "batch_no": F.expr(f"{batches_done} + 1 + (position - 1) div {self.batch_size}"),
-                    "position": F.col("position") + rows_done,
-                }
-            ),
-            "export-batches",
-            last_batch=F.max("batch_no"),
+        planned, batch_count = materialize_counted(
+            describe_batches(after_cursor(complete, cursor), self.batch_size, batches_done, rows_done), "batches"
         )
-        for first in range(batches_done + 1, (measured["last_batch"] or 0) + 1, self.batches_per_write):
-            batches = numbered.where(F.col("batch_no").between(first, first + self.batches_per_write - 1))
-            Table(f"{self.transactions.path}/first_batch={first}", RECORD).replace(batches)
+        last_batch = batches_done + batch_count
+        for first in range(batches_done + 1, last_batch + 1, self.batches_per_write):
+            batches = planned.where(F.col("batch_no").between(first, first + self.batches_per_write - 1))
+            next_cursor = batches.agg(F.max("last_cursor")).first()[0]
+            rows = after_cursor(complete, cursor).where(F.col("tx_id") <= next_cursor)
+            Table(f"{self.transactions.path}/first_batch={first}", RECORD).replace(rows.orderBy("tx_id"))
             # As one file, the log entries of a write appear all at once or not at all.
-            self.progress.append(describe_batches(batches).coalesce(1))
-            log.info("exported the batches from %d on, of %d", first, measured["last_batch"])
-        release(numbered)
+            self.progress.append(batches.coalesce(1))
+            log.info("exported the batches from %d on, of %d", first, last_batch)
+            cursor = next_cursor
+        release(planned)

@@ -10,6 +10,7 @@ from muletrace.operators.accounts import distinct_accounts
 from muletrace.session import concurrently
 from muletrace.sources import csv_files
 from muletrace.sources.schemas import INT, STRING, TRANSACTION, schema
+from muletrace.sources.scratch import materialize, release
 from muletrace.sources.tables import Table, publish
 
 ACCOUNT = schema(account_id=STRING, is_merchant=INT)
@@ -37,15 +38,17 @@ def load_clean_csv(spark: SparkSession, clean_folder: str, output_folder: str) -
     Records without a sender or a receiver go to ``quarantine/records``. Transactions are replaced and
     accounts are added only if missing, so a rerun, also after a stop, doubles nothing.
     """
-    records = csv_files.read_clean_csv(spark, clean_folder)
+    # Parsed once, although sorting, the accounts and the quarantine all read the records.
+    records = materialize(cleaning.typed_records(csv_files.read_clean_csv(spark, clean_folder)), "records")
     usable = records.where(cleaning.has_both_accounts())
     unusable = records.where(~cleaning.has_both_accounts()).withColumn("reason", F.lit(cleaning.MISSING_ACCOUNT))
     transactions = Table(f"{output_folder}/transactions", TRANSACTION)
     accounts = Table(f"{output_folder}/accounts", ACCOUNT)
     concurrently(
         spark,
-        lambda: transactions.replace(cleaning.with_transaction_ids(cleaning.typed_records(usable))),
+        lambda: transactions.replace(cleaning.with_transaction_ids(usable)),
         lambda: accounts.insert_missing(distinct_accounts(usable), "account_id"),
         lambda: publish(unusable, f"{output_folder}/quarantine/records"),
     )
+    release(records)
     return transactions.read(spark)

@@ -1,5 +1,6 @@
 """Ready-made jobs over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-They use the default rules, and those that store something do so in a new scratch folder. To choose rules
-or output folders, call ``muletrace.plans`` and ``muletrace.streaming`` as these functions do.
+Those that store tables do so under the session setting ``spark.muletrace.outputDir``, where the next run
+replaces them or, if it is a stream, continues them. Without the setting the tables last as long as the
+application. For other rules, call ``muletrace.plans`` and ``muletrace.streaming`` as these functions do.
 """

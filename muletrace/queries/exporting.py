@@ -9,36 +9,35 @@ from muletrace.functions.steps import HOURS_PER_DAY
 from muletrace.operators import cashout, paging, star
 from muletrace.plans.export import BatchedExport
 from muletrace.plans.star_schema import StarSchema, build_from_csv
-from muletrace.queries.runs import specified_run
+from muletrace.queries.runs import output_folder, specified_run
 from muletrace.sources.csv_files import unpack_delivery
 from muletrace.sources.inputs import read_account_nodes, read_csv_lines, read_transactions
-from muletrace.sources.scratch import scratch_path
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact table, a row per exportable transaction and a folder per date, and read it back."""
     tx = read_transactions(spark, data_dir)
-    return _new_star(spark).write_facts(tx, cashout.matched_legs(tx))
+    return _star(spark).write_facts(tx, cashout.matched_legs(tx))
 
 
 def dim_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write only the account dimension, with current flags and scores, and read it back."""
-    return _new_star(spark).write_accounts(specified_run(spark, data_dir))
+    return _star(spark).write_accounts(specified_run(spark, data_dir))
 
 
 def dim_transaction_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the type dimension from the spellings that occur, and read it back."""
-    return _new_star(spark).write_types(read_transactions(spark, data_dir))
+    return _star(spark).write_types(read_transactions(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dimension that gives each step its calendar time, and read it back."""
-    return _new_star(spark).write_dates(read_transactions(spark, data_dir))
+    return _star(spark).write_dates(read_transactions(spark, data_dir))
 
 
 def export_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all four star tables, and total them by date and type through all their keys."""
-    exported = _new_star(spark)
+    exported = _star(spark)
     exported.write_all(specified_run(spark, data_dir))
     return exported.summary(spark)
 
@@ -46,13 +45,13 @@ def export_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered CSV files all the way to a star schema, and total its facts by account."""
     source = unpack_delivery(read_csv_lines(spark, data_dir))
-    exported = build_from_csv(spark, source, scratch_path(spark, "output"), read_account_nodes(spark, data_dir))
+    exported = build_from_csv(spark, source, output_folder(spark, "from_csv"), read_account_nodes(spark, data_dir))
     return star.account_activity(exported.facts.read(spark), exported.accounts.read(spark))
 
 
 def export_transactions_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all complete transactions in resumable batches, and return the progress log."""
-    return BatchedExport(scratch_path(spark, "export")).start(read_transactions(spark, data_dir))
+    return BatchedExport(output_folder(spark, "export")).start(read_transactions(spark, data_dir))
 
 
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,5 +66,5 @@ def keyset_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.next_page(tx, cursor)
 
 
-def _new_star(spark: SparkSession) -> StarSchema:
-    return StarSchema(scratch_path(spark, "star"))
+def _star(spark: SparkSession) -> StarSchema:
+    return StarSchema(output_folder(spark, "star"))

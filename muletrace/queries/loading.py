@@ -9,29 +9,30 @@ from muletrace.operators.accounts import distinct_accounts
 from muletrace.plans.detection import Detection, Network
 from muletrace.plans.incremental import Store
 from muletrace.plans.ingest import clean_delivery, load_clean_csv
+from muletrace.queries.runs import output_folder
 from muletrace.session import concurrently
 from muletrace.sources.csv_files import read_clean_csv, unpack_delivery
 from muletrace.sources.inputs import read_account_nodes, read_csv_lines, read_feed, read_transactions
-from muletrace.sources.scratch import materialize, scratch_path
+from muletrace.sources.scratch import materialize
 from muletrace.sources.tables import publish
 
 
 def clean_source_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the delivery, strip its fraud labels and malformed lines, and read the clean CSV back."""
     source = unpack_delivery(read_csv_lines(spark, data_dir))
-    return read_clean_csv(spark, clean_delivery(spark, source, scratch_path(spark, "load")))
+    return read_clean_csv(spark, clean_delivery(spark, source, output_folder(spark, "load")))
 
 
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the delivery, store it as typed transactions and accounts, and return the transactions."""
-    source, output = unpack_delivery(read_csv_lines(spark, data_dir)), scratch_path(spark, "load")
+    source, output = unpack_delivery(read_csv_lines(spark, data_dir)), output_folder(spark, "load")
     return load_clean_csv(spark, clean_delivery(spark, source, output), output)
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every delivered line that can't be loaded, with its file, line number and reason."""
     refused = cleaning.refused_lines(cleaning.inspect_lines(read_csv_lines(spark, data_dir)))
-    return publish(refused, scratch_path(spark, "quarantine"))
+    return publish(refused, output_folder(spark, "load_rejects"))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +47,14 @@ def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account table after the feed's unknown accounts were added to it."""
-    store = Store(scratch_path(spark, "store"))
+    store = Store(output_folder(spark, "store"))
     store.seed_accounts(read_account_nodes(spark, data_dir))
     return store.merge_accounts(read_feed(spark, data_dir))
 
 
 def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after each new transaction of the feed was added to it once."""
-    store = Store(scratch_path(spark, "store"))
+    store = Store(output_folder(spark, "store"))
     store.seed_transactions(read_transactions(spark, data_dir))
     return store.merge_transactions(read_feed(spark, data_dir))
 
@@ -67,7 +68,7 @@ def community_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored community statistics after the feed, each marked inserted, updated or unchanged."""
     tx, nodes = read_transactions(spark, data_dir), read_account_nodes(spark, data_dir)
     arrivals = read_feed(spark, data_dir)
-    store = Store(scratch_path(spark, "store"))
+    store = Store(output_folder(spark, "store"))
     store.community_stats.replace(communities.community_statistics(communities.community_flows(tx, nodes)))
     return store.refresh_community_stats(feed.merged_transactions(tx, arrivals), nodes, arrivals)
 
@@ -75,7 +76,7 @@ def community_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed to a fact table stored by date, and report each date's rows before and after."""
     tx = read_transactions(spark, data_dir)
-    store = Store(scratch_path(spark, "store"))
+    store = Store(output_folder(spark, "store"))
     store.seed_facts(tx)
     return store.backfill_facts(read_feed(spark, data_dir), loaded=tx)
 
@@ -86,6 +87,6 @@ def rescore_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     added = materialize(feed.new_transactions(read_feed(spark, data_dir), tx), "new-transactions")
     before = Detection(Network(tx, nodes))
     after = Detection(Network(tx.unionByName(added.select(*tx.columns)), nodes))
-    store = Store(scratch_path(spark, "store"))
+    store = Store(output_folder(spark, "store"))
     concurrently(spark, lambda: store.scores.replace(before.scores), lambda: after.scores)
     return store.refresh_scores(after.scores)

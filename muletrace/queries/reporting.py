@@ -8,16 +8,15 @@ from muletrace.operators import cases, cashout, cycles, reports, rings, star
 from muletrace.plans.dashboard import publish_threshold, refresh_dashboard
 from muletrace.plans.detection import AsRunDetection, Detection
 from muletrace.plans.star_schema import StarSchema
-from muletrace.queries.runs import read_network, specified_run
+from muletrace.queries.runs import output_folder, read_network, specified_run
 from muletrace.session import concurrently
 from muletrace.sources.inputs import read_transactions
-from muletrace.sources.scratch import scratch_path
 from muletrace.sources.tables import publish
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a star schema, publish all six reports from it, and list every figure that they show."""
-    run, folder = specified_run(spark, data_dir), scratch_path(spark, "dashboard")
+    run, folder = specified_run(spark, data_dir), output_folder(spark, "dashboard")
     exported = StarSchema(f"{folder}/star")
     exported.write_all(run)
     published = refresh_dashboard(exported, publish(run.rings, f"{folder}/rings"), f"{folder}/reports")
@@ -39,12 +38,22 @@ def risk_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-risk threshold, read off the histogram's first valley and published together with it."""
     scores = specified_run(spark, data_dir).scores
-    return publish_threshold(scores, scratch_path(spark, "reports"))["risk_threshold"]
+    return publish_threshold(scores, output_folder(spark, "threshold"))["risk_threshold"]
+
+
+def high_risk_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The investigators' work list: every account that reaches that threshold, with its signals."""
+    return reports.high_risk(specified_run(spark, data_dir).scores)
 
 
 def flagged_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and amount of flagged transactions on each date."""
-    return reports.daily_flagged_volume(_facts(spark, data_dir))
+    return reports.flagged_volume(_facts(spark, data_dir), "date")
+
+
+def flagged_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for each step, to show at what hours the flagged money moves."""
+    return reports.flagged_volume(_facts(spark, data_dir), "step")
 
 
 def fraud_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +80,8 @@ def case_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def ring_case_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction that touches the three largest rings, with cycle hops and cash-outs marked."""
     run = specified_run(spark, data_dir)
-    members, routes, legs = run.together(
-        lambda: run.ring_members, lambda: cycles.cycle_routes(run.tx, run.cycle_members), lambda: run.cashout_legs
-    )
-    return cases.ring_cases(run.tx, run.rings, members, cycles.cycle_transactions(run.tx, routes), legs)
+    members, links, legs = run.together(lambda: run.ring_members, lambda: run.cycle_links, lambda: run.cashout_legs)
+    return cases.ring_cases(run.tx, run.rings, members, cycles.cycle_transactions(run.tx, links), legs)
 
 
 def signal_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

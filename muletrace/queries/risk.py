@@ -10,25 +10,24 @@ from muletrace.operators.accounts import edges
 from muletrace.plans import centrality
 from muletrace.plans.detection import Detection, Network
 from muletrace.plans.findings import store_as_run_findings, store_communities, store_findings
-from muletrace.queries.runs import as_run, specified_run
+from muletrace.queries.runs import as_run, output_folder, specified_run
 from muletrace.sources.inputs import read_transactions
-from muletrace.sources.scratch import scratch_path
 from muletrace.sources.tables import publish
 
 
 def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all eight signals, store the findings, and return every account's flags and score."""
-    return store_findings(specified_run(spark, data_dir), scratch_path(spark, "findings"))["account_scores"]
+    return store_findings(specified_run(spark, data_dir), output_folder(spark, "findings"))["account_scores"]
 
 
 def detect_asrun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the as-run rules, store the findings, and return every account's degrees, statistics and flags."""
-    return store_as_run_findings(as_run(spark, data_dir), scratch_path(spark, "findings"))["accounts"]
+    return store_as_run_findings(as_run(spark, data_dir), output_folder(spark, "findings_as_run"))["accounts"]
 
 
 def louvain_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``risk_score``, with communities found afresh instead of the stored ones."""
-    tx, folder = read_transactions(spark, data_dir), scratch_path(spark, "findings")
+    tx, folder = read_transactions(spark, data_dir), output_folder(spark, "findings_louvain")
     grouping = store_communities(tx, folder)
     return grouping.join(store_findings(Detection(Network(tx, grouping)), folder)["account_scores"], "account_id")
 
@@ -61,7 +60,7 @@ def flagged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, for each sender, the ten senders whose receivers are most like its own."""
     sets = similarity.receiver_sets(read_transactions(spark, data_dir))
-    return publish(similarity.most_similar(sets, sets), scratch_path(spark, "similar-pairs"))
+    return publish(similarity.most_similar(sets, sets), output_folder(spark, "similar_pairs"))
 
 
 def node_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Detection runs over the tables of a data folder."""
+"""What the queries share: detection runs over a data folder, and the place where they store tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,15 @@ from pyspark.sql import SparkSession
 
 from muletrace.plans.detection import AsRunDetection, Detection, Network
 from muletrace.sources.inputs import read_account_nodes, read_transactions
+from muletrace.sources.scratch import scratch_path
+
+OUTPUT_DIR = "spark.muletrace.outputDir"
+
+
+def output_folder(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` under the session's ``OUTPUT_DIR``; without that setting, a new scratch folder."""
+    root = spark.conf.get(OUTPUT_DIR, None)
+    return f"{root}/{name}" if root else scratch_path(spark, name)
 
 
 def read_network(spark: SparkSession, data_dir: str) -> Network:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from muletrace.operators import cashout, drain
 from muletrace.operators import degrees as fan
-from muletrace.operators.cycles import cycle_members, cycle_routes, cycles_per_account, list_cycles
+from muletrace.operators.cycles import cycle_links, cycle_routes, cycles_per_account, list_cycles
 from muletrace.operators.relational import top_rows
+from muletrace.queries.runs import output_folder
 from muletrace.rules import AS_RUN
 from muletrace.sources.inputs import read_transactions
-from muletrace.sources.scratch import materialize, scratch_path
+from muletrace.sources.scratch import materialize
 from muletrace.sources.tables import publish
 
 BUSIEST_RECEIVERS_SHOWN = 500
@@ -51,7 +52,7 @@ def fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fan_in_asrun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fixed-limit fan-in flag for all accounts, and show the busiest receivers."""
-    flags = publish(fan.fixed_fan_in(degrees(spark, data_dir)), scratch_path(spark, "fan-in-flags"))
+    flags = publish(fan.fixed_fan_in(degrees(spark, data_dir)), output_folder(spark, "fan_in_flags"))
     return top_rows(flags, [F.desc("in_degree"), "account_id"], BUSIEST_RECEIVERS_SHOWN, "degree_rank")
 
 
@@ -110,13 +111,13 @@ def transfer_cashout_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chain of three to five ever later transactions that ends where it began."""
     tx = read_transactions(spark, data_dir)
-    return list_cycles(tx, cycle_members(tx, fan.account_degrees(tx)))
+    return list_cycles(tx, cycle_links(tx, fan.account_degrees(tx)))
 
 
 def in_cycle_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts on such chains, with their number and the length of the shortest."""
     tx = read_transactions(spark, data_dir)
-    return cycles_per_account(cycle_routes(tx, cycle_members(tx, fan.account_degrees(tx))))
+    return cycles_per_account(cycle_routes(tx, cycle_links(tx, fan.account_degrees(tx))))
 
 
 def _top_percent(spark: SparkSession, data_dir: str, direction: str) -> DataFrame:

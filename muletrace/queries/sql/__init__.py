@@ -14,7 +14,7 @@ _USES = "-- uses:"
 
 def names() -> list[str]:
     """The names of all statements."""
-    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if ".sql" in file.name)
+    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
 
 
 def statement(name: str) -> str:

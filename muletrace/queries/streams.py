@@ -4,48 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muletrace.queries.runs import specified_run
+from muletrace.queries.runs import output_folder, specified_run
 from muletrace.sources.inputs import feed_path, read_transactions
-from muletrace.sources.scratch import scratch_path
 from muletrace.streaming import jobs
 from muletrace.streaming.runtime import read_feed_stream
 
 
 def stream_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, stored by date, after every arriving transaction was appended to it once."""
-    return jobs.export_facts(_feed(spark, data_dir), scratch_path(spark, "stream"))
+    return jobs.export_facts(_feed(spark, data_dir), output_folder(spark, "stream_facts"))
 
 
 def stream_fan_in_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for accounts whose running count of receipts has passed the fan-in limit."""
-    return jobs.watch_fan_in(_feed(spark, data_dir), scratch_path(spark, "stream"))
+    return jobs.watch_fan_in(_feed(spark, data_dir), output_folder(spark, "stream_fan_in"))
 
 
 def stream_fan_out_burst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for hours in which a sender pays more receivers than the stored history makes usual."""
     history = read_transactions(spark, data_dir)
-    return jobs.watch_bursts(_feed(spark, data_dir), scratch_path(spark, "stream"), history)
+    return jobs.watch_bursts(_feed(spark, data_dir), output_folder(spark, "stream_bursts"), history)
 
 
 def stream_transfer_cashout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for transfer and cash-out pairs, raised when the second of the two arrives."""
-    return jobs.watch_cashouts(_feed(spark, data_dir), scratch_path(spark, "stream"))
+    return jobs.watch_cashouts(_feed(spark, data_dir), output_folder(spark, "stream_cashouts"))
 
 
 def stream_drain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for payments that nearly empty an account within three hours of a receipt."""
-    return jobs.watch_drains(_feed(spark, data_dir), scratch_path(spark, "stream"))
+    return jobs.watch_drains(_feed(spark, data_dir), output_folder(spark, "stream_drains"))
 
 
 def stream_guilt_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for clean accounts that start dealing with two or more accounts flagged in the past."""
     flagged = specified_run(spark, data_dir).first_pass
-    return jobs.watch_associates(_feed(spark, data_dir), scratch_path(spark, "stream"), flagged)
+    return jobs.watch_associates(_feed(spark, data_dir), output_folder(spark, "stream_associates"), flagged)
 
 
 def stream_flagged_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and flagged volume per hour, corrected as late transactions arrive."""
-    return jobs.track_volume(_feed(spark, data_dir), scratch_path(spark, "stream"))
+    return jobs.track_volume(_feed(spark, data_dir), output_folder(spark, "stream_volume"))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ A written table cuts the lineage and outlives any executor. Unlike ``DataFrame.c
 read column by column, and it tells the planner its real size, which is what Spark checks before it
 broadcasts a join side.
 
-Each Spark application gets a folder with a random name, and only that folder is ever removed from.
+Each Spark application makes a folder with a random name, which goes when the application ends. Nothing
+outside that folder is ever removed.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _run_folders:
-            _run_folders[application] = f"{shared_folder(spark)}/muletrace-{uuid.uuid4().hex}"
+            _run_folders[application] = _make_run_folder(spark)
         return f"{_run_folders[application]}/{label}-{uuid.uuid4().hex}"
 
 
@@ -86,6 +87,14 @@ def clear_scratch(spark: SparkSession) -> None:
         _remove(spark, folder)
 
 
+def _make_run_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark)}/muletrace-{uuid.uuid4().hex}"
+    filesystem, location = locate(spark, folder)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return folder
+
+
 def _remove(spark: SparkSession, own_path: str) -> None:
     filesystem, location = locate(spark, own_path)
     filesystem.delete(location, True)

@@ -121,6 +121,8 @@ class KeyedTable:
         ``rows`` is read more than once and must not be derived lazily from this table.
         """
         spark = rows.sparkSession
+        if not filesystem.exists(spark, self.path):
+            return self.replace(rows)
         if self._interrupted(spark):
             self._copy_staged(spark)
         updates = self._with_bucket(rows)
@@ -128,6 +130,7 @@ class KeyedTable:
         if touched:
             stored = self._live.read(spark).where(F.col("bucket").isin(touched))
             self._staged.replace(stored.join(updates, list(self.key), "left_anti").unionByName(updates))
+            filesystem.touch(spark, self._pending_marker)
             self._copy_staged(spark)
         return self.read(spark)
 
@@ -140,6 +143,10 @@ class KeyedTable:
         # Readers of the table skip folders whose names start with an underscore.
         return Table(f"{self.path}/_upsert/staged", self._live.columns, "bucket")
 
+    @property
+    def _pending_marker(self) -> str:
+        return f"{self._staged.path}/_PENDING"
+
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         bucket = F.pmod(F.hash(*self.key), F.lit(self.buckets))
         return conform(rows, self.columns).withColumn("bucket", bucket)
@@ -149,11 +156,9 @@ class KeyedTable:
         return rows.agg(F.collect_set("bucket")).first()[0]
 
     def _interrupted(self, spark: SparkSession) -> bool:
-        complete = filesystem.exists(spark, f"{self._staged.path}/_COMPLETE")
-        return complete and not filesystem.exists(spark, f"{self._staged.path}/_COPIED")
+        return filesystem.exists(spark, self._pending_marker)
 
     def _copy_staged(self, spark: SparkSession) -> None:
-        filesystem.touch(spark, f"{self._staged.path}/_COMPLETE")
         writer = parquet_writer(self._staged.read(spark), "overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path)
-        filesystem.touch(spark, f"{self._staged.path}/_COPIED")
+        filesystem.move(spark, self._pending_marker, f"{self._staged.path}/_COPIED")

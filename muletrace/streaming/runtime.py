@@ -17,8 +17,13 @@ from muletrace.sources.schemas import FEED
 from muletrace.sources.scratch import materialize, release
 from muletrace.sources.tables import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that only ever grows doesn't belong on the heap, and a micro-batch should save only what it changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed_stream(spark: SparkSession, path: str, bytes_per_batch: int = 16 * 2**30) -> DataFrame:
@@ -32,17 +37,17 @@ def read_feed_stream(spark: SparkSession, path: str, bytes_per_batch: int = 16 *
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived since the last run in ``folder``, then stop.
 
-    State that only ever grows doesn't belong on the heap, so it goes to RocksDB unless the session has
-    chosen a state store itself.
+    State is kept in RocksDB unless the session has chosen a state store itself.
     """
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
     try:
+        for key in unset:
+            spark.conf.set(key, _STATE_DEFAULTS[key])
         query = writer.start()
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:

@@ -82,9 +82,29 @@ def _one_level(edges):
     return label if passes > 1 else None
 
 
+def pagerank(nodes, edges, iterations):
+    sent, ranks = Counter(src for src, _ in edges), dict.fromkeys(nodes, 0.15)
+    for _ in range(iterations):
+        ranks = {node: 0.15 + 0.85 * sum(ranks[src] / sent[src] for src, dst in edges if dst == node) for node in nodes}
+    return ranks
+
+
+def cashout_pairs(rows, rule):
+    """The ids of every transfer and matching cash-out, found by trying all pairs."""
+    return [
+        (first["tx_id"], second["tx_id"])
+        for first in rows
+        for second in rows
+        if (first["tx_type"], second["tx_type"], first["name_dest"]) == ("TRANSFER", "CASH_OUT", second["name_orig"])
+        and (rule.min_gap is None or second["step"] - first["step"] >= rule.min_gap)
+        and second["step"] - first["step"] <= rule.max_gap
+        and abs(first["amount"] - second["amount"]) / first["amount"] < rule.tolerance
+    ]
+
+
 def cycles(rows, rule):
-    """The ids of every time-ordered closed chain, found by following all chains."""
-    hops = [row for row in rows if row["step"] is not None and (row["amount"] or 0) >= rule.min_amount]
+    """The rows of every time-ordered closed chain, found by following all chains."""
+    hops = [row for row in rows if None not in (row["step"], row["amount"]) and row["amount"] >= rule.min_amount]
     chains, found = [[hop] for hop in hops], []
     for length in range(2, rule.max_hops + 1):
         chains = [

@@ -1,13 +1,17 @@
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from muletrace.queries import exporting, groups, learning, reporting, risk, runs, streams
 from muletrace.session import build_session
 from muletrace.sources.scratch import clear_scratch
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
+_shared_run = cache(runs.specified_run)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +19,9 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Test jobs are too short for the JVM's optimising compiler to repay the time that it takes.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # A zone whose clocks change during the simulated month, which must not move any result.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -36,3 +43,15 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def shared_detection_runs(monkeypatch):
+    """Dozens of queries start from the same detection run, which would otherwise dominate the test time."""
+    for module in (exporting, groups, learning, reporting, risk, streams):
+        monkeypatch.setattr(module, "specified_run", _shared_run)

@@ -1,28 +1,13 @@
 """Every query against its SQL statement, on the sample data, on awkward data and on empty tables."""
 
-from functools import cache
-
 import pytest
 
-from muletrace.queries import catalog, exporting, groups, learning, loading, reporting, risk, runs, sql, streams
+from muletrace.queries import catalog, exporting, loading, sql
 from tests.support import assert_same_rows, rows_of, run_sql, stated, write_tables
 
-STATED = {name: query for name, query in catalog.all_queries().items() if name in sql.names()}
-
+pytestmark = pytest.mark.usefixtures("shared_detection_runs")
 
-@pytest.fixture(scope="module", params=["sample_data", "awkward_data", "empty_data"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture(scope="module", autouse=True)
-def one_detection_run_per_data_set():
-    """Dozens of queries start from the same detection run, which would otherwise dominate the test time."""
-    shared = cache(runs.specified_run)
-    with pytest.MonkeyPatch.context() as patch:
-        for module in (exporting, groups, learning, reporting, risk, streams):
-            patch.setattr(module, "specified_run", shared)
-        yield
+STATED = {name: query for name, query in catalog.all_queries().items() if name in sql.names()}
 
 
 @pytest.mark.parametrize("name", STATED)
