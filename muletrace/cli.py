@@ -13,7 +13,7 @@ from muletrace.plans.dashboard import refresh_dashboard
 from muletrace.plans.detection import AsRunDetection, Detection, Network
 from muletrace.plans.export import BatchedExport
 from muletrace.plans.incremental import Store
-from muletrace.plans.star_schema import StarSchema, build_from_csv
+from muletrace.plans.star_schema import StarSchema, build_from_csv, export_star
 from muletrace.queries.catalog import all_queries
 from muletrace.queries.runs import OUTPUT_DIR
 from muletrace.session import build_session
@@ -67,7 +67,8 @@ def detect(spark: SparkSession, args: Arguments) -> None:
 
 def star(spark: SparkSession, args: Arguments) -> None:
     """Run the fraud signals and export the star schema."""
-    StarSchema(args.star).write_all(Detection(_network(spark, args)))
+    network = _network(spark, args)
+    export_star(network.tx, network.nodes, args.star)
 
 
 def dim_account(spark: SparkSession, args: Arguments) -> None:
@@ -151,7 +152,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(stream, "feed", "output", job=list(_STREAMS))
     add(stream_bursts, "feed", "transactions", "output")
     add(stream_associates, "feed", "transactions", "output", "--nodes")
-    add(query, "data", "--output", name=list(all_queries()))
+    ready_made = add(query, "data", "--output", name=list(all_queries()))
+    ready_made.formatter_class = argparse.RawDescriptionHelpFormatter
+    ready_made.epilog = "\n".join(f"{name}: {job.__doc__}" for name, job in all_queries().items())
     return parser
 
 

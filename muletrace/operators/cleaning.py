@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from muletrace.functions.flags import all_present, as_flag
 from muletrace.functions.money import money_sum
 from muletrace.functions.parsing import parse_double, parse_int
-from muletrace.operators.relational import with_membership, with_position
+from muletrace.operators.relational import with_membership
 from muletrace.sources.csv_files import SOURCE_FIELDS, SOURCE_HEADER
-from muletrace.sources.schemas import DOUBLE, INT, RECORD, TRANSACTION
+from muletrace.sources.schemas import DOUBLE, INT, RECORD
 from muletrace.sources.scratch import materialize
 
 MISSING_ACCOUNT = "missing_account"
@@ -24,6 +24,11 @@ def has_both_accounts() -> Column:
     return all_present(["name_orig", "name_dest"])
 
 
+def without_accounts(records: DataFrame) -> DataFrame:
+    """The records that lack a sender or a receiver, with that as their ``reason``."""
+    return records.where(~has_both_accounts()).withColumn("reason", F.lit(MISSING_ACCOUNT))
+
+
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Add to each line its nine text fields, null where empty, and its ``kind``.
 
@@ -70,15 +75,6 @@ def typed_records(records: DataFrame) -> DataFrame:
     )
 
 
-def with_transaction_ids(records: DataFrame) -> DataFrame:
-    """Number the records in the order of their contents, step first.
-
-    The ids then rise with time and don't depend on how files were named, split or read. Equal records
-    get different ids; which gets which makes no difference.
-    """
-    return with_position(records, RECORD.names, "tx_id").select(*TRANSACTION.names)
-
-
 def audit_files(inspected: DataFrame) -> DataFrame:
     """For each file, how its lines divide into the header, refused lines and loaded transactions."""
     is_header = F.col("kind") == "header"

@@ -11,12 +11,12 @@ Following every chain of hops would pair all receipts of a hub with all of its p
   hour. A hop is on a cycle where the two meet in time.
 
 That yields ``cycle_links``, and with them every flag, without listing any path. Only to list or count the
-cycles are they spelled out, along those links alone.
+cycles are they walked, along those links alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,34 +66,49 @@ def cycle_transactions(tx: DataFrame, links: DataFrame, rule: CycleRule = SPECIF
 def list_cycles(tx: DataFrame, links: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
     """One row per cycle, starting at its earliest hop. Parallel transactions make separate cycles."""
     hops = skew_join(_hops(tx, rule).select(*_LINK, "tx_id", "amount"), links, _LINK)
-    return _closed_paths(hops, ["tx_id", "amount"], rule).selectExpr(
+    hop = F.struct("step", "name_orig", "tx_id", "amount")
+
+    def spread(walks: DataFrame) -> DataFrame:
+        # A few hops can make very many cycles, so the size of the input must not decide on the tasks.
+        return walks.repartition(tx.sparkSession.sparkContext.defaultParallelism, "path")
+
+    closed = _closed_walks(hops, {"path": F.array(hop)}, {"path": F.array_append("path", hop)}, spread, rule)
+    return closed.withColumn("path", F.sort_array("path")).selectExpr(
         "path.tx_id AS tx_ids",
         "path.name_orig AS account_ids",
-        "size(path) AS hop_count",
+        "hop_count",
         "array_min(path.step) AS first_step",
         "array_max(path.step) AS last_step",
         "array_min(path.amount) AS min_amount",
     )
 
 
-def cycle_routes(tx: DataFrame, links: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
-    """Cycles with the same accounts and hours merged into one row.
+def count_cycles(tx: DataFrame, links: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
+    """Rows that each stand for ``cycle_count`` cycles with the same ``accounts`` and ``hop_count``.
 
-    Returns ``path``, the hops in time order with ``step``, ``name_orig`` and ``name_dest``, and
-    ``cycle_count``, the number of cycles that parallel transactions make of it.
+    Walks that differ only in their transactions or their hours on the way are counted together. However
+    often a few accounts pay one another, the calendar therefore bounds the work.
     """
     hops = skew_join(_hops(tx, rule).select(*_LINK), links, _LINK)
     bundles = hops.groupBy(*links.columns).agg(F.count("*").alias("parallel"))
-    return _closed_paths(bundles, ["parallel"], rule).withColumn(
-        "cycle_count", F.expr("aggregate(path.parallel, 1L, (product, rows) -> product * rows)")
-    )
+    first = {"accounts": F.array("name_orig"), "cycle_count": F.col("parallel")}
+    further = {
+        "accounts": F.sort_array(F.array_union("accounts", F.array("name_orig"))),
+        "cycle_count": F.col("cycle_count") * F.col("parallel"),
+    }
+
+    def merge(walks: DataFrame) -> DataFrame:
+        return walks.groupBy(*walks.drop("cycle_count").columns).agg(F.sum("cycle_count").alias("cycle_count"))
+
+    return _closed_walks(bundles, first, further, merge, rule)
 
 
-def cycles_per_account(routes: DataFrame) -> DataFrame:
-    """``cycle_count`` and ``shortest_cycle`` of every account on one of the ``cycle_routes``."""
-    visits = routes.withColumn("account_id", F.explode(F.array_distinct("path.name_orig")))
-    return visits.groupBy("account_id").agg(
-        F.sum("cycle_count").alias("cycle_count"), F.min(F.size("path")).alias("shortest_cycle")
+def cycles_per_account(counted: DataFrame) -> DataFrame:
+    """``cycle_count`` and ``shortest_cycle`` of every account in the rows of ``count_cycles``."""
+    return (
+        counted.withColumn("account_id", F.explode("accounts"))
+        .groupBy("account_id")
+        .agg(F.sum("cycle_count").alias("cycle_count"), F.min("hop_count").alias("shortest_cycle"))
     )
 
 
@@ -177,24 +192,33 @@ def _closing_links(taken: DataFrame, ways: DataFrame, rule: CycleRule) -> DataFr
     return unmirrored.groupBy("anchor", *_LINK).agg(F.min("hops_home").alias("hops_home"))
 
 
-def _closed_paths(hops: DataFrame, details: Sequence[str], rule: CycleRule) -> DataFrame:
-    """Every cycle once, as a ``path`` in time order of ``hops``: cycle links that also carry ``details``."""
+def _closed_walks(
+    hops: DataFrame,
+    first: dict[str, Column],
+    further: dict[str, Column],
+    regroup: Callable[[DataFrame], DataFrame],
+    rule: CycleRule,
+) -> DataFrame:
+    """Walk every cycle once from its anchor, and return its ``hop_count`` and what was noted on the way.
+
+    ``hops`` are cycle links with any other columns. ``first`` gives the notes after one hop and ``further``
+    updates them. Walks of three or more hops pass through ``regroup`` before they go on.
+    """
     hops = materialize(hops, "cycle-hops")
-    hop = F.struct(*_LINK, *details)
+    elapsed = F.expr(f"pmod(bigint(step) - started, {_LAP})")
+    # A cycle that passes its anchor twice is started from the earlier departure only.
+    in_order = (elapsed > F.col("elapsed")) & F.expr("name_orig != anchor OR step > started")
 
-    def walked(rows: DataFrame, path: Column, elapsed: Column) -> DataFrame:
-        position = [F.col("name_dest").alias("name_orig"), F.col("step").alias("arrival")]
-        return rows.select("anchor", *position, elapsed.alias("elapsed"), path.alias("path"))
+    def walked(rows: DataFrame, notes: dict[str, Column]) -> DataFrame:
+        updated = {"elapsed": elapsed, "name_orig": F.col("name_dest"), **notes}
+        return rows.select("anchor", "started", *(value.alias(name) for name, value in updated.items()))
 
-    elapsed = F.col("elapsed") + _wait("arrival", "step")
-    # A cycle that passes its anchor twice is started from the earlier departure only.
-    in_order = (elapsed < _LAP) & F.expr("name_orig != anchor OR step > path[0].step")
-    paths = walked(hops.where("name_orig = anchor"), F.array(hop), F.lit(0).cast("long"))
+    walks = walked(hops.where("name_orig = anchor").withColumn("started", F.col("step")), first)
     closed = []
     for length in range(2, rule.max_hops + 1):
         onward = hops.where(F.col("hops_home") <= rule.max_hops - length)
-        extended = skew_join(paths, onward, ["anchor", "name_orig"], where=in_order)
-        paths = walked(extended, F.array_append("path", hop), elapsed)
+        going_on = regroup(walks) if length > 3 else walks
+        walks = walked(skew_join(going_on, onward, ["anchor", "name_orig"], where=in_order), further)
         if length >= rule.min_hops:
-            closed.append(paths.where("name_orig = anchor"))
-    return union_all(closed).select(F.sort_array("path").alias("path"))
+            closed.append(walks.where("name_orig = anchor").select(*first, F.lit(length).alias("hop_count")))
+    return union_all(closed)

@@ -120,9 +120,9 @@ def cycles_inside_rings(
     hop_columns = tx.select("name_orig", "name_dest", "step", "amount")
     inside = materialize(internal_transactions(hop_columns, ring_members), "ring-transactions")
     links = cycles.cycle_links(inside, account_degrees(inside), rule)
-    routes = cycles.cycle_routes(inside, links, rule)
+    counted = cycles.count_cycles(inside, links, rule).selectExpr("accounts[0] AS account_id", "cycle_count")
     counts = (
-        skew_join(routes.withColumn("account_id", F.expr("path[0].name_orig")), ring_members, "account_id")
+        skew_join(counted, ring_members, "account_id")
         .groupBy("community_id")
         .agg(F.sum("cycle_count").alias("cycle_count"))
     )

@@ -9,6 +9,9 @@ falls under exactly one of three cases:
 * It shares only popular receivers. Candidates of one size that share the same ones score the same, so only
   the lowest ids among them can make anyone's list, and the others need not be compared at all.
 * One of its sets is too large to hold in a row. Such pairs are matched and scored by joins alone.
+
+Before two sets in a row are intersected, a 64-bit summary of each rules out nearly all that differ too much
+(Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins with bitwise operations").
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from muletrace.sources.scratch import materialize_measured
 
 # Keeps a product such as 0.4 * 15 from being rounded up past the whole number that it stands for.
 _EPSILON = 1e-9
-_SET = ["account_id", "size", "receivers"]
+_SET = ["account_id", "size", "receivers", "bitmap"]
 _PAIR = ["account_id", "other_account_id", "size", "other_size"]
 
 
@@ -46,19 +49,25 @@ class SearchTuning:
 class ReceiverSets:
     """The receiver sets of the accounts that take part in a search.
 
+    ``packed`` has a row per set that is small enough, with its ``size``, those of its ``receivers`` that
+    someone else pays too, from rarest to most popular, their ``bitmap`` and the number of ``rare`` ones.
+    ``has_wide_sets`` says whether any of them has too many popular receivers to try each subset.
+
     ``entries`` has a row per account and receiver, with the set's ``size`` and the receiver's number of
-    ``senders``. ``packed`` has a row per set that is small enough, with those of its ``receivers`` that
-    someone else pays too, from rarest to most popular, and the number of ``rare`` ones among them. The two
-    ``has_`` fields are False where a kind of search is certain to find nothing.
+    ``senders``. It is kept only if a set that is too large to pack could be in a pair.
     """
 
-    entries: DataFrame
     packed: DataFrame
     has_wide_sets: bool
-    has_large_pairs: bool
+    entries: DataFrame | None
     rule: SimilarityRule
     tuning: SearchTuning
 
+    @property
+    def has_large_pairs(self) -> bool:
+        """Whether a search has to look beyond the packed sets."""
+        return self.entries is not None
+
     def only(self, accounts: DataFrame) -> ReceiverSets:
         """The sets of ``accounts``."""
         return self._filtered(accounts, "left_semi")
@@ -69,11 +78,8 @@ class ReceiverSets:
 
     def _filtered(self, accounts: DataFrame, how: str) -> ReceiverSets:
         ids = accounts.select("account_id")
-        return replace(
-            self,
-            entries=skew_join(self.entries, ids, "account_id", how),
-            packed=self.packed.join(ids, "account_id", how),
-        )
+        entries = skew_join(self.entries, ids, "account_id", how) if self.has_large_pairs else None
+        return replace(self, packed=self.packed.join(ids, "account_id", how), entries=entries)
 
 
 def receiver_sets(
@@ -100,12 +106,15 @@ def receiver_sets(
         .agg(
             F.sort_array(F.collect_list(F.struct("senders", "receiver")))["receiver"].alias("receivers"),
             F.count_if(F.col("senders") <= tuning.rare_senders).alias("rare"),
+            F.expr("bit_xor(shiftleft(1L, pmod(hash(receiver), 64))) AS bitmap"),
         )
         .where(F.size("receivers") >= _fewest_shared(rule))
     )
     is_wide = (_popular_count() > tuning.subset_receivers) & (_popular_count() >= _fewest_shared(rule))
     packed, measured = materialize_measured(packed, "receiver-sets", wide_sets=F.count_if(is_wide))
-    return ReceiverSets(entries, packed, measured["wide_sets"] > 0, has_large_pairs, rule, tuning)
+    if not has_large_pairs:
+        release(entries)
+    return ReceiverSets(packed, measured["wide_sets"] > 0, entries if has_large_pairs else None, rule, tuning)
 
 
 def most_similar(seekers: ReceiverSets, candidates: ReceiverSets) -> DataFrame:
@@ -121,25 +130,14 @@ def most_similar(seekers: ReceiverSets, candidates: ReceiverSets) -> DataFrame:
 
 
 def probably_most_similar(sets: ReceiverSets, samples: int = 24) -> DataFrame:
-    """Most rows of ``most_similar``, at a cost per account that no receiver's popularity can raise.
+    """Most rows of ``most_similar``, at a cost per packed set that no receiver's popularity can raise.
 
-    Sets meet on pairs of receivers: all pairs for a small set, and ``samples`` pairs drawn by min-hashing
-    for a larger one. Two larger sets with score s meet with probability 1 - (1 - s * s) ** samples.
-    Scores are computed from the whole sets, so a pair may be missed but is never wrong.
+    Pairs that share a rare receiver are all found. The others have to meet on two popular receivers: any
+    two for a set with few, and ``samples`` twosomes drawn by min-hashing for a set with many. Two such sets
+    with score s meet with probability 1 - (1 - s * s) ** samples or more. Scores are computed from the whole
+    sets, so a pair may be missed but is never wrong.
     """
-    drawn = "array_min(transform(receivers, r -> struct(xxhash64(draw, {}, r) AS hash, r AS id))).id"
-    sampled_pairs = F.expr(
-        f"array_distinct(transform(sequence(1, {samples}),"
-        f" draw -> xxhash64(sort_array(array({drawn.format(0)}, {drawn.format(1)})))))"
-    )
-    all_pairs = F.expr(
-        "flatten(transform(receivers,"
-        " (a, i) -> transform(slice(receivers, 1, i), b -> xxhash64(sort_array(array(a, b))))))"
-    )
-    pairs = F.when(F.col("size") <= sets.tuning.subset_receivers, all_pairs).otherwise(sampled_pairs)
-    signed = sets.packed.withColumn("key", F.explode(pairs))
-    met = _meet(signed, _lowest_ids(signed, ["key"], sets.rule), ["key"], _smaller_size(), sets.rule)
-    return _ranked([_scored(met, sets.rule).distinct()], sets, sets)
+    return _ranked([_by_rare_receiver(sets, sets), _by_two_popular_receivers(sets, samples)], sets, sets)
 
 
 def best_matches(similar: DataFrame, account: str) -> DataFrame:
@@ -193,6 +191,22 @@ def _by_popular_receiver(seekers: ReceiverSets, candidates: ReceiverSets) -> Dat
     return _scored(met.where("get(shared, 0) = key"), rule)
 
 
+def _by_two_popular_receivers(sets: ReceiverSets, samples: int) -> DataFrame:
+    """Most pairs that share only popular receivers, from a few dozen keys per set."""
+    drawn = "array_min(transform(popular, r -> struct(xxhash64(draw, {}, r) AS hash, r AS id))).id"
+    sampled = F.expr(
+        f"array_distinct(transform(sequence(1, {samples}),"
+        f" draw -> xxhash64(sort_array(array({drawn.format(0)}, {drawn.format(1)})))))"
+    )
+    every_two = F.expr(
+        "flatten(transform(popular, (a, i) -> transform(slice(popular, 1, i), b -> xxhash64(sort_array(array(a, b))))))"
+    )
+    key = F.explode(F.when(F.col("wide"), sampled).otherwise(every_two))
+    keyed = _mostly_popular(sets).select(*_SET, "rare", key.alias("key"))
+    met = _meet(keyed, _lowest_ids(keyed, ["key"], sets.rule), ["key"], _smaller_size(), sets.rule)
+    return _scored(met.where("array_position(receivers, get(shared, 0)) > rare"), sets.rule).distinct()
+
+
 def _by_joins(seekers: ReceiverSets, candidates: ReceiverSets) -> DataFrame:
     """Pairs in which at least one set is too large to pack."""
     rule, tuning = seekers.rule, seekers.tuning
@@ -256,7 +270,10 @@ def _meet(
     seekers: DataFrame, candidates: DataFrame, keys: list[str], most_shared: Column, rule: SimilarityRule
 ) -> DataFrame:
     """Join packed sets on ``keys`` and intersect them, unless even ``most_shared`` would be too few."""
-    possible = (F.col("account_id") != F.col("other_account_id")) & (_jaccard(most_shared) >= rule.cutoff)
+    # Each bit in which two bitmaps differ stands for a receiver that only one of the sets has.
+    by_bitmap = F.expr("(size(receivers) + size(other_receivers) - bit_count(bitmap ^ other_bitmap)) div 2")
+    best_score = _jaccard(F.least(most_shared, by_bitmap))
+    possible = (best_score >= rule.cutoff) & (F.col("account_id") != F.col("other_account_id"))
     return (
         skew_join(seekers, _as_other(candidates, keys), keys, where=possible)
         .withColumn("shared", F.array_intersect("receivers", "other_receivers"))

@@ -8,6 +8,7 @@ from muletrace.operators import reports
 from muletrace.operators.rings import ranked_by_volume
 from muletrace.plans.findings import publish_all
 from muletrace.plans.star_schema import StarSchema
+from muletrace.sources.scratch import scratch_scope
 from muletrace.sources.tables import publish
 
 
@@ -18,6 +19,7 @@ def publish_threshold(scores: DataFrame, folder: str) -> dict[str, DataFrame]:
     return {"risk_histogram": histogram, "risk_threshold": threshold}
 
 
+@scratch_scope()
 def refresh_dashboard(star: StarSchema, rings: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Replace one Parquet table per report in ``folder``, and return them by name.
 

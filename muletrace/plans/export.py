@@ -11,7 +11,7 @@ from muletrace.operators.paging import PAGE_SIZE, after_cursor, describe_batches
 from muletrace.operators.star import export_outcome, is_complete
 from muletrace.session import concurrently
 from muletrace.sources.schemas import DOUBLE, INT, LONG, RECORD, REJECTED_TRANSACTION, schema
-from muletrace.sources.scratch import materialize_counted, release
+from muletrace.sources.scratch import materialize_counted, scratch_scope
 from muletrace.sources.tables import Table, empty_frame
 
 log = logging.getLogger(__name__)
@@ -52,6 +52,7 @@ class BatchedExport:
         )
         return self.progress.read(spark)
 
+    @scratch_scope()
     def _export_remaining(self, spark: SparkSession, complete: DataFrame) -> None:
         last = self.progress.read(spark).agg(F.max("batch_no"), F.max("total_rows"), F.max("last_cursor"))
         batches_done, rows_done, cursor = last.first()
@@ -71,4 +72,3 @@ class BatchedExport:
             self.progress.append(batches.coalesce(1))
             log.info("exported the batches from %d on, of %d", first, last_batch)
             cursor = next_cursor
-        release(planned)

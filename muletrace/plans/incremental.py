@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from muletrace.functions.money import money_sum
 from muletrace.operators import communities, star
 from muletrace.operators.accounts import distinct_accounts
-from muletrace.operators.cleaning import has_both_accounts
-from muletrace.operators.feed import new_transactions, unusable_rows
+from muletrace.operators.cleaning import has_both_accounts, without_accounts
+from muletrace.operators.feed import new_transactions
 from muletrace.operators.relational import skew_join
 from muletrace.plans.detection import Detection, Network
 from muletrace.plans.star_schema import DIM_DATE
@@ -29,13 +29,13 @@ SCORE = schema(account_id=STRING, **dict.fromkeys(FLAGS, INT), risk_score=INT)
 class Store:
     """The tables under one folder that are kept current as transactions arrive."""
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, folder: str, buckets: int = KeyedTable.buckets) -> None:
         self.accounts = Table(f"{folder}/accounts", ACCOUNT)
         self.transactions = Table(f"{folder}/transactions", schemas.FEED)
         self.facts = Table(f"{folder}/facts", DATED_TRANSACTION, partition="date")
         self.dates = Table(f"{folder}/dim_date", DIM_DATE)
-        self.community_stats = KeyedTable(f"{folder}/community_stats", COMMUNITY_STATS, ("community_id",))
-        self.scores = KeyedTable(f"{folder}/scores", SCORE, ("account_id",))
+        self.community_stats = KeyedTable(f"{folder}/community_stats", COMMUNITY_STATS, ("community_id",), buckets)
+        self.scores = KeyedTable(f"{folder}/scores", SCORE, ("account_id",), buckets)
         self.unusable = Table(f"{folder}/quarantine/unusable", schemas.REJECTED_TRANSACTION)
         self.unexportable = Table(f"{folder}/quarantine/unexportable", schemas.REJECTED_TRANSACTION)
 
@@ -169,6 +169,6 @@ class Store:
         merged, _ = concurrently(
             feed.sparkSession,
             lambda: table.insert_missing(offered, key),
-            lambda: self.unusable.insert_missing(unusable_rows(feed), "tx_id"),
+            lambda: self.unusable.insert_missing(without_accounts(feed), "tx_id"),
         )
         return merged

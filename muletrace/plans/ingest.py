@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from muletrace.operators import cleaning
 from muletrace.operators.accounts import distinct_accounts
 from muletrace.session import concurrently
 from muletrace.sources import csv_files
 from muletrace.sources.schemas import INT, STRING, TRANSACTION, schema
-from muletrace.sources.scratch import materialize, release
+from muletrace.sources.scratch import scratch_scope
 from muletrace.sources.tables import Table, publish
 
 ACCOUNT = schema(account_id=STRING, is_merchant=INT)
 
 
+@scratch_scope()
 def clean_delivery(spark: SparkSession, source_folder: str, output_folder: str) -> str:
     """Write the well-formed records, without their fraud labels, as ``clean_csv``; return its path.
 
@@ -32,23 +32,21 @@ def clean_delivery(spark: SparkSession, source_folder: str, output_folder: str)
     return clean_folder
 
 
+@scratch_scope()
 def load_clean_csv(spark: SparkSession, clean_folder: str, output_folder: str) -> DataFrame:
     """Write ``transactions``, add their accounts to ``accounts``, and return the stored transactions.
 
-    Records without a sender or a receiver go to ``quarantine/records``. Transactions are replaced and
-    accounts are added only if missing, so a rerun, also after a stop, doubles nothing.
+    A transaction's ``tx_id`` is its position in the clean CSV. Records without a sender or a receiver go
+    to ``quarantine/records``. Transactions are replaced and accounts are added only if missing, so a rerun,
+    also after a stop, doubles nothing.
     """
-    # Parsed once, although sorting, the accounts and the quarantine all read the records.
-    records = materialize(cleaning.typed_records(csv_files.read_clean_csv(spark, clean_folder)), "records")
-    usable = records.where(cleaning.has_both_accounts())
-    unusable = records.where(~cleaning.has_both_accounts()).withColumn("reason", F.lit(cleaning.MISSING_ACCOUNT))
+    records = csv_files.read_clean_csv(spark, clean_folder)
+    usable = cleaning.typed_records(records.where(cleaning.has_both_accounts()))
     transactions = Table(f"{output_folder}/transactions", TRANSACTION)
-    accounts = Table(f"{output_folder}/accounts", ACCOUNT)
-    concurrently(
+    stored, _ = concurrently(
         spark,
-        lambda: transactions.replace(cleaning.with_transaction_ids(usable)),
-        lambda: accounts.insert_missing(distinct_accounts(usable), "account_id"),
-        lambda: publish(unusable, f"{output_folder}/quarantine/records"),
+        lambda: transactions.replace(csv_files.with_read_position(usable, "tx_id", per_file=False)),
+        lambda: publish(cleaning.without_accounts(records), f"{output_folder}/quarantine/records"),
     )
-    release(records)
-    return transactions.read(spark)
+    Table(f"{output_folder}/accounts", ACCOUNT).insert_missing(distinct_accounts(stored), "account_id")
+    return stored

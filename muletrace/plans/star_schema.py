@@ -14,9 +14,10 @@ from muletrace.operators import star
 from muletrace.plans.detection import Detection, Network
 from muletrace.plans.findings import store_communities, store_findings
 from muletrace.plans.ingest import clean_delivery, load_clean_csv
-from muletrace.rules import FLAGS
+from muletrace.rules import FLAGS, SPECIFIED, Rules
 from muletrace.session import concurrently
 from muletrace.sources.schemas import DATE, DOUBLE, INT, LONG, REJECTED_TRANSACTION, STRING, TRANSACTION, schema
+from muletrace.sources.scratch import scratch_scope
 from muletrace.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -83,8 +84,17 @@ class StarSchema:
             log.warning("%d transactions not exported (%s); see %s", count, reason, self.quarantine.path)
 
 
+@scratch_scope()
+def export_star(tx: DataFrame, nodes: DataFrame, folder: str, rules: Rules = SPECIFIED) -> StarSchema:
+    """Detect, score and write all four tables to ``folder``, leaving no intermediate table behind."""
+    exported = StarSchema(folder)
+    exported.write_all(Detection(Network(tx, nodes), rules))
+    return exported
+
+
+@scratch_scope()
 def build_from_csv(
-    spark: SparkSession, source_folder: str, output_folder: str, nodes: DataFrame | None = None
+    spark: SparkSession, source_folder: str, output_folder: str, nodes: DataFrame | None = None, rules: Rules = SPECIFIED
 ) -> StarSchema:
     """Clean, load, detect, score and export a delivery. Without ``nodes``, Louvain finds the communities.
 
@@ -92,7 +102,7 @@ def build_from_csv(
     """
     tx = load_clean_csv(spark, clean_delivery(spark, source_folder, output_folder), output_folder)
     findings = f"{output_folder}/findings"
-    detection = Detection(Network(tx, store_communities(tx, findings) if nodes is None else nodes))
+    detection = Detection(Network(tx, store_communities(tx, findings) if nodes is None else nodes), rules)
     exported = StarSchema(f"{output_folder}/star")
     concurrently(spark, lambda: store_findings(detection, findings), lambda: exported.write_all(detection))
     return exported

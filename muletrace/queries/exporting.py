@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from muletrace.functions.steps import HOURS_PER_DAY
 from muletrace.operators import cashout, paging, star
 from muletrace.plans.export import BatchedExport
-from muletrace.plans.star_schema import StarSchema, build_from_csv
+from muletrace.plans.star_schema import StarSchema, build_from_csv, export_star
 from muletrace.queries.runs import output_folder, specified_run
 from muletrace.sources.csv_files import unpack_delivery
 from muletrace.sources.inputs import read_account_nodes, read_csv_lines, read_transactions
@@ -37,9 +37,8 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all four star tables, and total them by date and type through all their keys."""
-    exported = _star(spark)
-    exported.write_all(specified_run(spark, data_dir))
-    return exported.summary(spark)
+    tx, nodes = read_transactions(spark, data_dir), read_account_nodes(spark, data_dir)
+    return export_star(tx, nodes, output_folder(spark, "star")).summary(spark)
 
 
 def csv_to_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

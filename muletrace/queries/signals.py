@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from muletrace.operators import cashout, drain
 from muletrace.operators import degrees as fan
-from muletrace.operators.cycles import cycle_links, cycle_routes, cycles_per_account, list_cycles
+from muletrace.operators.cycles import count_cycles, cycle_links, cycles_per_account, list_cycles
 from muletrace.operators.relational import top_rows
 from muletrace.queries.runs import output_folder
 from muletrace.rules import AS_RUN
@@ -117,7 +117,7 @@ def cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_cycle_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts on such chains, with their number and the length of the shortest."""
     tx = read_transactions(spark, data_dir)
-    return cycles_per_account(cycle_routes(tx, cycle_links(tx, fan.account_degrees(tx))))
+    return cycles_per_account(count_cycles(tx, cycle_links(tx, fan.account_degrees(tx))))
 
 
 def _top_percent(spark: SparkSession, data_dir: str, direction: str) -> DataFrame:

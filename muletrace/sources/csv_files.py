@@ -36,46 +36,43 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines of all ``*.csv`` files in ``folder``, as ``file_name``, ``line_no`` and ``line_text``.
-
-    A large file is read in blocks by many tasks. Each numbers its own lines, and the line counts of the
-    blocks turn those numbers into positions in the file.
-    """
+    """All lines of all ``*.csv`` files in ``folder``, as ``file_name``, ``line_no`` and ``line_text``."""
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"source folder {folder} does not exist")
     text = spark.read.option("pathGlobFilter", "*.csv").text(folder)
     if not text.inputFiles():
         raise FileNotFoundError(f"no CSV files in {folder}")
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        ),
-        "source-lines",
+    return with_read_position(text, "line_no", per_file=True).select(
+        F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        "line_no",
+        F.col("value").alias("line_text"),
     )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("block"))
+
+
+def with_read_position(scanned: DataFrame, name: str, per_file: bool) -> DataFrame:
+    """Add to rows scanned from one folder their ``file`` and, as ``name``, their position from 1.
+
+    Positions start afresh in each file or run on through the files by name. Nothing is sorted: a task
+    numbers the rows of its own blocks, and one count per block turns those numbers into positions.
+    """
+    place = {"file": F.col("_metadata.file_name"), "block": F.col("_metadata.file_block_start")}
+    rows = materialize(scanned.withColumns({**place, "serial": F.monotonically_increasing_id()}), "scanned")
+    so_far = Window.partitionBy("file").orderBy("block") if per_file else Window.orderBy(*place)
     blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(
-            "file",
-            "block",
-            F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            (lines_so_far - F.col("last_serial")).alias("shift"),
-        )
-    )
-    return lines.join(materialize(blocks, "source-blocks"), ["file", "block"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+        rows.groupBy(*place)
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+        .select(*place, (F.sum("size").over(so_far) - F.col("last_serial")).alias("shift"))
     )
+    shifted = rows.join(materialize(blocks, "scanned-blocks"), list(place))
+    return shifted.select(*scanned.columns, "file", (F.col("serial") + F.col("shift")).alias(name))
 
 
 def unpack_delivery(lines: DataFrame, lines_per_file: int = 2_000_000) -> str:
     """Lay an archived delivery out as CSV files in a new scratch folder, and return that folder.
 
     One task writes one file, so a longer file than ``lines_per_file`` is cut into parts that each start
-    with its first line. A first line that the archive lacks is left blank.
+    with its first line. A first line that the archive lacks is left blank, and an archive without any lines
+    is a delivery of one empty file.
     """
     spark = lines.sparkSession
     parts = lines.withColumn("part", F.floor((F.greatest("line_no", F.lit(2)) - 2) / lines_per_file))
@@ -99,8 +96,11 @@ def unpack_delivery(lines: DataFrame, lines_per_file: int = 2_000_000) -> str:
     )
     folder = scratch_path(spark, "delivery")
     filesystem.make_folder(spark, folder)
-    for written in filesystem.glob(spark, f"{staging}/target=*/part-*"):
+    files = filesystem.glob(spark, f"{staging}/target=*/part-*")
+    for written in files:
         filesystem.move(spark, written, f"{folder}/{written.split('/')[-2].removeprefix('target=')}")
+    if not files:
+        filesystem.touch(spark, f"{folder}/empty.csv")
     return folder
 
 

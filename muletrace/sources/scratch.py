@@ -13,6 +13,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -24,6 +27,7 @@ from muletrace.sources.filesystem import locate
 _lock = threading.Lock()
 _run_folders: dict[str, str] = {}
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +58,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     stored = spark.read.schema(rows.schema).parquet(path)
     with _lock:
         _written[stored] = path
+    _scope.get([]).append(stored)
     return stored
 
 
@@ -79,6 +84,18 @@ def release(*tables: DataFrame) -> None:
             _remove(table.sparkSession, path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """``release`` all that a block or a decorated job materializes, once it has stored its own results."""
+    tables: list[DataFrame] = []
+    outer = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        release(*tables)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove this application's scratch folder. Call it once no result that reads from it is needed."""
     with _lock:

@@ -19,7 +19,7 @@ from muletrace.operators.relational import with_membership
 from muletrace.plans.incremental import Store
 from muletrace.rules import AS_RUN, SPECIFIED, CashoutRule, DrainRule
 from muletrace.sources.schemas import CASH_OUT, DOUBLE, INT, LONG, STRING, TRANSFER, schema
-from muletrace.sources.scratch import materialize, release
+from muletrace.sources.scratch import materialize
 from muletrace.sources.tables import KeyedTable, Table
 from muletrace.streaming.ledger import Ledger, widened
 from muletrace.streaming.runtime import catch_up, for_each_batch, keep_current
@@ -97,9 +97,7 @@ def track_volume(feed: DataFrame, folder: str, rule: CashoutRule = SPECIFIED.cas
     def recount(batch: DataFrame) -> None:
         affected = [hour for hour in widened(ledger.record(batch), reach) if hour >= 1]
         legs = cashout.matched_legs(ledger.during(batch.sparkSession, widened(affected, reach)), rule)
-        totals = materialize(_hourly_volume(ledger.during(batch.sparkSession, affected), legs), "hours")
-        hourly.upsert(totals)
-        release(totals)
+        hourly.upsert(materialize(_hourly_volume(ledger.during(batch.sparkSession, affected), legs), "hours"))
 
     for_each_batch(feed, recount, folder)
     return hourly.read(feed.sparkSession)

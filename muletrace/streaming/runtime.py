@@ -14,20 +14,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from muletrace.sources import filesystem
 from muletrace.sources.schemas import FEED
-from muletrace.sources.scratch import materialize, release
+from muletrace.sources.scratch import materialize, scratch_scope
 from muletrace.sources.tables import KeyedTable
 
-# State that only ever grows doesn't belong on the heap, and a micro-batch should save only what it changed.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed_stream(spark: SparkSession, path: str, bytes_per_batch: int = 16 * 2**30) -> DataFrame:
-    """The Parquet files in folder ``path``, or that one file, as a stream of bounded micro-batches."""
+def read_feed_stream(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files in folder ``path``, or that one file, as a stream of bounded micro-batches.
+
+    Some jobs reread the days that a batch touches, so by default a batch is large: a gibibyte per core.
+    """
+    bytes_per_batch = bytes_per_batch or 2**30 * spark.sparkContext.defaultParallelism
     if filesystem.is_file(spark, path):
         # A file source takes a folder or a pattern, so a single file is given as a pattern for itself.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
@@ -37,13 +35,13 @@ def read_feed_stream(spark: SparkSession, path: str, bytes_per_batch: int = 16 *
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived since the last run in ``folder``, then stop.
 
-    State is kept in RocksDB unless the session has chosen a state store itself.
+    Where the session has no settings of its own for streaming state, the query starts with suitable ones.
     """
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    unset = {key: value for key, value in _state_settings(spark).items() if spark.conf.get(key, None) is None}
     try:
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
+        for key, value in unset.items():
+            spark.conf.set(key, value)
         query = writer.start()
     finally:
         for key in unset:
@@ -58,7 +56,8 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], object], fol
     """``catch_up`` by calling ``handle`` on each micro-batch. After a stop it may get one a second time."""
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
-        handle(batch)
+        with scratch_scope():
+            handle(batch)
 
     catch_up(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle_batch), folder)
 
@@ -69,9 +68,19 @@ def keep_current(aggregate: DataFrame, key: tuple[str, ...], folder: str) -> Dat
 
     def upsert(batch: DataFrame) -> None:
         # Every further read of the micro-batch itself would update the state again.
-        changes = materialize(batch, "alert-changes")
-        alerts.upsert(changes)
-        release(changes)
+        alerts.upsert(materialize(batch, "alert-changes"))
 
     for_each_batch(aggregate, upsert, folder)
     return alerts.read(aggregate.sparkSession)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    # State that only ever grows doesn't belong on the heap, and a micro-batch should save only what it changed.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never merged, and one machine has no use for hundreds of stores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results with the SQL statements."""
 
 import math
+from collections import defaultdict
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -109,6 +110,17 @@ def assert_same_rows(result, expected):
         assert ours | settled == theirs
 
 
+def assert_nearly_complete(lookalikes, exact, every_pair):
+    """Every pair found is true, and nine in ten places on the ``exact`` lists are filled as well."""
+    true, found = {(row["account_id"], row["similar_id"]): row["score"] for row in every_pair}, defaultdict(list)
+    for row in lookalikes.collect():
+        assert true.pop((row.account_id, row.similar_id)) == row.score
+        found[row.account_id].append(row.score)
+    assert all(len(scores) <= 10 for scores in found.values())
+    met = [sum(score >= row["score"] for score in found[row["account_id"]]) >= row["similar_rank"] for row in exact]
+    assert sum(met) >= 0.9 * len(exact)
+
+
 def data_files(folder):
     """The Parquet files that a reader of ``folder`` sees."""
     visible = (path for path in Path(folder).rglob("*.parquet") if "/_" not in f"/{path.relative_to(folder)}")

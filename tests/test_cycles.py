@@ -1,5 +1,6 @@
 """The cycle search against following every chain."""
 
+import math
 import random
 from collections import Counter
 
@@ -36,7 +37,7 @@ def test_cycles_their_hops_and_their_counts_match_following_every_chain(spark, r
     assert column(cycles.list_cycles(tx, links, rule), "tx_ids") == ids
     assert column(cycles.cycle_transactions(tx, links, rule), "tx_id") == sorted(set().union(*ids))
     visits = Counter(name for chain in expected for name in {hop["name_orig"] for hop in chain})
-    counted = cycles.cycles_per_account(cycles.cycle_routes(tx, links, rule))
+    counted = cycles.cycles_per_account(cycles.count_cycles(tx, links, rule))
     assert as_dict(counted, "account_id", "cycle_count") == visits
 
 
@@ -47,3 +48,9 @@ def test_the_hops_of_millions_of_cycles_through_a_hub_are_found_without_listing_
     tx = transactions(spark, [*rows, pay("hub", "too slow", -5), pay("too slow", "hub", 500)])
     links = cycles.cycle_links(tx, account_degrees(tx))
     assert column(cycles.cycle_transactions(tx, links), "tx_id") == list(range(1, len(rows) + 1))
+
+
+def test_billions_of_cycles_of_self_transfers_are_counted_without_listing_them(spark):
+    tx = transactions(spark, [pay("A", "A", step) for step in range(100)] * 2)
+    counted = cycles.cycles_per_account(cycles.count_cycles(tx, cycles.cycle_links(tx, account_degrees(tx))))
+    assert counted.collect() == [("A", sum(math.comb(100, hops) * 2**hops for hops in (3, 4, 5)), 3)]

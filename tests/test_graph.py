@@ -12,7 +12,7 @@ from muletrace.graph.louvain import louvain
 from muletrace.graph.pagerank import pagerank
 from muletrace.graph.propagation import spread_label
 from tests import brute_force
-from tests.support import NODE, as_dict, frame, graph
+from tests.support import NODE, as_dict, frame, graph, run_sql
 
 
 def mixed_edges():
@@ -71,11 +71,18 @@ def test_a_label_spreads_by_strict_majority_until_the_last_iteration(spark):
 
 
 def test_louvain_separates_cliques_the_same_way_in_any_row_order(spark):
-    groups = [[f"{letter}{number}" for number in range(size)] for letter, size in zip("ABCD", (5, 6, 7, 2), strict=True)]
-    edges = [pair for group in groups for pair in combinations(group, 2)] + [("A0", "B0"), ("B1", "C1"), ("E", "E")]
+    cliques = [[f"{letter}{number}" for number in range(size)] for letter, size in {"A": 5, "B": 6, "C": 7}.items()]
+    edges = [pair for clique in cliques for pair in combinations(clique, 2)]
+    edges += [("A0", "B0"), ("B1", "C1"), ("D0", "D1"), ("E", "E")]
     found = as_dict(louvain(graph(spark, edges)[1]), "node", "community")
-    assert sorted(sorted(name for name in found if found[name] == label) for label in {*found.values()}) == [
-        *groups,
-        ["E"],
-    ]
+    groups = [sorted(name for name in found if found[name] == label) for label in set(found.values())]
+    assert sorted(groups) == [*cliques, ["D0", "D1"], ["E"]]
     assert as_dict(louvain(graph(spark, edges[::-1])[1].repartition(3)), "node", "community") == found
+
+
+def test_louvain_keeps_its_quality_when_one_account_sends_a_third_of_all_rows(spark, sample_data):
+    rows = run_sql(sample_data, "FROM tx_edges ORDER BY tx_id")
+    edges = [(row["name_orig"] if number % 3 else "hub", row["name_dest"]) for number, row in enumerate(rows)]
+    found = as_dict(louvain(graph(spark, edges)[1]), "node", "community")
+    sequential = brute_force.sequential_louvain(edges)
+    assert brute_force.modularity(edges, found) >= 0.9 * brute_force.modularity(edges, sequential)

@@ -1,7 +1,6 @@
 """The queries whose rows no statement can fix, held to the quality that they promise."""
 
 import math
-from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from muletrace.models.forests import behaving_like
 from muletrace.queries import groups, learning, risk, signals
 from muletrace.rules import SIGNAL_POINTS, flag_name
 from tests import brute_force
-from tests.support import as_dict, assert_same_rows, rows_of, run_sql, stated, write_tables
+from tests.support import as_dict, assert_nearly_complete, assert_same_rows, rows_of, run_sql, stated, write_tables
 
 pytestmark = pytest.mark.usefixtures("shared_detection_runs")
 
@@ -72,15 +71,8 @@ def test_the_extended_score_adds_points_for_flagged_accounts_only(spark, sample_
 
 
 def test_approximate_lookalikes_are_all_true_and_nearly_complete(spark, data_dir):
-    true = {(row["account_id"], row["similar_id"]): row["score"] for row in stated(data_dir, "similar_senders")}
-    found = defaultdict(list)
-    for account, similar, score in risk.node_similarity_approx(spark, data_dir).collect():
-        assert true.pop((account, similar)) == score
-        found[account].append(score)
-    assert all(len(scores) <= 10 for scores in found.values())
-    exact = stated(data_dir, "node_similarity")
-    met = [sum(score >= row["score"] for score in found[row["account_id"]]) >= row["similar_rank"] for row in exact]
-    assert sum(met) >= 0.9 * len(exact)
+    found = risk.node_similarity_approx(spark, data_dir)
+    assert_nearly_complete(found, stated(data_dir, "node_similarity"), stated(data_dir, "similar_senders"))
 
 
 def test_estimated_percentiles_are_off_by_under_half_a_thousandth(spark, data_dir):

@@ -4,11 +4,11 @@ import random
 
 import pytest
 
-from muletrace.operators.similarity import SearchTuning, most_similar, receiver_sets
+from muletrace.operators.similarity import SearchTuning, most_similar, probably_most_similar, receiver_sets
 from muletrace.rules import SimilarityRule
 from muletrace.sources.schemas import STRING, schema
 from tests import brute_force
-from tests.support import assert_same_rows, column, frame, pay, transactions
+from tests.support import assert_nearly_complete, assert_same_rows, column, frame, pay, transactions
 
 # Limits so low that these few senders need every kind of search.
 CRAMPED = SearchTuning(rare_senders=12, subset_receivers=3, packed_receivers=7)
@@ -53,6 +53,14 @@ def test_only_candidates_compete_for_the_places_on_a_list(spark):
     assert_same_rows(most_similar(sets.only(chosen), sets.without(chosen)), expected)
 
 
+def test_the_approximate_search_finds_most_lookalikes_when_every_receiver_is_popular(spark):
+    receivers, rule = varied_receivers(), SimilarityRule()
+    sets = receiver_sets(paying(spark, receivers), rule, SearchTuning(rare_senders=0))
+    every_pair = brute_force.most_similar(receivers, receivers, receivers, SimilarityRule(top_k=len(receivers)))
+    exact = [row for row in every_pair if row["similar_rank"] <= rule.top_k]
+    assert_nearly_complete(probably_most_similar(sets), exact, every_pair)
+
+
 @pytest.mark.parametrize(("sizes", "possible"), [((20, 7), False), ((20, 8), True), ((20, 20), True), ((7, 7), False)])
 def test_large_sets_are_searched_only_if_their_sizes_allow_a_match(spark, sizes, possible):
     receivers = {f"C{number}": {f"M{shop}" for shop in range(size)} for number, size in enumerate(sizes)}

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from muletrace.session import concurrently
 from muletrace.sources import scratch
 from muletrace.sources.schemas import INT, STRING, schema
 from muletrace.sources.tables import KeyedTable, Table
@@ -61,4 +62,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
     assert [path.name.split("-")[0] for path in tmp_path.glob("muletrace-*/*")] == ["kept"]
     assert kept.collect() == foreign.collect()
     scratch.clear_scratch(spark)
-    assert list(tmp_path.iterdir()) == [Path(tmp_path / "foreign")]
+    assert list(tmp_path.iterdir()) == [tmp_path / "foreign"]
+
+
+def test_a_scope_removes_what_its_threads_materialize_and_nothing_earlier(spark):
+    earlier = scratch.materialize(spark.range(3), "before-scope")
+    folder = Path(scratch.scratch_path(spark, "unused").removeprefix("file:")).parent
+    with scratch.scratch_scope():
+        concurrently(spark, lambda: scratch.materialize(earlier, "in-scope"))
+        assert len(list(folder.glob("in-scope-*"))) == 1
+    assert not list(folder.glob("in-scope-*"))
+    assert earlier.count() == 3
