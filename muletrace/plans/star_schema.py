@@ -94,7 +94,11 @@ def export_star(tx: DataFrame, nodes: DataFrame, folder: str, rules: Rules = SPE
 
 @scratch_scope()
 def build_from_csv(
-    spark: SparkSession, source_folder: str, output_folder: str, nodes: DataFrame | None = None, rules: Rules = SPECIFIED
+    spark: SparkSession,
+    source_folder: str,
+    output_folder: str,
+    nodes: DataFrame | None = None,
+    rules: Rules = SPECIFIED,
 ) -> StarSchema:
     """Clean, load, detect, score and export a delivery. Without ``nodes``, Louvain finds the communities.
 
