@@ -182,10 +182,9 @@ class AsRunDetection(_TwoPasses):
 
     @property
     def dense_members(self) -> DataFrame:
-        """The accounts of dense communities."""
-        profiles, members = self.together(lambda: self.community_profiles, lambda: self.network.members)
-        dense = profiles.where("dense_flag = 1").select("community_id")
-        return skew_join(members, dense, "community_id", "left_semi")
+        """All accounts of dense communities, with or without transactions."""
+        dense = self.community_profiles.where("dense_flag = 1").select("community_id")
+        return skew_join(self.network.nodes, dense, "community_id", "left_semi")
 
     @stage
     def similar_pairs(self) -> DataFrame:
