@@ -20,19 +20,20 @@ def spread_label(seeds: DataFrame, edges: DataFrame, max_iterations: int = 10) -
     counts = open_links.groupBy("node").agg(F.count("*").alias("partners"))
     links = materialize(skew_join(open_links, counts, "node"), "label-links")
 
-    waves = [seeds.selectExpr("node", "0 AS iteration")]
+    # Only the newest wave is joined to the links. Waves shrink, so soon the links need no shuffle.
+    waves, tallies = [seeds.selectExpr("node", "0 AS iteration")], []
     for iteration in range(1, max_iterations + 1):
-        labelled = union_all(waves).select("node")
-        convinced = (
-            skew_join(links, labelled.toDF("partner"), "partner", "left_semi")
-            .groupBy("node")
-            .agg(F.expr("2 * count(*) > max(partners) AS outvoted"))
-            .where("outvoted")
-            .join(labelled, "node", "left_anti")
-        )
+        reached = skew_join(links, waves[-1].selectExpr("node AS partner"), "partner", "left_semi")
+        new_votes = reached.selectExpr("node", "partners", "1L AS votes", "0L AS earlier")
+        old_votes = (tally.selectExpr("node", "partners", "votes", "votes AS earlier") for tally in tallies)
+        by_node = union_all([new_votes, *old_votes]).groupBy("node", "partners")
+        tally = materialize(by_node.agg(*(F.sum(name).alias(name) for name in ("votes", "earlier"))), "label-votes")
+        release(*tallies)
+        tallies = [tally]
+        convinced = tally.where("2 * earlier <= partners AND partners < 2 * votes")
         wave, size = materialize_counted(convinced.selectExpr("node", f"{iteration} AS iteration"), "labelled")
         if not size:
             break
         waves.append(wave)
-    release(links)
+    release(links, *tallies)
     return union_all(waves)

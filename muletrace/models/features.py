@@ -9,6 +9,7 @@ from muletrace.functions.steps import step_hour
 from muletrace.operators import cashout, drain
 from muletrace.operators.accounts import both_ends, is_merchant
 from muletrace.operators.relational import skew_join, with_membership
+from muletrace.session import concurrently
 from muletrace.sources.schemas import CASH_OUT, TRANSFER
 from muletrace.sources.scratch import materialize
 
@@ -53,9 +54,14 @@ def account_features(tx: DataFrame) -> DataFrame:
 
 def transaction_features(tx: DataFrame) -> DataFrame:
     """``tx_id``, ``step`` and features: the payment itself, the rules it trips, and how both ends behave."""
-    accounts = materialize(account_features(tx), "account-features")
-    rows = with_membership(tx, cashout.matched_legs(tx), "tx_id", "in_cashout_pair")
-    rows = with_membership(rows, drain.draining_payments(tx), "tx_id", "drains_account")
+    accounts, legs, drains = concurrently(
+        tx.sparkSession,
+        lambda: materialize(account_features(tx), "account-features"),
+        lambda: materialize(cashout.matched_legs(tx).select("tx_id"), "cashout-legs"),
+        lambda: materialize(drain.draining_payments(tx).select("tx_id"), "draining-payments"),
+    )
+    rows = with_membership(tx, legs, "tx_id", "in_cashout_pair")
+    rows = with_membership(rows, drains, "tx_id", "drains_account")
     own = (f"double({formula}) AS {name}" for name, formula in _PAYMENT.items())
     rows = rows.withColumn("hour", step_hour("step")).selectExpr("tx_id", "step", "name_orig", "name_dest", *own)
     for end, role in (("name_orig", "sender"), ("name_dest", "receiver")):

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muletrace.functions.steps import HOURS_PER_DAY
-from muletrace.operators import cashout, paging, star
+from muletrace.operators import paging, star
 from muletrace.plans.export import BatchedExport
 from muletrace.plans.star_schema import StarSchema, build_from_csv, export_star
-from muletrace.queries.runs import output_folder, specified_run
+from muletrace.queries.runs import output_folder, specified_run, stored_cashout_legs
 from muletrace.sources.csv_files import unpack_delivery
 from muletrace.sources.inputs import read_account_nodes, read_csv_lines, read_transactions
 
@@ -17,7 +17,7 @@ from muletrace.sources.inputs import read_account_nodes, read_csv_lines, read_tr
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact table, a row per exportable transaction and a folder per date, and read it back."""
     tx = read_transactions(spark, data_dir)
-    return _star(spark).write_facts(tx, cashout.matched_legs(tx))
+    return _star(spark).write_facts(tx, stored_cashout_legs(tx))
 
 
 def dim_account(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muletrace.operators import cases, cashout, cycles, reports, rings, star
+from muletrace.operators import cases, cycles, reports, rings, star
 from muletrace.plans.dashboard import publish_threshold, refresh_dashboard
 from muletrace.plans.detection import AsRunDetection, Detection
 from muletrace.plans.star_schema import StarSchema
-from muletrace.queries.runs import output_folder, read_network, specified_run
+from muletrace.queries.runs import output_folder, read_network, specified_run, stored_cashout_legs
 from muletrace.session import concurrently
 from muletrace.sources.inputs import read_transactions
 from muletrace.sources.tables import publish
@@ -98,4 +98,4 @@ def signal_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = read_transactions(spark, data_dir)
-    return star.flagged_facts(tx, cashout.matched_legs(tx))
+    return star.flagged_facts(tx, stored_cashout_legs(tx))

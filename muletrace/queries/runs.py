@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from muletrace.operators.cashout import matched_legs
 from muletrace.plans.detection import AsRunDetection, Detection, Network
 from muletrace.sources.inputs import read_account_nodes, read_transactions
-from muletrace.sources.scratch import scratch_path
+from muletrace.sources.scratch import materialize, scratch_path
 
 OUTPUT_DIR = "spark.muletrace.outputDir"
 
@@ -17,6 +18,11 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}" if root else scratch_path(spark, name)
 
 
+def stored_cashout_legs(tx: DataFrame) -> DataFrame:
+    """The flagged transactions alone, stored so that a join knows how few they are before it shuffles the rest."""
+    return materialize(matched_legs(tx), "cashout-legs")
+
+
 def read_network(spark: SparkSession, data_dir: str) -> Network:
     """The stored transactions under the stored community grouping."""
     return Network(read_transactions(spark, data_dir), read_account_nodes(spark, data_dir))

@@ -9,7 +9,7 @@ from muletrace.operators import cashout, drain
 from muletrace.operators import degrees as fan
 from muletrace.operators.cycles import count_cycles, cycle_links, cycles_per_account, list_cycles
 from muletrace.operators.relational import top_rows
-from muletrace.queries.runs import output_folder
+from muletrace.queries.runs import output_folder, stored_cashout_legs
 from muletrace.rules import AS_RUN
 from muletrace.sources.inputs import read_transactions
 from muletrace.sources.scratch import materialize
@@ -126,5 +126,4 @@ def _top_percent(spark: SparkSession, data_dir: str, direction: str) -> DataFram
 
 
 def _counted_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    legs = materialize(cashout.matched_legs(read_transactions(spark, data_dir)), "cashout-legs")
-    return cashout.with_pair_counts(legs)
+    return cashout.with_pair_counts(stored_cashout_legs(read_transactions(spark, data_dir)))

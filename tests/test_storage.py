@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -73,3 +74,9 @@ def test_a_scope_removes_what_its_threads_materialize_and_nothing_earlier(spark)
         assert len(list(folder.glob("in-scope-*"))) == 1
     assert not list(folder.glob("in-scope-*"))
     assert earlier.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
