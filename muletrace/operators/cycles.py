@@ -28,6 +28,7 @@ from muletrace.sources.scratch import materialize, release
 # Longer than the distance between any two 32-bit steps.
 _LAP = 2**33
 _SEARCH = ["anchor", "anchor_degree", "direction"]
+_DEPARTURE = ["direction", "account_id", "time"]
 # Parallel transactions agree in these columns.
 _LINK = ["step", "name_orig", "name_dest"]
 
@@ -46,14 +47,15 @@ def cycle_links(tx: DataFrame, degrees: DataFrame, rule: CycleRule = SPECIFIED.c
     levels = [_taken(starts, 1)]
     for hops in range(2, rule.max_hops):
         arrivals = levels[0] if hops == 2 else _quickest(levels[-1])
-        level = _advance(arrivals, timetable, links, hops)
+        level = _taken(skew_join(_ready(arrivals, timetable), links, _DEPARTURE), hops)
         hops_left = rule.max_hops - hops
         if 1 < hops_left < hops:
             level = _met_by_opposite_search(level, union_all(levels[:hops_left]))
         levels.append(materialize(level, "cycle-search") if hops_left > 1 else level)
     # Every hop of a cycle lies within half its length of the anchor, in one direction or the other.
     near_anchor = union_all(levels[: (rule.max_hops + 1) // 2])
-    closing = materialize(_closing_links(near_anchor, _quickest(union_all(levels)), rule), "cycle-links")
+    ways = _ready(_quickest(union_all(levels)), timetable)
+    closing = materialize(_closing_links(near_anchor, ways, rule), "cycle-links")
     release(network, *levels)
     return closing
 
@@ -116,11 +118,6 @@ def _hops(tx: DataFrame, rule: CycleRule) -> DataFrame:
     return tx.where(F.col("step").isNotNull() & (F.col("amount") >= rule.min_amount))
 
 
-def _wait(arrival: str, departure: str) -> Column:
-    """Time on the circle from one hop to the next: at least 1, and a whole lap for the same hour."""
-    return F.expr(f"pmod(bigint({departure}) - {arrival} - 1, {_LAP}) + 1")
-
-
 def _relay_network(tx: DataFrame, degrees: DataFrame, rule: CycleRule) -> DataFrame:
     """Distinct hops between accounts that both send and receive, once as they run and once mirrored.
 
@@ -137,7 +134,7 @@ def _relay_network(tx: DataFrame, degrees: DataFrame, rule: CycleRule) -> DataFr
         "stack(2, 1, src, src_degree, dst, dst_degree, step, -1, dst, dst_degree, src, src_degree, -step)"
         " AS (direction, account_id, degree, next, next_degree, time)"
     )
-    departure = ["direction", "account_id", "degree", "time"]
+    departure = [*_DEPARTURE, "degree"]
     link = [*departure, "next"]
     return both_ways.groupingSets([link, departure], *link).agg(F.min("next_degree").alias("next_degree"))
 
@@ -154,15 +151,15 @@ def _quickest(taken: DataFrame) -> DataFrame:
     return taken.groupBy(*_SEARCH, "account_id", "time", "hops").agg(F.min("elapsed").alias("elapsed"))
 
 
-def _advance(arrivals: DataFrame, timetable: DataFrame, links: DataFrame, hops: int) -> DataFrame:
-    """Take one more hop. Waiting for an hour comes first, so that each link is taken once per search."""
-    elapsed = F.col("elapsed") + _wait("time", "departure")
-    ready = (
+def _ready(arrivals: DataFrame, timetable: DataFrame) -> DataFrame:
+    """The quickest way to be at an account for each of its departures, so that a link meets only that one."""
+    # Time on the circle from one hop to the next: at least 1, and a whole lap for the same hour.
+    elapsed = F.expr(f"elapsed + pmod(departure - time - 1, {_LAP}) + 1")
+    return (
         skew_join(arrivals, timetable, ["direction", "account_id"], where=elapsed < _LAP)
-        .groupBy(*_SEARCH, "account_id", F.col("departure").alias("time"))
+        .groupBy(*_SEARCH, "account_id", F.col("departure").alias("time"), "hops")
         .agg(F.min(elapsed).alias("elapsed"))
     )
-    return _taken(skew_join(ready, links, ["direction", "account_id", "time"]), hops)
 
 
 def _met_by_opposite_search(level: DataFrame, near_anchor: DataFrame) -> DataFrame:
@@ -173,16 +170,10 @@ def _met_by_opposite_search(level: DataFrame, near_anchor: DataFrame) -> DataFra
 def _closing_links(taken: DataFrame, ways: DataFrame, rule: CycleRule) -> DataFrame:
     """The links in ``taken`` from whose end one of the opposite ``ways`` completes a cycle within the lap."""
     rest = ways.selectExpr(
-        "anchor",
-        "account_id",
-        "-direction AS direction",
-        "-time AS departure",
-        "elapsed AS rest_elapsed",
-        "hops AS rest_hops",
+        "anchor", "-direction AS direction", "account_id", "-time AS time", "elapsed AS rest", "hops AS rest_hops"
     )
-    in_time = F.col("elapsed") + _wait("time", "departure") + F.col("rest_elapsed") < _LAP
-    closes = in_time & F.expr("hops + rest_hops").between(rule.min_hops, rule.max_hops)
-    unmirrored = skew_join(taken, rest, ["anchor", "account_id", "direction"], where=closes).selectExpr(
+    closes = F.expr(f"elapsed + rest < {_LAP} AND hops + rest_hops BETWEEN {rule.min_hops} AND {rule.max_hops}")
+    unmirrored = skew_join(taken, rest, ["anchor", *_DEPARTURE], where=closes).selectExpr(
         "anchor",
         "int(time * direction) AS step",
         "IF(direction = 1, previous, account_id) AS name_orig",
