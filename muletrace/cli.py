@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,7 @@ from muletrace.plans.incremental import Store
 from muletrace.plans.star_schema import StarSchema, build_from_csv, export_star
 from muletrace.queries.catalog import all_queries
 from muletrace.queries.runs import OUTPUT_DIR
+from muletrace.rules import AS_RUN, SPECIFIED, AsRunRules, Rules, adjusted
 from muletrace.session import build_session
 from muletrace.sources.schemas import ACCOUNT_NODE, FEED, TRANSACTION
 from muletrace.sources.scratch import clear_scratch, scratch_path
@@ -42,13 +45,14 @@ _HELP = {
     "store": "folder of the tables that are kept current",
     "data": "folder with the five input tables",
     "--nodes": "Parquet table of account_id and community_id (default: find communities by Louvain)",
+    "--rules": 'JSON file of limits that differ from the defaults, such as {"cycle": {"min_amount": 1000}}',
     "--output": "folder for the result and the tables that the query stores (default: show the first rows)",
 }
 
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Clean, load, detect, score and export a delivery of CSV files."""
-    build_from_csv(spark, args.source, args.output, _nodes(spark, args))
+    build_from_csv(spark, args.source, args.output, _nodes(spark, args), _rules(args))
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -60,20 +64,20 @@ def detect(spark: SparkSession, args: Arguments) -> None:
     """Run the fraud signals and store flags, scores and rings."""
     network = _network(spark, args, args.output)
     if args.as_run:
-        findings.store_as_run_findings(AsRunDetection(network), args.output)
+        findings.store_as_run_findings(AsRunDetection(network, _rules(args, AS_RUN)), args.output)
     else:
-        findings.store_findings(Detection(network), args.output)
+        findings.store_findings(Detection(network, _rules(args)), args.output)
 
 
 def star(spark: SparkSession, args: Arguments) -> None:
     """Run the fraud signals and export the star schema."""
     network = _network(spark, args)
-    export_star(network.tx, network.nodes, args.star)
+    export_star(network.tx, network.nodes, args.star, _rules(args))
 
 
 def dim_account(spark: SparkSession, args: Arguments) -> None:
     """Rebuild only the account dimension of a star schema."""
-    StarSchema(args.star).write_accounts(Detection(_network(spark, args)))
+    StarSchema(args.star).write_accounts(Detection(_network(spark, args), _rules(args)))
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -89,12 +93,12 @@ def export(spark: SparkSession, args: Arguments) -> None:
 
 def seed(spark: SparkSession, args: Arguments) -> None:
     """Start the tables that 'update' keeps current."""
-    Store(args.store).seed(_network(spark, args))
+    Store(args.store).seed(_network(spark, args), _rules(args))
 
 
 def update(spark: SparkSession, args: Arguments) -> None:
     """Merge a feed into the stored transactions, accounts, facts, statistics and scores."""
-    Store(args.store).update(spark.read.schema(FEED).parquet(args.feed))
+    Store(args.store).update(spark.read.schema(FEED).parquet(args.feed), _rules(args))
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -109,7 +113,7 @@ def stream_bursts(spark: SparkSession, args: Arguments) -> None:
 
 def stream_associates(spark: SparkSession, args: Arguments) -> None:
     """Alert on accounts in the feed that deal with those flagged in stored transactions."""
-    flagged = Detection(_network(spark, args)).first_pass
+    flagged = Detection(_network(spark, args), _rules(args)).first_pass
     jobs.watch_associates(read_feed_stream(spark, args.feed), args.output, flagged)
 
 
@@ -138,20 +142,20 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(name, help=_HELP[name])
         return subparser
 
-    add(run, "source", "output", "--nodes")
+    add(run, "source", "output", "--nodes", "--rules")
     add(load, "source", "output")
-    detection = add(detect, "transactions", "output", "--nodes")
+    detection = add(detect, "transactions", "output", "--nodes", "--rules")
     detection.add_argument("--as-run", action="store_true", help="use the fixed-threshold rules")
-    add(star, "transactions", "star", "--nodes")
-    add(dim_account, "transactions", "star", "--nodes")
+    add(star, "transactions", "star", "--nodes", "--rules")
+    add(dim_account, "transactions", "star", "--nodes", "--rules")
     add(dashboard, "star", "findings", "output")
     exporter = add(export, "transactions", "output")
     exporter.add_argument("--resume", action="store_true", help="continue after the last logged batch")
-    add(seed, "transactions", "store", "--nodes")
+    add(seed, "transactions", "store", "--nodes", "--rules")
     add(update, "feed", "store")
     add(stream, "feed", "output", job=list(_STREAMS))
     add(stream_bursts, "feed", "transactions", "output")
-    add(stream_associates, "feed", "transactions", "output", "--nodes")
+    add(stream_associates, "feed", "transactions", "output", "--nodes", "--rules")
     ready_made = add(query, "data", "--output", name=list(all_queries()))
     ready_made.formatter_class = argparse.RawDescriptionHelpFormatter
     ready_made.epilog = "\n".join(f"{name}: {job.__doc__}" for name, job in all_queries().items())
@@ -178,6 +182,10 @@ def _nodes(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return spark.read.schema(ACCOUNT_NODE).parquet(args.nodes) if args.nodes else None
 
 
+def _rules(args: Arguments, defaults: Rules | AsRunRules = SPECIFIED) -> Rules | AsRunRules:
+    return adjusted(defaults, json.loads(Path(args.rules).read_text(encoding="utf-8"))) if args.rules else defaults
+
+
 def _network(spark: SparkSession, args: Arguments, findings_folder: str | None = None) -> Network:
     tx, nodes = _transactions(spark, args), _nodes(spark, args)
     if nodes is None:

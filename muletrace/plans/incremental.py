@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muletrace.functions.money import money_sum
@@ -13,7 +13,7 @@ from muletrace.operators.feed import new_transactions
 from muletrace.operators.relational import skew_join
 from muletrace.plans.detection import Detection, Network
 from muletrace.plans.star_schema import DIM_DATE
-from muletrace.rules import FLAGS
+from muletrace.rules import FLAGS, SPECIFIED, Rules
 from muletrace.session import concurrently
 from muletrace.sources import schemas
 from muletrace.sources.schemas import DATE, DOUBLE, INT, LONG, STRING, schema
@@ -39,7 +39,7 @@ class Store:
         self.unusable = Table(f"{folder}/quarantine/unusable", schemas.REJECTED_TRANSACTION)
         self.unexportable = Table(f"{folder}/quarantine/unexportable", schemas.REJECTED_TRANSACTION)
 
-    def seed(self, network: Network) -> None:
+    def seed(self, network: Network, rules: Rules = SPECIFIED) -> None:
         """Start all tables from a network's transactions and accounts, in place of what they held."""
         concurrently(
             network.tx.sparkSession,
@@ -47,18 +47,19 @@ class Store:
             lambda: self.seed_transactions(network.tx),
             lambda: self.seed_facts(network.tx),
             lambda: self.community_stats.replace(communities.community_statistics(network.community_flows)),
-            lambda: self.scores.replace(Detection(network).scores),
+            lambda: self.scores.replace(Detection(network, rules).scores),
         )
 
-    def update(self, feed: DataFrame) -> DataFrame:
+    def update(self, feed: DataFrame, rules: Rules = SPECIFIED) -> DataFrame:
         """Bring all tables up to date with ``feed``, and list the scores that are new or changed."""
         nodes = self.merge_accounts(feed).drop("is_new")
         merged = self.merge_transactions(feed)
         # The stored version of each delivered id, so that a replay with other values changes nothing.
         accepted = materialize(merged.join(feed.select("tx_id").distinct(), "tx_id", "left_semi"), "accepted")
-        self.backfill_facts(accepted)
+        self.add_facts(accepted)
+        self._extend_dates(feed.sparkSession, star.last_complete_step(accepted))
         self.refresh_community_stats(merged, nodes, accepted)
-        return self.refresh_scores(Detection(Network(merged, nodes)).scores)
+        return self.refresh_scores(Detection(Network(merged, nodes), rules).scores)
 
     def seed_accounts(self, nodes: DataFrame) -> DataFrame:
         """Start the account table from ``nodes``, none of which counts as new."""
@@ -118,8 +119,7 @@ class Store:
             )
         )
         after = materialize(recounted, "facts-after")
-        last_step = after.agg(F.max("last_step")).first()[0] or 0
-        self.dates.replace(star.date_dimension(spark, last_step))
+        self._extend_dates(spark, after.agg(F.max("last_step")).first()[0] or 0)
         return (
             after.join(before, "date", "left")
             .fillna(0, ["rows_before"])
@@ -165,6 +165,9 @@ class Store:
         rescored = changes.where("NOT risk_score <=> old_score")
         return rescored.selectExpr("account_id", "old_score", "risk_score AS new_score")
 
+    def _extend_dates(self, spark: SparkSession, last_step: int) -> None:
+        self.dates.insert_missing(star.date_dimension(spark, last_step), "date_key")
+
     def _merge(self, table: Table, offered: DataFrame, key: str, feed: DataFrame) -> DataFrame:
         merged, _ = concurrently(
             feed.sparkSession,

@@ -7,7 +7,11 @@ compared with earlier ones.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, is_dataclass, replace
+from typing import Any, TypeVar
+
+R = TypeVar("R")
 
 # Points that each signal adds to an account's risk score.
 SIGNAL_POINTS = {
@@ -143,3 +147,14 @@ class AsRunRules:
 
 SPECIFIED = Rules()
 AS_RUN = AsRunRules()
+
+
+def adjusted(rules: R, changes: Mapping[str, Any]) -> R:
+    """``rules`` with the values of a nested mapping such as ``{"cycle": {"min_amount": 1000}}``."""
+    values = {}
+    for name, value in changes.items():
+        if name not in vars(rules):
+            raise ValueError(f"unknown rule {name!r}; expected one of {', '.join(vars(rules))}")
+        current = getattr(rules, name)
+        values[name] = adjusted(current, value) if is_dataclass(current) else value
+    return replace(rules, **values)

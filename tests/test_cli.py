@@ -5,7 +5,7 @@ import pytest
 from muletrace import cli
 from muletrace.plans.incremental import Store
 from muletrace.sources.csv_files import SOURCE_HEADER
-from tests.support import as_dict, assert_same_rows, rows_of, run_sql, stated, write_tables
+from tests.support import as_dict, assert_same_rows, column, rows_of, run_sql, stated, write_tables
 
 
 def run(spark, *words):
@@ -50,6 +50,15 @@ def test_an_updated_store_equals_one_built_from_all_transactions(spark, awkward_
     assert_same_rows(store.facts.read(spark), stated(merged, "dated_transactions"))
 
 
+def test_a_rules_file_changes_what_is_detected(spark, awkward_data, tmp_path):
+    rules, output = tmp_path / "rules.json", tmp_path / "findings"
+    rules.write_text('{"fan_in_limit": 3, "similarity": {"top_k": 1}}')
+    options = ["--as-run", "--nodes", f"{awkward_data}/account_nodes.parquet", "--rules", rules]
+    run(spark, "detect", f"{awkward_data}/tx_edges.parquet", output, *options)
+    assert column(spark.read.parquet(str(output / "accounts")).where("fan_in_flag = 1"), "in_degree")[0] == 4
+    assert set(column(spark.read.parquet(str(output / "similar_pairs")), "similar_rank")) == {1}
+
+
 def test_a_query_shows_its_rows(spark, awkward_data, capsys):
     run(spark, "query", "export_reconciliation", awkward_data)
     assert "null_field" in capsys.readouterr().out

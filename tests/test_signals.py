@@ -8,7 +8,7 @@ import pytest
 from muletrace.operators import cashout, degrees, drain
 from muletrace.operators.association import guilty_associates
 from muletrace.plans.detection import AsRunDetection, Detection, Network
-from muletrace.rules import AS_RUN, MAX_SCORE, CashoutRule, CycleRule, DrainRule, SimilarityRule
+from muletrace.rules import AS_RUN, MAX_SCORE, CashoutRule, CycleRule, DrainRule, SimilarityRule, adjusted
 from muletrace.sources.schemas import ACCOUNT_NODE, STRING, schema
 from tests import brute_force
 from tests.support import as_dict, column, frame, numbered, pay, transactions
@@ -100,6 +100,12 @@ def test_guilt_needs_two_different_flagged_partners_and_goes_one_hop(spark):
     assert as_dict(guilty, "account_id", "bad_neighbors") == {"guilty": 2}
 
 
+def test_adjusting_a_rule_keeps_its_other_values_and_refuses_unknown_names():
+    assert adjusted(AS_RUN, {"cashout": {"max_gap": 5}}).cashout == CashoutRule(min_gap=None, max_gap=5)
+    with pytest.raises(ValueError, match="max_gap"):
+        adjusted(AS_RUN, {"cashout": {"gap": 5}})
+
+
 def test_the_points_of_all_signals_add_up_to_100():
     assert MAX_SCORE == 100
 
