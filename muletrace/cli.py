@@ -152,7 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
     exporter = add(export, "transactions", "output")
     exporter.add_argument("--resume", action="store_true", help="continue after the last logged batch")
     add(seed, "transactions", "store", "--nodes", "--rules")
-    add(update, "feed", "store")
+    add(update, "feed", "store", "--rules")
     add(stream, "feed", "output", job=list(_STREAMS))
     add(stream_bursts, "feed", "transactions", "output")
     add(stream_associates, "feed", "transactions", "output", "--nodes", "--rules")

@@ -1,4 +1,4 @@
-"""Cycles: money that returns to its origin in a few hops, each in a later hour than the one before.
+"""Finding the hops that lie on cycles.
 
 Following every chain of hops would pair all receipts of a hub with all of its payments. Instead:
 
@@ -9,16 +9,11 @@ Following every chain of hops would pair all receipts of a hub with all of its p
   take less than one lap together.
 * Searches run forward and backward from the anchor and keep only the quickest way to each account and
   hour. A hop is on a cycle where the two meet in time.
-
-That yields ``cycle_links``, and with them every flag, without listing any path. Only to list or count the
-cycles are they walked, along those links alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.operators.relational import skew_join, union_all
@@ -26,11 +21,11 @@ from muletrace.rules import SPECIFIED, CycleRule
 from muletrace.sources.scratch import materialize, release
 
 # Longer than the distance between any two 32-bit steps.
-_LAP = 2**33
+LAP = 2**33
+# Parallel transactions agree in these columns.
+LINK = ["step", "name_orig", "name_dest"]
 _SEARCH = ["anchor", "anchor_degree", "direction"]
 _DEPARTURE = ["direction", "account_id", "time"]
-# Parallel transactions agree in these columns.
-_LINK = ["step", "name_orig", "name_dest"]
 
 
 def cycle_links(tx: DataFrame, degrees: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
@@ -62,59 +57,11 @@ def cycle_links(tx: DataFrame, degrees: DataFrame, rule: CycleRule = SPECIFIED.c
 
 def cycle_transactions(tx: DataFrame, links: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
     """The rows of ``tx`` that are a hop of at least one cycle, given the ``cycle_links``."""
-    return skew_join(_hops(tx, rule), links.select(*_LINK).distinct(), _LINK, "left_semi")
-
-
-def list_cycles(tx: DataFrame, links: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
-    """One row per cycle, starting at its earliest hop. Parallel transactions make separate cycles."""
-    hops = skew_join(_hops(tx, rule).select(*_LINK, "tx_id", "amount"), links, _LINK)
-    hop = F.struct("step", "name_orig", "tx_id", "amount")
-
-    def spread(walks: DataFrame) -> DataFrame:
-        # A few hops can make very many cycles, so the size of the input must not decide on the tasks.
-        return walks.repartition(tx.sparkSession.sparkContext.defaultParallelism, "path")
-
-    closed = _closed_walks(hops, {"path": F.array(hop)}, {"path": F.array_append("path", hop)}, spread, rule)
-    return closed.withColumn("path", F.sort_array("path")).selectExpr(
-        "path.tx_id AS tx_ids",
-        "path.name_orig AS account_ids",
-        "hop_count",
-        "array_min(path.step) AS first_step",
-        "array_max(path.step) AS last_step",
-        "array_min(path.amount) AS min_amount",
-    )
-
-
-def count_cycles(tx: DataFrame, links: DataFrame, rule: CycleRule = SPECIFIED.cycle) -> DataFrame:
-    """Rows that each stand for ``cycle_count`` cycles with the same ``accounts`` and ``hop_count``.
-
-    Walks that differ only in their transactions or their hours on the way are counted together. However
-    often a few accounts pay one another, the calendar therefore bounds the work.
-    """
-    hops = skew_join(_hops(tx, rule).select(*_LINK), links, _LINK)
-    bundles = hops.groupBy(*links.columns).agg(F.count("*").alias("parallel"))
-    first = {"accounts": F.array("name_orig"), "cycle_count": F.col("parallel")}
-    further = {
-        "accounts": F.sort_array(F.array_union("accounts", F.array("name_orig"))),
-        "cycle_count": F.col("cycle_count") * F.col("parallel"),
-    }
-
-    def merge(walks: DataFrame) -> DataFrame:
-        return walks.groupBy(*walks.drop("cycle_count").columns).agg(F.sum("cycle_count").alias("cycle_count"))
+    return skew_join(possible_hops(tx, rule), links.select(*LINK).distinct(), LINK, "left_semi")
 
-    return _closed_walks(bundles, first, further, merge, rule)
 
-
-def cycles_per_account(counted: DataFrame) -> DataFrame:
-    """``cycle_count`` and ``shortest_cycle`` of every account in the rows of ``count_cycles``."""
-    return (
-        counted.withColumn("account_id", F.explode("accounts"))
-        .groupBy("account_id")
-        .agg(F.sum("cycle_count").alias("cycle_count"), F.min("hop_count").alias("shortest_cycle"))
-    )
-
-
-def _hops(tx: DataFrame, rule: CycleRule) -> DataFrame:
+def possible_hops(tx: DataFrame, rule: CycleRule) -> DataFrame:
+    """The transactions that have a step and are large enough to be part of a cycle."""
     return tx.where(F.col("step").isNotNull() & (F.col("amount") >= rule.min_amount))
 
 
@@ -126,7 +73,7 @@ def _relay_network(tx: DataFrame, degrees: DataFrame, rule: CycleRule) -> DataFr
     each hour in which anything leaves an account.
     """
     relays = degrees.where("out_degree > 0 AND in_degree > 0")
-    hops = _hops(tx, rule).selectExpr("name_orig AS src", "name_dest AS dst", "bigint(step) AS step")
+    hops = possible_hops(tx, rule).selectExpr("name_orig AS src", "name_dest AS dst", "bigint(step) AS step")
     for end in ("dst", "src"):
         ranked = relays.selectExpr(f"account_id AS {end}", f"out_degree + in_degree AS {end}_degree")
         hops = skew_join(hops, ranked, end)
@@ -154,9 +101,9 @@ def _quickest(taken: DataFrame) -> DataFrame:
 def _ready(arrivals: DataFrame, timetable: DataFrame) -> DataFrame:
     """The quickest way to be at an account for each of its departures, so that a link meets only that one."""
     # Time on the circle from one hop to the next: at least 1, and a whole lap for the same hour.
-    elapsed = F.expr(f"elapsed + pmod(departure - time - 1, {_LAP}) + 1")
+    elapsed = F.expr(f"elapsed + pmod(departure - time - 1, {LAP}) + 1")
     return (
-        skew_join(arrivals, timetable, ["direction", "account_id"], where=elapsed < _LAP)
+        skew_join(arrivals, timetable, ["direction", "account_id"], where=elapsed < LAP)
         .groupBy(*_SEARCH, "account_id", F.col("departure").alias("time"), "hops")
         .agg(F.min(elapsed).alias("elapsed"))
     )
@@ -172,7 +119,7 @@ def _closing_links(taken: DataFrame, ways: DataFrame, rule: CycleRule) -> DataFr
     rest = ways.selectExpr(
         "anchor", "-direction AS direction", "account_id", "-time AS time", "elapsed AS rest", "hops AS rest_hops"
     )
-    closes = F.expr(f"elapsed + rest < {_LAP} AND hops + rest_hops BETWEEN {rule.min_hops} AND {rule.max_hops}")
+    closes = F.expr(f"elapsed + rest < {LAP} AND hops + rest_hops BETWEEN {rule.min_hops} AND {rule.max_hops}")
     unmirrored = skew_join(taken, rest, ["anchor", *_DEPARTURE], where=closes).selectExpr(
         "anchor",
         "int(time * direction) AS step",
@@ -180,36 +127,4 @@ def _closing_links(taken: DataFrame, ways: DataFrame, rule: CycleRule) -> DataFr
         "IF(direction = 1, account_id, previous) AS name_dest",
         "IF(direction = 1, rest_hops, hops - 1) AS hops_home",
     )
-    return unmirrored.groupBy("anchor", *_LINK).agg(F.min("hops_home").alias("hops_home"))
-
-
-def _closed_walks(
-    hops: DataFrame,
-    first: dict[str, Column],
-    further: dict[str, Column],
-    regroup: Callable[[DataFrame], DataFrame],
-    rule: CycleRule,
-) -> DataFrame:
-    """Walk every cycle once from its anchor, and return its ``hop_count`` and what was noted on the way.
-
-    ``hops`` are cycle links with any other columns. ``first`` gives the notes after one hop and ``further``
-    updates them. Walks of three or more hops pass through ``regroup`` before they go on.
-    """
-    hops = materialize(hops, "cycle-hops")
-    elapsed = F.expr(f"pmod(bigint(step) - started, {_LAP})")
-    # A cycle that passes its anchor twice is started from the earlier departure only.
-    in_order = (elapsed > F.col("elapsed")) & F.expr("name_orig != anchor OR step > started")
-
-    def walked(rows: DataFrame, notes: dict[str, Column]) -> DataFrame:
-        updated = {"elapsed": elapsed, "name_orig": F.col("name_dest"), **notes}
-        return rows.select("anchor", "started", *(value.alias(name) for name, value in updated.items()))
-
-    walks = walked(hops.where("name_orig = anchor").withColumn("started", F.col("step")), first)
-    closed = []
-    for length in range(2, rule.max_hops + 1):
-        onward = hops.where(F.col("hops_home") <= rule.max_hops - length)
-        going_on = regroup(walks) if length > 3 else walks
-        walks = walked(skew_join(going_on, onward, ["anchor", "name_orig"], where=in_order), further)
-        if length >= rule.min_hops:
-            closed.append(walks.where("name_orig = anchor").select(*first, F.lit(length).alias("hop_count")))
-    return union_all(closed)
+    return unmirrored.groupBy("anchor", *LINK).agg(F.min("hops_home").alias("hops_home"))

@@ -120,7 +120,7 @@ def cycles_inside_rings(
     hop_columns = tx.select("name_orig", "name_dest", "step", "amount")
     inside = materialize(internal_transactions(hop_columns, ring_members), "ring-transactions")
     links = cycles.cycle_links(inside, account_degrees(inside), rule)
-    counted = cycles.count_cycles(inside, links, rule).selectExpr("accounts[0] AS account_id", "cycle_count")
+    counted = cycles.count_cycles(inside, links, rule).where("account_id = anchor")
     counts = (
         skew_join(counted, ring_members, "account_id")
         .groupBy("community_id")

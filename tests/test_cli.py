@@ -59,6 +59,24 @@ def test_a_rules_file_changes_what_is_detected(spark, awkward_data, tmp_path):
     assert set(column(spark.read.parquet(str(output / "similar_pairs")), "similar_rank")) == {1}
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("load {source} {output}", "transactions"),
+        ("star {data}/tx_edges.parquet {output}", "fact_transactions"),
+        ("dim-account {data}/tx_edges.parquet {output}", "dim_account"),
+        ("export {data}/tx_edges.parquet {output} --resume", "transactions"),
+        ("stream drains {data}/tx_feed.parquet {output}", "checkpoint"),
+        ("stream-bursts {data}/tx_feed.parquet {data}/tx_edges.parquet {output}", "checkpoint"),
+        ("stream-associates {data}/tx_feed.parquet {data}/tx_edges.parquet {output}", "checkpoint"),
+    ],
+)
+def test_a_command_writes_to_the_folder_that_it_is_given(spark, empty_data, tmp_path, command, written):
+    (tmp_path / "ledger.csv").write_text(SOURCE_HEADER)
+    run(spark, *(word.format(source=tmp_path, data=empty_data, output=tmp_path / "out") for word in command.split()))
+    assert (tmp_path / "out" / written).is_dir()
+
+
 def test_a_query_shows_its_rows(spark, awkward_data, capsys):
     run(spark, "query", "export_reconciliation", awkward_data)
     assert "null_field" in capsys.readouterr().out

@@ -37,11 +37,14 @@ def test_cycles_their_hops_and_their_counts_match_following_every_chain(spark, r
     assert column(cycles.list_cycles(tx, links, rule), "tx_ids") == ids
     assert column(cycles.cycle_transactions(tx, links, rule), "tx_id") == sorted(set().union(*ids))
     visits = Counter(name for chain in expected for name in {hop["name_orig"] for hop in chain})
-    counted = cycles.cycles_per_account(cycles.count_cycles(tx, links, rule))
-    assert as_dict(counted, "account_id", "cycle_count") == visits
+    shortest = {hop["name_orig"]: len(chain) for chain in sorted(expected, key=len, reverse=True) for hop in chain}
+    # Once with no anchor counted as a hub, and once with most of them.
+    for hub_links in (len(rows), 1):
+        counted = cycles.cycles_per_account(cycles.count_cycles(tx, links, rule, hub_links))
+        assert sorted(counted.collect()) == [(name, visits[name], shortest[name]) for name in sorted(visits)]
 
 
-def test_the_hops_of_millions_of_cycles_through_a_hub_are_found_without_listing_them(spark):
+def test_millions_of_cycles_through_a_hub_are_flagged_and_counted_without_listing_them(spark):
     # Any two return trips that don't overlap in time make a cycle of four hops.
     trips = [(f"C{number}", number % 200) for number in range(10_000)]
     rows = [row for name, step in trips for row in (pay("hub", name, step), pay(name, "hub", step + 1))]
@@ -49,6 +52,11 @@ def test_the_hops_of_millions_of_cycles_through_a_hub_are_found_without_listing_
     links = cycles.cycle_links(tx, account_degrees(tx))
     assert column(cycles.cycle_transactions(tx, links), "tx_id") == list(range(1, len(rows) + 1))
 
+    per_step = Counter(step for _, step in trips)
+    partners = {name: len(trips) - sum(per_step[step + shift] for shift in (-1, 0, 1)) for name, step in trips}
+    counted = cycles.cycles_per_account(cycles.count_cycles(tx, links))
+    assert as_dict(counted, "account_id", "cycle_count") == partners | {"hub": sum(partners.values()) // 2}
+
 
 def test_billions_of_cycles_of_self_transfers_are_counted_without_listing_them(spark):
     tx = transactions(spark, [pay("A", "A", step) for step in range(100)] * 2)
