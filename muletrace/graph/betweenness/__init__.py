@@ -2,33 +2,31 @@
 
 This is the method of Brandes, "A faster algorithm for betweenness centrality" (2001): a breadth-first
 search from every node counts shortest paths, and their end points are then credited back along them. The
-searches run on the graph's ``core``. They are shared out among tasks that each get a copy of it
-(``by_broadcast``) or, if it is too large for that, advanced together as tables (``by_joins``).
+searches run on the graph's ``core``, and advance together as tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from muletrace.graph.betweenness import by_broadcast, by_joins
 from muletrace.graph.betweenness.core import fold_leaves
+from muletrace.graph.betweenness.search import paths_through
 
-# Nodes and links together. Each takes at most 24 bytes in the broadcast.
-BROADCAST_LIMIT = 5_000_000
+STEPS_PER_PASS = 5_000_000_000
 
 
 def betweenness(
-    nodes: DataFrame, edges: DataFrame, allowance: float = float("inf"), broadcast_limit: int = BROADCAST_LIMIT
+    nodes: DataFrame, edges: DataFrame, allowance: float = float("inf"), steps_per_pass: int = STEPS_PER_PASS
 ) -> DataFrame:
     """Each ``node`` with its ``betweenness`` in the directed, unweighted graph; not normalised.
 
     The result is exact unless ``allowance`` is given. A search that is about to follow more than that many
     edges at once then goes on only by chance, and is weighted so that the estimate stays unbiased.
+    ``steps_per_pass`` bounds the rows that are stored at a time, and never changes the result.
     """
     core = fold_leaves(edges)
-    search = by_broadcast if core.node_count + core.link_count <= broadcast_limit else by_joins
     # A leaf that both pays and is paid was counted as a path from itself to itself.
-    credited = core.nodes.join(search.paths_through(core, allowance), "node").selectExpr(
+    credited = core.nodes.join(paths_through(core, allowance, steps_per_pass), "node").selectExpr(
         "name AS node", "greatest(paths_through - both_ways, 0) AS betweenness"
     )
     return nodes.select("node").join(credited, "node", "left").fillna(0, ["betweenness"])

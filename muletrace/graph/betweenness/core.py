@@ -18,7 +18,7 @@ class Core:
 
     A node has a number ``node``, its ``name``, ``onward`` links and a fixed random ``draw``. It stands for
     ``senders`` starting points and ``receivers`` end points of paths: itself and its leaves. ``both_ways``
-    counts the leaves that are both.
+    counts the leaves that are both. It ``merges`` paths if several links lead to it.
     """
 
     nodes: DataFrame
@@ -47,6 +47,7 @@ def fold_leaves(edges: DataFrame) -> Core:
             F.expr("1 + count_if(is_leaf AND pays) AS receivers"),
             F.expr("count_if(is_leaf AND pays AND is_paid) AS both_ways"),
             F.expr("count_if(NOT is_leaf AND pays) AS onward"),
+            F.expr("count_if(NOT is_leaf AND is_paid) > 1 AS merges"),
         )
         .where("partners > 1")
         # Sorted, so that a task which is run again hands out the same numbers.

@@ -33,6 +33,21 @@ def betweenness(nodes, edges):
     return totals
 
 
+def accumulated_betweenness(nodes, edges):
+    """The same for larger graphs: each search hands its end points back, farthest nodes first."""
+    successors, totals = defaultdict(set), dict.fromkeys(nodes, 0.0)
+    for src, dst in edges:
+        successors[src].add(dst)
+    for source in nodes:
+        distance, paths = shortest_paths(successors, source)
+        per_path = {}
+        for node in list(distance)[:0:-1]:
+            beyond = sum(per_path[other] for other in successors[node] if distance[other] > distance[node])
+            totals[node] += paths[node] * beyond
+            per_path[node] = 1 / paths[node] + beyond
+    return totals
+
+
 def components(nodes, edges):
     """The smallest node that each node is linked to."""
     neighbours = defaultdict(set)
