@@ -5,12 +5,12 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from muletrace.graph.betweenness import BROADCAST_LIMIT, betweenness, by_broadcast, by_joins
-from muletrace.graph.betweenness.core import fold_leaves
+from muletrace.graph.betweenness import STEPS_PER_PASS, betweenness
 from muletrace.graph.components import connected_components
-from muletrace.graph.louvain import louvain
+from muletrace.graph.louvain import louvain, modularity
 from muletrace.graph.pagerank import pagerank
 from muletrace.graph.propagation import spread_label
+from muletrace.plans.centrality import ESTIMATE_ALLOWANCE
 from tests import brute_force
 from tests.support import NODE, as_dict, frame, graph, run_sql
 
@@ -23,31 +23,32 @@ def mixed_edges():
     return [*dense, *leaves, ("A", "B"), ("B", "A"), ("X", "Y"), ("Y", "Z"), ("loop", "loop")]
 
 
-@pytest.mark.parametrize("broadcast_limit", [BROADCAST_LIMIT, 0])
-def test_betweenness_follows_its_definition(spark, broadcast_limit):
+@pytest.mark.parametrize("steps_per_pass", [STEPS_PER_PASS, 150])
+def test_betweenness_follows_its_definition_in_one_pass_or_several(spark, steps_per_pass):
     edges = mixed_edges()
-    result = betweenness(*graph(spark, edges, ["alone"]), broadcast_limit=broadcast_limit)
+    result = betweenness(*graph(spark, edges, ["alone"]), steps_per_pass=steps_per_pass)
     expected = brute_force.betweenness({"alone"}.union(*edges), edges)
     assert as_dict(result, "node", "betweenness") == pytest.approx(expected)
+    assert brute_force.accumulated_betweenness(expected, edges) == pytest.approx(expected)
 
 
-def test_both_ways_of_searching_give_the_same_estimate(spark):
-    core = fold_leaves(graph(spark, mixed_edges())[1])
-    exact, shared, joined = (
-        as_dict(search.paths_through(core, allowance).where("paths_through > 0"), "node", "paths_through")
-        for search, allowance in ((by_broadcast, float("inf")), (by_broadcast, 8), (by_joins, 8))
-    )
-    assert shared == pytest.approx(joined)
-    assert shared != pytest.approx(exact)
-
-
-def test_searches_that_outgrow_a_task_are_repeated_in_smaller_blocks(spark, monkeypatch):
-    monkeypatch.setattr(by_broadcast, "_MAX_LINKS", 150)
+def test_betweenness_along_a_chain_multiplies_the_nodes_on_either_side(spark):
     names = [f"N{number:02}" for number in range(60)]
     found = as_dict(betweenness(*graph(spark, list(pairwise(names)))), "node", "betweenness")
     assert found == {name: before * (len(names) - 1 - before) for before, name in enumerate(names)}
 
 
+def test_the_estimate_finds_the_top_bridges_where_most_searches_are_abandoned(spark):
+    draw, names = random.Random(8), [f"N{number}" for number in range(2000)]
+    edges = [tuple(draw.sample(names, 2)) for _ in range(16_000)]
+    true = brute_force.accumulated_betweenness(names, edges)
+    found = as_dict(betweenness(*graph(spark, edges), ESTIMATE_ALLOWANCE), "node", "betweenness")
+    top = sorted(found, key=found.get)[-100:]
+    covered = sum(true[name] for name in top)
+    assert covered >= 0.9 * sum(sorted(true.values())[-100:])
+    assert 0.005 * covered <= sum(abs(found[name] - true[name]) for name in top) <= 0.35 * covered
+
+
 def test_components_reach_along_a_long_shuffled_chain(spark):
     chain = random.Random(6).sample([f"K{number}" for number in range(150)], 150)
     edges = [*mixed_edges(), *pairwise(chain)]
@@ -86,3 +87,26 @@ def test_louvain_keeps_its_quality_when_one_account_sends_a_third_of_all_rows(sp
     found = as_dict(louvain(graph(spark, edges)[1]), "node", "community")
     sequential = brute_force.sequential_louvain(edges)
     assert brute_force.modularity(edges, found) >= 0.9 * brute_force.modularity(edges, sequential)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_louvain_reaches_nine_tenths_of_the_sequential_modularity_on_small_graphs(spark, seed):
+    draw = random.Random(seed)
+    names = [f"N{number}" for number in range(draw.randint(5, 39))]
+    edges = [tuple(draw.choices(names, k=2)) for _ in range(len(names) * draw.randint(1, 6))]
+    grouping = louvain(graph(spark, edges)[1])
+    reached = brute_force.modularity(edges, as_dict(grouping, "node", "community"))
+    assert reached >= 0.9 * brute_force.modularity(edges, brute_force.sequential_louvain(edges))
+    assert modularity(graph(spark, edges)[1], grouping).first().modularity == pytest.approx(reached)
+
+
+def test_rings_beside_a_large_hub_come_out_whole(spark):
+    draw = random.Random(9)
+    customers = [f"C{number}" for number in range(4000)]
+    edges = [(name, "hub") for name in customers] + [tuple(draw.sample(customers, 2)) for _ in range(4000)]
+    rings = [[f"R{size}-{number}" for number in range(size)] for size in range(3, 16)]
+    for ring in rings:
+        edges += [*pairwise([*ring, ring[0]])] * 3 + [(ring[0], "hub")]
+    found = as_dict(louvain(graph(spark, edges)[1]), "node", "community")
+    for ring in rings:
+        assert {name for name in found if found[name] == found[ring[0]]} == set(ring)
