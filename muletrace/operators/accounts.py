@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.functions.flags import as_flag
-from muletrace.operators.relational import skew_join
+from muletrace.operators.relational import skew_join, union_all
+from muletrace.sources.scratch import materialize
 
 MERCHANT_PREFIX = "M"
 
@@ -41,6 +42,15 @@ def edges(tx: DataFrame) -> DataFrame:
     return tx.selectExpr("name_orig AS src", "name_dest AS dst")
 
 
+def neighbourhood(tx: DataFrame, accounts: DataFrame, hops: int) -> DataFrame:
+    """Each ``account_id`` that money from ``accounts`` reaches, or that reaches them, in at most ``hops``."""
+    reached = [accounts.select("account_id", F.explode(F.array(F.lit(True), F.lit(False))).alias("sent"))]
+    for _ in range(hops):
+        onward = skew_join(both_ends(tx), reached[-1], ["account_id", "sent"], "left_semi")
+        reached.append(materialize(onward.selectExpr("counterparty AS account_id", "sent").distinct(), "nearby"))
+    return union_all(reached).select("account_id").distinct()
+
+
 def between_accounts(tx: DataFrame, accounts: DataFrame) -> DataFrame:
     """The transactions whose two ends are both among ``accounts``."""
     for end in ("name_orig", "name_dest"):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,21 @@ def guilty_associates(
 ) -> DataFrame:
     """Accounts outside ``flagged`` with enough different partners inside it, counted as ``bad_neighbors``.
 
-    Direction plays no part, and guilt goes one hop only. ``tx`` may be a stream.
+    Direction plays no part, and guilt goes one hop only.
     """
-    bad_partners = flagged.selectExpr("account_id AS counterparty")
-    exposed = skew_join(contacts(tx), bad_partners, "counterparty", "left_semi")
-    clean = skew_join(exposed, flagged.select("account_id"), "account_id", "left_anti")
+    return count_exposures(exposures(tx, flagged), min_bad_neighbors)
+
+
+def exposures(tx: DataFrame, flagged: DataFrame, join: Callable[..., DataFrame] = skew_join) -> DataFrame:
+    """The clean ``account_id`` and the flagged ``counterparty`` of every transaction between two such accounts."""
+    exposed = join(contacts(tx), flagged.selectExpr("account_id AS counterparty"), "counterparty", "left_semi")
+    return join(exposed, flagged.select("account_id"), "account_id", "left_anti")
+
+
+def count_exposures(exposed: DataFrame, min_bad_neighbors: int = SPECIFIED.min_bad_neighbors) -> DataFrame:
+    """The accounts with enough different ``exposures``, which may be a stream, as ``bad_neighbors``."""
     return (
-        clean.dropDuplicates()
+        exposed.dropDuplicates()
         .groupBy("account_id")
         .agg(F.count("*").alias("bad_neighbors"))
         .where(F.col("bad_neighbors") >= min_bad_neighbors)

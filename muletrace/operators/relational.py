@@ -19,6 +19,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def side_by_side(*single_rows: DataFrame) -> DataFrame:
+    """One row with the columns of several frames that have one row each."""
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), single_rows)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -43,6 +49,48 @@ def skew_join(
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], where: Column, cell_rows: int = 1024) -> DataFrame:
+    """Inner equi-join for few rows that make many pairs, which Spark's handling of skew by bytes can't see.
+
+    Both sides of a key with more than ``cell_rows`` rows are cut into strips, and each pair of strips is a
+    join key of its own. The tasks are as many as the session allows, however small the input is.
+    """
+    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    strips = sides.groupBy(*on).agg(
+        F.ceil(F.expr("count_if(_left)") / cell_rows).alias("_rows"),
+        F.ceil(F.expr("count_if(NOT _left)") / cell_rows).alias("_columns"),
+    )
+    crowded = materialize(strips.where("_rows * _columns > 1"), "crowded-keys")
+
+    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_strips, other_strips = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
+        cells = skew_join(side, crowded, on, "left").select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), own_strips).alias(own),
+            F.explode(F.sequence(F.lit(0), other_strips - 1)).alias(other),
+        )
+        return cells.repartition(task_count(side), *on, "_row", "_column")
+
+    ours, theirs = spread(left, "_row", "_column"), spread(right, "_column", "_row")
+    return ours.join(theirs.hint("merge"), [*on, "_row", "_column"]).where(where).drop("_row", "_column")
+
+
+def salted_filter(rows: DataFrame, members: DataFrame, on: str, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join on ``on`` that spreads hot keys without adaptive execution.
+
+    Rows are salted by their content. Only the salts that occur are looked up, so ``members`` is not copied.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(rows))))
+    passing = salted.select(on, "_salt").distinct().join(members, on, how).repartition(on, "_salt")
+    return salted.join(passing, [on, "_salt"], "left_semi").select(*rows.columns)
+
+
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks for all cores, and no fewer than the session's shuffle partitions."""
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def with_membership(rows: DataFrame, members: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
     """Add column ``flag``: 1 if ``members``, which holds each key once, lists the row's key, else 0."""
     keys = [on] if isinstance(on, str) else list(on)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.functions.money import money_sum
-from muletrace.operators.relational import top_rows, union_all
+from muletrace.operators.relational import side_by_side, top_rows, union_all
 from muletrace.operators.scoring import signal_list
 from muletrace.rules import FLAGS, MAX_SCORE, SIGNAL_POINTS, flag_name
 
@@ -80,11 +80,8 @@ def headline_numbers(facts: DataFrame, threshold: DataFrame, rings: DataFrame) -
         F.count("*").alias("total_transactions"),
         money_sum("amount", F.col("transfer_cashout_flag") == 1).alias("flagged_volume"),
     )
-    parts = totals.unionByName(threshold, allowMissingColumns=True).unionByName(
-        rings.agg(F.count("*").alias("rings_detected")), allowMissingColumns=True
-    )
     names = ("total_transactions", "total_accounts", "high_risk_accounts", "rings_detected", "flagged_volume")
-    return parts.agg(*(F.max(name).alias(name) for name in names))
+    return side_by_side(totals, threshold, rings.agg(F.count("*").alias("rings_detected"))).select(*names)
 
 
 def flagged_volume(facts: DataFrame, period: str) -> DataFrame:

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from muletrace.operators.relational import skew_join, top_per_group, with_position
+from muletrace.operators.association import exposures
+from muletrace.operators.relational import grid_join, salted_filter, skew_join, top_per_group, with_position
 from tests.support import configured
 
 ROWS = 90_000
@@ -32,6 +33,27 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, skewed,
     assert tasks.value_counts().max() < ROWS / 10
 
 
+def test_a_grid_spreads_the_pairs_of_one_key_over_all_tasks(spark):
+    keys = spark.range(3000, numPartitions=1).selectExpr("IF(id < 2000, 0, id) AS key", "id")
+    with configured(spark, {"spark.sql.shuffle.partitions": "32"}):
+        pairs = grid_join(keys, keys.toDF("key", "other"), ["key"], F.expr("id <= other"), cell_rows=100)
+        tasks = pairs.select(F.spark_partition_id().alias("task")).toPandas()["task"].value_counts()
+    assert tasks.sum() == 2000 * 2001 // 2 + 1000
+    assert len(tasks) >= 32
+    assert tasks.max() < tasks.sum() / 10
+
+
+@pytest.mark.parametrize("flagged", ["account_id = 0", "account_id != 0"])
+def test_the_lookups_of_a_stream_spread_a_hot_account_without_adaptive_execution(spark, skewed, flagged):
+    feed = skewed.selectExpr("value AS name_orig", "key AS name_dest")
+    accounts = feed.selectExpr("explode(array(name_orig, name_dest)) AS account_id").distinct().where(flagged)
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        found = exposures(feed, accounts, salted_filter)
+        tasks = found.select(F.spark_partition_id().alias("task")).toPandas()["task"]
+    assert len(tasks) == ROWS / 3
+    assert tasks.value_counts().max() < len(tasks) / 5
+
+
 def test_positions_run_through_all_partitions_of_a_sort(spark, skewed):
     with configured(spark, AS_IF_LARGE):
         numbered = with_position(skewed, [F.desc("key"), "value"], "position").toPandas()
