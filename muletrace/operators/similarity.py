@@ -7,7 +7,8 @@ falls under exactly one of three cases:
 
 * It shares a rare receiver. Only the few senders of that receiver are compared.
 * It shares only popular receivers. Candidates of one size that share the same ones score the same, so only
-  the lowest ids among them can make anyone's list, and the others need not be compared at all.
+  the lowest ids among them can make anyone's list, and the others need not be compared at all. Sets with
+  too many popular receivers to try each subset meet on two of them at once.
 * One of its sets is too large to hold in a row. Such pairs are matched and scored by joins alone.
 
 Before two sets in a row are intersected, a 64-bit summary of each rules out nearly all that differ too much
@@ -16,15 +17,17 @@ Before two sets in a row are intersected, a 64-bit summary of each rules out nea
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from muletrace.operators.relational import skew_join, top_per_group, union_all
+from muletrace.operators.relational import grid_join, skew_join, task_count, top_per_group, union_all
 from muletrace.rules import SPECIFIED, SimilarityRule
-from muletrace.sources.scratch import materialize_measured, release
+from muletrace.sources.scratch import materialize, materialize_measured, release
 
 # Keeps a product such as 0.4 * 15 from being rounded up past the whole number that it stands for.
 _EPSILON = 1e-9
@@ -50,7 +53,7 @@ class ReceiverSets:
     """The receiver sets of the accounts that take part in a search.
 
     ``packed`` has a row per set that is small enough, with its ``size``, those of its ``receivers`` that
-    someone else pays too, from rarest to most popular, their ``bitmap`` and the number of ``rare`` ones.
+    someone else pays too, as numbers from rarest to most popular, their ``bitmap`` and how many are ``rare``.
     ``has_wide_sets`` says whether any of them has too many popular receivers to try each subset.
 
     ``entries`` has a row per account and receiver, with the set's ``size`` and the receiver's number of
@@ -88,10 +91,12 @@ def receiver_sets(
     """Build and store the receiver set of every sender with enough receivers."""
     paid = tx.selectExpr("name_orig AS account_id", "name_dest AS receiver").distinct()
     sizes = paid.groupBy("account_id").agg(F.count("*").alias("size"))
-    popularity = paid.groupBy("receiver").agg(F.count("*").alias("senders"))
+    # Sorted, so that a task which is run again hands out the same numbers.
+    popularity = paid.groupBy("receiver").agg(F.count("*").alias("senders")).sortWithinPartitions("receiver")
+    popularity = popularity.withColumn("number", F.monotonically_increasing_id())
     sized = skew_join(paid, sizes.where(F.col("size") >= rule.min_receivers), "account_id")
     entries, measured = materialize_measured(
-        skew_join(sized, popularity, "receiver"),
+        skew_join(sized, popularity, "receiver").selectExpr("account_id", "size", "number AS receiver", "senders"),
         "receivers",
         # Sizes that add up to n take at most sqrt(2n) different values.
         sizes=F.collect_set(F.when(_near_large(rule, tuning), F.col("size"))),
@@ -123,21 +128,18 @@ def most_similar(seekers: ReceiverSets, candidates: ReceiverSets) -> DataFrame:
     Both arguments must stem from one call of ``receiver_sets``. Returns ``account_id``, ``similar_id``,
     ``shared_count``, ``score`` and ``similar_rank``.
     """
-    searches = [_by_rare_receiver, _by_popular_subset]
-    if seekers.has_wide_sets:
-        searches.append(_by_popular_receiver)
-    return _ranked([search(seekers, candidates) for search in searches], seekers, candidates)
+    return _search(seekers, candidates, _compare_all)
 
 
-def probably_most_similar(sets: ReceiverSets, samples: int = 24) -> DataFrame:
-    """Most rows of ``most_similar``, at a cost per packed set that no receiver's popularity can raise.
+def probably_most_similar(sets: ReceiverSets, bucket_size: int = 256) -> DataFrame:
+    """Most rows of ``most_similar``, at a cost per packed set that hardly grows with the number of senders.
 
-    Pairs that share a rare receiver are all found. The others have to meet on two popular receivers: any
-    two for a set with few, and ``samples`` twosomes drawn by min-hashing for a set with many. Two such sets
-    with score s meet with probability 1 - (1 - s * s) ** samples or more. Scores are computed from the whole
-    sets, so a pair may be missed but is never wrong.
+    The search is exact except where more than ``bucket_size`` candidates share a pair of popular receivers in a
+    wide set. Such a bucket is split by min-hashes of its sets, as often as needed, which keeps the closest
+    sets together (Bawa, Condie and Ganesan, "LSH forest", 2005). Two sets get one chance for each bucket that
+    they share. Scores are computed from the whole sets, so a pair may be missed but is never wrong.
     """
-    return _ranked([_by_rare_receiver(sets, sets), _by_two_popular_receivers(sets, samples)], sets, sets)
+    return _search(sets, sets, partial(_compare_in_split_buckets, bucket_size))
 
 
 def best_matches(similar: DataFrame, account: str) -> DataFrame:
@@ -178,33 +180,61 @@ def _by_popular_subset(seekers: ReceiverSets, candidates: ReceiverSets) -> DataF
     return _scored(_meet(subsets(seekers), offered, ["key"], F.size("key"), rule).where("shared = key"), rule)
 
 
-def _by_popular_receiver(seekers: ReceiverSets, candidates: ReceiverSets) -> DataFrame:
-    """Pairs that share only popular receivers, where at least one has too many to try each subset."""
-    rule = seekers.rule
-    wanted = F.expr("explode(IF(wide, array(true, false), array(true)))")
-    sides = (
-        _mostly_popular(seekers).withColumn("wide", wanted),
-        _lowest_ids(_mostly_popular(candidates), ["popular"], rule),
-    )
-    ours, theirs = (_prefixes(side, rule).where("position >= rare") for side in sides)
-    met = _meet(ours, theirs, ["key", "wide"], _shorter_rest(), rule)
-    return _scored(met.where("get(shared, 0) = key"), rule)
+def _popular_pair_keys(seekers: ReceiverSets, candidates: ReceiverSets) -> tuple[DataFrame, DataFrame]:
+    """A row per set and ``key``, so that two sets that share enough popular receivers share a key if one is wide.
 
+    The receivers are dealt into fewer classes than the seeker needs to share. Two of the first shared ones must
+    then fall into one class, so only pairs within a class are keys, and their number is linear in a set's size.
+    The number of classes is a power of two, and candidates offer keys for all that a seeker could use.
+    """
+    rule, fewest = seekers.rule, _fewest_shared(seekers.rule)
 
-def _by_two_popular_receivers(sets: ReceiverSets, samples: int) -> DataFrame:
-    """Most pairs that share only popular receivers, from a few dozen keys per set."""
-    drawn = "array_min(transform(popular, r -> struct(xxhash64(draw, {}, r) AS hash, r AS id))).id"
-    sampled = F.expr(
-        f"array_distinct(transform(sequence(1, {samples}),"
-        f" draw -> xxhash64(sort_array(array({drawn.format(0)}, {drawn.format(1)})))))"
-    )
-    every_two = F.expr(
-        "flatten(transform(popular, (a, i) -> transform(slice(popular, 1, i), b -> xxhash64(sort_array(array(a, b))))))"
-    )
-    key = F.explode(F.when(F.col("wide"), sampled).otherwise(every_two))
-    keyed = _mostly_popular(sets).select(*_SET, "rare", key.alias("key"))
-    met = _meet(keyed, _lowest_ids(keyed, ["key"], sets.rule), ["key"], _smaller_size(), sets.rule)
-    return _scored(met.where("array_position(receivers, get(shared, 0)) > rare"), sets.rule).distinct()
+    def tier(shared: Column) -> Column:
+        return F.when(shared > 1, F.length(F.bin(shared - 1))).otherwise(0)
+
+    def keyed(sets: DataFrame) -> DataFrame:
+        classes = F.expr("shiftleft(1, tier) div 2")
+        early = F.slice("popular", 1, (F.size("popular") - F.greatest(fewest - classes - 1, F.lit(0))).cast("int"))
+        firsts = sets.withColumns({"classes": classes, "early": early}).select("*", F.posexplode("early"))
+        # Where one shared receiver can be enough, there are no classes and it is a key by itself.
+        seconds = firsts.withColumn("second", F.expr("explode(IF(classes = 0, array(col), slice(early, 1, pos)))"))
+        together = seconds.where("IF(classes = 0, true, pmod(hash(col), classes) = pmod(hash(second), classes))")
+        return together.select(*_SET, "rare", F.xxhash64("wide", "tier", "col", "second").alias("key"))
+
+    wanted = F.expr("explode(IF(wide, array(true, false), array(true)))")
+    ours = _mostly_popular(seekers).withColumn("wide", wanted).withColumn("tier", tier(fewest))
+    theirs = _lowest_ids(_mostly_popular(candidates), ["popular"], rule).repartition(task_count(ours))
+    tiers = F.sequence(tier(_fewest_shared(rule, size=fewest)), tier(_popular_count()))
+    return keyed(ours), keyed(theirs.withColumn("tier", F.explode(tiers)))
+
+
+def _compare_all(ours: DataFrame, theirs: DataFrame, rule: SimilarityRule) -> DataFrame:
+    """Score the sets that share a ``key``. A pair may come up under several."""
+    return _scored(_meet(ours, theirs, ["key"], _smaller_size(), rule, grid_join), rule)
+
+
+def _compare_in_split_buckets(bucket_size: int, ours: DataFrame, theirs: DataFrame, rule: SimilarityRule) -> DataFrame:
+    """``_compare_all`` for about ``bucket_size`` candidates of each key. The others move on to finer keys."""
+    seeking, settled = [materialize(ours, "seeker-keys")], []
+    for depth in count():
+        sought = skew_join(theirs, seeking[-1].select("key").distinct(), "key", "left_semi")
+        counted = skew_join(sought, sought.groupBy("key").count(), "key")
+        stays = F.pmod(F.xxhash64("key", "account_id"), "count") < bucket_size
+        theirs, measured = materialize_measured(
+            counted.select(*ours.columns, stays.alias("stays")), "candidate-keys", moving=F.expr("count_if(NOT stays)")
+        )
+        settled.append(theirs.where("stays").drop("stays"))
+        if not measured["moving"]:
+            return _compare_all(union_all(seeking), union_all(settled), rule)
+        # Sets that are nearly equal take many hashes to part, so ever more are drawn at once.
+        finer = F.expr(
+            f"xxhash64(key, transform(sequence(1, {2 ** (depth // 2)}), draw ->"
+            " array_min(transform(slice(receivers, int(rare) + 1, size(receivers)), r -> xxhash64(key, draw, r)))))"
+        )
+        moving = theirs.where("NOT stays").drop("stays")
+        following = skew_join(seeking[-1], moving.select("key").distinct(), "key", "left_semi")
+        seeking.append(materialize(following.withColumn("key", finer), "seeker-keys"))
+        theirs = moving.withColumn("key", finer)
 
 
 def _by_joins(seekers: ReceiverSets, candidates: ReceiverSets) -> DataFrame:
@@ -223,18 +253,23 @@ def _by_joins(seekers: ReceiverSets, candidates: ReceiverSets) -> DataFrame:
         & (_jaccard(_smaller_size()) >= rule.cutoff)
     )
     their_prefixes = _as_other(_unpacked_prefixes(theirs, rule), ["receiver"])
-    pairs = skew_join(_unpacked_prefixes(ours, rule), their_prefixes, "receiver", where=possible)
+    pairs = grid_join(_unpacked_prefixes(ours, rule), their_prefixes, ["receiver"], possible)
     to_look_up = skew_join(pairs.select(*_PAIR).distinct(), ours, ["account_id", "size"])
     their_receivers = theirs.selectExpr("account_id AS other_account_id", "receiver")
     shared = skew_join(to_look_up, their_receivers, ["other_account_id", "receiver"], "left_semi")
     return _scored(shared.groupBy(*_PAIR).agg(F.count("*").alias("shared_count")), rule)
 
 
-def _ranked(packed_pairs: list[DataFrame], seekers: ReceiverSets, candidates: ReceiverSets) -> DataFrame:
-    large_pairs = [_by_joins(seekers, candidates)] if seekers.has_large_pairs else []
-    order = [F.desc("score"), "similar_id"]
-    pairs = union_all(packed_pairs + large_pairs)
-    return top_per_group(pairs, ["account_id"], order, seekers.rule.top_k, "similar_rank")
+def _search(seekers: ReceiverSets, candidates: ReceiverSets, compare_wide: Callable[..., DataFrame]) -> DataFrame:
+    found = [_by_rare_receiver(seekers, candidates), _by_popular_subset(seekers, candidates)]
+    if seekers.has_wide_sets:
+        found.append(compare_wide(*_popular_pair_keys(seekers, candidates), seekers.rule))
+    if seekers.has_large_pairs:
+        found.append(_by_joins(seekers, candidates))
+    # A dense rank gives all findings of one pair the same place, and Spark cuts the lists before the shuffle.
+    rank = F.dense_rank().over(Window.partitionBy("account_id").orderBy(F.desc("score"), "similar_id"))
+    best = union_all(found).withColumn("similar_rank", rank).where(F.col("similar_rank") <= seekers.rule.top_k)
+    return best.distinct()
 
 
 def _prefixes(packed: DataFrame, rule: SimilarityRule) -> DataFrame:
@@ -267,18 +302,22 @@ def _lowest_ids(candidates: DataFrame, alike: list[str], rule: SimilarityRule) -
 
 
 def _meet(
-    seekers: DataFrame, candidates: DataFrame, keys: list[str], most_shared: Column, rule: SimilarityRule
+    seekers: DataFrame,
+    candidates: DataFrame,
+    keys: list[str],
+    most_shared: Column,
+    rule: SimilarityRule,
+    join: Callable[..., DataFrame] = skew_join,
 ) -> DataFrame:
     """Join packed sets on ``keys`` and intersect them, unless even ``most_shared`` would be too few."""
     # Each bit in which two bitmaps differ stands for a receiver that only one of the sets has.
     by_bitmap = F.expr("(size(receivers) + size(other_receivers) - bit_count(bitmap ^ other_bitmap)) div 2")
     best_score = _jaccard(F.least(most_shared, by_bitmap))
     possible = (best_score >= rule.cutoff) & (F.col("account_id") != F.col("other_account_id"))
-    return (
-        skew_join(seekers, _as_other(candidates, keys), keys, where=possible)
-        .withColumn("shared", F.array_intersect("receivers", "other_receivers"))
-        .withColumn("shared_count", F.size("shared"))
-    )
+    # As a plain column, the intersection would be copied into the join condition, ahead of the cheap tests.
+    shared = F.explode(F.array(F.array_intersect("receivers", "other_receivers")))
+    met = join(seekers, _as_other(candidates, keys), keys, where=possible)
+    return met.withColumn("shared", shared).withColumn("shared_count", F.size("shared"))
 
 
 def _scored(pairs: DataFrame, rule: SimilarityRule) -> DataFrame:
@@ -299,10 +338,11 @@ def _near_large(rule: SimilarityRule, tuning: SearchTuning) -> Column:
     return F.col("size") > int(tuning.packed_receivers * rule.cutoff)
 
 
-def _fewest_shared(rule: SimilarityRule) -> Column:
+def _fewest_shared(rule: SimilarityRule, size: Column | None = None) -> Column:
     """How many of its receivers a set must share with any look-alike."""
     one_can_do = 1 / (2 * rule.min_receivers - 1) >= rule.cutoff
-    return F.greatest(F.ceil(F.col("size") * rule.cutoff - _EPSILON), F.lit(1 if one_can_do else 2))
+    size = F.col("size") if size is None else size
+    return F.greatest(F.ceil(size * rule.cutoff - _EPSILON), F.lit(1 if one_can_do else 2))
 
 
 def _prefix_length(listed: Column, rule: SimilarityRule) -> Column:

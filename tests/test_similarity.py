@@ -1,7 +1,9 @@
 """The look-alike search against comparing every pair of senders."""
 
 import random
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from muletrace.operators.similarity import SearchTuning, most_similar, probably_most_similar, receiver_sets
@@ -72,3 +74,61 @@ def test_a_crowd_with_the_same_receivers_is_not_compared_pair_by_pair(spark):
     sets = receiver_sets(paying(spark, dict.fromkeys(crowd, ["M1", "M2"])))
     picked = most_similar(sets, sets).groupBy("similar_id").count()
     assert column(picked, "count") == [10] + [len(crowd) - 1] * 10
+
+
+def shoppers(senders, merchants, sizes, skewed=False):
+    """A 0/1 matrix of senders by merchants, whose popularity is even or falls with their rank."""
+    draw = np.random.default_rng(1)
+    urges = draw.exponential(size=(senders, merchants)) * (np.arange(1, merchants + 1) if skewed else 1)
+    return (urges.argsort().argsort() < draw.choice(sizes, (senders, 1))).astype(np.float32)
+
+
+def sets_of(spark, matrix):
+    paid = [(f"{sender:06}", f"M{merchant}") for sender, merchant in np.argwhere(matrix).tolist()]
+    return receiver_sets(frame(spark, paid, schema(name_orig=STRING, name_dest=STRING)))
+
+
+def true_list(matrix, sender):
+    """One sender's scores with all senders, and its ten best look-alikes."""
+    shared = (matrix @ matrix[sender]).astype(float)
+    scores = shared / (matrix @ (1 - matrix[sender]) + matrix[sender].sum())
+    scores[sender] = 0
+    similar = np.flatnonzero(scores >= 0.4)
+    return scores, similar[np.argsort(-scores[similar], kind="stable")[:10]].tolist()
+
+
+def lists_of(result):
+    lists = defaultdict(list)
+    for row in result.orderBy("similar_rank").collect():
+        lists[int(row.account_id)].append((int(row.similar_id), row.score))
+    return lists
+
+
+def test_thousands_of_senders_with_ten_popular_receivers_each_get_their_exact_lists(spark):
+    matrix = shoppers(8000, 60, [10])
+    sets = sets_of(spark, matrix)
+    found = lists_of(most_similar(sets, sets))
+    for sender in range(len(matrix)):
+        scores, best = true_list(matrix, sender)
+        assert found[sender] == [(other, scores[other]) for other in best]
+
+
+@pytest.mark.parametrize(
+    "shape",
+    [
+        (3000, 30, [5]),
+        (30_000, 30, [5]),
+        (10_000, 50, range(2, 7), True),
+        (100_000, 50, range(2, 7), True),
+        (20_000, 60, [10]),
+        (10_000, 50, range(4, 15), True),
+    ],
+)
+def test_the_approximate_search_meets_nine_in_ten_rows_among_many_senders(spark, shape):
+    matrix, met = shoppers(*shape), []
+    found = lists_of(probably_most_similar(sets_of(spark, matrix)).where("int(account_id) % 25 = 0"))
+    for sender in range(0, len(matrix), 25):
+        scores, best = true_list(matrix, sender)
+        assert all(score == scores[other] for other, score in found[sender])
+        met += [sum(score >= scores[other] for _, score in found[sender]) > rank for rank, other in enumerate(best)]
+    assert np.mean(met) >= 0.9
