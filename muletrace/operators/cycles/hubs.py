@@ -12,11 +12,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from muletrace.operators.cycles.search import LAP
-from muletrace.operators.relational import skew_join, union_all
+from muletrace.operators.relational import grid_join, skew_join, union_all
 from muletrace.rules import CycleRule
 from muletrace.sources.scratch import materialize, release
 
 _VISITOR = ["anchor", "account_id"]
+_TIMING = ["started", "ended", "elapsed", "hop_count"]
+VISIT = [*_VISITOR, *_TIMING, "cycle_count"]
+
+
+def joined_halves(near: DataFrame, far: DataFrame, meeting: list[str], max_hops: int) -> DataFrame:
+    """Complete the walks ``near`` to trips with the walks ``far``, which left the anchor the other way in time.
+
+    The ways home are first summed for each hour of arrival, so a walk meets a row per hour, not per partner.
+    """
+    arrivals = near.select(*meeting, "ended").distinct()
+    totals = far.groupBy(*meeting, *_TIMING).agg(F.sum("cycle_count"))
+    totals = totals.toDF(*meeting, "home", "leaving", "far_elapsed", "far_hops", "ways")
+    rest = F.expr(f"pmod(-leaving - ended - 1, {LAP}) + 1 + far_elapsed")
+    ways = grid_join(arrivals, totals, meeting, rest < LAP)
+    ways = ways.groupBy(*meeting, "ended", "home", rest.alias("rest"), "far_hops").agg(F.sum("ways").alias("ways"))
+    fits = F.expr(f"elapsed + rest < {LAP} AND hop_count + far_hops <= {max_hops}")
+    return grid_join(near, materialize(ways, "hub-ways"), [*meeting, "ended"], fits).selectExpr(
+        *_VISITOR,
+        "started",
+        "-home AS ended",
+        "elapsed + rest AS elapsed",
+        "hop_count + far_hops AS hop_count",
+        "cycle_count * ways AS cycle_count",
+    )
 
 
 def count_from_trips(visits: DataFrame, rule: CycleRule) -> DataFrame:
@@ -26,7 +50,15 @@ def count_from_trips(visits: DataFrame, rule: CycleRule) -> DataFrame:
     are subtracted, those with three added, and so on. The hub is on every trip, so for it a trip counts with
     its share of the cycle's hops.
     """
-    merged = visits.groupBy(*_VISITOR, "started", "ended", "elapsed", "hop_count")
+    visits = materialize(visits, "hub-visits")
+    shortest = visits.groupBy("anchor").agg(F.min("hop_count").alias("shortest"))
+    sized = skew_join(visits, materialize(shortest, "hub-shortest"), "anchor")
+    # A trip that leaves no room for the hub's shortest one is a cycle by itself or not at all.
+    alone = F.expr(f"hop_count + shortest > {rule.max_hops}")
+    weight = "IF(account_id = anchor, hop_count, 1) * {} AS weight"
+    terms = [sized.where(alone).selectExpr(*_VISITOR, "hop_count AS hops", weight.format("cycle_count"))]
+
+    merged = sized.where(~alone).groupBy(*_VISITOR, *_TIMING)
     trips = materialize(merged.agg(F.sum("cycle_count").alias("copies")), "hub-trips")
     gaps = _gap_fillings(trips.where("account_id = anchor").drop("account_id"), rule.max_hops - 1)
 
@@ -36,12 +68,11 @@ def count_from_trips(visits: DataFrame, rule: CycleRule) -> DataFrame:
         "elapsed AS spanned",
         "ended AS since",
         "hop_count AS hops",
-        "IF(account_id = anchor, hop_count, 1) * copies AS weight",
+        weight.format("copies"),
     )
-    terms = []
     # A trip past any other account takes at least two hops.
     for _ in range(rule.max_hops // 2):
-        terms.append(_filled(chosen.withColumn("started", F.col("opened")), gaps, rule))
+        terms.append(_filled(chosen.withColumn("started", F.col("opened")), gaps, rule).select(*terms[0].columns))
         chosen = _with_later_trip(chosen, trips.where("account_id != anchor"), gaps, rule)
     return (
         union_all(terms)

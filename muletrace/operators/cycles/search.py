@@ -13,7 +13,7 @@ Following every chain of hops would pair all receipts of a hub with all of its p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from muletrace.operators.relational import skew_join, union_all
@@ -36,20 +36,19 @@ def cycle_links(tx: DataFrame, degrees: DataFrame, rule: CycleRule = SPECIFIED.c
     """
     network = materialize(_relay_network(tx, degrees, rule), "cycle-network")
     links = network.where("next IS NOT NULL")
-    timetable = network.where("next IS NULL").selectExpr("direction", "account_id", "time AS departure")
+    timetable = network.where("next IS NULL").select(*_DEPARTURE)
 
     starts = links.selectExpr("*", "account_id AS anchor", "degree AS anchor_degree", "0L AS elapsed")
     levels = [_taken(starts, 1)]
     for hops in range(2, rule.max_hops):
-        arrivals = levels[0] if hops == 2 else _quickest(levels[-1])
-        level = _taken(skew_join(_ready(arrivals, timetable), links, _DEPARTURE), hops)
+        level = _taken(skew_join(_ready(levels[-1], timetable), links, _DEPARTURE), hops)
         hops_left = rule.max_hops - hops
         if 1 < hops_left < hops:
             level = _met_by_opposite_search(level, union_all(levels[:hops_left]))
         levels.append(materialize(level, "cycle-search") if hops_left > 1 else level)
     # Every hop of a cycle lies within half its length of the anchor, in one direction or the other.
     near_anchor = union_all(levels[: (rule.max_hops + 1) // 2])
-    ways = _ready(_quickest(union_all(levels)), timetable)
+    ways = _ready(union_all(levels), timetable)
     closing = materialize(_closing_links(near_anchor, ways, rule), "cycle-links")
     release(network, *levels)
     return closing
@@ -93,19 +92,26 @@ def _taken(links: DataFrame, hops: int) -> DataFrame:
     return allowed.selectExpr(*_SEARCH, *position, "elapsed", f"{hops} AS hops")
 
 
-def _quickest(taken: DataFrame) -> DataFrame:
-    """One way per search, account, hour and hop count, so that the calendar bounds those into any account."""
-    return taken.groupBy(*_SEARCH, "account_id", "time", "hops").agg(F.min("elapsed").alias("elapsed"))
+def _ready(taken: DataFrame, timetable: DataFrame) -> DataFrame:
+    """The quickest way to be at an account for each of its departures, so that a link meets only that one.
 
-
-def _ready(arrivals: DataFrame, timetable: DataFrame) -> DataFrame:
-    """The quickest way to be at an account for each of its departures, so that a link meets only that one."""
-    # Time on the circle from one hop to the next: at least 1, and a whole lap for the same hour.
-    elapsed = F.expr(f"elapsed + pmod(departure - time - 1, {LAP}) + 1")
+    Arrivals and departures are put in one line by time. The quickest way is a running minimum over the earlier
+    arrivals, or else the minimum over all of them and a wait into the next lap.
+    """
+    visit = [*_SEARCH, "account_id", "hops"]
+    departures = skew_join(taken.select(*visit).distinct(), timetable, ["direction", "account_id"])
+    # One arrival per hour, so that the calendar bounds the rows of a visit.
+    arrivals = taken.groupBy(*visit, "time").agg(F.min(F.expr("elapsed - time")).alias("lead"))
+    in_line = Window.partitionBy(*visit).orderBy("time")
+    earlier, at_all = (
+        F.min("lead").over(in_line.rangeBetween(Window.unboundedPreceding, last))
+        for last in (-1, Window.unboundedFollowing)
+    )
     return (
-        skew_join(arrivals, timetable, ["direction", "account_id"], where=elapsed < LAP)
-        .groupBy(*_SEARCH, "account_id", F.col("departure").alias("time"), "hops")
-        .agg(F.min(elapsed).alias("elapsed"))
+        arrivals.unionByName(departures, allowMissingColumns=True)
+        .withColumn("elapsed", F.col("time") + F.least(earlier, at_all + LAP))
+        .where(f"lead IS NULL AND elapsed < {LAP}")
+        .drop("lead")
     )
 
 

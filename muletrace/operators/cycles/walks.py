@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muletrace.operators.cycles.hubs import count_from_trips
+from muletrace.operators.cycles.hubs import VISIT, count_from_trips, joined_halves
 from muletrace.operators.cycles.search import LAP, LINK, possible_hops
-from muletrace.operators.relational import skew_join, union_all
+from muletrace.operators.relational import skew_join, union_all, with_membership
 from muletrace.rules import SPECIFIED, CycleRule
 from muletrace.sources.scratch import materialize, materialize_counted
 
+_PLACE = ["anchor", "name_orig"]
+
 
 @dataclass(frozen=True)
 class _Notes:
@@ -46,25 +48,24 @@ def count_cycles(
 ) -> DataFrame:
     """Rows that each put an ``account_id`` on ``cycle_count`` cycles of one ``anchor`` and ``hop_count``.
 
-    An anchor that more than ``hub_links`` links leave counts as a hub. That changes the cost, never the totals.
+    An account that more than ``hub_links`` links of an anchor's cycles leave counts as a hub. That changes the
+    cost, never the totals.
     """
     hops = skew_join(possible_hops(tx, rule).select(*LINK), links, LINK)
     bundles = materialize(hops.groupBy(*links.columns).agg(F.count("*").alias("parallel")), "cycle-hops")
-    departures = links.where("name_orig = anchor").groupBy("anchor").count()
-    hubs, hub_count = materialize_counted(departures.where(F.col("count") > hub_links), "cycle-hubs")
-
-    def per_account(walks: DataFrame) -> DataFrame:
-        return walks.withColumn("account_id", F.explode("accounts"))
+    busy = links.groupBy(*_PLACE).count().where(F.col("count") > hub_links).drop("count")
+    hubs, hub_count = materialize_counted(busy, "cycle-hubs")
 
     def by_walking(some_bundles: DataFrame) -> DataFrame:
-        walked = per_account(_whole_cycles(some_bundles, _count_notes(), rule))
+        walked = _per_account(_whole_cycles(some_bundles, _count_notes(), rule))
         return walked.select("anchor", "account_id", "hop_count", "cycle_count")
 
     if not hub_count:
         return by_walking(bundles)
-    of_hubs, of_others = (skew_join(bundles, hubs, "anchor", how) for how in ("left_semi", "left_anti"))
-    trips = _closed_walks(of_hubs, _count_notes(), rule.max_hops, F.expr("name_orig != anchor"))
-    return by_walking(of_others).unionByName(count_from_trips(per_account(trips), rule))
+    anchors = hubs.select("anchor").distinct()
+    of_hubs, of_others = (skew_join(bundles, anchors, "anchor", how) for how in ("left_semi", "left_anti"))
+    visits = _trip_visits(of_hubs, hubs.where("name_orig != anchor"), rule.max_hops)
+    return by_walking(of_others).unionByName(count_from_trips(visits, rule))
 
 
 def cycles_per_account(counted: DataFrame) -> DataFrame:
@@ -74,6 +75,45 @@ def cycles_per_account(counted: DataFrame) -> DataFrame:
     )
 
 
+def _per_account(walks: DataFrame) -> DataFrame:
+    return walks.withColumn("account_id", F.explode("accounts")).drop("accounts")
+
+
+def _trip_visits(bundles: DataFrame, junctions: DataFrame, max_hops: int) -> DataFrame:
+    """The trips from each anchor to its first return, as rows of ``VISIT`` for every account on them.
+
+    Walking on from a *junction*, a hub other than the anchor, would pair all its senders with all its receivers.
+    So a walk stops at a junction, unless that is its first hop. The ways home from there are walked backward
+    from the anchor, and each half meets only the other's totals by hour.
+    """
+    notes, away = _count_notes(), F.expr("name_orig != anchor")
+    marked = with_membership(bundles, junctions, _PLACE, "junction")
+    outward = materialize(_walks(marked, notes, max_hops, away & F.expr("junction = 0 OR hop = 2")), "hub-walks")
+    whole = _per_account(outward.where(~away)).select(*VISIT)
+    if max_hops < 3 or junctions.isEmpty():
+        return whole
+
+    # Backward, "home" is the junction at which a walk has to end.
+    mirrored = marked.selectExpr(
+        "anchor",
+        "-bigint(step) AS step",
+        "name_dest AS name_orig",
+        "name_orig AS name_dest",
+        "parallel",
+        "1 - junction AS hops_home",
+    )
+    first = skew_join(outward.where("hop_count > 1"), junctions, _PLACE, "left_semi")
+    first = first.withColumn("accounts", F.array_union("accounts", F.array("name_orig")))
+    second = skew_join(_walks(mirrored, notes, max_hops - 2, away), junctions, _PLACE, "left_semi")
+    second = materialize(second.withColumn("accounts", F.array_except("accounts", F.array(*_PLACE))), "hub-returns")
+
+    on_first = joined_halves(_per_account(first), second, _PLACE, max_hops)
+    on_second = joined_halves(_per_account(second), first, _PLACE, max_hops)
+    on_second = on_second.withColumns({"started": -F.col("ended"), "ended": -F.col("started")})
+    on_both = joined_halves(_per_account(first), _per_account(second), [*_PLACE, "account_id"], max_hops)
+    return union_all([whole, on_first, on_second, on_both.withColumn("cycle_count", -F.col("cycle_count"))])
+
+
 def _path_notes() -> _Notes:
     """Note every hop in a ``path``."""
     hop = F.struct("step", "name_orig", "tx_id", "amount")
@@ -100,14 +140,15 @@ def _count_notes() -> _Notes:
 
 def _whole_cycles(hops: DataFrame, notes: _Notes, rule: CycleRule) -> DataFrame:
     """Every cycle once. One that passes its anchor twice is started from the earlier departure only."""
-    closed = _closed_walks(hops, notes, rule.max_hops, F.expr("name_orig != anchor OR step > started"))
-    return closed.where(F.col("hop_count") >= rule.min_hops)
+    walks = _walks(hops, notes, rule.max_hops, F.expr("name_orig != anchor OR step > started"))
+    return walks.where(f"name_orig = anchor AND hop_count >= {rule.min_hops}")
 
 
-def _closed_walks(hops: DataFrame, notes: _Notes, max_hops: int, may_go_on: Column) -> DataFrame:
-    """The walks that return to their ``anchor`` within a lap.
+def _walks(hops: DataFrame, notes: _Notes, max_hops: int, may_go_on: Column) -> DataFrame:
+    """The walks from an ``anchor`` to ``name_orig`` within a lap, that have hops enough left to get home.
 
     Each has its notes, its ``hop_count``, the steps when it ``started`` and ``ended``, and the time ``elapsed``.
+    ``may_go_on`` sees a walk, a further link and the number ``hop`` that this link would have.
     """
     elapsed = F.expr(f"pmod(step - started, {LAP})")
     in_order = (elapsed > F.col("elapsed")) & may_go_on
@@ -118,8 +159,8 @@ def _closed_walks(hops: DataFrame, notes: _Notes, max_hops: int, may_go_on: Colu
 
     walks = [walked(hops.where("name_orig = anchor").withColumn("started", F.expr("bigint(step)")), notes.first)]
     for length in range(2, max_hops + 1):
-        onward = hops.where(F.col("hops_home") <= max_hops - length)
+        onward = hops.where(F.col("hops_home") <= max_hops - length).withColumn("hop", F.lit(length))
         going_on = notes.regroup(walks[-1]) if length > 3 else walks[-1]
         walks.append(walked(skew_join(going_on, onward, ["anchor", "name_orig"], where=in_order), notes.further))
     numbered = (rows.withColumn("hop_count", F.lit(length)) for length, rows in enumerate(walks, 1))
-    return union_all(numbered).where("name_orig = anchor")
+    return union_all(numbered)

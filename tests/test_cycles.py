@@ -62,3 +62,14 @@ def test_billions_of_cycles_of_self_transfers_are_counted_without_listing_them(s
     tx = transactions(spark, [pay("A", "A", step) for step in range(100)] * 2)
     counted = cycles.cycles_per_account(cycles.count_cycles(tx, cycles.cycle_links(tx, account_degrees(tx))))
     assert counted.collect() == [("A", sum(math.comb(100, hops) * 2**hops for hops in (3, 4, 5)), 3)]
+
+
+def test_the_cycles_between_two_hubs_are_counted_without_pairing_their_partners(spark):
+    # Money goes from A to B through one partner and comes back through another; both take an hour.
+    out, back = ({f"{side}{number}": number % 50 for number in range(5000)} for side in "PQ")
+    rows = [row for name, step in out.items() for row in (pay("A", name, step), pay(name, "B", step + 1))]
+    rows += [row for name, step in back.items() for row in (pay("B", name, step), pay(name, "A", step + 1))]
+    tx = transactions(spark, rows)
+    partners = {name: 100 * sum(abs(other - step) > 1 for other in range(50)) for name, step in (out | back).items()}
+    counted = cycles.cycles_per_account(cycles.count_cycles(tx, cycles.cycle_links(tx, account_degrees(tx))))
+    assert as_dict(counted, "account_id", "cycle_count") == partners | dict.fromkeys("AB", sum(partners.values()) // 2)
