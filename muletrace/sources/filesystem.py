@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
+def size_of(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The bytes of all the files at or under ``paths``."""
+    located = (locate(spark, path) for path in paths)
+    return sum(filesystem.getContentSummary(location).getLength() for filesystem, location in located)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     filesystem, location = locate(spark, path)

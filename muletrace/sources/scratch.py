@@ -10,7 +10,6 @@ outside that folder is ever removed.
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
@@ -31,13 +30,13 @@ _scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single machine may do without the setting."""
+    """The folder that all executors can reach. Only a single machine may fall back on its warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if context.master.startswith("local"):
-        return tempfile.gettempdir()
+        return spark.conf.get("spark.sql.warehouse.dir")
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can read and write")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from muletrace.sources import filesystem
 from muletrace.sources.schemas import INT, schema
+from muletrace.sources.scratch import materialize_measured, release
 
 
 def empty_frame(spark: SparkSession, columns: StructType) -> DataFrame:
@@ -59,6 +60,20 @@ class Table:
             parquet_writer(empty_frame(spark, self.columns), "overwrite").parquet(self.path)
         return self.read(spark)
 
+    def replace_changed(self, rows: DataFrame) -> DataFrame:
+        """``replace`` a partitioned table, but keep the partitions whose row count and checksum are unchanged."""
+        spark = rows.sparkSession
+        filled = filesystem.glob(spark, f"{self.path}/{self.partition}=*/*.parquet")
+        if not filled or set(spark.read.parquet(self.path).dtypes) != set(conform(rows, self.columns).dtypes):
+            return self.replace(rows)
+        stored, wanted = self._checksums(self.read(spark)), self._checksums(rows)
+        if stored.keys() - wanted.keys():
+            return self.replace(rows)
+        if changed := [value for value in wanted if wanted[value] != stored.get(value)]:
+            writer = self._writer(rows.where(F.col(self.partition).isin(changed)), "overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        return self.read(spark)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files; existing files stay as they are."""
         # Under the default attempt id, the commit would also publish the task output that a killed
@@ -70,17 +85,30 @@ class Table:
     def insert_missing(self, rows: DataFrame, key: str) -> DataFrame:
         """Append, once each, the rows whose ``key`` is not stored yet, and return the table afterwards.
 
-        In a partitioned table a key must always belong to the same partition, because only the
-        partitions of the offered rows are searched.
+        Only the partitions and the key range of the offered rows are searched, so in a partitioned table a
+        key must always belong to the same partition. Few offered keys are broadcast, and then no stored key
+        is shuffled unless it is among them.
         """
         spark = rows.sparkSession
-        stored = self.read(spark)
-        if self.partition and filesystem.exists(spark, self.path):
-            touched = rows.agg(F.collect_set(self.partition)).first()[0]
-            stored = stored.where(F.col(self.partition).isin(touched))
-        self.append(rows.dropDuplicates([key]).join(stored.select(key), key, "left_anti"))
+        if not filesystem.exists(spark, self.path):
+            self.append(rows.dropDuplicates([key]))
+            return self.read(spark)
+        touched = {"partitions": F.collect_set(self.partition)} if self.partition else {}
+        offered, span = materialize_measured(rows, "offered", lowest=F.min(key), highest=F.max(key), **touched)
+        if span["lowest"] is not None:
+            stored = self.read(spark).where(F.col(key).between(span["lowest"], span["highest"]))
+            if self.partition:
+                stored = stored.where(F.col(self.partition).isin(*span["partitions"]))
+            known = stored.select(key).join(offered.select(key), key, "left_semi")
+            self.append(offered.dropDuplicates([key]).join(known, key, "left_anti"))
+        release(offered)
         return self.read(spark)
 
+    def _checksums(self, rows: DataFrame) -> dict[object, tuple]:
+        checksum = F.sum(F.xxhash64(*self.columns.names).cast("decimal(19,0)"))
+        sums = conform(rows, self.columns).groupBy(self.partition).agg(F.struct(F.count("*"), checksum))
+        return dict(sums.collect())
+
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         rows = conform(rows, self.columns)
         if not self.partition:
@@ -91,17 +119,22 @@ class Table:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, in hash buckets so that an upsert rewrites only those it touches.
+    """A table with one row per key, whose upserts cost in proportion to their own size.
+
+    The rows lie in hash buckets, whose number must stay the same for the life of the table. Once they hold
+    more than ``rewrite_bytes``, an upsert only adds a numbered set of changes, which ``read`` lays over them.
+    When the changes reach a tenth of the buckets' bytes, or ``max_change_sets``, they are folded in.
 
-    Changed buckets are first written beside the table and then copied over it. If the copy is cut
-    short, the staged buckets stand in for the damaged ones until the next upsert repeats it. The number
-    of buckets must stay the same for the life of the table.
+    Changed buckets are first written beside the table and then copied over it. If the copy is cut short, the
+    staged buckets stand in for the damaged ones until the next write repeats it.
     """
 
     path: str
     columns: StructType
     key: tuple[str, ...]
     buckets: int = 16
+    rewrite_bytes: int = 1 << 20
+    max_change_sets: int = 500
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows; none if the table has not been written yet."""
@@ -109,6 +142,8 @@ class KeyedTable:
         if self._interrupted(spark):
             staged = self._staged.read(spark)
             rows = rows.where(~F.col("bucket").isin(self._buckets_of(staged))).unionByName(staged)
+        if self._open_versions(spark):
+            rows = self._overlaid(rows, self._latest_changes(spark))
         return rows.drop("bucket")
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -118,21 +153,56 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of those with the same keys, and return the table afterwards.
 
-        ``rows`` is read more than once and must not be derived lazily from this table.
+        ``rows`` may be read more than once and must not be derived lazily from this table.
         """
         spark = rows.sparkSession
         if not filesystem.exists(spark, self.path):
             return self.replace(rows)
+        stored_bytes = filesystem.size_of(spark, filesystem.glob(spark, f"{self.path}/bucket=*"))
+        versions = self._open_versions(spark)
+        if not versions and stored_bytes <= self.rewrite_bytes:
+            self._rewrite_buckets(self._with_bucket(rows))
+            return self.read(spark)
+        write = self._changes.append if versions else self._changes.replace
+        write(rows.withColumn("version", F.lit(versions.stop)))
+        if len(versions) >= self.max_change_sets or 10 * filesystem.size_of(spark, [self._changes.path]) > stored_bytes:
+            self.compact(spark)
+        return self.read(spark)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold all changes into the buckets, so that a plain Parquet reader sees them too."""
+        if versions := self._open_versions(spark):
+            self._rewrite_buckets(self._latest_changes(spark))
+            filesystem.touch(spark, f"{self.path}/_upsert/folded={versions[-1]}")
+
+    @property
+    def _changes(self) -> Table:
+        return Table(f"{self.path}/_upsert/changes", schema(self.columns, version=INT), "version")
+
+    def _open_versions(self, spark: SparkSession) -> range:
+        """The numbers of the change sets that are not folded in yet."""
+
+        def highest(prefix: str) -> int:
+            return max((int(path.rpartition("=")[2]) for path in filesystem.glob(spark, f"{prefix}=*")), default=0)
+
+        folded = highest(f"{self.path}/_upsert/folded")
+        return range(folded + 1, max(folded, highest(f"{self._changes.path}/version")) + 1)
+
+    def _latest_changes(self, spark: SparkSession) -> DataFrame:
+        newest = F.max_by(F.struct(*self.columns.names), "version").alias("newest")
+        return self._with_bucket(self._changes.read(spark).groupBy(*self.key).agg(newest).select("newest.*"))
+
+    def _overlaid(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        return stored.join(updates, list(self.key), "left_anti").unionByName(updates).select(*stored.columns)
+
+    def _rewrite_buckets(self, updates: DataFrame) -> None:
+        spark = updates.sparkSession
         if self._interrupted(spark):
             self._copy_staged(spark)
-        updates = self._with_bucket(rows)
-        touched = self._buckets_of(updates)
-        if touched:
-            stored = self._live.read(spark).where(F.col("bucket").isin(touched))
-            self._staged.replace(stored.join(updates, list(self.key), "left_anti").unionByName(updates))
+        if touched := self._buckets_of(updates):
+            self._staged.replace(self._overlaid(self._live.read(spark).where(F.col("bucket").isin(touched)), updates))
             filesystem.touch(spark, self._pending_marker)
             self._copy_staged(spark)
-        return self.read(spark)
 
     @property
     def _live(self) -> Table:

@@ -53,6 +53,51 @@ def test_an_upsert_that_is_cut_short_loses_nothing(spark, tmp_path, monkeypatch)
     assert as_dict(table.upsert(frame(spark, [(3, "new")], ITEM)), "id", "shelf") == {1: "old", 2: "new", 3: "new"}
 
 
+def many_items(spark, first, end):
+    return spark.range(first, end).selectExpr("int(id) AS id", "md5(string(id)) AS shelf")
+
+
+def test_small_upserts_leave_a_large_table_alone_until_they_add_up(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "items"), ITEM, ("id",))
+    table.replace(many_items(spark, 0, 100_000))
+    before = data_files(table.path)
+    table.upsert(frame(spark, [(7, "first"), (-1, "added")], ITEM))
+    current = table.upsert(frame(spark, [(7, "second")], ITEM))
+    assert data_files(table.path) == before
+    assert as_dict(current.where("length(shelf) < 32"), "id", "shelf") == {7: "second", -1: "added"}
+    assert current.count() == 100_001
+
+    table.upsert(many_items(spark, 90_000, 120_000))
+    plain = spark.read.parquet(table.path)
+    assert (plain.count(), plain.where("id = 7").first().shelf) == (120_001, "second")
+    assert table.upsert(frame(spark, [(7, "third")], ITEM)).where("id = 7").collect() == [(7, "third")]
+
+
+def test_folding_changes_in_can_be_cut_short_and_repeated(spark, tmp_path, monkeypatch):
+    table = KeyedTable(str(tmp_path / "items"), ITEM, ("id",), buckets=1, rewrite_bytes=0, max_change_sets=1)
+    table.replace(many_items(spark, 0, 5000))
+    table.upsert(frame(spark, [(1, "first"), (2, "first")], ITEM))
+    with stopped_at(monkeypatch, KeyedTable, "_copy_staged"), pytest.raises(Stop):
+        table.upsert(frame(spark, [(2, "second")], ITEM))
+    shutil.rmtree(tmp_path / "items" / "bucket=0")
+    assert as_dict(table.read(spark).where("length(shelf) < 32"), "id", "shelf") == {1: "first", 2: "second"}
+    current = table.upsert(frame(spark, [(1, "third")], ITEM))
+    assert as_dict(current.where("length(shelf) < 32"), "id", "shelf") == {1: "third", 2: "second"}
+    assert current.count() == 5000
+
+
+def test_a_small_insert_searches_only_its_key_range_and_shuffles_no_stored_key(spark, tmp_path, monkeypatch, capsys):
+    table, appended = Table(str(tmp_path), ITEM), []
+    table.replace(many_items(spark, 0, 100_000))
+    monkeypatch.setattr(Table, "append", lambda _, rows: (rows.explain("formatted"), appended.extend(rows.collect())))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        table.insert_missing(frame(spark, [(99_999, "known"), (100_000, "new")], ITEM), "id")
+    plan = capsys.readouterr().out
+    assert appended == [(100_000, "new")]
+    assert "GreaterThanOrEqual(id,99999)" in plan
+    assert "BroadcastHashJoin LeftSemi" in plan
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "_run_folders", {})
     foreign = Table(str(tmp_path / "foreign"), ITEM).replace(frame(spark, [(1, "a")], ITEM))
@@ -80,3 +125,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_single_machine_without_one_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/warehouse"})
+    assert scratch.shared_folder(session) == "file:/warehouse"
