@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 
 from muletrace.functions.money import money_sum
 from muletrace.operators import cashout, degrees, drain
-from muletrace.operators.association import guilty_associates
+from muletrace.operators.accounts import both_ends, distinct_accounts
+from muletrace.operators.association import count_exposures, exposures
 from muletrace.operators.cleaning import has_both_accounts
 from muletrace.operators.feed import usable_transactions
-from muletrace.operators.relational import with_membership
+from muletrace.operators.relational import salted_filter, skew_join, with_membership
 from muletrace.plans.incremental import Store
 from muletrace.rules import AS_RUN, SPECIFIED, CashoutRule, DrainRule
+from muletrace.sources import filesystem
 from muletrace.sources.schemas import CASH_OUT, DOUBLE, INT, LONG, STRING, TRANSFER, schema
 from muletrace.sources.scratch import materialize
 from muletrace.sources.tables import KeyedTable, Table
 from muletrace.streaming.ledger import Ledger, widened
 from muletrace.streaming.runtime import catch_up, for_each_batch, keep_current
 
+EXPOSURE = schema(account_id=STRING, counterparty=STRING)
 DRAIN_ALERT = schema(tx_id=LONG, account_id=STRING, step=INT, new_balance_orig=DOUBLE)
 HOURLY_VOLUME = schema(step=INT, tx_count=LONG, total_amount=DOUBLE, flagged_count=LONG, flagged_volume=DOUBLE)
 
@@ -59,8 +62,19 @@ def watch_bursts(feed: DataFrame, folder: str, history: DataFrame) -> DataFrame:
 
 
 def watch_associates(feed: DataFrame, folder: str, flagged: DataFrame) -> DataFrame:
-    """Keep an alert for every clean account that deals with several of the ``flagged`` accounts."""
-    return keep_current(guilty_associates(feed.where(has_both_accounts()), flagged), ("account_id",), folder)
+    """Keep an alert for every clean account that deals with several of the ``flagged`` accounts.
+
+    A stream with state can't split the hot keys of a join. So a first stream, without state, looks the accounts
+    up and appends what it finds, and a second one counts that. A repeated append changes no count.
+    """
+    spark, found = feed.sparkSession, Table(f"{folder}/lookup/exposures", EXPOSURE)
+
+    def look_up(batch: DataFrame) -> None:
+        found.append(exposures(batch.where(has_both_accounts()), flagged, salted_filter))
+
+    filesystem.make_folder(spark, found.path)
+    for_each_batch(feed, look_up, f"{folder}/lookup")
+    return keep_current(count_exposures(spark.readStream.schema(EXPOSURE).parquet(found.path)), ("account_id",), folder)
 
 
 def watch_cashouts(feed: DataFrame, folder: str, rule: CashoutRule = SPECIFIED.cashout) -> DataFrame:
@@ -80,7 +94,9 @@ def watch_drains(feed: DataFrame, folder: str, rule: DrainRule = SPECIFIED.drain
 
     def raise_alerts(batch: DataFrame) -> None:
         nearby = ledger.during(batch.sparkSession, widened(ledger.record(batch), rule.max_gap))
-        alerts.insert_missing(drain.draining_payments(nearby, rule), "tx_id")
+        named = materialize(distinct_accounts(batch).select("account_id"), "batch-accounts")
+        theirs = skew_join(both_ends(nearby), named, "account_id", "left_semi").select(*nearby.columns).distinct()
+        alerts.insert_missing(drain.draining_payments(theirs, rule), "tx_id")
 
     for_each_batch(feed, raise_alerts, folder)
     return alerts.read(feed.sparkSession)

@@ -18,6 +18,11 @@ from muletrace.sources.scratch import materialize, scratch_scope
 from muletrace.sources.tables import KeyedTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that only ever grows doesn't belong on the heap, and a micro-batch should save only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed_stream(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
@@ -38,7 +43,7 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None
     Where the session has no settings of its own for streaming state, the query starts with suitable ones.
     """
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    unset = {key: value for key, value in _state_settings(spark).items() if spark.conf.get(key, None) is None}
+    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
     try:
         for key, value in unset.items():
             spark.conf.set(key, value)
@@ -72,15 +77,3 @@ def keep_current(aggregate: DataFrame, key: tuple[str, ...], folder: str) -> Dat
 
     for_each_batch(aggregate, upsert, folder)
     return alerts.read(aggregate.sparkSession)
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    # State that only ever grows doesn't belong on the heap, and a micro-batch should save only what it changed.
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never merged, and one machine has no use for hundreds of stores.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
