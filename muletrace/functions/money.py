@@ -22,14 +22,29 @@ def money_sum(amount: str, where: Column | None = None) -> Column:
 
 
 def exact_sum(amount: str, where: Column | None = None) -> Column:
-    """``money_sum`` as a decimal, for totals that are compared or added up further."""
-    blocks, cents = _summed_parts(amount, where)
-    return F.coalesce(blocks.cast("decimal(28,0)") * _BLOCK + cents * F.lit(Decimal("0.01")), F.lit(0))
+    """``money_sum`` as a decimal, or null if it is too large for one."""
+    blocks, cents = (F.coalesce(part, F.lit(0)) for part in _summed_parts(amount, where))
+    return blocks.try_cast("decimal(28,0)") * _BLOCK + cents * F.lit(Decimal("0.01"))
+
+
+def money_total(amount: str, where: Column | None = None) -> Column:
+    """A sum that is compared, sorted or added up further: its ``value`` as a double, and the ``exact_sum``."""
+    exact = exact_sum(amount, where)
+    return F.struct(F.coalesce(exact.cast("double"), money_sum(amount, where)).alias("value"), exact.alias("exact"))
+
+
+def sum_of_totals(total: str) -> Column:
+    """Add up a column of ``money_total`` to a double, exactly if all its rows are exact; 0 over nothing."""
+    exact, value = F.col(total)["exact"], F.col(total)["value"]
+    exactly = F.when(F.count(exact) == F.count(value), F.try_sum(exact).cast("double"))
+    return F.coalesce(exactly, F.sum(value), F.lit(0.0))
 
 
-def exceeds_multiple(amount: str, factor: float, other: str) -> Column:
-    """Whether one decimal column is strictly above ``factor`` times another, without binary rounding."""
-    return F.col(amount) > F.col(other) * F.lit(Decimal(str(factor)))
+def exceeds_multiple(total: str, factor: float, other: str) -> Column:
+    """Whether one ``money_total`` is strictly above ``factor`` times another; doubles decide only beyond decimals."""
+    ours, theirs = F.col(total), F.col(other)
+    exactly = ours["exact"] > F.try_multiply(theirs["exact"], F.lit(Decimal(str(factor))))
+    return F.coalesce(exactly, ours["value"] > theirs["value"] * factor)
 
 
 def _summed_parts(amount: str, where: Column | None) -> list[Column]:

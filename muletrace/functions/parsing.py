@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A bare cast would also accept NaN, Infinity, hexadecimal and suffixes such as 12.5d.
 DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_DOUBLE_DIGITS = 15
+_LONG_NUMBER = rf"\A( *[+-]?[0.]*[0-9.]{{0,{_DOUBLE_DIGITS}}})([0-9.]*)(.*)"
 
 
 def parse_double(text: str) -> Column:
@@ -17,4 +19,8 @@ def parse_double(text: str) -> Column:
 
 def parse_int(text: str) -> Column:
     """The number in column ``text`` cut toward zero, or null if there is none or it needs over 32 bits."""
-    return parse_double(text).try_cast("int")
+    # Digits that a double can't hold become zeros first, or 7.99999999999999999999 would be read as 8.
+    held, excess, exponent = (F.regexp_extract(text, _LONG_NUMBER, group) for group in (1, 2, 3))
+    shortened = F.concat(held, F.translate(excess, "123456789", "0" * 9), exponent)
+    safe = F.when(F.length(text) > _DOUBLE_DIGITS, shortened).otherwise(F.col(text))
+    return F.when(F.col(text).rlike(DECIMAL_NUMBER), safe.try_cast("double").try_cast("int"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.functions.flags import as_flag
-from muletrace.functions.money import exact_sum, exceeds_multiple
+from muletrace.functions.money import exceeds_multiple, money_total
 from muletrace.operators.relational import skew_join
 from muletrace.rules import AS_RUN, LowCashoutRule
 from muletrace.sources.schemas import CASH_OUT
@@ -31,7 +31,7 @@ def internal_transactions(tx: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def community_flows(tx: DataFrame, nodes: DataFrame) -> DataFrame:
-    """What the members of each community send, in one pass, with amounts as exact decimals.
+    """What the members of each community send, in one pass, with each amount as a ``money_total``.
 
     ``internal_count`` and ``internal_amount`` stay inside, ``outgoing_amount`` goes to anyone else, and
     ``cashout_count`` and ``cashout_amount`` cover the cash-outs wherever they go.
@@ -44,10 +44,10 @@ def community_flows(tx: DataFrame, nodes: DataFrame) -> DataFrame:
         .groupBy(F.col("from_community").alias("community_id"))
         .agg(
             F.count_if(internal).alias("internal_count"),
-            exact_sum("amount", internal).alias("internal_amount"),
-            exact_sum("amount", ~internal).alias("outgoing_amount"),
+            money_total("amount", internal).alias("internal_amount"),
+            money_total("amount", ~internal).alias("outgoing_amount"),
             F.count_if(cashout).alias("cashout_count"),
-            exact_sum("amount", cashout).alias("cashout_amount"),
+            money_total("amount", cashout).alias("cashout_amount"),
         )
     )
 
@@ -55,7 +55,7 @@ def community_flows(tx: DataFrame, nodes: DataFrame) -> DataFrame:
 def community_statistics(flows: DataFrame) -> DataFrame:
     """``transaction_count`` and ``total_amount`` inside each community that has more than one such row."""
     return _active(flows).selectExpr(
-        "community_id", "internal_count AS transaction_count", "double(internal_amount) AS total_amount"
+        "community_id", "internal_count AS transaction_count", "internal_amount.value AS total_amount"
     )
 
 
@@ -66,8 +66,8 @@ def cashout_profiles(flows: DataFrame, rule: LowCashoutRule = AS_RUN.dense) -> D
     return _active(flows).select(
         "community_id",
         F.col("internal_count").alias("transaction_count"),
-        F.col("internal_amount").cast("double").alias("total_amount"),
-        F.col("cashout_amount").cast("double").alias("out_amount"),
+        F.col("internal_amount.value").alias("total_amount"),
+        F.col("cashout_amount.value").alias("out_amount"),
         "cashout_count",
         as_flag(dense).alias("dense_flag"),
     )

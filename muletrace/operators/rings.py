@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from muletrace.functions.money import exact_sum, exceeds_multiple, money_sum
+from muletrace.functions.money import exceeds_multiple, money_sum, money_total, sum_of_totals
 from muletrace.graph.components import connected_components
 from muletrace.operators import cycles
 from muletrace.operators.accounts import both_ends
@@ -29,8 +29,8 @@ def find_rings(flows: DataFrame, members: DataFrame, rule: RingRule = SPECIFIED.
         "community_id",
         "member_count",
         "internal_count",
-        "double(internal_amount) AS internal_amount",
-        "double(outgoing_amount) AS outgoing_amount",
+        "internal_amount.value AS internal_amount",
+        "outgoing_amount.value AS outgoing_amount",
     )
 
 
@@ -41,8 +41,16 @@ def members_of(rings: DataFrame, members: DataFrame) -> DataFrame:
 
 def ranked_by_volume(rings: DataFrame) -> DataFrame:
     """The rings with their ``volume_rank``, 1 for the largest internal amount."""
-    order = [F.desc("internal_amount"), "community_id"]
-    return with_position(rings.drop("outgoing_amount"), order, "volume_rank")
+    return with_position(rings, [F.desc("internal_amount"), "community_id"], "volume_rank")
+
+
+def ring_activity(rings: DataFrame, accounts: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add to the ring dimension ``max_risk_score``, and the ``fact_count`` and ``fact_amount`` inside each ring."""
+    members = accounts.where("in_suspicious_ring_flag = 1")
+    riskiest = members.groupBy("community_id").agg(F.max("risk_score").alias("max_risk_score"))
+    inside = internal_transactions(facts, members).groupBy("community_id")
+    totals = inside.agg(F.count("*").alias("fact_count"), money_sum("amount").alias("fact_amount"))
+    return rings.join(riskiest, "community_id").join(totals, "community_id", "left").fillna(0)
 
 
 def member_turnover(tx: DataFrame, ring_members: DataFrame) -> DataFrame:
@@ -78,18 +86,18 @@ def transactions_between_rings(tx: DataFrame, ring_members: DataFrame) -> DataFr
 
 
 def flows_between_rings(tx: DataFrame, ring_members: DataFrame) -> DataFrame:
-    """``tx_count`` and the exact decimal ``volume`` for each ordered pair of rings that has any."""
+    """``tx_count`` and ``volume``, a ``money_total``, for each ordered pair of rings that has any."""
     return (
         transactions_between_rings(tx, ring_members)
         .groupBy("from_community", "to_community")
-        .agg(F.count("*").alias("tx_count"), exact_sum("amount").alias("volume"))
+        .agg(F.count("*").alias("tx_count"), money_total("amount").alias("volume"))
     )
 
 
 def ranked_flows(flows: DataFrame) -> DataFrame:
     """The ``flows_between_rings`` with their ``volume_rank``, 1 for the largest."""
     ranked = with_position(flows, [F.desc("volume"), "from_community", "to_community"], "volume_rank")
-    return ranked.withColumn("volume", F.col("volume").cast("double"))
+    return ranked.withColumn("volume", F.col("volume.value"))
 
 
 def networks_of_rings(rings: DataFrame, flows: DataFrame) -> DataFrame:
@@ -99,15 +107,15 @@ def networks_of_rings(rings: DataFrame, flows: DataFrame) -> DataFrame:
     networks = connected_components(rings.selectExpr("community_id AS node"), links).selectExpr(
         "node AS community_id", "component AS network_id"
     )
-    sent = flows.groupBy(F.col("from_community").alias("community_id")).agg(F.sum("volume").alias("sent"))
+    sent = flows.selectExpr("from_community AS community_id", "volume")
+    parts = rings.select("community_id", "member_count").unionByName(sent, allowMissingColumns=True)
     totals = (
-        networks.join(rings, "community_id")
-        .join(sent, "community_id", "left")
+        skew_join(parts, networks, "community_id")
         .groupBy("network_id")
         .agg(
-            F.count("*").alias("ring_count"),
+            F.count("member_count").alias("ring_count"),
             F.sum("member_count").alias("account_count"),
-            F.expr("double(coalesce(sum(sent), 0)) AS cross_volume"),
+            sum_of_totals("volume").alias("cross_volume"),
         )
     )
     return skew_join(networks, totals, "network_id")

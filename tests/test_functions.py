@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from muletrace.functions import steps
-from muletrace.functions.money import exact_sum, money_sum
+from muletrace.functions.money import exact_sum, exceeds_multiple, money_sum, money_total, sum_of_totals
 from muletrace.functions.parsing import parse_double, parse_int
 from muletrace.sources.schemas import DOUBLE, INT, STRING, schema
 from tests.support import frame
@@ -36,6 +36,18 @@ def test_an_absurd_amount_is_summed_rather_than_failing_the_job(spark):
     assert frame(spark, [(1e300,), (1.0,)], AMOUNT).agg(money_sum("amount")).first()[0] == pytest.approx(1e300)
 
 
+@pytest.mark.parametrize(
+    ("inside", "outside", "exceeds"),
+    [(1e35, 1.0, True), (1.0, 1e35, False), (4e35, 1e35, True), (8e31, 8e31, False), (0.9, 0.3, False)],
+)
+def test_totals_are_compared_and_added_within_and_beyond_the_decimal_range(spark, inside, outside, exceeds):
+    amounts = frame(spark, [(inside, outside)], schema(inside=DOUBLE, outside=DOUBLE))
+    totals = amounts.agg(*(money_total(name).alias(name) for name in amounts.columns))
+    assert totals.select("inside.value", exceeds_multiple("inside", 3, "outside")).first() == (inside, exceeds)
+    both = totals.select(F.explode(F.array("inside", "outside")).alias("total"))
+    assert both.agg(sum_of_totals("total")).first()[0] == pytest.approx(inside + outside)
+
+
 def test_only_plain_decimal_numbers_are_read(spark):
     # Made-up corrupted fields, with what each gives as a double and as an integer.
     expected = {
@@ -43,6 +55,9 @@ def test_only_plain_decimal_numbers_are_read(spark):
         " 5.00 ": (5.0, 5),
         "-7.75": (-7.75, -7),
         "+.5": (0.5, 0),
+        "7.99999999999999999999": (8.0, 7),
+        " -799999999999999999999e-20 ": (-8.0, -7),
+        "0.000000000000000000001299999999999999999999e22": (13.0, 12),
         "2147483647.9": (2147483647.9, 2147483647),
         "2147483648": (2147483648.0, None),
         **dict.fromkeys(["", " ", ".", "n/a", "NaN", "Infinity", "12.5d", "0x10", "1e999", "\t5", "١٢"], (None, None)),
