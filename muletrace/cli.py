@@ -10,17 +10,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from muletrace.operators import cases
 from muletrace.plans import findings, ingest
+from muletrace.plans.centrality import store_centrality
 from muletrace.plans.dashboard import refresh_dashboard
 from muletrace.plans.detection import AsRunDetection, Detection, Network
 from muletrace.plans.export import BatchedExport
 from muletrace.plans.incremental import Store
+from muletrace.plans.live_dashboard import LiveDashboard
 from muletrace.plans.star_schema import StarSchema, build_from_csv, export_star
 from muletrace.queries.catalog import all_queries
 from muletrace.queries.runs import OUTPUT_DIR
 from muletrace.rules import AS_RUN, SPECIFIED, AsRunRules, Rules, adjusted
 from muletrace.session import build_session
-from muletrace.sources.schemas import ACCOUNT_NODE, FEED, TRANSACTION
+from muletrace.sources.schemas import ACCOUNT_NODE, FEED, LONG, STRING, TRANSACTION
 from muletrace.sources.scratch import clear_scratch, scratch_path
 from muletrace.sources.tables import publish
 from muletrace.streaming import jobs
@@ -41,7 +44,6 @@ _HELP = {
     "feed": "Parquet file or folder of newly delivered transactions",
     "output": "folder to write to",
     "star": "folder of the star schema",
-    "findings": "folder that 'detect' wrote to",
     "store": "folder of the tables that are kept current",
     "data": "folder with the five input tables",
     "--nodes": "Parquet table of account_id and community_id (default: find communities by Louvain)",
@@ -81,8 +83,35 @@ def dim_account(spark: SparkSession, args: Arguments) -> None:
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> None:
-    """Publish the dashboard's report tables from a star schema and its rings."""
-    refresh_dashboard(StarSchema(args.star), spark.read.parquet(f"{args.findings}/rings"), args.output)
+    """Publish the dashboard's report tables from a star schema."""
+    refresh_dashboard(spark, StarSchema(args.star), args.output)
+
+
+def start_dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Store transactions with their findings, star schema and reports, for 'update-dashboard'."""
+    network = _network(spark, args)
+    LiveDashboard(args.store, _rules(args)).start(network.tx, network.nodes)
+
+
+def update_dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Apply a feed to those tables, and show the figures that moved."""
+    figures = LiveDashboard(args.store, _rules(args)).apply(spark.read.schema(FEED).parquet(args.feed))
+    publish(figures.where("NOT old_value <=> new_value"), f"{args.store}/moved_figures").show(truncate=False)
+
+
+def centrality(spark: SparkSession, args: Arguments) -> None:
+    """Like 'detect', and also store the PageRank and betweenness of the flagged accounts."""
+    store_centrality(_network(spark, args, args.output), args.output, _rules(args))
+
+
+def case(spark: SparkSession, args: Arguments) -> None:
+    """Store all transactions of chosen accounts and rings, with the scores and signals of both ends."""
+    detection = Detection(_network(spark, args), _rules(args))
+    accounts = spark.createDataFrame(args.account, STRING).toDF("account_id")
+    rings = spark.createDataFrame(args.ring, LONG).toDF("community_id")
+    members = cases.case_members(accounts, rings, detection.ring_members)
+    found = cases.look_up(detection.tx, members, detection.scores, detection.cashout_legs, detection.rules.cycle)
+    publish(found, f"{args.output}/cases")
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
@@ -148,7 +177,13 @@ def build_parser() -> argparse.ArgumentParser:
     detection.add_argument("--as-run", action="store_true", help="use the fixed-threshold rules")
     add(star, "transactions", "star", "--nodes", "--rules")
     add(dim_account, "transactions", "star", "--nodes", "--rules")
-    add(dashboard, "star", "findings", "output")
+    add(dashboard, "star", "output")
+    add(start_dashboard, "transactions", "store", "--nodes", "--rules")
+    add(update_dashboard, "feed", "store", "--rules")
+    add(centrality, "transactions", "output", "--nodes", "--rules")
+    lookup = add(case, "transactions", "output", "--nodes", "--rules")
+    lookup.add_argument("--account", nargs="+", default=[], metavar="ID", help="accounts to look up")
+    lookup.add_argument("--ring", nargs="+", default=[], type=int, metavar="ID", help="rings, by community_id")
     exporter = add(export, "transactions", "output")
     exporter.add_argument("--resume", action="store_true", help="continue after the last logged batch")
     add(seed, "transactions", "store", "--nodes", "--rules")

@@ -1,15 +1,17 @@
-"""Case studies: every transaction of a handful of accounts or rings, next to what was found about them."""
+"""Case studies: every transaction of chosen accounts or rings, next to what was found about them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from muletrace.operators.accounts import both_ends
-from muletrace.operators.communities import with_communities
+from muletrace.operators import cycles
+from muletrace.operators.accounts import between_accounts, both_ends, neighbourhood
+from muletrace.operators.degrees import account_degrees
 from muletrace.operators.relational import skew_join, with_membership
 from muletrace.operators.reports import riskiest_accounts
 from muletrace.operators.scoring import signal_list
+from muletrace.rules import SPECIFIED, CycleRule
 from muletrace.sources.scratch import materialize
 
 _DETAILS = ("step", "tx_type", "amount")
@@ -39,25 +41,50 @@ def ring_cases(
     tx: DataFrame,
     rings: DataFrame,
     ring_members: DataFrame,
-    cycle_hops: DataFrame,
     cashout_legs: DataFrame,
     count: int = 3,
+    rule: CycleRule = SPECIFIED.cycle,
 ) -> DataFrame:
     """One row for each of the ``count`` rings that moved the most and each transaction that touches it."""
     few_cases = rings.orderBy(F.desc("internal_amount"), "community_id").limit(count).select("community_id")
-    members = materialize(ring_members.join(F.broadcast(few_cases), "community_id"), "case-members")
-    touching = with_communities(tx, members).withColumn(
-        "community_id", F.expr("explode(array_distinct(array_compact(array(from_community, to_community))))")
+    members = ring_members.join(F.broadcast(few_cases), "community_id").select("community_id", "account_id")
+    return _case_transactions(tx, members, cashout_legs, rule)
+
+
+def case_members(account_ids: DataFrame, ring_ids: DataFrame, ring_members: DataFrame) -> DataFrame:
+    """``case_kind``, ``case_id`` and ``account_id`` for any number of ``account_id`` and ``community_id`` values.
+
+    Each distinct id is one case. Nulls and communities that are no rings give no rows.
+    """
+    accounts = account_ids.select("account_id").dropna().distinct()
+    in_rings = skew_join(ring_members, ring_ids.select("community_id").distinct(), "community_id", "left_semi")
+    return accounts.selectExpr("'account' AS case_kind", "account_id AS case_id", "account_id").union(
+        in_rings.selectExpr("'ring'", "string(community_id)", "account_id")
     )
+
+
+def look_up(
+    tx: DataFrame, members: DataFrame, scores: DataFrame, cashout_legs: DataFrame, rule: CycleRule = SPECIFIED.cycle
+) -> DataFrame:
+    """One row per case of ``case_members`` and transaction that touches it, with both ends' scores and signals."""
+    rows = _case_transactions(tx, members, cashout_legs, rule)
+    for end in ("orig", "dest"):
+        described = scores.select("account_id", "risk_score", signal_list())
+        rows = skew_join(rows, described.toDF(f"name_{end}", f"{end}_score", f"{end}_signals"), f"name_{end}")
+    return rows.select(*sorted(rows.columns, key=lambda name: name.endswith("_flag")))
+
+
+def _case_transactions(tx: DataFrame, members: DataFrame, cashout_legs: DataFrame, rule: CycleRule) -> DataFrame:
+    """Each case's transactions with their ``flow`` and flags. The other columns of ``members`` name the case."""
+    members = materialize(members, "case-members")
+    case, described = members.drop("account_id").columns, ["name_orig", "name_dest", *_DETAILS]
+    flow = "CASE WHEN bool_and(sent) THEN 'outgoing' WHEN bool_or(sent) THEN 'internal' ELSE 'incoming' END AS flow"
+    touching = skew_join(both_ends(tx), members, "account_id").groupBy(*case, "tx_id", *described).agg(F.expr(flow))
+    touching = touching.select(*case, "tx_id", "flow", *described)
+
+    # Every account of a cycle lies within half its length of a member, in one direction or the other.
+    around = between_accounts(tx, neighbourhood(tx, members, rule.max_hops // 2))
+    nearby = materialize(around.select("tx_id", *described), "case-surroundings")
+    cycle_hops = cycles.cycle_transactions(nearby, cycles.cycle_links(nearby, account_degrees(nearby), rule), rule)
     touching = with_membership(touching, cycle_hops, "tx_id", "in_cycle_flag")
-    return with_membership(touching, cashout_legs, "tx_id", "transfer_cashout_flag").selectExpr(
-        "community_id",
-        "tx_id",
-        "CASE WHEN from_community = to_community THEN 'internal'"
-        " WHEN from_community = community_id THEN 'outgoing' ELSE 'incoming' END AS flow",
-        "name_orig",
-        "name_dest",
-        *_DETAILS,
-        "in_cycle_flag",
-        "transfer_cashout_flag",
-    )
+    return with_membership(touching, cashout_legs, "tx_id", "transfer_cashout_flag")

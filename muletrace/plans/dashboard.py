@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from muletrace.operators import reports
-from muletrace.operators.rings import ranked_by_volume
 from muletrace.plans.findings import publish_all
 from muletrace.plans.star_schema import StarSchema
 from muletrace.sources.scratch import scratch_scope
@@ -20,13 +19,9 @@ def publish_threshold(scores: DataFrame, folder: str) -> dict[str, DataFrame]:
 
 
 @scratch_scope()
-def refresh_dashboard(star: StarSchema, rings: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Replace one Parquet table per report in ``folder``, and return them by name.
-
-    ``rings`` is the ring table of the detection run that ``star`` was exported from.
-    """
-    spark = rings.sparkSession
-    facts = star.facts.read(spark)
+def refresh_dashboard(spark: SparkSession, star: StarSchema, folder: str) -> dict[str, DataFrame]:
+    """Replace one Parquet table per report in ``folder``, and return them by name."""
+    facts, rings = star.facts.read(spark), star.rings.read(spark)
     scores = star.accounts.read(spark).select("account_id", "risk_score")
     distribution = publish_threshold(scores, folder)
     others = {
@@ -34,6 +29,6 @@ def refresh_dashboard(star: StarSchema, rings: DataFrame, folder: str) -> dict[s
         "flagged_volume_by_day": lambda: reports.flagged_volume(facts, "date"),
         "fraud_rate_by_type": lambda: reports.flagged_share_by_type(facts),
         "top_risky_accounts": lambda: reports.riskiest_accounts(scores),
-        "rings_by_volume": lambda: ranked_by_volume(rings),
+        "rings_by_volume": lambda: rings.drop("outgoing_amount"),
     }
     return distribution | publish_all(spark, others, folder)

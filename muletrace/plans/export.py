@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from muletrace.operators.paging import PAGE_SIZE, after_cursor, describe_batches
 from muletrace.operators.star import export_outcome, is_complete
 from muletrace.session import concurrently
+from muletrace.sources import filesystem
 from muletrace.sources.schemas import DOUBLE, INT, LONG, RECORD, REJECTED_TRANSACTION, schema
 from muletrace.sources.scratch import materialize_counted, scratch_scope
 from muletrace.sources.tables import Table, empty_frame
@@ -24,15 +25,16 @@ PROGRESS = schema(
 class BatchedExport:
     """An export folder with ``transactions``, the ``progress`` log and a ``quarantine``.
 
-    One distributed write covers ``batches_per_write`` batches and gets its own folder, named after the
-    first of them. Batches are logged only after their write. A write that a stop left unlogged is thus
-    repeated into the same folder and replaces whatever had arrived there.
+    One distributed write covers ``batches_per_write`` batches and goes to a hidden folder, named after the
+    first of them. Then the batches are logged, and then their files are moved into the table. After a stop,
+    an unlogged write is repeated into the same hidden folder, and the files of a logged one are moved.
     """
 
     def __init__(self, folder: str, batch_size: int = PAGE_SIZE, batches_per_write: int = 100_000) -> None:
         self.transactions = Table(f"{folder}/transactions", RECORD)
         self.progress = Table(f"{folder}/progress", PROGRESS)
         self.quarantine = Table(f"{folder}/quarantine", REJECTED_TRANSACTION)
+        self._hidden = f"{self.transactions.path}/_writes"
         self.batch_size = batch_size
         self.batches_per_write = batches_per_write
 
@@ -59,6 +61,7 @@ class BatchedExport:
         if cursor is None:
             self.transactions.replace(empty_frame(spark, RECORD))
             batches_done = rows_done = 0
+        self._reveal(spark, batches_done)
         planned, batch_count = materialize_counted(
             describe_batches(after_cursor(complete, cursor), self.batch_size, batches_done, rows_done), "batches"
         )
@@ -67,8 +70,15 @@ class BatchedExport:
             batches = planned.where(F.col("batch_no").between(first, first + self.batches_per_write - 1))
             next_cursor = batches.agg(F.max("last_cursor")).first()[0]
             rows = after_cursor(complete, cursor).where(F.col("tx_id") <= next_cursor)
-            Table(f"{self.transactions.path}/first_batch={first}", RECORD).replace(rows.orderBy("tx_id"))
+            Table(f"{self._hidden}/{first}", RECORD).replace(rows.orderBy("tx_id"))
             # As one file, the log entries of a write appear all at once or not at all.
             self.progress.append(batches.coalesce(1))
+            self._reveal(spark, first)
             log.info("exported the batches from %d on, of %d", first, last_batch)
             cursor = next_cursor
+
+    def _reveal(self, spark: SparkSession, last_logged: int) -> None:
+        for path in filesystem.glob(spark, f"{self._hidden}/*/part-*"):
+            *_, first, name = path.split("/")
+            if int(first) <= last_logged:
+                filesystem.move(spark, path, f"{self.transactions.path}/batch-{int(first):012d}-{name}")

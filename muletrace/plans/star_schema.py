@@ -2,6 +2,7 @@
 
 The grain of ``fact_transactions`` is one transaction. Its ``step`` refers to ``dim_date.date_key``, its
 ``type_key`` to ``dim_transaction_type``, and ``name_orig`` and ``name_dest`` to ``dim_account.account_id``.
+The ``community_id`` of an account in a suspicious ring refers to ``dim_ring``.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from muletrace.operators import star
+from muletrace.operators.rings import ranked_by_volume, ring_activity
 from muletrace.plans.detection import Detection, Network
 from muletrace.plans.findings import store_communities, store_findings
 from muletrace.plans.ingest import clean_delivery, load_clean_csv
@@ -33,22 +35,32 @@ DIM_ACCOUNT = schema(
 )
 DIM_TRANSACTION_TYPE = schema(type_key=INT, type_name=STRING)
 DIM_DATE = schema(date_key=INT, datetime=STRING, date=DATE, hour=INT, day_of_week=STRING)
+DIM_RING = schema(
+    community_id=LONG,
+    member_count=LONG,
+    internal_count=LONG,
+    internal_amount=DOUBLE,
+    outgoing_amount=DOUBLE,
+    volume_rank=LONG,
+)
 
 
 class StarSchema:
-    """The four tables in one folder. Each ``write_`` method replaces one and returns it as read back."""
+    """The five tables in one folder. Each ``write_`` method replaces one and returns it as read back."""
 
     def __init__(self, folder: str) -> None:
         self.facts = Table(f"{folder}/fact_transactions", FACT, partition="date")
         self.accounts = Table(f"{folder}/dim_account", DIM_ACCOUNT)
         self.types = Table(f"{folder}/dim_transaction_type", DIM_TRANSACTION_TYPE)
         self.dates = Table(f"{folder}/dim_date", DIM_DATE)
+        self.rings = Table(f"{folder}/dim_ring", DIM_RING)
         self.quarantine = Table(f"{folder}/quarantine", REJECTED_TRANSACTION)
 
     def write_all(self, detection: Detection) -> None:
         """Export the findings of ``detection`` with all its transactions."""
         detection.together(
             lambda: self.write_accounts(detection),
+            lambda: self.write_rings(detection),
             lambda: self.write_dates(detection.tx),
             lambda: self.write_facts(detection.tx, detection.cashout_legs),
         )
@@ -58,6 +70,10 @@ class StarSchema:
         accounts = detection.network.with_community_statistics(detection.scores)
         return self.accounts.replace(accounts.orderBy("account_id"))
 
+    def write_rings(self, detection: Detection) -> DataFrame:
+        """The ring dimension, ranked by volume."""
+        return self.rings.replace(ranked_by_volume(detection.rings))
+
     def write_types(self, tx: DataFrame) -> DataFrame:
         """The type dimension, as one file."""
         return self.types.replace(star.type_dimension(tx).coalesce(1))
@@ -69,16 +85,21 @@ class StarSchema:
     def write_facts(self, tx: DataFrame, cashout_legs: DataFrame) -> DataFrame:
         """The fact table, with a folder per date, and the type dimension that its keys come from.
 
-        Transactions with a null field or without a date are quarantined, and their numbers logged.
+        Dates whose rows are already stored as they should be are not written again. Transactions with a null
+        field or without a date are quarantined, and their numbers logged.
         """
         types, _ = concurrently(tx.sparkSession, lambda: self.write_types(tx), lambda: self._set_aside(tx))
-        return self.facts.replace(star.with_type_keys(star.flagged_facts(tx, cashout_legs), types))
+        return self.facts.replace_changed(star.with_type_keys(star.flagged_facts(tx, cashout_legs), types))
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """Totals per date and type, from the written tables alone."""
         tables = (self.facts, self.accounts, self.types, self.dates)
         return star.summarize_star(*(table.read(spark) for table in tables))
 
+    def ring_summary(self, spark: SparkSession) -> DataFrame:
+        """The rings with their members' highest score and their own facts, from the written tables alone."""
+        return ring_activity(*(table.read(spark) for table in (self.rings, self.accounts, self.facts)))
+
     def _set_aside(self, tx: DataFrame) -> None:
         for reason, count in self.quarantine.replace(star.unexportable(tx)).groupBy("reason").count().collect():
             log.warning("%d transactions not exported (%s); see %s", count, reason, self.quarantine.path)
@@ -86,7 +107,7 @@ class StarSchema:
 
 @scratch_scope()
 def export_star(tx: DataFrame, nodes: DataFrame, folder: str, rules: Rules = SPECIFIED) -> StarSchema:
-    """Detect, score and write all four tables to ``folder``, leaving no intermediate table behind."""
+    """Detect, score and write all five tables to ``folder``, leaving no intermediate table behind."""
     exported = StarSchema(folder)
     exported.write_all(Detection(Network(tx, nodes), rules))
     return exported

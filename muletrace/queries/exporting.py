@@ -35,8 +35,14 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return _star(spark).write_dates(read_transactions(spark, data_dir))
 
 
+def dim_ring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star schema, and read its rings back with their members' top score and their own facts."""
+    tx, nodes = read_transactions(spark, data_dir), read_account_nodes(spark, data_dir)
+    return export_star(tx, nodes, output_folder(spark, "star")).ring_summary(spark)
+
+
 def export_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all four star tables, and total them by date and type through all their keys."""
+    """Write all five star tables, and total them by date and type through all their keys."""
     tx, nodes = read_transactions(spark, data_dir), read_account_nodes(spark, data_dir)
     return export_star(tx, nodes, output_folder(spark, "star")).summary(spark)
 

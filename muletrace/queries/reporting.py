@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muletrace.operators import cases, cycles, reports, rings, star
+from muletrace.operators import cases, reports, rings, star
+from muletrace.operators.accounts import distinct_accounts
 from muletrace.plans.dashboard import publish_threshold, refresh_dashboard
 from muletrace.plans.detection import AsRunDetection, Detection
+from muletrace.plans.live_dashboard import LiveDashboard
 from muletrace.plans.star_schema import StarSchema
 from muletrace.queries.runs import output_folder, read_network, specified_run, stored_cashout_legs
 from muletrace.session import concurrently
-from muletrace.sources.inputs import read_transactions
-from muletrace.sources.tables import publish
+from muletrace.sources.inputs import read_account_nodes, read_feed, read_labels, read_transactions
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +20,14 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run, folder = specified_run(spark, data_dir), output_folder(spark, "dashboard")
     exported = StarSchema(f"{folder}/star")
     exported.write_all(run)
-    published = refresh_dashboard(exported, publish(run.rings, f"{folder}/rings"), f"{folder}/reports")
-    return reports.as_figures(published)
+    return reports.as_figures(refresh_dashboard(spark, exported, f"{folder}/reports"))
+
+
+def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a dashboard with all its tables, apply the feed to them, and list every figure before and after."""
+    live = LiveDashboard(output_folder(spark, "live_dashboard"))
+    live.start(read_transactions(spark, data_dir), read_account_nodes(spark, data_dir))
+    return live.apply(read_feed(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +75,7 @@ def top_risky_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rings_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rings with their size, ranked by the money that moved inside them."""
-    return rings.ranked_by_volume(specified_run(spark, data_dir).rings)
+    return rings.ranked_by_volume(specified_run(spark, data_dir).rings.drop("outgoing_amount"))
 
 
 def case_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +87,18 @@ def case_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def ring_case_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction that touches the three largest rings, with cycle hops and cash-outs marked."""
     run = specified_run(spark, data_dir)
-    members, links, legs = run.together(lambda: run.ring_members, lambda: run.cycle_links, lambda: run.cashout_legs)
-    return cases.ring_cases(run.tx, run.rings, members, cycles.cycle_transactions(run.tx, links), legs)
+    members, legs = run.together(lambda: run.ring_members, lambda: run.cashout_legs)
+    return cases.ring_cases(run.tx, run.rings, members, legs)
+
+
+def case_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction of the accounts on which the service's own alarm went off, and of their rings."""
+    run = specified_run(spark, data_dir)
+    alarms = read_labels(spark, data_dir).where("is_flagged_fraud = 1")
+    accounts = distinct_accounts(run.tx.join(alarms, "tx_id", "left_semi"))
+    scores = run.scores
+    members = cases.case_members(accounts, run.network.nodes.join(accounts, "account_id"), run.ring_members)
+    return cases.look_up(run.tx, members, scores, run.cashout_legs)
 
 
 def signal_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

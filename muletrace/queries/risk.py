@@ -10,7 +10,7 @@ from muletrace.operators.accounts import edges
 from muletrace.plans import centrality
 from muletrace.plans.detection import Detection, Network
 from muletrace.plans.findings import store_as_run_findings, store_communities, store_findings
-from muletrace.queries.runs import as_run, output_folder, specified_run
+from muletrace.queries.runs import as_run, output_folder, read_network, specified_run
 from muletrace.sources.inputs import read_transactions
 from muletrace.sources.tables import publish
 
@@ -64,7 +64,7 @@ def node_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def node_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Most of those look-alikes, with true scores, at a bounded cost per sender."""
+    """Most of those look-alikes, with true scores, at a nearly fixed cost per sender."""
     sets = similarity.receiver_sets(read_transactions(spark, data_dir))
     return similarity.probably_most_similar(sets).select("account_id", "similar_id", "score")
 
@@ -112,6 +112,11 @@ def betweenness_top_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return centrality.strongest_bridges(specified_run(spark, data_dir))
 
 
+def centrality_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every account's community, ring, score, PageRank and betweenness from one run, and read them back."""
+    return centrality.store_centrality(read_network(spark, data_dir), output_folder(spark, "findings"))
+
+
 def ring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ring's member with the highest PageRank among the flagged accounts."""
     run = specified_run(spark, data_dir)

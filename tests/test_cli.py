@@ -20,7 +20,7 @@ def test_a_delivery_becomes_a_dashboard_with_communities_found_on_the_way(spark,
     (tmp_path / "ledger.csv").write_text("\n".join([SOURCE_HEADER, *lines]))
     output = tmp_path / "out"
     run(spark, "run", tmp_path, output)
-    run(spark, "dashboard", output / "star", output / "findings", output / "reports")
+    run(spark, "dashboard", output / "star", output / "reports")
 
     top = spark.read.parquet(str(output / "reports" / "top_risky_accounts"))
     assert as_dict(top, "account_id", "risk_score") == {"C0": 60, "C1": 30, "C2": 30, "agent": 0, "M1": 0}
@@ -35,6 +35,14 @@ def test_a_delivery_becomes_a_dashboard_with_communities_found_on_the_way(spark,
     ]
 
 
+def test_an_absurd_amount_does_not_end_the_run(spark, tmp_path):
+    # Made-up lines: a ring in which one payment is beyond any decimal type.
+    lines = [f"{n + 1},TRANSFER,{paid},C{n},9,8,C{(n + 1) % 3},0,0,0,0" for n, paid in enumerate(["5", "1e35", "5"])]
+    (tmp_path / "ledger.csv").write_text("\n".join([SOURCE_HEADER, *lines]))
+    run(spark, "run", tmp_path, tmp_path / "out")
+    assert column(spark.read.parquet(str(tmp_path / "out/star/dim_ring")), "internal_amount") == [pytest.approx(1e35)]
+
+
 def test_an_updated_store_equals_one_built_from_all_transactions(spark, awkward_data, tmp_path):
     folder, nodes = tmp_path / "store", f"{awkward_data}/account_nodes.parquet"
     run(spark, "seed", f"{awkward_data}/tx_edges.parquet", folder, "--nodes", nodes)
@@ -65,6 +73,10 @@ def test_a_rules_file_changes_what_is_detected(spark, awkward_data, tmp_path):
         ("load {source} {output}", "transactions"),
         ("star {data}/tx_edges.parquet {output}", "fact_transactions"),
         ("dim-account {data}/tx_edges.parquet {output}", "dim_account"),
+        ("centrality {data}/tx_edges.parquet {output}", "account_centrality"),
+        ("case {data}/tx_edges.parquet {output} --account C1 C2", "cases"),
+        ("start-dashboard {data}/tx_edges.parquet {output}", "figures"),
+        ("update-dashboard {data}/tx_feed.parquet {output}", "moved_figures"),
         ("export {data}/tx_edges.parquet {output} --resume", "transactions"),
         ("stream drains {data}/tx_feed.parquet {output}", "checkpoint"),
         ("stream-bursts {data}/tx_feed.parquet {data}/tx_edges.parquet {output}", "checkpoint"),

@@ -9,6 +9,7 @@ from muletrace.plans.export import BatchedExport
 from muletrace.plans.star_schema import DIM_ACCOUNT, StarSchema
 from muletrace.queries import exporting
 from muletrace.queries.runs import OUTPUT_DIR
+from muletrace.sources import filesystem
 from muletrace.sources.schemas import RECORD
 from muletrace.sources.tables import Table
 from tests.support import Stop, as_dict, column, configured, data_files, pay, stopped_at, transactions
@@ -24,6 +25,17 @@ def test_the_fact_table_has_a_folder_per_date_and_forgets_stale_ones(spark, tmp_
     assert "1 transactions not exported (no_date)" in caplog.text
 
 
+def test_exporting_again_rewrites_only_the_dates_that_changed(spark, tmp_path):
+    star, rows = StarSchema(str(tmp_path)), [pay("X", "Y", 1, kind="CASH_OUT"), pay("A", "B", 48)]
+    files = []
+    # The added cash-out falls on the third day, and flags the transfer of the second.
+    for tx in (transactions(spark, rows), transactions(spark, [*rows, pay("B", "Y", 49, kind="CASH_OUT")])):
+        facts = star.write_facts(tx, matched_legs(tx))
+        files.append(set(data_files(star.facts.path)))
+    assert as_dict(facts, "tx_id", "transfer_cashout_flag") == {1: 0, 2: 1, 3: 1}
+    assert [path.parent.name for path in files[0] & files[1]] == ["date=2026-03-01"]
+
+
 @pytest.mark.usefixtures("shared_detection_runs")
 def test_rebuilding_the_account_dimension_leaves_the_rest_of_the_star_alone(spark, awkward_data, tmp_path):
     star = StarSchema(str(tmp_path / "star"))
@@ -41,12 +53,14 @@ def test_rebuilding_the_account_dimension_leaves_the_rest_of_the_star_alone(spar
         assert written == written.sort_by("account_id")
 
 
-@pytest.mark.parametrize(("method", "call"), [("append", 1), ("append", 2), ("replace", 5)])
-def test_a_stopped_export_resumes_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch, method, call):
+@pytest.mark.parametrize(
+    "stop", [(Table, "append", 1), (Table, "append", 2), (Table, "replace", 5), (filesystem, "move", 2)]
+)
+def test_a_stopped_export_resumes_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch, stop):
     rows = [pay("A", "B", step, 1.0, tx_id=10 * step - 50) for step in range(11)]
     tx = transactions(spark, [*rows[::-1], pay("A", "B", None, tx_id=5)])
     export = BatchedExport(str(tmp_path), batch_size=3, batches_per_write=2)
-    with stopped_at(monkeypatch, Table, method, call), pytest.raises(Stop):
+    with stopped_at(monkeypatch, *stop), pytest.raises(Stop):
         export.start(tx)
     assert sorted(map(tuple, export.resume(tx).collect())) == [
         (1, 3, 3, -30, 2, 3.0),
@@ -56,6 +70,8 @@ def test_a_stopped_export_resumes_without_losing_or_doubling_rows(spark, tmp_pat
     ]
     assert column(export.transactions.read(spark), "step") == list(range(11))
     assert column(export.quarantine.read(spark), "tx_id") == [5]
+    assert spark.read.parquet(export.transactions.path).columns == RECORD.names
+    assert pq.read_table(export.transactions.path)["step"].to_pylist() == list(range(11))
 
 
 def test_a_fresh_export_of_nothing_leaves_an_empty_table_with_the_schema(spark, tmp_path):

@@ -7,9 +7,19 @@ from pyspark.sql import functions as F
 
 from muletrace.models.forests import behaving_like
 from muletrace.queries import groups, learning, risk, signals
+from muletrace.queries.runs import OUTPUT_DIR
 from muletrace.rules import SIGNAL_POINTS, flag_name
 from tests import brute_force
-from tests.support import as_dict, assert_nearly_complete, assert_same_rows, rows_of, run_sql, stated, write_tables
+from tests.support import (
+    as_dict,
+    assert_nearly_complete,
+    assert_same_rows,
+    configured,
+    rows_of,
+    run_sql,
+    stated,
+    write_tables,
+)
 
 pytestmark = pytest.mark.usefixtures("shared_detection_runs")
 
@@ -34,6 +44,18 @@ def test_louvain_reaches_nine_tenths_of_the_sequential_modularity(spark, data_di
         assert brute_force.modularity(edges, found) >= 0.9 * sequential
 
 
+def test_drift_gives_the_true_modularity_of_both_groupings(spark, awkward_data, empty_data):
+    edges = edges_of(run_sql(awkward_data, "FROM tx_edges"))
+    fresh = as_dict(groups.louvain(spark, awkward_data), "account_id", "community_id")
+    known = {row["account_id"]: row["community_id"] for row in run_sql(awkward_data, "FROM account_nodes")}
+    stored = {name: name if known.get(name) is None else known[name] for name in fresh}
+    counts = [len(fresh), sum(known.get(name) is None for name in fresh)]
+    old, new = ([len({*grouping.values()}), brute_force.modularity(edges, grouping)] for grouping in (stored, fresh))
+    (found,) = groups.community_drift(spark, awkward_data).collect()
+    assert list(found) == pytest.approx([*counts, *old, *new, new[1] - old[1]])
+    assert groups.community_drift(spark, empty_data).collect() == [(0, 0, 0, None, 0, None, None)]
+
+
 def test_scores_on_fresh_communities_are_those_of_that_grouping(spark, awkward_data, tmp_path):
     scored = risk.louvain_risk_score(spark, awkward_data)
     grouping = rows_of(scored.select("account_id", "community_id"))
@@ -46,6 +68,26 @@ def test_betweenness_covers_all_paths_between_flagged_accounts(spark, data_dir):
     assert found == pytest.approx(true_betweenness(data_dir))
 
 
+def test_stored_centrality_replaces_an_earlier_run_and_covers_only_flagged_accounts(spark, data_dir, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "findings" / "account_centrality"))
+    with configured(spark, {OUTPUT_DIR: str(tmp_path)}):
+        stored = risk.centrality_writeback(spark, data_dir)
+
+    def by_account(name, value):
+        return {row["account_id"]: row[value] for row in stated(data_dir, name)}
+
+    expected = {
+        "community_id": by_account("account_community_stats", "community_id"),
+        "ring_id": by_account("ring_members", "community_id"),
+        "risk_score": by_account("risk_score", "risk_score"),
+        "pagerank": by_account("pagerank_flagged", "pagerank"),
+        "betweenness": true_betweenness(data_dir),
+    }
+    expected["flagged"] = {account: int(account in expected["pagerank"]) for account in expected["risk_score"]}
+    for name, values in expected.items():
+        assert as_dict(stored, "account_id", name) == pytest.approx(dict.fromkeys(expected["flagged"]) | values)
+
+
 def test_the_estimated_top_bridges_are_nearly_the_true_ones(spark, sample_data):
     true, found = true_betweenness(sample_data), risk.betweenness_top_approx(spark, sample_data).collect()
     ranked = sorted(found, key=lambda row: (-row.betweenness_estimate, row.account_id))
@@ -60,6 +102,8 @@ def test_the_extended_score_adds_points_for_flagged_accounts_only(spark, sample_
     flagged = {row["account_id"] for row in stated(sample_data, "flagged_accounts")}
     scores = {row["account_id"]: row["risk_score"] for row in stated(sample_data, "risk_score")}
     assert {row.account_id: row.risk_score for row in rows} == scores
+    measured = {row.account_id: row.betweenness for row in rows if row.account_id in flagged}
+    assert measured == pytest.approx(true_betweenness(sample_data), abs=1e-6)
     for row in rows:
         added = 5 * row.high_pagerank_flag + 5 * row.bridge_flag + 10 * row.ring_to_ring_flag
         assert row.extended_score == row.risk_score + added <= 100

@@ -2,8 +2,12 @@
 
 import pytest
 
-from muletrace.queries import catalog, exporting, loading, sql
-from tests.support import assert_same_rows, rows_of, run_sql, stated, write_tables
+from muletrace.plans import live_dashboard
+from muletrace.plans.live_dashboard import LiveDashboard
+from muletrace.queries import catalog, exporting, loading, reporting, sql
+from muletrace.queries.runs import OUTPUT_DIR
+from muletrace.sources.inputs import read_account_nodes, read_feed, read_transactions
+from tests.support import Stop, assert_same_rows, column, configured, rows_of, run_sql, stated, stopped_at, write_tables
 
 pytestmark = pytest.mark.usefixtures("shared_detection_runs")
 
@@ -51,3 +55,46 @@ def test_csv_to_star_schema_scores_and_exports_the_loaded_records(spark, data_di
     """
     expected = run_sql(with_transactions(data_dir, tmp_path, records), activity)
     assert_same_rows(exporting.csv_to_star_schema(spark, data_dir), expected)
+
+
+def test_the_tables_that_queries_store_beside_their_result_are_right(spark, awkward_data, tmp_path):
+    with configured(spark, {OUTPUT_DIR: str(tmp_path)}):
+        for name in ("risk_score", "detect_asrun", "fan_in_asrun", "dense_community_asrun"):
+            STATED[name](spark, awkward_data)
+
+    def stored(table, name, where):
+        return column(spark.read.parquet(str(tmp_path / table)).where(where), name)
+
+    flagged = "transfer_cashout_flag = 1"
+    legs = sorted(row["tx_id"] for row in stated(awkward_data, "transfer_cashout_tx"))
+    assert stored("findings/flagged_transactions", "tx_id", flagged) == legs != []
+    pairs = stated(awkward_data, "transfer_cashout_pairs_asrun")
+    legs = sorted({value for pair in pairs for name, value in pair.items() if name.endswith("tx_id")})
+    assert stored("findings_as_run/flagged_transactions", "tx_id", flagged) == legs != []
+    for flag in (0, 1):
+        accounts = [row["account_id"] for row in stated(awkward_data, "degrees") if (row["in_degree"] > 14) == flag]
+        assert stored("fan_in_flags", "account_id", f"fan_in_flag = {flag}") == sorted(accounts) != []
+    dense = {row["community_id"] for row in stated(awkward_data, "dense_community_asrun") if row["dense_flag"]}
+    members = [row["account_id"] for row in run_sql(awkward_data, "FROM account_nodes") if row["community_id"] in dense]
+    assert stored("dense_members", "account_id", "dense_community_flag = 1") == sorted(members) != []
+
+
+def test_a_feed_in_pieces_and_after_a_stop_gives_the_dashboard_of_all_rows(spark, awkward_data, tmp_path, monkeypatch):
+    merged = with_transactions(awkward_data, tmp_path / "merged", stated(awkward_data, "merge_transactions"))
+    old, new = (
+        {(row["report"], row["item"]): row["value"] for row in stated(folder, "dashboard_refresh")}
+        for folder in (awkward_data, merged)
+    )
+    moved = [
+        {"report": key[0], "item": key[1], "old_value": old.get(key), "new_value": new.get(key)} for key in old | new
+    ]
+    assert_same_rows(reporting.feed_to_dashboard(spark, awkward_data), moved)
+
+    live, feed = LiveDashboard(str(tmp_path / "live")), read_feed(spark, awkward_data)
+    live.start(read_transactions(spark, awkward_data), read_account_nodes(spark, awkward_data))
+    with stopped_at(monkeypatch, live_dashboard, "as_figures"), pytest.raises(Stop):
+        live.apply(feed.where("batch_no > 2"))
+    assert_same_rows(live.apply(feed), moved)
+    assert_same_rows(live.star.summary(spark), stated(merged, "export_star_schema"))
+    assert_same_rows(spark.read.parquet(f"{live.folder}/findings/account_scores"), stated(merged, "risk_score"))
+    assert live.store.unusable.read(spark).count() == 3
