@@ -44,13 +44,9 @@ class LiveDashboard:
         Every step can be repeated. The figures are stored last, so a run that follows a stopped one still
         compares with the last dashboard that was complete.
         """
-        spark = feed.sparkSession
-        before, tx, accounts = concurrently(
-            spark,
-            lambda: materialize(self.figures.read(spark).withColumnRenamed("value", "old_value"), "old-figures"),
-            lambda: self.store.merge_transactions(feed),
-            lambda: self.store.merge_accounts(feed),
-        )
+        figures = self.figures.read(feed.sparkSession)
+        before = materialize(figures.withColumnRenamed("value", "old_value"), "old-figures")
+        tx, accounts = self.store.merge_transactions(feed), self.store.merge_accounts(feed)
         after = self._publish(tx.drop("batch_no"), accounts.drop("is_new"))
         return before.join(after.withColumnRenamed("value", "new_value"), ["report", "item"], "full")
 
