@@ -8,10 +8,9 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from muletrace.llm.arrays import list_sums, offsets_of, owners_of, ranges
-from muletrace.llm.jaccard.shingles import Similarity
+from muletrace.llm.jaccard.shingles import ShingleSets, Similarity
 
 GROUP = "tokens array<long>, set_ids array<long>, copies array<long>, sizes array<long>, cells array<int>"
 _COLUMNS_AT_ONCE = 2048
@@ -28,11 +27,10 @@ class Group:
     cells: np.ndarray
 
     @classmethod
-    def of_sets(cls, sets: pa.Table) -> Group:
-        """Pack rows of ``set_id``, ``copies`` and ``tokens``."""
-        union, cells = np.unique(pc.list_flatten(sets["tokens"]).to_numpy(), return_inverse=True)
-        sizes = pc.list_value_length(sets["tokens"]).to_numpy().astype(np.int64)
-        return cls(union, sets["set_id"].to_numpy(), sets["copies"].to_numpy(), sizes, cells.astype(np.int32))
+    def of_sets(cls, set_ids: np.ndarray, copies: np.ndarray, sets: ShingleSets) -> Group:
+        """Pack sets, given the id of each and the number of rows that have it."""
+        union, cells = np.unique(sets.tokens, return_inverse=True)
+        return cls(union, set_ids, copies, np.diff(sets.offsets), cells.astype(np.int32))
 
     @classmethod
     def each_of(cls, column: pa.StructArray) -> Iterator[Group]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from muletrace.graph.components import connected_components
 from muletrace.llm.arrays import offsets_of
 from muletrace.llm.frames import lookup_side
-from muletrace.llm.jaccard.matrix import meeting_groups, open_groups, pack_groups
+from muletrace.llm.jaccard.matrix import assign_groups, meeting_groups, open_groups, pack_groups
 from muletrace.llm.jaccard.shingles import ShingleSets, Similarity
 from muletrace.llm.texts import annotate, list_column
 from muletrace.operators.relational import skew_join, top_per_group
@@ -25,6 +25,7 @@ from muletrace.sources.scratch import materialize, materialize_counted, release
 
 GROUP_MEMBERS = 1024
 GROUP_TOKENS = 1 << 18
+_SUMMARY = "fingerprint binary, n_shingles long, anchors array<long>"
 # Private tokens are counted in a part of the hash range this much wider than the share that a set may lack.
 _EXTRA_PERCENT = 20
 
@@ -71,20 +72,17 @@ def _row_key() -> Column:
 
 def _classify(docs: DataFrame, similarity: Similarity, group_members: int, group_tokens: int) -> DataFrame:
     """Every ``row`` with its ``n_shingles``, its ``n_links`` and the ``leader`` of its class."""
-    texts = docs.select(_row_key(), "text")
-    rows = annotate(texts, partial(_summarize, similarity), "fingerprint binary, n_shingles long", "text")
-    rows = materialize(rows.drop("text"), "set-of-row")
-    distinct = rows.where("n_shingles > 0").groupBy("fingerprint", F.col("n_shingles").alias("size"))
+    texts = docs.select(_row_key(), F.col("text").cast("string"))
+    rows = materialize(annotate(texts, partial(_summarize, similarity), _SUMMARY, "text").drop("text"), "set-of-row")
+    distinct = rows.where("n_shingles > 0").groupBy("fingerprint", F.col("n_shingles").alias("size"), "anchors")
     distinct = distinct.agg(F.count("*").alias("copies"), F.min("row").alias("row"))
     sets = _mark_loners(distinct, texts, similarity).where("copies > 1 OR NOT loner")
     sets, count = materialize_counted(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
-    wanted = sets.where("NOT loner").select("row", "set_id", "copies", "size")
-    examples = top_per_group(texts.join(lookup_side(wanted, count), "row"), ["set_id"], ["size"], 1)
-    tokens = annotate(examples, partial(_tokenize, similarity), "tokens array<long>, anchors array<long>", "text")
-    tokens = materialize(tokens.drop("row", "text"), "set-tokens")
-    groups = pack_groups(tokens, group_members, group_tokens)
-    release(tokens)
+    searched = sets.where("NOT loner")
+    placed = searched.join(assign_groups(searched, group_members, group_tokens), "set_id")
+    examples = texts.join(lookup_side(placed.select("row", "set_id", "copies", "group_id"), count), "row")
+    groups = pack_groups(top_per_group(examples, ["set_id"], ["copies"], 1), similarity)
     found = materialize(open_groups(groups, meeting_groups(groups, similarity), similarity), "set-links")
     release(groups)
 
@@ -122,7 +120,7 @@ def _mark_loners(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
 def _summarize(similarity: Similarity, column: pa.Array) -> dict[str, object]:
     sets = ShingleSets(column, similarity.words)
-    return {"fingerprint": sets.fingerprints(), "n_shingles": np.diff(sets.offsets)}
+    return {"fingerprint": sets.fingerprints(), "n_shingles": np.diff(sets.offsets), "anchors": list(sets.anchors())}
 
 
 def _sample(similarity: Similarity, column: pa.Array) -> dict[str, object]:
@@ -132,8 +130,3 @@ def _sample(similarity: Similarity, column: pa.Array) -> dict[str, object]:
         "holder": [int.from_bytes(fingerprint[:8], signed=True) for fingerprint in sets.fingerprints()],
         "tokens": list_column(offsets_of(chosen)[sets.offsets], sets.tokens[chosen]),
     }
-
-
-def _tokenize(similarity: Similarity, column: pa.Array) -> dict[str, object]:
-    sets = ShingleSets(column, similarity.words)
-    return {"tokens": list_column(sets.offsets, sets.tokens), "anchors": list(sets.anchors())}

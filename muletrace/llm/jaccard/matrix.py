@@ -16,15 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from muletrace.llm.frames import with_running_total
+from muletrace.llm.frames import lookup_side, with_running_total
 from muletrace.llm.jaccard.groups import GROUP, Group
-from muletrace.llm.jaccard.shingles import Similarity
-from muletrace.operators.relational import skew_join
-from muletrace.sources.scratch import materialize
+from muletrace.llm.jaccard.shingles import ShingleSets, Similarity
+from muletrace.operators.relational import grid_join, skew_join
+from muletrace.sources.scratch import materialize, materialize_counted
 
 
-def pack_groups(sets: DataFrame, max_members: int, max_tokens: int) -> DataFrame:
-    """Partition ``sets`` (``set_id``, ``copies``, ``size``, ``anchors``, ``tokens``): a row per ``group``.
+def assign_groups(sets: DataFrame, max_members: int, max_tokens: int) -> DataFrame:
+    """The ``group_id`` of each ``set_id``, from the set's ``size`` and ``anchors``.
 
     Each set joins the most popular of its anchors, so that a family of near copies gathers under very few. An
     anchor's sets are cut, in order of size, into groups of at most ``max_members`` sets and about ``max_tokens``.
@@ -34,13 +34,19 @@ def pack_groups(sets: DataFrame, max_members: int, max_tokens: int) -> DataFrame
     chosen = rated.groupBy("set_id", "size").agg(F.max(F.struct("popularity", "anchor"))["anchor"].alias("anchor"))
     room = F.greatest("size", F.lit(-(-max_tokens // max_members)))
     placed = with_running_total(materialize(chosen, "anchors"), ["anchor", "size", "set_id"], room, "before")
-    homes = placed.select("set_id", F.xxhash64("anchor", F.expr(f"before div {max_tokens}")).alias("group_id"))
+    return placed.select("set_id", F.xxhash64("anchor", F.expr(f"before div {max_tokens}")).alias("group_id"))
 
-    def pack(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
-        return pa.table({"group_id": [key[0].as_py()], **Group.of_sets(members).as_row()})
 
-    members = sets.select("set_id", "copies", "tokens").join(homes.hint("shuffle_hash"), "set_id")
-    packed = members.groupBy("group_id").applyInArrow(pack, f"group_id long, {GROUP}")
+def pack_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Store a ``group`` for each ``group_id``, from its members' ``set_id``, ``copies`` and ``text``."""
+
+    def pack(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        sets = ShingleSets(rows["text"].combine_chunks(), similarity.words)
+        group = Group.of_sets(rows["set_id"].to_numpy(), rows["copies"].to_numpy(), sets)
+        return pa.table({"group_id": [key[0].as_py()], **group.as_row()})
+
+    grouped = members.select("group_id", "set_id", "copies", "text").groupBy("group_id")
+    packed = grouped.applyInArrow(pack, f"group_id long, {GROUP}")
     return materialize(packed.select("group_id", F.struct(*packed.columns[1:]).alias("group")), "groups")
 
 
@@ -63,13 +69,16 @@ def meeting_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
     probes = materialize(probes, "probes")
     others = probes.toDF("other_id", "token", "other_smallest", "other_reach")
     possible = F.expr("group_id < other_id AND smallest <= other_reach AND other_smallest <= reach")
-    return skew_join(probes, others, "token", where=possible).select("group_id", "other_id").distinct()
+    return grid_join(probes, others, ["token"], possible).select("group_id", "other_id").distinct()
 
 
 def open_groups(groups: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows of ``Group.links_to`` for every group by itself and for the given pairs of groups."""
-    others = groups.toDF("other_id", "other")
-    across = skew_join(skew_join(pairs, groups, "group_id"), others, "other_id").select("group", "other")
+    pairs, count = materialize_counted(pairs, "group-pairs")
+    named = pairs.select(F.explode(F.array("group_id", "other_id")).alias("group_id")).distinct()
+    paired = groups.join(lookup_side(named, 2 * count), "group_id", "left_semi").hint("merge")
+    across = skew_join(skew_join(pairs, paired, "group_id"), paired.toDF("other_id", "other"), "other_id")
+    across = across.select("group", "other")
     alone = groups.where("size(group.set_ids) > 1").select("group")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

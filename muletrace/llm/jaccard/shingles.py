@@ -60,10 +60,11 @@ class ShingleSets:
         return [hashlib.sha256(self.tokens[start:end]).digest()[:16] for start, end in pairwise(self.offsets.tolist())]
 
     def anchors(self) -> np.ndarray:
-        """A row of min-hash signatures for each set, none of them empty. Similar sets agree in most places."""
+        """A row of min-hash signatures for each set. Similar sets agree in most places."""
         anchors = np.zeros((len(self.offsets) - 1, _ANCHORS), np.uint64)
+        filled = np.flatnonzero(np.diff(self.offsets))
         multipliers = scramble(np.arange(1, _ANCHORS * _HASHES_PER_ANCHOR + 1)) | 1
         for number, multiplier in enumerate(multipliers):
-            least = np.minimum.reduceat(self.tokens.view(np.uint64) * multiplier, self.offsets[:-1])
-            anchors[:, number % _ANCHORS] += scramble(least)
+            least = np.minimum.reduceat(self.tokens.view(np.uint64) * multiplier, self.offsets[filled])
+            anchors[filled, number % _ANCHORS] += scramble(least)
         return anchors.view(np.int64)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from muletrace.llm import frames, queries, sql
 from muletrace.llm.jaccard import Similarity, drop_near_duplicates, join, near_duplicate_classes
 from muletrace.llm.jaccard.groups import Group
+from muletrace.llm.jaccard.shingles import ShingleSets
 from tests.llm.support import (
     ODD_TEXTS,
     as_multiset,
@@ -99,10 +100,10 @@ def test_large_groups_of_copies_and_near_copies_are_not_expanded_into_pairs(spar
 
 
 def test_a_group_is_opened_only_for_sets_whose_bound_qualifies():
-    def group(*sets):
-        return Group.of_sets(pa.table({"set_id": range(len(sets)), "copies": [1] * len(sets), "tokens": list(sets)}))
+    def group(*texts):
+        return Group.of_sets(np.arange(2), np.ones(2), ShingleSets(pa.array(texts), 1))
 
-    ours, theirs = group([1, 2, 3, 4, 5], [1, 2, 3, 8, 9]), group([1, 2, 3, 4], [2, 3, 4, 5, 6])
+    ours, theirs = group("1 2 3 4 5", "1 2 3 8 9"), group("1 2 3 4", "2 3 4 5 6")
     common = np.flatnonzero(np.isin(ours.tokens, theirs.tokens))
     assert ours.qualifying(common, theirs, Similarity(percent=80)).tolist() == [0]
 
