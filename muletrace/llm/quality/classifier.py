@@ -68,9 +68,9 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 4000,
-    max_lines: int = 250_000,
+    max_lines: int = 150_000,
     max_words: int = 4_000_000,
-    penalty: float = 1.0,
+    penalty: float = 0.1,
     max_steps: int = 200,
 ) -> QualityModel:
     """Learn from the ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``quality`` 0 or 1) covers.

@@ -17,8 +17,8 @@ from muletrace.llm.quality.features import SHAPES, WORD_BUCKETS, LineFeatures
 
 # Until labels say otherwise, a line is taken to be good about nine times in ten.
 _PRIOR_LOG_ODDS = 2.0
-# A bias, the label transitions, the shapes of the previous, own and next line, and the line's words.
-_WEIGHT_COUNTS = (1, 4, 3 * SHAPES, WORD_BUCKETS)
+# A bias, the label transitions, the shapes of a line and its neighbours, and the line's words.
+_WEIGHT_COUNTS = (1, 4, SHAPES, WORD_BUCKETS)
 _REMEMBERED_STEPS = 10
 
 
@@ -29,8 +29,7 @@ class Chains:
         self.behind = ranges(0, lengths)
         self.ahead = np.repeat(lengths, lengths) - 1 - self.behind
         own = np.arange(len(self.behind))
-        # The first and the last line of a chain stand in for their own missing neighbour.
-        self.neighbours = own - (self.behind > 0), own, own + (self.ahead > 0)
+        self.previous, self.following = own - (self.behind > 0), own + (self.ahead > 0)
 
     def forward_backward(self, log_odds: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, float]:
         """The marginals ``[previous label, own label, line]``, and the log of the partition function."""
@@ -38,9 +37,8 @@ class Chains:
         steps = np.exp(transitions[:, :, None] * (self.behind > 0) + np.stack([-scale, log_odds - scale]))
         forward = _running_products(steps, self.behind).sum(axis=0)
         backward = _running_products(steps.transpose(1, 0, 2)[:, :, ::-1], self.ahead[::-1]).sum(axis=0)[:, ::-1]
-        previous, _, following = self.neighbours
-        arriving = np.where(self.behind > 0, forward[:, previous], 0.5)[:, None] * steps
-        joint = arriving * np.where(self.ahead > 0, backward[:, following], 0.5)
+        arriving = np.where(self.behind > 0, forward[:, self.previous], 0.5)[:, None] * steps
+        joint = arriving * np.where(self.ahead > 0, backward[:, self.following], 0.5)
         return joint / joint.sum(axis=(0, 1)), float(np.log(arriving.sum(axis=(0, 1))).sum() + scale.sum())
 
 
@@ -62,29 +60,27 @@ class LineCrf:
 
     def marginals(self, lines: LineFeatures, chains: Chains) -> np.ndarray:
         """The probability that each line is good, given its whole chain."""
-        return np.minimum(chains.forward_backward(*self.potentials(lines, chains))[0][:, 1].sum(axis=0), 1)
+        return np.minimum(chains.forward_backward(*self.potentials(lines))[0][:, 1].sum(axis=0), 1)
 
-    def potentials(self, lines: LineFeatures, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
+    def potentials(self, lines: LineFeatures) -> tuple[np.ndarray, np.ndarray]:
         """What each line and its two neighbours say for its being good, and the weights of label pairs."""
         bias, transitions, by_shape, by_word = np.split(self.weights, np.cumsum(_WEIGHT_COUNTS)[:-1])
         word_sums = np.add.reduceat(by_word[lines.word_buckets], offsets_of(lines.words_per_line)[:-1])
-        log_odds = _PRIOR_LOG_ODDS + bias + word_sums / lines.words_per_line
-        for weights, neighbour in zip(by_shape.reshape(3, SHAPES), chains.neighbours, strict=True):
-            log_odds += (lines.shapes * weights).sum(axis=1)[neighbour]
+        log_odds = _PRIOR_LOG_ODDS + bias + (lines.shapes * by_shape).sum(axis=1) + word_sums / lines.words_per_line
         return log_odds, transitions.reshape(2, 2)
 
     def loss(self, lines: LineFeatures, chains: Chains, good: np.ndarray) -> tuple[float, np.ndarray]:
         """The negative log-likelihood of the line labels ``good``, and its gradient."""
-        log_odds, transitions = self.potentials(lines, chains)
+        log_odds, transitions = self.potentials(lines)
         joint, log_partition = chains.forward_backward(log_odds, transitions)
         linked = chains.behind > 0
-        pairs_seen = np.bincount((2 * good[chains.neighbours[0]] + good)[linked], minlength=4)
+        pairs_seen = np.bincount((2 * good[chains.previous] + good)[linked], minlength=4)
         excess = joint[:, 1].sum(axis=0) - good
         per_word = np.repeat(excess / lines.words_per_line, lines.words_per_line)
         gradient = [
             [excess.sum()],
             (joint * linked).sum(axis=2).ravel() - pairs_seen,
-            *(np.einsum("l,ls->s", np.bincount(near, excess, len(good)), lines.shapes) for near in chains.neighbours),
+            np.einsum("l,ls->s", excess, lines.shapes),
             np.bincount(lines.word_buckets, per_word, WORD_BUCKETS),
         ]
         return log_partition - _dot(log_odds, good) - _dot(transitions.ravel(), pairs_seen), np.concatenate(gradient)

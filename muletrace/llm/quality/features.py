@@ -1,4 +1,4 @@
-"""What the classifier sees of a line: its shape, its repetitions and its words. All come from the text alone."""
+"""What the classifier sees of a line: its shape, that of its neighbours, and its words. All come from the text."""
 
 from __future__ import annotations
 
@@ -9,13 +9,13 @@ import pyarrow as pa
 
 from muletrace.llm.arrays import list_sums, occurrences, owners_of, scramble
 from muletrace.llm.repetition import repeated_grams, repeats_earlier_line
-from muletrace.llm.texts import Texts, byte_class
+from muletrace.llm.texts import Spans, Texts, byte_class
 
 WORD_BUCKETS = 1 << 15
 _UPPER = byte_class(rb"[A-Z]")
 _SENTENCE_END = byte_class(rb"[.?!]")
 _COUNTED_BYTES = (_UPPER, *map(byte_class, (rb"[0-9]", rb"[.,;:]", rb"[!?]", rb"[#$%&*+<=>@\\^_`|~{}\[\]]")))
-SHAPES = len(_COUNTED_BYTES) + 13
+SHAPES = 2 * (2 * len(_COUNTED_BYTES) + 11)
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,11 @@ class LineFeatures:
 
 
 def line_features(column: pa.Array) -> LineFeatures:
-    """Describe every line of every text. Each of its ``SHAPES`` values lies between about 0 and 1."""
+    """Describe every line of every text by ``SHAPES`` values between about 0 and 1.
+
+    The first half are its own. The second half are the highest of each among the line and its two neighbours,
+    because junk nearby says much about a line, and clean text nearby says little.
+    """
     texts = Texts(column)
     words = texts.words()
     lines = texts.lines(words)
@@ -38,13 +42,14 @@ def line_features(column: pa.Array) -> LineFeatures:
     word_counts, word_sizes, hashes = np.diff(word_offsets), words.ends - words.starts, texts.hashes(words)
     lengths = texts.code_points_before[lines.ends] - texts.code_points_before[lines.starts]
 
-    def share_of_characters(table: bytes) -> np.ndarray:
-        places = np.flatnonzero(texts.matching(table))
-        return (np.searchsorted(places, lines.ends) - np.searchsorted(places, lines.starts)) / lengths
-
     def share_of_words(chosen: np.ndarray) -> np.ndarray:
         return list_sums(chosen, word_offsets) / word_counts
 
+    def shares_of_class(table: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The class's share of each line's characters, and the share of the line's words that hold any."""
+        in_word = np.add.reduceat(texts.matching(table), words.starts, dtype=np.int32)
+        return list_sums(in_word, word_offsets) / lengths, share_of_words(in_word > 0)
+
     in_line = hashes + scramble(owners_of(word_counts))
     echoes, opens_repeat = np.zeros(len(words), bool), np.zeros(len(words), bool)
     echoes[1:] = in_line[1:] == in_line[:-1]
@@ -52,7 +57,7 @@ def line_features(column: pa.Array) -> LineFeatures:
     capitalised = np.frombuffer(_UPPER, bool)[texts.bytes[words.starts]]
     closes_sentence = np.frombuffer(_SENTENCE_END, bool)[texts.bytes[words.ends - 1]]
     shapes = [
-        *map(share_of_characters, _COUNTED_BYTES),
+        *(share for table in _COUNTED_BYTES for share in shares_of_class(table)),
         np.log1p(word_counts) / 5,
         1 / word_counts,
         np.log(list_sums(word_sizes, word_offsets) / word_counts) / 3,
@@ -63,9 +68,14 @@ def line_features(column: pa.Array) -> LineFeatures:
         share_of_words(echoes),
         share_of_words(occurrences(in_line)[1]),
         share_of_words(opens_repeat),
-        capitalised[word_offsets[:-1]],
-        closes_sentence[word_offsets[1:] - 1],
         repeats_earlier_line(texts, lines),
     ]
     buckets = (hashes % WORD_BUCKETS).astype(np.int16)
-    return LineFeatures(lines.counts, lengths, np.column_stack(shapes), word_counts, buckets)
+    return LineFeatures(lines.counts, lengths, _with_neighbours(np.column_stack(shapes), lines), word_counts, buckets)
+
+
+def _with_neighbours(shapes: np.ndarray, lines: Spans) -> np.ndarray:
+    own = np.arange(len(lines))
+    previous = np.maximum(own - 1, lines.offsets[lines.owners])
+    following = np.minimum(own + 1, lines.offsets[lines.owners + 1] - 1)
+    return np.hstack([shapes, np.maximum(shapes, np.maximum(shapes[previous], shapes[following]))])

@@ -84,6 +84,12 @@ def test_lines_are_labelled_and_weighted_by_their_length(spark, model):
     assert row.score == pytest.approx(np.average(row.line_scores, weights=[len(line) for line in lines]))
 
 
+def test_a_short_clean_text_is_not_rejected_for_being_cut_off(spark, model):
+    rng = random.Random(5)
+    cut_off = [good_line(rng)[3:-2] for _ in range(50)]
+    assert model.keep_good(documents(spark, cut_off)).count() == len(cut_off)
+
+
 def test_odd_and_very_long_texts(spark, model):
     rng = random.Random(3)
     long_texts = ["\n".join(make(rng) for _ in range(20_000)) for make in (good_line, bad_line)]
