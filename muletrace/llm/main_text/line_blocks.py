@@ -7,7 +7,7 @@ short or mostly links, and never lift it that far.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -57,9 +57,10 @@ class LineBlocks:
 
         # Adverts, figures and tables make the sum dive inside an article, which goes on as long as its column does.
         box = _text_by_box(lines, main).most_common(1)[0][0]
-        column = _column(box, articles[box], lines)
-        own = [stretch for stretch in stretches if stretch.start < column.end and stretch.end > column.start]
-        start, end = max(own[0].start, column.start), min(own[-1].end, column.end)
+        surging = {_text_by_box(lines, stretch).most_common(1)[0][0] for stretch in surges}
+        column = _column(box, lines, articles, surging)
+        own = [number for number, line in enumerate(lines) if line.box in column and (line.length or line.headline)]
+        start, end = own[0], own[-1] + 1
         kept = [line for line in lines[start:end] if line.length or (line.text and line.box is box)]
         return "\n".join(line.text for line in _title_before(lines, start, kept) + kept)
 
@@ -116,17 +117,19 @@ def _enclosing_articles(lines: Sequence[Line]) -> dict[Element | None, Element |
     return found
 
 
-def _column(box: Element, article: Element | None, lines: Sequence[Line]) -> Element:
-    """The lines over which the text in ``box`` may go on: its article, or else the box and its like-styled siblings."""
-    if article and article.tag == "article":
-        return article
+def _column(box: Element, lines: Sequence[Line], articles: Mapping, surging: set[Element]) -> set[Element]:
+    """The boxes in which the text of ``box`` may go on: those of its article, or else its like-styled siblings.
+
+    A sibling needs a surge of its own, unless each box is just one paragraph.
+    """
+    if articles[box] and articles[box].tag == "article":
+        return {other for other, article in articles.items() if article is articles[box]}
     nested = box.parent and box.parent.tag not in ("page", "body")
-    is_paragraph = nested and sum(line.box is box for line in lines[box.start : box.end]) == 1
-    if not (box.style or box.tag == "section" or is_paragraph):
-        return box
-    likeness = box.parent, box.tag, box.style
-    alike = [line.box for line in lines if line.length and (line.box.parent, line.box.tag, line.box.style) == likeness]
-    return Element(box.tag, alike[0].start, end=alike[-1].end)
+    is_paragraph = (nested or box.style) and sum(line.box is box for line in lines) == 1
+    if not (is_paragraph or box.style or box.tag == "section"):
+        return {box}
+    others = filter(None, articles) if is_paragraph else surging
+    return {other for other in others if (other.parent, other.tag, other.style) == (box.parent, box.tag, box.style)}
 
 
 def _title_before(lines: Sequence[Line], start: int, kept: Sequence[Line]) -> list[Line]:

@@ -16,7 +16,7 @@ _RAW = "script|style|title|textarea|noscript|template|iframe"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
-    rf"|({_RAW})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1\s*+>|\Z))"
+    rf"|({_RAW})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )

@@ -36,6 +36,9 @@ LAYOUTS = {
         <div>The end.</div></div><div>© Site</div>""",
     "sections": f"""<div><h1>Flood</h1></div><div><section><p>{FIRST}<p>Yes.</section>
         <section><p>{SECOND}<p>The end.</section></div><div>{NOTICE}</div>""",
+    "flat": f"<div>{MENU}</div><div>{NOTICE}</div>{BODY}<div><div><p>{FIRST}</p></div></div><div>© Site</div>",
+    "equal rows": f"""<div class="row">Site</div><div class="row">{BODY}</div>
+        <div class="row"><h2>Readers say</h2><div><p>{CHATTER}</p></div></div><div class="row">© Site</div>""",
     "wrapped in a form": f'<form><div>{MENU}</div><div class="layout sidebar-left"><div>{BODY}</div></div></form>',
     "line breaks": f"<div>{MENU}</div><div>{'<br>'.join(ARTICLE)}</div><div>{NOTICE}</div>",
     "article header": f"<article><header><h1>Flood</h1></header><div>{BODY.partition('</h1>')[2]}</div></article>",
