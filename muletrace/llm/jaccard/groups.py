@@ -82,16 +82,14 @@ class Group:
             for left, right in zip(self._blocks(queries, mine), other._blocks(members, theirs), strict=True):
                 overlap += (left @ right.T).astype(np.int64)
         linked = similarity.reached(overlap, self.sizes[queries, None], other.sizes[members])
-        rows, columns = np.nonzero(np.triu(linked, 1) if other is self else linked)
+        if other is self:
+            np.fill_diagonal(linked, False)
+        links = np.append(linked @ other.copies[members], self.copies[queries] @ linked)
 
-        set_ids, copies = self.set_ids[queries], self.copies[queries]
-        if other is not self:
-            set_ids, copies = np.append(set_ids, other.set_ids[members]), np.append(copies, other.copies[members])
-            columns = columns + len(queries)
-        links = np.bincount(rows, copies[columns], len(copies)) + np.bincount(columns, copies[rows], len(copies))
-        found = np.flatnonzero(links)
-        roots = _components(len(copies), rows, columns)
-        return {"set_id": set_ids[found], "root": set_ids[roots[found]], "links": links[found].astype(np.int64)}
+        set_ids = np.append(self.set_ids[queries], other.set_ids[members])
+        found = np.flatnonzero(links[: len(queries)] if other is self else links)
+        roots = _components(linked, 0 if other is self else len(queries))
+        return {"set_id": set_ids[found], "root": set_ids[roots[found]], "links": links[found]}
 
     def qualifying(self, common: np.ndarray, other: Group, similarity: Similarity) -> np.ndarray:
         """The members for which ``other`` is worth opening, given the places of the tokens that its union holds.
@@ -118,14 +116,16 @@ class Group:
             yield block
 
 
-def _components(count: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
-    """The smallest node that the edges connect each of ``count`` nodes to."""
-    root = np.arange(count)
-    while len(ends):
+def _components(linked: np.ndarray, first_column: int) -> np.ndarray:
+    """The smallest node that each is connected to. Rows are the nodes from 0, columns those from ``first_column``."""
+    root = np.arange(sum(linked.shape))
+    while linked.any():
+        # One open link per row and column is followed at a time, so a full matrix is never listed.
+        rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        ends = root[np.append(rows, linked.argmax(axis=0)[columns])]
+        other_ends = root[np.append(linked.argmax(axis=1)[rows], columns) + first_column]
         np.minimum.at(root, np.maximum(ends, other_ends), np.minimum(ends, other_ends))
         while (root != root[root]).any():
             root = root[root]
-        ends, other_ends = root[ends], root[other_ends]
-        apart = ends != other_ends
-        ends, other_ends = ends[apart], other_ends[apart]
+        linked = linked & (root[: len(linked), None] != root[first_column : first_column + linked.shape[1]])
     return root
