@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.graph.betweenness.core import Core
-from muletrace.operators.relational import skew_join, union_all
+from muletrace.operators.relational import sized, skew_join, union_all
 from muletrace.sources.scratch import materialize, materialize_measured, release
 
 _SEARCH = ["source", "senders", "draw", "chance"]
+_END = ["source", "next"]
 _PASS_GROWTH = 32
 _VISITED_TABLES = 5
 
@@ -32,7 +33,7 @@ def paths_through(core: Core, allowance: float, steps_per_pass: int) -> DataFram
     while done < 1:
         sources = core.nodes.where((F.col("draw") >= done) & (F.col("draw") < done + share))
         levels, step_count = _search(sources, links, allowance)
-        flows = _flow_back(levels)
+        flows = _flow_back(levels, step_count)
         summed = union_all([totals, *map(_credits, flows)]).groupBy("node").agg(F.sum("paths_through"))
         totals, previous = materialize(summed.toDF(*totals.columns), "bridge-totals"), totals
         release(previous, *levels, *flows)
@@ -48,7 +49,7 @@ def _search(sources: DataFrame, links: DataFrame, allowance: float) -> tuple[lis
     while True:
         steps = skew_join(frontier, links, "node").where("next != source")
         if visited:
-            steps = _join_ends(steps, union_all(visited).distinct(), "left_anti")
+            steps = skew_join(steps, sized(union_all(visited).distinct(), step_count), _END, "left_anti")
         steps, measured = materialize_measured(steps, "bridge-steps", steps=F.count("*"), work=F.sum("onward"))
         levels.append(steps)
         step_count += measured["steps"]
@@ -78,7 +79,7 @@ def _thinned(reached: DataFrame, allowance: float) -> DataFrame:
     return skew_join(reached, work, "source").withColumn("chance", chance).where("draw < chance")
 
 
-def _flow_back(levels: list[DataFrame]) -> list[DataFrame]:
+def _flow_back(levels: list[DataFrame], step_count: int) -> list[DataFrame]:
     """The steps of each distance with ``all_paths`` to their end, and the end points ``beyond`` it per path."""
     flows: list[DataFrame] = []
     for steps in reversed(levels):
@@ -86,15 +87,11 @@ def _flow_back(levels: list[DataFrame]) -> list[DataFrame]:
         if flows:
             parts = parts.union(flows[-1].selectExpr("source", "node", "0D", "receivers / chance / all_paths + beyond"))
         ends = parts.groupBy("source", "next").agg(F.sum("paths").alias("all_paths"), F.sum("beyond").alias("beyond"))
-        flows.append(materialize(_join_ends(steps.drop("draw", "onward", "merges"), ends), "bridge-flow"))
+        flow = skew_join(steps.drop("draw", "onward", "merges"), sized(ends, step_count), _END)
+        flows.append(materialize(flow, "bridge-flow"))
     return flows
 
 
-def _join_ends(steps: DataFrame, ends: DataFrame, how: str = "inner") -> DataFrame:
-    """Pairs of node numbers pack so well that Spark, going by file sizes, would broadcast millions of them."""
-    return skew_join(steps, ends.hint("merge"), ["source", "next"], how)
-
-
 def _credits(flow: DataFrame) -> DataFrame:
     """Credit the end of each step with the paths that go on past it, and a source with those of its leaves."""
     return flow.selectExpr(

@@ -12,6 +12,7 @@ from muletrace.sources.scratch import materialize
 
 # monotonically_increasing_id() keeps the row number within a partition in this many low bits.
 _ROW_BITS = 33
+BROADCAST_ROWS = 500_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,6 +26,14 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def sized(narrow: DataFrame, row_count: int) -> DataFrame:
+    """Broadcast a join side of short rows if its counted ``row_count`` is within ``BROADCAST_ROWS``, else sort it.
+
+    Spark's own check sees only file sizes: it overrates any join result, and underrates well-packed numbers.
+    """
+    return narrow.hint("broadcast" if row_count <= BROADCAST_ROWS else "merge")
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
