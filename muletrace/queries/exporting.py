@@ -12,6 +12,7 @@ from muletrace.plans.star_schema import StarSchema, build_from_csv, export_star
 from muletrace.queries.runs import output_folder, specified_run, stored_cashout_legs
 from muletrace.sources.csv_files import unpack_delivery
 from muletrace.sources.inputs import read_account_nodes, read_csv_lines, read_transactions
+from muletrace.sources.scratch import scratch_scope
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,7 @@ def export_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_star(tx, nodes, output_folder(spark, "star")).summary(spark)
 
 
+@scratch_scope()
 def csv_to_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered CSV files all the way to a star schema, and total its facts by account."""
     source = unpack_delivery(read_csv_lines(spark, data_dir))

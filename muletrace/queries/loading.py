@@ -13,16 +13,18 @@ from muletrace.queries.runs import output_folder
 from muletrace.session import concurrently
 from muletrace.sources.csv_files import read_clean_csv, unpack_delivery
 from muletrace.sources.inputs import read_account_nodes, read_csv_lines, read_feed, read_transactions
-from muletrace.sources.scratch import materialize
+from muletrace.sources.scratch import materialize, scratch_scope
 from muletrace.sources.tables import publish
 
 
+@scratch_scope()
 def clean_source_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the delivery, strip its fraud labels and malformed lines, and read the clean CSV back."""
     source = unpack_delivery(read_csv_lines(spark, data_dir))
     return read_clean_csv(spark, clean_delivery(spark, source, output_folder(spark, "load")))
 
 
+@scratch_scope()
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the delivery, store it as typed transactions and accounts, and return the transactions."""
     source, output = unpack_delivery(read_csv_lines(spark, data_dir)), output_folder(spark, "load")

@@ -9,7 +9,7 @@ from muletrace.operators.accounts import distinct_accounts
 from muletrace.plans.dashboard import publish_threshold, refresh_dashboard
 from muletrace.plans.detection import AsRunDetection, Detection
 from muletrace.plans.live_dashboard import LiveDashboard
-from muletrace.plans.star_schema import StarSchema
+from muletrace.plans.star_schema import export_star
 from muletrace.queries.runs import output_folder, read_network, specified_run, stored_cashout_legs
 from muletrace.session import concurrently
 from muletrace.sources.inputs import read_account_nodes, read_feed, read_labels, read_transactions
@@ -17,9 +17,8 @@ from muletrace.sources.inputs import read_account_nodes, read_feed, read_labels,
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a star schema, publish all six reports from it, and list every figure that they show."""
-    run, folder = specified_run(spark, data_dir), output_folder(spark, "dashboard")
-    exported = StarSchema(f"{folder}/star")
-    exported.write_all(run)
+    folder = output_folder(spark, "dashboard")
+    exported = export_star(read_transactions(spark, data_dir), read_account_nodes(spark, data_dir), f"{folder}/star")
     return reports.as_figures(refresh_dashboard(spark, exported, f"{folder}/reports"))
 
 

@@ -12,19 +12,24 @@ from muletrace.plans.detection import Detection, Network
 from muletrace.plans.findings import store_as_run_findings, store_communities, store_findings
 from muletrace.queries.runs import as_run, output_folder, read_network, specified_run
 from muletrace.sources.inputs import read_transactions
+from muletrace.sources.scratch import scratch_scope
 from muletrace.sources.tables import publish
 
 
+@scratch_scope()
 def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all eight signals, store the findings, and return every account's flags and score."""
-    return store_findings(specified_run(spark, data_dir), output_folder(spark, "findings"))["account_scores"]
+    run = Detection(read_network(spark, data_dir))
+    return store_findings(run, output_folder(spark, "findings"))["account_scores"]
 
 
+@scratch_scope()
 def detect_asrun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the as-run rules, store the findings, and return every account's degrees, statistics and flags."""
     return store_as_run_findings(as_run(spark, data_dir), output_folder(spark, "findings_as_run"))["accounts"]
 
 
+@scratch_scope()
 def louvain_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``risk_score``, with communities found afresh instead of the stored ones."""
     tx, folder = read_transactions(spark, data_dir), output_folder(spark, "findings_louvain")
@@ -57,6 +62,7 @@ def flagged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return specified_run(spark, data_dir).flagged
 
 
+@scratch_scope()
 def node_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, for each sender, the ten senders whose receivers are most like its own."""
     sets = similarity.receiver_sets(read_transactions(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from muletrace.sources import filesystem
 from muletrace.sources.schemas import STRING, TEXT_RECORD, schema
-from muletrace.sources.scratch import materialize, scratch_path
+from muletrace.sources.scratch import materialize, scoped_path
 
 # Column names of a delivered file: the nine data fields, then the two fraud labels.
 DATA_FIELDS = (
@@ -85,7 +85,7 @@ def unpack_delivery(lines: DataFrame, lines_per_file: int = 2_000_000) -> str:
     # Archived names are data, so only their harmless beginning reaches the path; the hash keeps them apart.
     stem = F.regexp_extract("file_name", "[A-Za-z0-9][A-Za-z0-9_-]{0,79}", 0)
     target = F.format_string("%s-%s-%05d.csv", stem, F.md5("file_name"), "part")
-    staging = scratch_path(spark, "delivery-parts")
+    staging = scoped_path(spark, "delivery-parts")
     (
         laid_out.withColumn("target", target)
         .repartition("target")
@@ -94,7 +94,7 @@ def unpack_delivery(lines: DataFrame, lines_per_file: int = 2_000_000) -> str:
         .write.partitionBy("target")
         .text(staging)
     )
-    folder = scratch_path(spark, "delivery")
+    folder = scoped_path(spark, "delivery")
     filesystem.make_folder(spark, folder)
     files = filesystem.glob(spark, f"{staging}/target=*/part-*")
     for written in files:

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -26,7 +27,7 @@ from muletrace.sources.filesystem import locate
 _lock = threading.Lock()
 _run_folders: dict[str, str] = {}
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
+_scope: ContextVar[list[Callable[[], None]]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +50,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         return f"{_run_folders[application]}/{label}-{uuid.uuid4().hex}"
 
 
+def scoped_path(spark: SparkSession, label: str) -> str:
+    """A ``scratch_path`` that goes at the end of the current ``scratch_scope``, if there is one."""
+    path = scratch_path(spark, label)
+    _scope.get([]).append(partial(_remove, spark, path))
+    return path
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and return them as read back from a scratch table."""
     spark = rows.sparkSession
@@ -57,7 +65,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     stored = spark.read.schema(rows.schema).parquet(path)
     with _lock:
         _written[stored] = path
-    _scope.get([]).append(stored)
+    _scope.get([]).append(partial(release, stored))
     return stored
 
 
@@ -86,13 +94,14 @@ def release(*tables: DataFrame) -> None:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """``release`` all that a block or a decorated job materializes, once it has stored its own results."""
-    tables: list[DataFrame] = []
-    outer = _scope.set(tables)
+    removals: list[Callable[[], None]] = []
+    outer = _scope.set(removals)
     try:
         yield
     finally:
         _scope.reset(outer)
-        release(*tables)
+        for remove in removals:
+            remove()
 
 
 def clear_scratch(spark: SparkSession) -> None:

@@ -1,5 +1,7 @@
 """Every query against its SQL statement, on the sample data, on awkward data and on empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from muletrace.plans import live_dashboard
@@ -7,6 +9,7 @@ from muletrace.plans.live_dashboard import LiveDashboard
 from muletrace.queries import catalog, exporting, loading, reporting, sql
 from muletrace.queries.runs import OUTPUT_DIR
 from muletrace.sources.inputs import read_account_nodes, read_feed, read_transactions
+from muletrace.sources.scratch import scratch_path
 from tests.support import Stop, assert_same_rows, column, configured, rows_of, run_sql, stated, stopped_at, write_tables
 
 pytestmark = pytest.mark.usefixtures("shared_detection_runs")
@@ -79,6 +82,15 @@ def test_the_tables_that_queries_store_beside_their_result_are_right(spark, awkw
     assert stored("dense_members", "account_id", "dense_community_flag = 1") == sorted(members) != []
 
 
+@pytest.mark.parametrize("query", [exporting.csv_to_star_schema, STATED["risk_score"]])
+def test_a_query_that_stores_its_result_leaves_no_scratch_data(spark, awkward_data, tmp_path, query):
+    scratch = Path(scratch_path(spark, "unused").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    with configured(spark, {OUTPUT_DIR: str(tmp_path)}):
+        assert query(spark, awkward_data).count()
+    assert set(scratch.iterdir()) == before
+
+
 def test_a_feed_in_pieces_and_after_a_stop_gives_the_dashboard_of_all_rows(spark, awkward_data, tmp_path, monkeypatch):
     merged = with_transactions(awkward_data, tmp_path / "merged", stated(awkward_data, "merge_transactions"))
     old, new = (
