@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 from muletrace.llm.main_text.markup import Element, Line, strip_markup
 from muletrace.llm.texts import annotate
 
+_WHOLE_PAGE = ("page", "body")
+
 
 class Stretch(NamedTuple):
     """The lines from the foot of a rise in the distribution to the next dive, and the highest sum among them."""
@@ -120,16 +123,21 @@ def _enclosing_articles(lines: Sequence[Line]) -> dict[Element | None, Element |
 def _column(box: Element, lines: Sequence[Line], articles: Mapping, surging: set[Element]) -> set[Element]:
     """The boxes in which the text of ``box`` may go on: those of its article, or else its like-styled siblings.
 
-    A sibling needs a surge of its own, unless each box is just one paragraph.
+    A sibling needs a surge of its own, unless each box is just one paragraph. A parent that holds the headline
+    belongs to the column too, and so do the cells of its tables.
     """
     if articles[box] and articles[box].tag == "article":
         return {other for other, article in articles.items() if article is articles[box]}
-    nested = box.parent and box.parent.tag not in ("page", "body")
-    is_paragraph = (nested or box.style) and sum(line.box is box for line in lines) == 1
-    if not (is_paragraph or box.style or box.tag == "section"):
+    if box.tag in _WHOLE_PAGE:
         return {box}
-    others = filter(None, articles) if is_paragraph else surging
-    return {other for other in others if (other.parent, other.tag, other.style) == (box.parent, box.tag, box.style)}
+    boxes, nested = list(filter(None, articles)), box.parent.tag not in _WHOLE_PAGE
+    is_paragraph = (nested or box.style) and sum(line.box is box for line in lines) == 1
+    under_headline = nested and any(line.headline and line.box is box.parent for line in lines)
+    column = {box, box.parent} if under_headline else {box}
+    if is_paragraph or under_headline or box.style or box.tag == "section":
+        likeness = attrgetter("parent", "tag", "style")
+        column |= {other for other in (boxes if is_paragraph else surging) if likeness(other) == likeness(box)}
+    return column | {cell for cell in boxes if cell.tag in ("td", "th") and cell.parent in column}
 
 
 def _title_before(lines: Sequence[Line], start: int, kept: Sequence[Line]) -> list[Line]:

@@ -168,9 +168,11 @@ class _Page:
         if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
             return True
         names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-        marks = ({tag} & _FURNITURE) | ({word.lower() for word in _NAME_WORDS.findall(names)} & _FURNITURE_NAMES)
+        words = {word.lower() for word in _NAME_WORDS.findall(names)}
+        marks = ({tag} & _FURNITURE) | (words & _FURNITURE_NAMES)
         # The header of an article holds its title, unlike that of the page.
-        return bool(marks - {"header"} if self._depth["article"] else marks)
+        of_article = self._depth["article"] or words & {"article", "entry", "post", "story"}
+        return bool(marks - {"header"} if of_article else marks)
 
 
 def _decode(source: str) -> str:

@@ -39,6 +39,10 @@ LAYOUTS = {
     "flat": f"<div>{MENU}</div><div>{NOTICE}</div>{BODY}<div><div><p>{FIRST}</p></div></div><div>© Site</div>",
     "equal rows": f"""<div class="row">Site</div><div class="row">{BODY}</div>
         <div class="row"><h2>Readers say</h2><div><p>{CHATTER}</p></div></div><div class="row">© Site</div>""",
+    "blog entry": f"""<div><div class="entry-header"><h1>Flood</h1></div><div class="entry-content"><p>{FIRST}</p>
+        <ul><li>Yes.</ul><p>{SECOND}</p><table><tr><td>The end.</table></div></div><div>{NOTICE}</div>""",
+    "parts under a headline": f"""<div><h1>Flood</h1><div><p>{FIRST}<p>Yes.</div><div><p>{SECOND}</div>
+        <p>The end.</p></div><div>{NOTICE}</div>""",
     "wrapped in a form": f'<form><div>{MENU}</div><div class="layout sidebar-left"><div>{BODY}</div></div></form>',
     "line breaks": f"<div>{MENU}</div><div>{'<br>'.join(ARTICLE)}</div><div>{NOTICE}</div>",
     "article header": f"<article><header><h1>Flood</h1></header><div>{BODY.partition('</h1>')[2]}</div></article>",
