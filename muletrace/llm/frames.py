@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from muletrace.operators.relational import BROADCAST_ROWS
 from muletrace.sources.scratch import materialize
 
-BROADCAST_ROWS = 500_000
-
 
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """``wanted``, lengthened until no column of ``rows`` has that name."""
