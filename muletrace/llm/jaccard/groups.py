@@ -12,53 +12,74 @@ import pyarrow as pa
 from muletrace.llm.arrays import list_sums, offsets_of, owners_of, ranges
 from muletrace.llm.jaccard.shingles import ShingleSets, Similarity
 
-GROUP = "tokens array<long>, set_ids array<long>, copies array<long>, sizes array<long>, cells array<int>"
+GROUP = (
+    "struct<tokens: array<long>, set_ids: array<long>, copies: array<long>, sizes: array<long>,"
+    " listed: array<long>, cells: array<int>>"
+)
 _COLUMNS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
 class Group:
-    """``tokens`` is the ascending union. ``cells`` lists, member after member, the places of its tokens in it."""
+    """``tokens`` is the ascending union. ``cells`` gives the places in it of each member's ``listed`` tokens."""
 
     tokens: np.ndarray
     set_ids: np.ndarray
     copies: np.ndarray
     sizes: np.ndarray
+    listed: np.ndarray
     cells: np.ndarray
 
     @classmethod
     def of_sets(cls, set_ids: np.ndarray, copies: np.ndarray, sets: ShingleSets) -> Group:
         """Pack sets, given the id of each and the number of rows that have it."""
         union, cells = np.unique(sets.tokens, return_inverse=True)
-        return cls(union, set_ids, copies, np.diff(sets.offsets), cells.astype(np.int32))
+        sizes = np.diff(sets.offsets)
+        return cls(union, set_ids, copies, sizes, sizes, cells.astype(np.int32))
 
     @classmethod
     def each_of(cls, column: pa.StructArray) -> Iterator[Group]:
-        """The groups of a column with the fields of ``GROUP``."""
+        """The groups of a column of type ``GROUP``."""
         return (cls(*(row[field.name].values.to_numpy() for field in fields(cls))) for row in column)
 
-    def as_row(self) -> dict[str, list[np.ndarray]]:
-        """The columns of ``GROUP``, one row long."""
-        return {field.name: [getattr(self, field.name)] for field in fields(self)}
+    def as_struct(self) -> dict[str, np.ndarray]:
+        """A value of type ``GROUP``."""
+        return {field.name: getattr(self, field.name) for field in fields(self)}
 
     @cached_property
     def owners(self) -> np.ndarray:
         """The member of each cell."""
-        return owners_of(self.sizes)
+        return owners_of(self.listed)
 
-    def probes(self, shared: np.ndarray, frequencies: np.ndarray, similarity: Similarity) -> dict[str, np.ndarray]:
-        """The tokens through which a member could link to another group, given how many groups hold ``shared``.
+    def front(self, shared: np.ndarray) -> tuple[Group, np.ndarray]:
+        """This group as others see it, who hold only its ``shared`` tokens, and each member's proxy in that view.
+
+        Members of one size that differ only in the other tokens, as the fillings of a template do, have the same
+        links to other groups. One of them stands for all.
+        """
+        visible = np.isin(self.tokens, shared, assume_unique=True)
+        kept = visible[self.cells]
+        cells, offsets = offsets_of(visible)[self.cells[kept]], offsets_of(kept)[offsets_of(self.listed)]
+        looks = zip(self.sizes.tolist(), (own.tobytes() for own in np.split(cells, offsets[1:-1])), strict=True)
+        first_with = {}
+        proxies = np.array([first_with.setdefault(look, member) for member, look in enumerate(looks)])
+
+        chosen = np.unique(proxies)
+        copies, listed = np.bincount(proxies, self.copies)[chosen].astype(np.int64), np.diff(offsets)[chosen]
+        cells = cells[ranges(offsets[chosen], listed)].astype(np.int32)
+        front = Group(self.tokens[visible], self.set_ids[chosen], copies, self.sizes[chosen], listed, cells)
+        return front, self.set_ids[proxies]
+
+    def probes(self, frequencies: np.ndarray, similarity: Similarity) -> dict[str, np.ndarray]:
+        """The tokens through which a member of a ``front`` could link outward, given how many groups hold each.
 
         Put all tokens in one order, rarest first. Two sets share nothing before their first common token, so
         what is left of a set from that token on limits the size of its partner. ``reach`` is the highest such
         limit, and ``smallest`` the lowest size, among the members for which any partner is still possible.
         """
-        frequency = np.ones(len(self.tokens), np.int64)
-        frequency[np.searchsorted(self.tokens, shared)] = frequencies
-        cells = self.cells[np.lexsort((frequency[self.cells], self.owners))]
-        size = self.sizes[self.owners]
-        left = size - ranges(0, self.sizes)
-        useful = (frequency[cells] > 1) & similarity.reached(left, size, left)
+        cells = self.cells[np.lexsort((frequencies[self.cells], self.owners))]
+        size, left = self.sizes[self.owners], self.listed[self.owners] - ranges(0, self.listed)
+        useful = similarity.reached(left, size, left)
         places, place = np.unique(cells[useful], return_inverse=True)
         reach, smallest = np.zeros(len(places), np.int64), np.full(len(places), self.sizes.max())
         np.maximum.at(reach, place, (100 + similarity.percent) * left[useful] // similarity.percent - size[useful])
@@ -98,7 +119,7 @@ class Group:
         """
         in_union = np.zeros(len(self.tokens), bool)
         in_union[common] = True
-        bound = list_sums(in_union[self.cells], offsets_of(self.sizes))
+        bound = list_sums(in_union[self.cells], offsets_of(self.listed))
         return np.flatnonzero(similarity.reached(bound, self.sizes, np.maximum(bound, other.sizes.min())))
 
     def _blocks(self, members: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from muletrace.graph.components import connected_components
 from muletrace.llm.arrays import offsets_of
 from muletrace.llm.frames import lookup_side
-from muletrace.llm.jaccard.matrix import assign_groups, meeting_groups, open_groups, pack_groups
+from muletrace.llm.jaccard.matrix import assign_groups, find_links, pack_groups
 from muletrace.llm.jaccard.shingles import ShingleSets, Similarity
 from muletrace.llm.texts import annotate, list_column
 from muletrace.operators.relational import skew_join, top_per_group
@@ -83,7 +83,7 @@ def _classify(docs: DataFrame, similarity: Similarity, group_members: int, group
     placed = searched.join(assign_groups(searched, group_members, group_tokens), "set_id")
     examples = texts.join(lookup_side(placed.select("row", "set_id", "copies", "group_id"), count), "row")
     groups = pack_groups(top_per_group(examples, ["set_id"], ["copies"], 1), similarity)
-    found = materialize(open_groups(groups, meeting_groups(groups, similarity), similarity), "set-links")
+    found = materialize(find_links(groups, similarity), "set-links")
     release(groups)
 
     edges = found.selectExpr("set_id AS src", "root AS dst")

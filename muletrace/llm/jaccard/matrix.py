@@ -16,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from muletrace.llm.frames import lookup_side, with_running_total
+from muletrace.llm.frames import arrow_schema, with_running_total
 from muletrace.llm.jaccard.groups import GROUP, Group
 from muletrace.llm.jaccard.shingles import ShingleSets, Similarity
 from muletrace.operators.relational import grid_join, skew_join
-from muletrace.sources.scratch import materialize, materialize_counted
+from muletrace.sources.scratch import materialize
+
+_GROUPS = f"group_id long, group {GROUP}"
+_FRONTS = f"{_GROUPS}, " + ", ".join(f"{name} array<long>" for name in "set_id proxy token smallest reach".split())
 
 
 def assign_groups(sets: DataFrame, max_members: int, max_tokens: int) -> DataFrame:
@@ -39,56 +42,70 @@ def assign_groups(sets: DataFrame, max_members: int, max_tokens: int) -> DataFra
 
 def pack_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Store a ``group`` for each ``group_id``, from its members' ``set_id``, ``copies`` and ``text``."""
+    schema = arrow_schema(_GROUPS)
 
     def pack(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         sets = ShingleSets(rows["text"].combine_chunks(), similarity.words)
         group = Group.of_sets(rows["set_id"].to_numpy(), rows["copies"].to_numpy(), sets)
-        return pa.table({"group_id": [key[0].as_py()], **group.as_row()})
+        return pa.Table.from_pylist([{"group_id": key[0].as_py(), "group": group.as_struct()}], schema)
 
     grouped = members.select("group_id", "set_id", "copies", "text").groupBy("group_id")
-    packed = grouped.applyInArrow(pack, f"group_id long, {GROUP}")
-    return materialize(packed.select("group_id", F.struct(*packed.columns[1:]).alias("group")), "groups")
+    return materialize(grouped.applyInArrow(pack, _GROUPS), "groups")
+
+
+def find_links(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of ``set_id``, ``root`` and ``links``. They connect what the links do, and add up to each set's number."""
+    fronts = _fronts(groups, similarity)
+    # Near copies pack so well that Spark, going by file sizes, would broadcast far too many.
+    sides = fronts.select("group_id", "group").hint("merge")
+    paired = skew_join(meeting_groups(fronts), sides, "group_id")
+    paired = skew_join(paired, sides.toDF("other_id", "other"), "other_id").select("group", "other")
+    across = _opened(paired, similarity).groupBy("set_id", "root").agg(F.sum("links").alias("links"))
+    across = materialize(across, "links-across")
+
+    per_proxy = across.groupBy(F.col("set_id").alias("proxy")).agg(F.sum("links").alias("links"))
+    inherited = fronts.select(F.inline(F.arrays_zip("set_id", "proxy"))).join(per_proxy, "proxy")
+    within = _opened(groups.where("size(group.set_ids) > 1").select("group"), similarity)
+    return within.union(across.withColumn("links", F.lit(0))).union(inherited.select("set_id", "proxy", "links"))
 
 
-def meeting_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
+def meeting_groups(fronts: DataFrame) -> DataFrame:
     """The pairs of different groups, ``group_id`` and ``other_id``, between which a link is possible."""
+    probes = fronts.select("group_id", F.inline(F.arrays_zip("token", "smallest", "reach")))
+    others = probes.toDF("other_id", "token", "other_smallest", "other_reach")
+    possible = F.expr("group_id < other_id AND smallest <= other_reach AND other_smallest <= reach")
+    return grid_join(probes, others, ["token"], possible).select("group_id", "other_id").distinct()
+
+
+def _fronts(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """Store the ``Group.front`` and the ``Group.probes`` of every group that could link to another."""
     matrix = groups.select("group_id", F.explode("group.tokens").alias("token"))
     frequencies = matrix.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    shared = skew_join(matrix, frequencies.hint("shuffle_hash"), "token")
-    shared = shared.groupBy("group_id").agg(F.collect_list(F.struct("token", "frequency")).alias("shared"))
+    shared = skew_join(matrix, frequencies.hint("shuffle_hash"), "token").groupBy("group_id")
+    shared = shared.agg(F.sort_array(F.collect_list(F.struct("token", "frequency"))).alias("shared"))
+    schema = arrow_schema(_FRONTS)
+
+    def describe(group_id: pa.Scalar, group: Group, entries: pa.ListScalar) -> dict[str, object]:
+        tokens, counts = (field.to_numpy() for field in entries.values.flatten())
+        front, proxies = group.front(tokens)
+        known = {"group_id": group_id.as_py(), "group": front.as_struct(), "set_id": group.set_ids, "proxy": proxies}
+        return known | front.probes(counts, similarity)
 
-    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = []
-            for group_id, group, entries in zip(batch["group_id"], Group.each_of(batch["group"]), batch["shared"]):
-                found = group.probes(*(field.to_numpy() for field in entries.values.flatten()), similarity)
-                results.append({"group_id": np.full(len(found["token"]), group_id.as_py()), **found})
-            yield _joined(results)
-
-    probes = groups.join(shared, "group_id").mapInArrow(probe, "group_id long, token long, smallest long, reach long")
-    probes = materialize(probes, "probes")
-    others = probes.toDF("other_id", "token", "other_smallest", "other_reach")
-    possible = F.expr("group_id < other_id AND smallest <= other_reach AND other_smallest <= reach")
-    return grid_join(probes, others, ["token"], possible).select("group_id", "other_id").distinct()
+            rows = map(describe, batch["group_id"], Group.each_of(batch["group"]), batch["shared"])
+            yield pa.RecordBatch.from_pylist([row for row in rows if len(row["token"])], schema)
+
+    return materialize(groups.join(shared.hint("merge"), "group_id").mapInArrow(describe_all, _FRONTS), "fronts")
 
 
-def open_groups(groups: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows of ``Group.links_to`` for every group by itself and for the given pairs of groups."""
-    pairs, count = materialize_counted(pairs, "group-pairs")
-    named = pairs.select(F.explode(F.array("group_id", "other_id")).alias("group_id")).distinct()
-    paired = groups.join(lookup_side(named, 2 * count), "group_id", "left_semi").hint("merge")
-    across = skew_join(skew_join(pairs, paired, "group_id"), paired.toDF("other_id", "other"), "other_id")
-    across = across.select("group", "other")
-    alone = groups.where("size(group.set_ids) > 1").select("group")
+def _opened(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of ``Group.links_to`` for the two groups in each row, or for its one group by itself."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(*map(Group.each_of, batch.columns), strict=True)
-            yield _joined([row[0].links_to(row[-1], similarity) for row in rows])
-
-    columns = "set_id long, root long, links long"
-    return alone.mapInArrow(compare, columns).unionByName(across.mapInArrow(compare, columns))
-
+            found = [row[0].links_to(row[-1], similarity) for row in rows]
+            yield pa.record_batch({name: np.concatenate([part[name] for part in found]) for name in found[0]})
 
-def _joined(parts: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
-    return pa.record_batch({name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
+    return groups.mapInArrow(compare, "set_id long, root long, links long")

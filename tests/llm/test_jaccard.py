@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from muletrace.llm import frames, queries, sql
-from muletrace.llm.jaccard import Similarity, drop_near_duplicates, join, near_duplicate_classes
+from muletrace.llm.jaccard import Similarity, drop_near_duplicates, matrix, near_duplicate_classes
 from muletrace.llm.jaccard.groups import Group
 from muletrace.llm.jaccard.shingles import ShingleSets
 from tests.llm.support import (
@@ -90,13 +90,14 @@ def test_a_tie_with_the_threshold_links_also_between_very_long_texts(spark):
 
 
 def test_large_groups_of_copies_and_near_copies_are_not_expanded_into_pairs(spark, monkeypatch):
-    rng, opened, open_groups = random.Random(1), [], join.open_groups
-    monkeypatch.setattr(join, "open_groups", lambda *args: opened.append(args[1].count()) or open_groups(*args))
+    rng, fronts, meeting_groups = random.Random(1), [], matrix.meeting_groups
+    monkeypatch.setattr(matrix, "meeting_groups", lambda given: fronts.append(given) or meeting_groups(given))
     template, copied = " ".join(prose(rng, 100)), " ".join(prose(rng, 100))
     texts = [f"{template} {number}" for number in range(5000)] + [copied] * 5000
     result = near_duplicate_classes(documents(spark, texts)).groupBy("component_id", "n_links").count()
     assert as_multiset(result.collect()) == [(0, 4999, 5000), (5000, 4999, 5000)]
-    assert opened[0] < 100
+    assert meeting_groups(fronts[0]).count() < 100
+    assert {len(row.group.set_ids) for row in fronts[0].collect()} == {1}
 
 
 def test_a_group_is_opened_only_for_sets_whose_bound_qualifies():
