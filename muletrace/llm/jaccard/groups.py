@@ -70,6 +70,14 @@ class Group:
         front = Group(self.tokens[visible], self.set_ids[chosen], copies, self.sizes[chosen], listed, cells)
         return front, self.set_ids[proxies]
 
+    def part(self, set_ids: np.ndarray) -> tuple[Group, np.ndarray]:
+        """Some members as a group of their own, and the places that its tokens have in this one."""
+        members = np.flatnonzero(np.isin(self.set_ids, set_ids))
+        held = self.cells[ranges(offsets_of(self.listed)[members], self.listed[members])]
+        places, cells = np.unique(held, return_inverse=True)
+        own = (column[members] for column in (self.set_ids, self.copies, self.sizes, self.listed))
+        return Group(self.tokens[places], *own, cells.astype(np.int32)), places
+
     def probes(self, frequencies: np.ndarray, similarity: Similarity) -> dict[str, np.ndarray]:
         """The tokens through which a member of a ``front`` could link outward, given how many groups hold each.
 

@@ -7,6 +7,7 @@ classes. Results are exact, except that shingles with equal 64-bit hashes count
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from muletrace.graph.components import connected_components
 from muletrace.llm.arrays import offsets_of
 from muletrace.llm.frames import lookup_side
+from muletrace.llm.jaccard.families import find_connecting_links
 from muletrace.llm.jaccard.matrix import assign_groups, find_links, pack_groups
 from muletrace.llm.jaccard.shingles import ShingleSets, Similarity
 from muletrace.llm.texts import annotate, list_column
@@ -47,17 +49,23 @@ def near_duplicate_classes(
     rows are copies that link to each other, while rows that share only an id are unrelated. A null id names a
     class only if the class has no other. No rows give no rows, and other columns are not read.
     """
-    classified = _classify(docs, similarity, group_members, group_tokens)
+    classified = _classify(docs, similarity, group_members, group_tokens, find_links)
     return classified.select("row.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    group_members: int = GROUP_MEMBERS,
+    group_tokens: int = GROUP_TOKENS,
+) -> DataFrame:
     """Keep one row of each class of ``near_duplicate_classes``, with all its columns unchanged.
 
     It is the one with the smallest ``doc_id``; a hash of the content decides among rows that share that id.
-    Texts without words are classes of their own, so they all stay.
+    Texts without words are classes of their own, so they all stay. Links are not counted, so sets that are
+    already connected are not compared.
     """
-    linked = _classify(docs, similarity, GROUP_MEMBERS, GROUP_TOKENS).where("n_links > 0")
+    linked = _classify(docs, similarity, group_members, group_tokens, find_connecting_links).where("n_links > 0")
     roles, count = materialize_counted(linked.select("row", F.expr("row = leader AS leads")).distinct(), "linked-rows")
     packed = docs.select(_row_key(), F.struct("*").alias("document"))
     marked = packed.join(lookup_side(roles, count), "row", "left")
@@ -70,8 +78,14 @@ def _row_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
 
 
-def _classify(docs: DataFrame, similarity: Similarity, group_members: int, group_tokens: int) -> DataFrame:
-    """Every ``row`` with its ``n_shingles``, its ``n_links`` and the ``leader`` of its class."""
+def _classify(
+    docs: DataFrame,
+    similarity: Similarity,
+    group_members: int,
+    group_tokens: int,
+    search: Callable[[DataFrame, Similarity], DataFrame],
+) -> DataFrame:
+    """Every ``row`` with its ``n_shingles``, the ``n_links`` that ``search`` finds and the ``leader`` of its class."""
     texts = docs.select(_row_key(), F.col("text").cast("string"))
     rows = materialize(annotate(texts, partial(_summarize, similarity), _SUMMARY, "text").drop("text"), "set-of-row")
     distinct = rows.where("n_shingles > 0").groupBy("fingerprint", F.col("n_shingles").alias("size"), "anchors")
@@ -83,7 +97,7 @@ def _classify(docs: DataFrame, similarity: Similarity, group_members: int, group
     placed = searched.join(assign_groups(searched, group_members, group_tokens), "set_id")
     examples = texts.join(lookup_side(placed.select("row", "set_id", "copies", "group_id"), count), "row")
     groups = pack_groups(top_per_group(examples, ["set_id"], ["copies"], 1), similarity)
-    found = materialize(find_links(groups, similarity), "set-links")
+    found = materialize(search(groups, similarity), "set-links")
     release(groups)
 
     edges = found.selectExpr("set_id AS src", "root AS dst")

@@ -23,7 +23,9 @@ from muletrace.operators.relational import grid_join, skew_join
 from muletrace.sources.scratch import materialize
 
 _GROUPS = f"group_id long, group {GROUP}"
-_FRONTS = f"{_GROUPS}, " + ", ".join(f"{name} array<long>" for name in "set_id proxy token smallest reach".split())
+FRONT = f"group {GROUP}, " + ", ".join(f"{name} array<long>" for name in "set_id proxy token smallest reach".split())
+_FRONTS = f"group_id long, {FRONT}, frequencies array<long>"
+WITHIN_REACH = "smallest <= other_reach AND other_smallest <= reach"
 
 
 def assign_groups(sets: DataFrame, max_members: int, max_tokens: int) -> DataFrame:
@@ -55,29 +57,43 @@ def pack_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def find_links(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``set_id``, ``root`` and ``links``. They connect what the links do, and add up to each set's number."""
-    fronts = _fronts(groups, similarity)
+    fronts = fronts_of(groups, similarity)
+    return links_within(groups, similarity).union(links_across(fronts, meeting_groups(fronts), similarity))
+
+
+def links_within(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of ``find_links`` for the links inside each group."""
+    return _opened(groups.where("size(group.set_ids) > 1").select("group"), similarity)
+
+
+def links_across(fronts: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of ``find_links`` for the links between the ``group_id`` and the ``other_id`` of all ``pairs``."""
     # Near copies pack so well that Spark, going by file sizes, would broadcast far too many.
     sides = fronts.select("group_id", "group").hint("merge")
-    paired = skew_join(meeting_groups(fronts), sides, "group_id")
+    paired = skew_join(pairs, sides, "group_id")
     paired = skew_join(paired, sides.toDF("other_id", "other"), "other_id").select("group", "other")
     across = _opened(paired, similarity).groupBy("set_id", "root").agg(F.sum("links").alias("links"))
     across = materialize(across, "links-across")
 
     per_proxy = across.groupBy(F.col("set_id").alias("proxy")).agg(F.sum("links").alias("links"))
     inherited = fronts.select(F.inline(F.arrays_zip("set_id", "proxy"))).join(per_proxy, "proxy")
-    within = _opened(groups.where("size(group.set_ids) > 1").select("group"), similarity)
-    return within.union(across.withColumn("links", F.lit(0))).union(inherited.select("set_id", "proxy", "links"))
+    return across.withColumn("links", F.lit(0)).union(inherited.select("set_id", "proxy", "links"))
+
+
+def probes_of(fronts: DataFrame, *others: str) -> DataFrame:
+    """A row for each of a group's ``Group.probes``, with its ``group_id`` and the ``others`` of its columns."""
+    return fronts.select("group_id", *others, F.inline(F.arrays_zip("token", "smallest", "reach")))
 
 
 def meeting_groups(fronts: DataFrame) -> DataFrame:
     """The pairs of different groups, ``group_id`` and ``other_id``, between which a link is possible."""
-    probes = fronts.select("group_id", F.inline(F.arrays_zip("token", "smallest", "reach")))
+    probes = probes_of(fronts)
     others = probes.toDF("other_id", "token", "other_smallest", "other_reach")
-    possible = F.expr("group_id < other_id AND smallest <= other_reach AND other_smallest <= reach")
+    possible = F.expr(f"group_id < other_id AND {WITHIN_REACH}")
     return grid_join(probes, others, ["token"], possible).select("group_id", "other_id").distinct()
 
 
-def _fronts(groups: DataFrame, similarity: Similarity) -> DataFrame:
+def fronts_of(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Store the ``Group.front`` and the ``Group.probes`` of every group that could link to another."""
     matrix = groups.select("group_id", F.explode("group.tokens").alias("token"))
     frequencies = matrix.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
@@ -89,7 +105,7 @@ def _fronts(groups: DataFrame, similarity: Similarity) -> DataFrame:
         tokens, counts = (field.to_numpy() for field in entries.values.flatten())
         front, proxies = group.front(tokens)
         known = {"group_id": group_id.as_py(), "group": front.as_struct(), "set_id": group.set_ids, "proxy": proxies}
-        return known | front.probes(counts, similarity)
+        return known | front.probes(counts, similarity) | {"frequencies": counts}
 
     def describe_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from muletrace.llm import frames, queries, sql
-from muletrace.llm.jaccard import Similarity, drop_near_duplicates, matrix, near_duplicate_classes
+from muletrace.llm.jaccard import Similarity, drop_near_duplicates, families, matrix, near_duplicate_classes
 from muletrace.llm.jaccard.groups import Group
 from muletrace.llm.jaccard.shingles import ShingleSets
 from tests.llm.support import (
@@ -77,6 +77,34 @@ def test_the_result_is_the_same_when_nothing_may_be_broadcast(spark, monkeypatch
     assert [row.doc_id for row in in_id_order(drop_near_duplicates(documents(spark, texts)))] == leaders
 
 
+@pytest.mark.parametrize(("similarity", "group_members"), [(Similarity(5, 80), 4), (Similarity(3, 90), 9)])
+def test_skipping_connected_groups_keeps_the_rows_that_brute_force_keeps(spark, monkeypatch, similarity, group_members):
+    monkeypatch.setattr(families, "CROWD", 1)
+    texts = related_texts(group_members)
+    leaders = sorted({component for _, _, component, _ in by_brute_force(texts, similarity)})
+    kept = drop_near_duplicates(documents(spark, texts), similarity, group_members)
+    assert [row.doc_id for row in in_id_order(kept)] == leaders
+
+
+def test_a_family_is_connected_by_few_pairs_and_a_text_with_one_link_still_joins_it(spark, monkeypatch):
+    rng, opened, links_across = random.Random(2), [], matrix.links_across
+
+    def counting(fronts, pairs, similarity):
+        opened.append(pairs.count())
+        return links_across(fronts, pairs, similarity)
+
+    monkeypatch.setattr(matrix, "links_across", counting)
+    shared = [f"s{number}" for number in range(90)]
+    family = [shared + [f"w{word}" for word in rng.sample(range(3000), 10)] for _ in range(1600)]
+    straggler = family[700][11:] + [f"own{number}" for number in range(11)]
+    outsider = family[900][12:] + [f"other{number}" for number in range(12)]
+    docs = documents(spark, [" ".join(words) for words in [*family, straggler, outsider]])
+    kept = drop_near_duplicates(docs, Similarity(1, 80), group_members=8)
+    assert [row.doc_id for row in in_id_order(kept)] == [0, 1601]
+    # The 200 groups make 19,900 pairs.
+    assert sum(opened) < 600
+
+
 def test_the_query_equals_its_statement(spark, sample_data):
     rows = queries.ngram_jaccard_join(spark, sample_data).collect()
     assert as_multiset(rows) == stated(sample_data, sql.SHINGLE_CLASSES)
