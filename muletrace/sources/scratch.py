@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -57,11 +57,11 @@ def scoped_path(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` now and return them as read back from a scratch table."""
+def materialize(rows: DataFrame, label: str, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them as read back from a scratch table, written with Parquet ``options``."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     with _lock:
         _written[stored] = path
