@@ -18,6 +18,7 @@ from muletrace.functions.steps import time_bucket, time_buckets
 from muletrace.operators.relational import skew_join
 from muletrace.rules import SPECIFIED, CashoutRule
 from muletrace.sources.schemas import CASH_OUT, TRANSFER
+from muletrace.sources.scratch import materialize
 
 _CELL = ["account_id", "bucket", "band"]
 # Widens a range of amounts so that rounding cannot push a partner into a band that is not searched.
@@ -122,6 +123,13 @@ def matched_legs(tx: DataFrame, rule: CashoutRule = SPECIFIED.cashout) -> DataFr
     return matched.drop("bucket", "band")
 
 
+def possible_partners(tx: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows of ``tx`` whose middle account is that of a leg in ``arrived``. No other can pair with such a leg."""
+    middles = materialize(_legs(arrived).select("account_id").distinct(), "middle-accounts")
+    theirs = skew_join(tx.withColumn("account_id", _middle_account()), middles, "account_id", "left_semi")
+    return theirs.drop("account_id")
+
+
 def with_pair_counts(matched: DataFrame, rule: CashoutRule = SPECIFIED.cashout) -> DataFrame:
     """Add ``pair_count``, the number of pairs that a leg is in, to the rows of ``matched_legs``.
 
@@ -173,10 +181,14 @@ def _legs(tx: DataFrame) -> DataFrame:
         "step",
         "amount",
         is_transfer.alias("is_transfer"),
-        F.when(is_transfer, F.col("name_dest")).otherwise(F.col("name_orig")).alias("account_id"),
+        _middle_account().alias("account_id"),
     )
 
 
+def _middle_account() -> Column:
+    return F.when(F.col("tx_type") == TRANSFER, F.col("name_dest")).otherwise(F.col("name_orig"))
+
+
 def _similar(transferred: Column, withdrawn: Column, rule: CashoutRule) -> Column:
     return F.try_divide(F.abs(transferred - withdrawn), transferred) < rule.tolerance
 

@@ -16,7 +16,7 @@ from muletrace.operators.accounts import both_ends, distinct_accounts
 from muletrace.operators.association import count_exposures, exposures
 from muletrace.operators.cleaning import has_both_accounts
 from muletrace.operators.feed import usable_transactions
-from muletrace.operators.relational import salted_filter, skew_join, with_membership
+from muletrace.operators.relational import salted_filter, skew_join
 from muletrace.plans.incremental import Store
 from muletrace.rules import AS_RUN, SPECIFIED, CashoutRule, DrainRule
 from muletrace.sources import filesystem
@@ -28,6 +28,7 @@ from muletrace.streaming.runtime import catch_up, for_each_batch, keep_current
 
 EXPOSURE = schema(account_id=STRING, counterparty=STRING)
 DRAIN_ALERT = schema(tx_id=LONG, account_id=STRING, step=INT, new_balance_orig=DOUBLE)
+FLAGGED_LEG = schema(tx_id=LONG, step=INT, amount=DOUBLE)
 HOURLY_VOLUME = schema(step=INT, tx_count=LONG, total_amount=DOUBLE, flagged_count=LONG, flagged_volume=DOUBLE)
 
 
@@ -103,30 +104,37 @@ def watch_drains(feed: DataFrame, folder: str, rule: DrainRule = SPECIFIED.drain
 
 
 def track_volume(feed: DataFrame, folder: str, rule: CashoutRule = SPECIFIED.cashout) -> DataFrame:
-    """Keep each hour's total and flagged volume current; a late partner corrects an earlier hour."""
+    """Keep each hour's total and flagged volume current; a late partner corrects an earlier hour.
+
+    A leg stays flagged once it is, so flagged legs are stored, and pairs are sought only for a batch's accounts.
+    """
     if rule.min_gap is None:
         raise ValueError("hourly volume needs a rule with a min_gap")
     reach = max(abs(rule.min_gap), abs(rule.max_gap))
     ledger = Ledger(folder)
     hourly = KeyedTable(f"{folder}/hourly_volume", HOURLY_VOLUME, ("step",), buckets=1)
+    flagged = Table(f"{folder}/flagged_legs", FLAGGED_LEG)
 
     def recount(batch: DataFrame) -> None:
-        affected = [hour for hour in widened(ledger.record(batch), reach) if hour >= 1]
-        legs = cashout.matched_legs(ledger.during(batch.sparkSession, widened(affected, reach)), rule)
-        hourly.upsert(materialize(_hourly_volume(ledger.during(batch.sparkSession, affected), legs), "hours"))
+        hours = widened(ledger.record(batch), reach)
+        nearby = ledger.during(batch.sparkSession, hours)
+        legs = flagged.insert_missing(cashout.matched_legs(cashout.possible_partners(nearby, batch), rule), "tx_id")
+        hourly.upsert(materialize(_hourly_volume(nearby, legs.where(F.col("step").isin(hours))), "hours"))
 
     for_each_batch(feed, recount, folder)
     return hourly.read(feed.sparkSession)
 
 
-def _hourly_volume(tx: DataFrame, cashout_legs: DataFrame) -> DataFrame:
+def _hourly_volume(tx: DataFrame, legs: DataFrame) -> DataFrame:
+    amounts = tx.selectExpr("step", "amount", "false AS is_leg").union(legs.selectExpr("step", "amount", "true"))
+    is_leg = F.col("is_leg")
     return (
-        with_membership(tx, cashout_legs, "tx_id", "flagged")
+        amounts.where("step >= 1")
         .groupBy("step")
         .agg(
-            F.count("*").alias("tx_count"),
-            money_sum("amount").alias("total_amount"),
-            F.sum("flagged").alias("flagged_count"),
-            money_sum("amount", F.col("flagged") == 1).alias("flagged_volume"),
+            F.count_if(~is_leg).alias("tx_count"),
+            money_sum("amount", ~is_leg).alias("total_amount"),
+            F.count_if(is_leg).alias("flagged_count"),
+            money_sum("amount", is_leg).alias("flagged_volume"),
         )
     )

@@ -6,6 +6,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from muletrace.operators import cashout
 from muletrace.sources.inputs import read_transactions
 from muletrace.sources.schemas import FEED, STRING, schema
 from muletrace.streaming import jobs
@@ -66,3 +67,20 @@ def test_a_run_without_new_files_writes_nothing(spark, tmp_path):
     assert jobs.export_facts(feed, folder).count() == 1
     assert data_files(folder) == written
     assert spark.read.parquet(f"{folder}/quarantine/unexportable").first().reason == "null_field"
+
+
+def test_a_late_cash_out_corrects_its_transfers_hour_without_a_search_of_other_accounts(spark, tmp_path, monkeypatch):
+    searched, matched_legs, inbox = [], cashout.matched_legs, tmp_path / "inbox"
+    monkeypatch.setattr(cashout, "matched_legs", lambda tx, rule: searched.append(tx.count()) or matched_legs(tx, rule))
+
+    def leg(tx_id, tx_type, sender, receiver, step):
+        return pay(sender, receiver, step, tx_id=tx_id, tx_type=tx_type, amount=100.0, batch_no=1)
+
+    transfers = [leg(number, "TRANSFER", "A", f"B{number}", 1) for number in range(50)]
+    deliveries = [[*transfers, leg(50, "CASH_OUT", "B0", "agent", 2)], [leg(51, "CASH_OUT", "B1", "agent", 2)]]
+    inbox.mkdir()
+    for number, rows in enumerate(deliveries):
+        pq.write_table(arrow_table(rows, FEED), inbox / f"{number}.parquet")
+        hourly = jobs.track_volume(read_feed_stream(spark, str(inbox)), str(tmp_path / "job"))
+    assert sorted(map(tuple, hourly.collect())) == [(1, 50, 5000.0, 2, 200.0), (2, 2, 200.0, 2, 200.0)]
+    assert searched == [51, 2]
