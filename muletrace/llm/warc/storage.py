@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -20,3 +24,17 @@ def folder_uri(spark: SparkSession, folder: str) -> str:
 def open_folder(uri: str) -> tuple[FileSystem, str]:
     """The file system of a ``folder_uri``, and the folder's path in it."""
     return FileSystem.from_uri(uri)
+
+
+@contextmanager
+def committed_file(filesystem: FileSystem, path: str) -> Iterator[NativeFile]:
+    """Write under a temporary name of this attempt's own, which becomes ``path`` on success and goes on failure."""
+    pending = f"{path}.{uuid.uuid4().hex}.open"
+    try:
+        with filesystem.open_output_stream(pending, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        filesystem.move(pending, path)
+    except BaseException:
+        with suppress(OSError):
+            filesystem.delete_file(pending)
+        raise

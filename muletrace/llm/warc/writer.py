@@ -9,7 +9,6 @@ writes the same bytes under the same names.
 from __future__ import annotations
 
 import hashlib
-import uuid
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from muletrace.llm.frames import arrow_schema, with_running_total
 from muletrace.llm.manifests import publish_manifest, read_manifest, refuse_published
 from muletrace.llm.warc.records import Capture, info_record, page_record
-from muletrace.llm.warc.storage import folder_uri, open_folder
+from muletrace.llm.warc.storage import committed_file, folder_uri, open_folder
 from muletrace.operators.relational import skew_join
 from muletrace.sources.filesystem import make_folder
 from muletrace.sources.scratch import materialize_measured, scratch_scope
@@ -152,16 +151,14 @@ def _write_files(
     serials = count()
     while member:
         name = f"{settings.prefix}-{shard:06d}-{next(serials):05d}.warc.gz"
-        pending = f"{folder}/{name}.{uuid.uuid4().hex}.open"
         opening = zlib.compress(info_record(name, settings.date), settings.compression_level, _GZIP_WINDOW)
         entry = {"file": name, "shard": shard, "records": 0, "bytes": len(opening), "first_url": url}
         checksum = hashlib.sha256(opening)
-        with filesystem.open_output_stream(pending, compression=None, buffer_size=1 << 20) as stream:
+        with committed_file(filesystem, f"{folder}/{name}") as stream:
             stream.write(opening)
             while member and (not entry["records"] or entry["bytes"] + len(member) <= settings.file_bytes):
                 stream.write(member)
                 checksum.update(member)
                 entry.update(records=entry["records"] + 1, bytes=entry["bytes"] + len(member), last_url=url)
                 url, member = next(members, (None, None))
-        filesystem.move(pending, f"{folder}/{name}")
         yield entry | {"sha256": checksum.hexdigest()}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from muletrace.llm import manifests, queries, sql
 from muletrace.llm.warc import ArchiveSettings, read_warc, write_warc
+from muletrace.llm.warc.storage import committed_file, open_folder
 from tests.llm.support import ODD_TEXTS, as_multiset, prose, stated, table, write_corpus
 from tests.support import Stop, as_dict, stopped_at
 
@@ -80,6 +81,16 @@ def test_a_rerun_after_a_stop_writes_the_same_bytes_from_any_partitioning(spark,
         write_warc(shuffled, str(again), SMALL)
 
 
+def test_a_failed_attempt_removes_its_own_file_and_leaves_that_of_a_finished_one(tmp_path):
+    filesystem, folder = open_folder(tmp_path.as_uri())
+    with pytest.raises(Stop), committed_file(filesystem, f"{folder}/a.warc.gz") as failing:
+        failing.write(b"half")
+        with committed_file(filesystem, f"{folder}/a.warc.gz") as finishing:
+            finishing.write(b"whole")
+        raise Stop
+    assert archives(tmp_path) == {"a.warc.gz": b"whole"}
+
+
 def test_a_changed_payload_fails_the_read(spark, tmp_path):
     write_warc(table(spark, "pages", [(1, "https://site.example/", "honest")]), str(tmp_path))
     ((name, data),) = archives(tmp_path).items()
