@@ -26,7 +26,7 @@ from muletrace.sources.scratch import materialize, materialize_counted
 CROWD = 8
 # A component becomes a part of its own if it holds one in this many of a group's members.
 _MOST_PARTS = 4
-_PARTS = f"component long, {matrix.FRONT}"
+_PARTS = f"group_id long, component long, {matrix.FRONT}"
 
 
 def find_connecting_links(groups: DataFrame, similarity: Similarity) -> DataFrame:
@@ -69,18 +69,19 @@ def _members_by_component(fronts: DataFrame, known: DataFrame) -> DataFrame:
     placed = members.join(components, "set_id").repartition("group_id")
     parts = placed.withColumn("component", F.when(whole & large, F.col("component"))).groupBy("group_id", "component")
     listed = parts.agg(F.collect_list(F.struct("set_id", "proxy")).alias("members"))
-    return listed.select("group_id", "component", "members.set_id", "members.proxy")
+    part_id = F.col("group_id") + F.row_number().over(Window.partitionBy("group_id").orderBy("component"))
+    return listed.select("group_id", part_id.alias("part_id"), "component", "members.set_id", "members.proxy")
 
 
 def _split(fronts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Store each row of ``members`` as a front with a ``group_id`` of its own, if it could link to another."""
+    """Store each row of ``members`` as a front under its ``part_id``, if it could link to another."""
     schema = arrow_schema(_PARTS)
 
-    def describe(front: Group, component: pa.Scalar, *lists: pa.ListScalar) -> dict[str, object]:
+    def describe(front: Group, part_id: pa.Scalar, component: pa.Scalar, *lists: pa.ListScalar) -> dict[str, object]:
         set_ids, proxies, frequencies = (own.values.to_numpy() for own in lists)
         part, places = front.part(proxies)
-        known = {"component": component.as_py(), "group": part.as_struct(), "set_id": set_ids, "proxy": proxies}
-        return known | part.probes(frequencies[places], similarity)
+        known = {"group_id": part_id.as_py(), "component": component.as_py(), "group": part.as_struct()}
+        return known | {"set_id": set_ids, "proxy": proxies} | part.probes(frequencies[places], similarity)
 
     def describe_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,8 +89,8 @@ def _split(fronts: DataFrame, members: DataFrame, similarity: Similarity) -> Dat
             yield pa.RecordBatch.from_pylist([row for row in rows if len(row["token"])], schema)
 
     paired = fronts.select("group_id", "group", "frequencies").join(members.hint("merge"), "group_id")
-    parts = paired.select("group", "component", "set_id", "proxy", "frequencies").mapInArrow(describe_all, _PARTS)
-    return materialize(parts.withColumn("group_id", F.array_min("set_id")), "front-parts")
+    paired = paired.select("group", "part_id", "component", "set_id", "proxy", "frequencies")
+    return materialize(paired.mapInArrow(describe_all, _PARTS), "front-parts", matrix.SIZED_BY_WORK)
 
 
 def _unconnected_pairs(parts: DataFrame) -> DataFrame:

@@ -19,27 +19,36 @@ from pyspark.sql import functions as F
 from muletrace.llm.frames import arrow_schema, with_running_total
 from muletrace.llm.jaccard.groups import GROUP, Group
 from muletrace.llm.jaccard.shingles import ShingleSets, Similarity
-from muletrace.operators.relational import grid_join, skew_join
+from muletrace.operators.relational import grid_join, skew_join, task_count
 from muletrace.sources.scratch import materialize
 
 _GROUPS = f"group_id long, group {GROUP}"
 FRONT = f"group {GROUP}, " + ", ".join(f"{name} array<long>" for name in "set_id proxy token smallest reach".split())
 _FRONTS = f"group_id long, {FRONT}, frequencies array<long>"
+_LINKS = "set_id long, root long, links long"
 WITHIN_REACH = "smallest <= other_reach AND other_smallest <= reach"
 
+# From its high bits to its low ones, a group's id names its strip, its place in the strip, and one of its parts.
+_PLACE_BITS, _PART_BITS = 3, 3
+# Near copies compress so well that thousands of full groups would share one task and one batch of its reader.
+SIZED_BY_WORK = {"compression": "none", "parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def assign_groups(sets: DataFrame, max_members: int, max_tokens: int) -> DataFrame:
     """The ``group_id`` of each ``set_id``, from the set's ``size`` and ``anchors``.
 
     Each set joins the most popular of its anchors, so that a family of near copies gathers under very few. An
     anchor's sets are cut, in order of size, into groups of at most ``max_members`` sets and about ``max_tokens``.
+    Up to eight consecutive groups of an anchor form a strip, whose groups are shipped together.
     """
     offers = sets.select("set_id", "size", F.explode("anchors").alias("anchor"))
     rated = skew_join(offers, offers.groupBy("anchor").agg(F.count("*").alias("popularity")), "anchor")
     chosen = rated.groupBy("set_id", "size").agg(F.max(F.struct("popularity", "anchor"))["anchor"].alias("anchor"))
     room = F.greatest("size", F.lit(-(-max_tokens // max_members)))
     placed = with_running_total(materialize(chosen, "anchors"), ["anchor", "size", "set_id"], room, "before")
-    return placed.select("set_id", F.xxhash64("anchor", F.expr(f"before div {max_tokens}")).alias("group_id"))
+    number = F.expr(f"before div {max_tokens}")
+    strip = F.shiftleft(F.xxhash64("anchor", F.shiftright(number, _PLACE_BITS)), _PLACE_BITS)
+    return placed.select("set_id", F.shiftleft(strip + number % 2**_PLACE_BITS, _PART_BITS).alias("group_id"))
 
 
 def pack_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -52,7 +61,7 @@ def pack_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.Table.from_pylist([{"group_id": key[0].as_py(), "group": group.as_struct()}], schema)
 
     grouped = members.select("group_id", "set_id", "copies", "text").groupBy("group_id")
-    return materialize(grouped.applyInArrow(pack, _GROUPS), "groups")
+    return materialize(grouped.applyInArrow(pack, _GROUPS), "groups", SIZED_BY_WORK)
 
 
 def find_links(groups: DataFrame, similarity: Similarity) -> DataFrame:
@@ -63,16 +72,30 @@ def find_links(groups: DataFrame, similarity: Similarity) -> DataFrame:
 
 def links_within(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows of ``find_links`` for the links inside each group."""
-    return _opened(groups.where("size(group.set_ids) > 1").select("group"), similarity)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _as_batch([group.links_to(group, similarity) for group in Group.each_of(batch["group"])])
+
+    return groups.where("size(group.set_ids) > 1").select("group").mapInArrow(compare, _LINKS)
 
 
 def links_across(fronts: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows of ``find_links`` for the links between the ``group_id`` and the ``other_id`` of all ``pairs``."""
-    # Near copies pack so well that Spark, going by file sizes, would broadcast far too many.
-    sides = fronts.select("group_id", "group").hint("merge")
-    paired = skew_join(pairs, sides, "group_id")
-    paired = skew_join(paired, sides.toDF("other_id", "other"), "other_id").select("group", "other")
-    across = _opened(paired, similarity).groupBy("set_id", "root").agg(F.sum("links").alias("links"))
+    """The rows of ``find_links`` for the links of all ``pairs``, each a ``group_id`` and a larger ``other_id``."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, {}
+        for batch in batches:
+            found = []
+            for row, group in zip(batch.drop_columns("group").to_pylist(), Group.each_of(batch["group"]), strict=True):
+                if row["tile"] != current:
+                    current, held = row["tile"], {}
+                held[row["group_id"]] = group
+                found += [held[partner].links_to(group, similarity) for partner in row["partners"]]
+            yield from _as_batch(found)
+
+    across = _in_tiles(fronts, pairs).mapInArrow(compare, _LINKS)
+    across = across.groupBy("set_id", "root").agg(F.sum("links").alias("links"))
     across = materialize(across, "links-across")
 
     per_proxy = across.groupBy(F.col("set_id").alias("proxy")).agg(F.sum("links").alias("links"))
@@ -112,16 +135,23 @@ def fronts_of(groups: DataFrame, similarity: Similarity) -> DataFrame:
             rows = map(describe, batch["group_id"], Group.each_of(batch["group"]), batch["shared"])
             yield pa.RecordBatch.from_pylist([row for row in rows if len(row["token"])], schema)
 
-    return materialize(groups.join(shared.hint("merge"), "group_id").mapInArrow(describe_all, _FRONTS), "fronts")
+    fronts = groups.join(shared.hint("merge"), "group_id").mapInArrow(describe_all, _FRONTS)
+    return materialize(fronts, "fronts", SIZED_BY_WORK)
 
 
-def _opened(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows of ``Group.links_to`` for the two groups in each row, or for its one group by itself."""
+def _in_tiles(fronts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each ``group`` once per ``tile`` that needs it, after the ``partners`` that it is compared with there.
+
+    A tile holds the pairs between two strips, so up to 64 comparisons cost the shuffle of 16 groups.
+    """
+    tile = F.array(*(F.shiftright(end, _PLACE_BITS + _PART_BITS) for end in ("group_id", "other_id")))
+    ends = pairs.select(tile.alias("tile"), F.expr("stack(2, group_id, NULL, other_id, group_id) AS (needed, partner)"))
+    needed = ends.groupBy("tile", F.col("needed").alias("group_id")).agg(F.collect_list("partner").alias("partners"))
+    shipped = skew_join(needed, fronts.select("group_id", "group").hint("merge"), "group_id")
+    # The number of tasks is fixed, because Spark would merge them by their few bytes and not by their work.
+    return shipped.repartition(task_count(fronts), "tile").sortWithinPartitions("tile", "group_id")
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(*map(Group.each_of, batch.columns), strict=True)
-            found = [row[0].links_to(row[-1], similarity) for row in rows]
-            yield pa.record_batch({name: np.concatenate([part[name] for part in found]) for name in found[0]})
 
-    return groups.mapInArrow(compare, "set_id long, root long, links long")
+def _as_batch(found: list[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    if found:
+        yield pa.record_batch({name: np.concatenate([part[name] for part in found]) for name in found[0]})

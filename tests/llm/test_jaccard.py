@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -128,6 +129,17 @@ def test_large_groups_of_copies_and_near_copies_are_not_expanded_into_pairs(spar
     assert {len(row.group.set_ids) for row in fronts[0].collect()} == {1}
 
 
+def test_a_group_is_shipped_once_per_tile_and_not_once_per_partner(spark):
+    sets = spark.range(64).selectExpr("id AS set_id", "10L AS size", "array(7L) AS anchors")
+    fronts = matrix.assign_groups(sets, 1, 10).withColumnRenamed("set_id", "group")
+    ids = sorted(row.group_id for row in fronts.collect())
+    pairs = frames.local_table(spark, combinations(ids, 2), "group_id long, other_id long")
+    shipped = matrix._in_tiles(fronts, pairs).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((partner, row.group_id) for row in shipped for partner in row.partners) == list(combinations(ids, 2))
+    assert len(shipped) == 64 * 8
+    assert len({row.task for row in shipped}) > 4
+
+
 def test_a_group_is_opened_only_for_sets_whose_bound_qualifies():
     def group(*texts):
         return Group.of_sets(np.arange(2), np.ones(2), ShingleSets(pa.array(texts), 1))
