@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from muletrace.queries import sql
 from muletrace.sources import schemas
+from muletrace.sources.scratch import materialize
 
 TABLES = {
     "tx_edges": schemas.TRANSACTION,
@@ -22,6 +23,7 @@ TABLES = {
 }
 EDGE = schemas.schema(src=schemas.STRING, dst=schemas.STRING)
 NODE = schemas.schema(node=schemas.STRING)
+BYSTANDERS = 40_000
 
 
 def pay(sender, receiver, step=1, amount=100.0, kind="TRANSFER", left=1000.0, **others):
@@ -59,6 +61,12 @@ def transactions(spark, rows):
     return frame(spark, numbered(rows), schemas.TRANSACTION)
 
 
+def among_bystanders(spark, rows):
+    """``transactions``, and ``BYSTANDERS`` more between accounts that deal with nobody else."""
+    others = (pay(f"S{n}", f"R{n}", n % 700, kind=("TRANSFER", "CASH_OUT")[n % 2]) for n in range(BYSTANDERS))
+    return materialize(transactions(spark, [*rows, *others]), "bystanders")
+
+
 def graph(spark, edges, isolated=()):
     """The ``nodes`` and ``edges`` DataFrames for pairs of names."""
     names = sorted({name for edge in edges for name in edge} | set(isolated))
@@ -143,6 +151,25 @@ def configured(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffling_under(spark, limit):
+    """Fail if a block shuffles ``limit`` bytes, when no table is small enough for Spark to broadcast it."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def sizes():
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+    written = sum(size for path, size in sizes().items() if path not in before)
+    assert written < limit, f"{written} bytes were shuffled"
+
+
 class Stop(Exception):
     """Stands in for a job being killed."""
 
