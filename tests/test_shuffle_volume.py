@@ -49,3 +49,12 @@ def test_trimming_dead_ends_keeps_the_cycle_that_they_lead_to(spark):
     chains = [pay(*hop) for n in range(4000) for hop in pairwise([*(f"K{n}-{place}" for place in range(4)), "A"])]
     run = Detection(Network(among_bystanders(spark, [*TRIANGLE, *chains]), members(spark)))
     assert column(run.cycle_links, "name_orig") == ["A", "B", "C"]
+
+
+def test_a_louvain_sweep_shuffles_little_per_tie(spark):
+    edges = spark.range(40_000).selectExpr("id % 4000 AS src", "pmod(xxhash64(id), 4000) AS dst")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        level = louvain._contract(edges.selectExpr("*", "1L AS weight"), louvain._numbered_hosts(edges))
+        alone, ties = louvain._first_sweep(level).choices, level.ties.count()
+        with shuffling_under(spark, 20 * ties):
+            assert louvain._next_sweep(level, alone).modularity == level.modularity
