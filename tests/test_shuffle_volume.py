@@ -58,3 +58,14 @@ def test_a_louvain_sweep_shuffles_little_per_tie(spark):
         alone, ties = louvain._first_sweep(level).choices, level.ties.count()
         with shuffling_under(spark, 20 * ties):
             assert louvain._next_sweep(level, alone).modularity == level.modularity
+
+
+def test_a_subgraph_is_cut_out_before_the_shuffle(spark, tx):
+    with shuffling_under(spark, BYSTANDERS):
+        assert column(between_accounts(tx, members(spark, A=1, B=1)), "tx_id") == [1]
+
+
+def test_sieved_searches_find_every_shortest_path_around_a_circle(spark, monkeypatch):
+    monkeypatch.setattr(search, "_WORTH_SIEVING", 0)
+    edges = [*pairwise("ABCDEA"), *pairwise("AEDCBA")]
+    assert as_dict(betweenness(*graph(spark, edges)), "node", "betweenness") == dict.fromkeys("ABCDE", 2)
