@@ -69,3 +69,11 @@ def test_sieved_searches_find_every_shortest_path_around_a_circle(spark, monkeyp
     monkeypatch.setattr(search, "_WORTH_SIEVING", 0)
     edges = [*pairwise("ABCDEA"), *pairwise("AEDCBA")]
     assert as_dict(betweenness(*graph(spark, edges)), "node", "betweenness") == dict.fromkeys("ABCDE", 2)
+
+
+def test_searches_within_the_allowance_go_on_without_a_join(spark, capsys):
+    columns = ["id AS source", "1L AS senders", ".5D AS draw", "1D AS chance", "id AS next", "1D AS paths"]
+    reached = search._thinned(materialize(spark.range(100).selectExpr(*columns, "2L AS onward"), "steps"), 10)
+    reached.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert column(reached, "chance") == [1] * 100
