@@ -77,3 +77,10 @@ def test_searches_within_the_allowance_go_on_without_a_join(spark, capsys):
     reached.explain()
     assert "Join" not in capsys.readouterr().out
     assert column(reached, "chance") == [1] * 100
+
+
+def test_only_the_facts_of_ring_members_are_shuffled(spark, tx):
+    accounts = members(spark, A=1, B=1).selectExpr("*", "1 AS in_suspicious_ring_flag", "20 AS risk_score")
+    with shuffling_under(spark, BYSTANDERS):
+        activity = rings.ring_activity(accounts.select("community_id").distinct(), accounts, tx)
+        assert activity.collect() == [(1, 20, 1, 100.0)]
