@@ -84,3 +84,8 @@ def test_only_the_facts_of_ring_members_are_shuffled(spark, tx):
     with shuffling_under(spark, BYSTANDERS):
         activity = rings.ring_activity(accounts.select("community_id").distinct(), accounts, tx)
         assert activity.collect() == [(1, 20, 1, 100.0)]
+
+
+def test_payments_between_rings_are_found_without_shuffling_the_rest(spark, tx):
+    with shuffling_under(spark, BYSTANDERS):
+        assert column(rings.transactions_between_rings(tx, members(spark, A=1, B=2)), "tx_id") == [1]
