@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from muletrace.operators import cycles
 from muletrace.operators.accounts import between_accounts, both_ends, neighbourhood
 from muletrace.operators.degrees import account_degrees
-from muletrace.operators.relational import skew_join, with_membership
+from muletrace.operators.relational import sieve, skew_join, with_membership
 from muletrace.operators.reports import riskiest_accounts
 from muletrace.operators.scoring import signal_list
 from muletrace.rules import SPECIFIED, CycleRule
@@ -79,7 +79,8 @@ def _case_transactions(tx: DataFrame, members: DataFrame, cashout_legs: DataFram
     members = materialize(members, "case-members")
     case, described = members.drop("account_id").columns, ["name_orig", "name_dest", *_DETAILS]
     flow = "CASE WHEN bool_and(sent) THEN 'outgoing' WHEN bool_or(sent) THEN 'internal' ELSE 'incoming' END AS flow"
-    touching = skew_join(both_ends(tx), members, "account_id").groupBy(*case, "tx_id", *described).agg(F.expr(flow))
+    near = sieve(both_ends(tx), members.select("account_id"), "account_id")
+    touching = skew_join(near, members, "account_id").groupBy(*case, "tx_id", *described).agg(F.expr(flow))
     touching = touching.select(*case, "tx_id", "flow", *described)
 
     # Every account of a cycle lies within half its length of a member, in one direction or the other.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muletrace.operators import cases, reports, rings, star
 from muletrace.operators.accounts import distinct_accounts
+from muletrace.operators.relational import sieve
 from muletrace.plans.dashboard import publish_threshold, refresh_dashboard
 from muletrace.plans.detection import AsRunDetection, Detection
 from muletrace.plans.live_dashboard import LiveDashboard
@@ -93,8 +94,8 @@ def ring_case_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction of the accounts on which the service's own alarm went off, and of their rings."""
     run = specified_run(spark, data_dir)
-    alarms = read_labels(spark, data_dir).where("is_flagged_fraud = 1")
-    accounts = distinct_accounts(run.tx.join(alarms, "tx_id", "left_semi"))
+    alarms = read_labels(spark, data_dir).where("is_flagged_fraud = 1").select("tx_id")
+    accounts = distinct_accounts(sieve(run.tx, alarms, "tx_id").join(alarms, "tx_id", "left_semi"))
     scores = run.scores
     members = cases.case_members(accounts, run.network.nodes.join(accounts, "account_id"), run.ring_members)
     return cases.look_up(run.tx, members, scores, run.cashout_legs)

@@ -89,3 +89,8 @@ def test_only_the_facts_of_ring_members_are_shuffled(spark, tx):
 def test_payments_between_rings_are_found_without_shuffling_the_rest(spark, tx):
     with shuffling_under(spark, BYSTANDERS):
         assert column(rings.transactions_between_rings(tx, members(spark, A=1, B=2)), "tx_id") == [1]
+
+
+def test_a_neighbourhood_shuffles_only_what_it_reaches(spark, tx):
+    with shuffling_under(spark, BYSTANDERS):
+        assert column(neighbourhood(tx, members(spark, A=1), 2), "account_id") == ["A", "B", "C"]
