@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.operators.accounts import distinct_accounts
-from muletrace.operators.relational import with_membership
+from muletrace.operators.relational import sieve, with_membership
 from muletrace.rules import MAX_SCORE
 
 
@@ -41,7 +41,8 @@ def confusion_by_detector(tx: DataFrame, labels: DataFrame, detectors: Mapping[s
 
 def with_involvement(accounts: DataFrame, tx: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``involved``: 1 for an account that sends or receives a transaction labelled as fraud."""
-    frauds = tx.join(labels.where("is_fraud = 1"), "tx_id", "left_semi")
+    labelled = labels.where("is_fraud = 1").select("tx_id")
+    frauds = sieve(tx, labelled, "tx_id").join(labelled, "tx_id", "left_semi")
     return with_membership(accounts, distinct_accounts(frauds), "account_id", "involved")
 
 

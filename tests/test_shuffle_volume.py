@@ -94,3 +94,10 @@ def test_payments_between_rings_are_found_without_shuffling_the_rest(spark, tx):
 def test_a_neighbourhood_shuffles_only_what_it_reaches(spark, tx):
     with shuffling_under(spark, BYSTANDERS):
         assert column(neighbourhood(tx, members(spark, A=1), 2), "account_id") == ["A", "B", "C"]
+
+
+def test_only_frauds_are_shuffled_to_find_who_is_involved(spark, tx):
+    labels = frame(spark, [{"tx_id": 1, "is_fraud": 1}, {"tx_id": 2, "is_fraud": 0}], schemas.LABEL)
+    with shuffling_under(spark, BYSTANDERS):
+        judged = with_involvement(members(spark, A=1, B=1, C=1), tx, labels)
+        assert as_dict(judged, "account_id", "involved") == {"A": 1, "B": 1, "C": 0}
