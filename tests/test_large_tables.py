@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from muletrace.graph import louvain
-from muletrace.operators import buckets
+from muletrace.operators import buckets, similarity
 from muletrace.operators.relational import skew_join
+from muletrace.plans.detection import Detection, Network
 from muletrace.sources.scratch import interim_scope, materialize, scratch_path
 from tests.support import column, shuffling_under
 
@@ -77,3 +78,15 @@ def test_a_sweep_over_bucketed_ties_finds_the_same_moves_without_shuffling_them(
     assert level.has_hubs
     with shuffling_under(spark, 3 * level.tie_count):
         assert checksum(louvain._next_sweep(level, moved).choices) == expected
+
+
+def test_the_summaries_of_a_large_network_shuffle_no_transactions(spark, tx, nodes, monkeypatch):
+    def summaries():
+        network = Network(tx, nodes)
+        sets = network.receiver_sets(Detection(network).rules.similarity).packed
+        return [checksum(table) for table in (network.degrees, network.community_flows, sets)]
+
+    expected = summaries()
+    monkeypatch.setattr(buckets, "WORTH_BUCKETING", 1)
+    with shuffling_under(spark, 8 * ROWS):
+        assert summaries() == expected
