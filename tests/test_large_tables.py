@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from muletrace.graph import louvain
 from muletrace.operators import buckets, similarity
+from muletrace.operators.cycles import search
 from muletrace.operators.relational import skew_join
 from muletrace.plans.detection import Detection, Network
+from muletrace.queries.runs import read_network
 from muletrace.sources.scratch import interim_scope, materialize, scratch_path
-from tests.support import column, shuffling_under
+from tests.support import assert_same_rows, column, pay, rows_of, shuffling_under, transactions
 
 ROWS = 60_000
 ACCOUNTS = 20_000
@@ -90,3 +92,29 @@ def test_the_summaries_of_a_large_network_shuffle_no_transactions(spark, tx, nod
     monkeypatch.setattr(buckets, "WORTH_BUCKETING", 1)
     with shuffling_under(spark, 8 * ROWS):
         assert summaries() == expected
+
+
+def test_receipts_and_payments_that_are_weeks_apart_are_not_shuffled(spark, tx, nodes):
+    slow = tx.withColumns(
+        {
+            "tx_id": F.expr("tx_id + 10"),
+            "step": F.expr("int(tx_id % 199 + tx_id % 2 * 500)"),
+            "tx_type": F.expr("IF(tx_id % 2 = 0, 'TRANSFER', 'CASH_OUT')"),
+            "name_orig": F.expr("IF(tx_id % 2 = 0, name_orig, concat('R', tx_id % 51))"),
+            "name_dest": F.expr("IF(tx_id % 2 = 0, concat('R', tx_id % 51), 'agent')"),
+        }
+    )
+    quick = transactions(spark, [pay("A", "B", 47), pay("B", "agent", 49, kind="CASH_OUT", left=0.0)])
+    run = Detection(Network(materialize(slow.unionByName(quick), "payments"), nodes))
+    assert run.network.relays.count() == 52
+    with shuffling_under(spark, 4 * ROWS):
+        assert column(run.draining_payments, "tx_id") == [2]
+        assert column(run.cashout_legs, "tx_id") == [1, 2]
+
+
+def test_a_search_by_account_numbers_finds_the_same_cycle_links(spark, awkward_data, monkeypatch):
+    network = read_network(spark, awkward_data)
+    expected = rows_of(Detection(network).cycle_links)
+    monkeypatch.setattr(search, "_WORTH_NUMBERING", 0)
+    assert expected
+    assert_same_rows(Detection(network).cycle_links, expected)
