@@ -1,5 +1,6 @@
 """Large tables are bucketed or left in place instead of shuffled, and give the same rows."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from muletrace.graph import louvain
 from muletrace.operators import buckets, similarity
+from muletrace.operators.accounts import edges
 from muletrace.operators.cycles import search
 from muletrace.operators.relational import skew_join
 from muletrace.plans.detection import Detection, Network
@@ -118,3 +120,11 @@ def test_a_search_by_account_numbers_finds_the_same_cycle_links(spark, awkward_d
     monkeypatch.setattr(search, "_WORTH_NUMBERING", 0)
     assert expected
     assert_same_rows(Detection(network).cycle_links, expected)
+
+
+def test_the_modularity_of_a_large_graph_shuffles_no_edges(spark, tx, nodes, monkeypatch):
+    judged = partial(louvain.modularity, edges(tx), nodes.toDF("node", "community"))
+    expected = judged().first()
+    monkeypatch.setattr(buckets, "WORTH_BUCKETING", 1)
+    with shuffling_under(spark, 4 * ROWS):
+        assert judged().first() == expected
