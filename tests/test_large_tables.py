@@ -1,20 +1,23 @@
 """Large tables are bucketed or left in place instead of shuffled, and give the same rows."""
 
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from muletrace.graph import louvain
+from muletrace.graph.betweenness import betweenness
 from muletrace.operators import buckets, similarity
 from muletrace.operators.accounts import edges
 from muletrace.operators.cycles import search
 from muletrace.operators.relational import skew_join
+from muletrace.plans import centrality
 from muletrace.plans.detection import Detection, Network
 from muletrace.queries.runs import read_network
 from muletrace.sources.scratch import interim_scope, materialize, scratch_path
-from tests.support import assert_same_rows, column, pay, rows_of, shuffling_under, transactions
+from tests.support import as_dict, assert_same_rows, column, graph, pay, rows_of, shuffling_under, transactions
 
 ROWS = 60_000
 ACCOUNTS = 20_000
@@ -128,3 +131,16 @@ def test_the_modularity_of_a_large_graph_shuffles_no_edges(spark, tx, nodes, mon
     monkeypatch.setattr(buckets, "WORTH_BUCKETING", 1)
     with shuffling_under(spark, 4 * ROWS):
         assert judged().first() == expected
+
+
+def test_the_flagged_subgraph_is_cut_out_once_for_all_measures(spark, tx, nodes, monkeypatch):
+    monkeypatch.setattr(Detection, "flagged", nodes)
+    run = Detection(Network(tx, nodes))
+    assert centrality._flagged_graph(run)[1].count() == ROWS
+    with shuffling_under(spark, ROWS):
+        assert checksum(centrality._flagged_graph(run)[1]) == checksum(edges(tx))
+
+
+def test_leaves_are_folded_alike_in_a_bucketed_graph(spark, as_if_large):
+    found = betweenness(*graph(spark, [*pairwise("ABCD"), ("E", "B"), ("A", "B")]))
+    assert as_dict(found, "node", "betweenness") == {"A": 0, "B": 4, "C": 3, "D": 0, "E": 0}
