@@ -9,6 +9,7 @@ from muletrace.functions.flags import all_present
 from muletrace.functions.money import money_sum
 from muletrace.functions.steps import step_date, step_datetime, step_hour, step_weekday
 from muletrace.operators.accounts import both_ends
+from muletrace.operators.buckets import bucket_count, replace_keys
 from muletrace.operators.relational import skew_join, with_membership
 from muletrace.sources.schemas import TRANSACTION
 
@@ -89,10 +90,9 @@ def reconcile(tx: DataFrame) -> DataFrame:
 
 def summarize_star(facts: DataFrame, accounts: DataFrame, types: DataFrame, dates: DataFrame) -> DataFrame:
     """Totals per date and type, reached from the facts through every one of their keys."""
-    resolved = facts.drop("date", "tx_type")
-    for end, score in (("name_orig", "sender_risk"), ("name_dest", "receiver_risk")):
-        scores = accounts.selectExpr(f"account_id AS {end}", f"risk_score AS {score}")
-        resolved = skew_join(resolved, scores, end)
+    narrow = facts.select("name_orig", "name_dest", "step", "type_key", "amount", "transfer_cashout_flag")
+    ends = ("name_orig", "sender_risk"), ("name_dest", "receiver_risk")
+    resolved = replace_keys(narrow, accounts.select("account_id", "risk_score"), *ends, buckets=bucket_count(facts))
     resolved = skew_join(resolved, dates.withColumnRenamed("date_key", "step"), "step")
     return (
         skew_join(resolved, types, "type_key")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from muletrace.graph import louvain
 from muletrace.graph.betweenness import betweenness
-from muletrace.operators import buckets, similarity
+from muletrace.operators import buckets, similarity, star
 from muletrace.operators.accounts import edges
 from muletrace.operators.cycles import search
 from muletrace.operators.relational import skew_join
@@ -144,3 +144,14 @@ def test_the_flagged_subgraph_is_cut_out_once_for_all_measures(spark, tx, nodes,
 def test_leaves_are_folded_alike_in_a_bucketed_graph(spark, as_if_large):
     found = betweenness(*graph(spark, [*pairwise("ABCD"), ("E", "B"), ("A", "B")]))
     assert as_dict(found, "node", "betweenness") == {"A": 0, "B": 4, "C": 3, "D": 0, "E": 0}
+
+
+def test_a_large_star_is_summarized_through_its_keys_without_shuffling_the_facts(spark, tx, nodes, monkeypatch):
+    facts = tx.selectExpr("*", "1 AS type_key", "0 AS transfer_cashout_flag")
+    accounts = nodes.where("account_id != 'C0'").selectExpr("account_id", "int(community_id) AS risk_score")
+    small = [F.broadcast(table) for table in (star.type_dimension(tx), star.date_dimension(spark, 24))]
+    expected = star.summarize_star(facts, accounts, *small).collect()
+    assert expected[0].tx_count == tx.where("'C0' NOT IN (name_orig, name_dest)").count()
+    monkeypatch.setattr(buckets, "WORTH_BUCKETING", 1)
+    with shuffling_under(spark, 4 * ROWS):
+        assert star.summarize_star(facts, accounts, *small).collect() == expected
