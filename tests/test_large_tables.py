@@ -14,10 +14,10 @@ from muletrace.operators.accounts import edges
 from muletrace.operators.cycles import search
 from muletrace.operators.relational import skew_join
 from muletrace.plans import centrality
-from muletrace.plans.detection import Detection, Network
+from muletrace.plans.detection import AsRunDetection, Detection, Network
 from muletrace.queries.runs import read_network
 from muletrace.sources.scratch import interim_scope, materialize, scratch_path
-from tests.support import as_dict, assert_same_rows, column, graph, pay, rows_of, shuffling_under, transactions
+from tests.support import as_dict, assert_same_rows, column, graph, pay, rows_of, shuffling_under, stated, transactions
 
 ROWS = 60_000
 ACCOUNTS = 20_000
@@ -155,3 +155,14 @@ def test_a_large_star_is_summarized_through_its_keys_without_shuffling_the_facts
     monkeypatch.setattr(buckets, "WORTH_BUCKETING", 1)
     with shuffling_under(spark, 4 * ROWS):
         assert star.summarize_star(facts, accounts, *small).collect() == expected
+
+
+def test_bucketed_sets_meet_on_rare_receivers_without_a_shuffle(spark, tx):
+    plain, bucketed = (similarity.receiver_sets(tx, buckets=count) for count in (0, 2))
+    expected = checksum(similarity.most_similar(plain, plain))
+    with shuffling_under(spark, ROWS):
+        assert checksum(similarity.most_similar(bucketed, bucketed)) == expected
+
+
+def test_a_bucketed_as_run_detection_returns_what_its_statement_says(spark, awkward_data, as_if_large):
+    assert_same_rows(AsRunDetection(read_network(spark, awkward_data)).accounts, stated(awkward_data, "detect_asrun"))
