@@ -10,10 +10,11 @@ from muletrace.functions.money import money_sum
 from muletrace.functions.steps import step_date, step_datetime, step_hour, step_weekday
 from muletrace.operators.accounts import both_ends
 from muletrace.operators.buckets import bucket_count, replace_keys
-from muletrace.operators.relational import skew_join, with_membership
+from muletrace.operators.relational import sieve, sieved_out, skew_join, with_membership
 from muletrace.sources.schemas import TRANSACTION
 
 OUTCOMES = ("null_field", "no_date", "exported")
+_FILE_ROWS = 10_000
 
 
 def is_complete() -> Column:
@@ -42,9 +43,23 @@ def dated_transactions(tx: DataFrame) -> DataFrame:
     return tx.where(is_exportable()).select(*TRANSACTION.names, step_date("step").alias("date"))
 
 
-def flagged_facts(tx: DataFrame, cashout_legs: DataFrame) -> DataFrame:
-    """``dated_transactions`` with a ``transfer_cashout_flag`` on those among ``cashout_legs``."""
-    return with_membership(dated_transactions(tx), cashout_legs, "tx_id", "transfer_cashout_flag")
+def fills_daily_files(tx: DataFrame) -> bool:
+    """Whether the partitions of ``tx`` hold enough rows per date, on average, for each to write its own files."""
+    places = dated_transactions(tx).select(F.spark_partition_id().alias("task"), "date")
+    return (places.groupBy("task", "date").count().agg(F.avg("count")).first()[0] or 0) >= _FILE_ROWS
+
+
+def flagged_facts(tx: DataFrame, cashout_legs: DataFrame, in_place: bool = False) -> DataFrame:
+    """``dated_transactions`` with a ``transfer_cashout_flag`` on those among ``cashout_legs``.
+
+    ``in_place`` moves only the few rows that may be flagged, and gathers them by date.
+    """
+    facts, flag = dated_transactions(tx), "transfer_cashout_flag"
+    if not in_place:
+        return with_membership(facts, cashout_legs, "tx_id", flag)
+    ids = cashout_legs.select("tx_id")
+    suspects = with_membership(sieve(facts, ids, "tx_id"), ids, "tx_id", flag).hint("rebalance", "date")
+    return sieved_out(facts, ids, "tx_id").withColumn(flag, F.lit(0)).unionByName(suspects)
 
 
 def with_type_keys(facts: DataFrame, types: DataFrame) -> DataFrame:

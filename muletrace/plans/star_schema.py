@@ -8,10 +8,12 @@ The ``community_id`` of an account in a suspicious ring refers to ``dim_ring``.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from muletrace.operators import star
+from muletrace.operators.buckets import bucket_count
 from muletrace.operators.rings import ranked_by_volume, ring_activity
 from muletrace.plans.detection import Detection, Network
 from muletrace.plans.findings import store_communities, store_findings
@@ -86,10 +88,14 @@ class StarSchema:
         """The fact table, with a folder per date, and the type dimension that its keys come from.
 
         Dates whose rows are already stored as they should be are not written again. Transactions with a null
-        field or without a date are quarantined, and their numbers logged.
+        field or without a date are quarantined, and their numbers logged. A large table is not shuffled by date
+        if its tasks can fill files of their own.
         """
         types, _ = concurrently(tx.sparkSession, lambda: self.write_types(tx), lambda: self._set_aside(tx))
-        return self.facts.replace_changed(star.with_type_keys(star.flagged_facts(tx, cashout_legs), types))
+        tasks = bucket_count(tx)
+        in_place = tasks > 0 and star.fills_daily_files(tx.coalesce(tasks))
+        facts = star.flagged_facts(tx.coalesce(tasks) if in_place else tx, cashout_legs, in_place)
+        return replace(self.facts, rebalance=not in_place).replace_changed(star.with_type_keys(facts, types))
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """Totals per date and type, from the written tables alone."""

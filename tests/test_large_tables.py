@@ -15,6 +15,7 @@ from muletrace.operators.cycles import search
 from muletrace.operators.relational import skew_join
 from muletrace.plans import centrality
 from muletrace.plans.detection import AsRunDetection, Detection, Network
+from muletrace.plans.star_schema import StarSchema
 from muletrace.queries.runs import read_network
 from muletrace.sources.scratch import interim_scope, materialize, scratch_path
 from tests.support import as_dict, assert_same_rows, column, graph, pay, rows_of, shuffling_under, stated, transactions
@@ -166,3 +167,13 @@ def test_bucketed_sets_meet_on_rare_receivers_without_a_shuffle(spark, tx):
 
 def test_a_bucketed_as_run_detection_returns_what_its_statement_says(spark, awkward_data, as_if_large):
     assert_same_rows(AsRunDetection(read_network(spark, awkward_data)).accounts, stated(awkward_data, "detect_asrun"))
+
+
+def test_facts_that_fill_daily_files_are_written_where_they_are(spark, tx, tmp_path, as_if_large, monkeypatch):
+    keyed, legs = star.with_type_keys, tx.where("tx_id % 1000 = 0")
+    monkeypatch.setattr(star, "with_type_keys", lambda facts, types: keyed(facts, F.broadcast(types)))
+    with shuffling_under(spark, ROWS):
+        written = StarSchema(str(tmp_path)).write_facts(tx, legs)
+    expected = keyed(star.flagged_facts(tx, legs), star.type_dimension(tx))
+    assert checksum(written) == checksum(expected.select(*written.columns))
+    assert not star.fills_daily_files(tx.withColumn("step", F.expr("int(1 + tx_id % 744)")))
