@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.operators.accounts import distinct_accounts
-from muletrace.operators.relational import sieve, with_membership
+from muletrace.operators.relational import sieve
 from muletrace.rules import MAX_SCORE
+from muletrace.sources.scratch import materialize
 
 
 def confusion_by_detector(tx: DataFrame, labels: DataFrame, detectors: Mapping[str, DataFrame]) -> DataFrame:
@@ -43,7 +44,9 @@ def with_involvement(accounts: DataFrame, tx: DataFrame, labels: DataFrame) -> D
     """Add ``involved``: 1 for an account that sends or receives a transaction labelled as fraud."""
     labelled = labels.where("is_fraud = 1").select("tx_id")
     frauds = sieve(tx, labelled, "tx_id").join(labelled, "tx_id", "left_semi")
-    return with_membership(accounts, distinct_accounts(frauds), "account_id", "involved")
+    involved = materialize(distinct_accounts(frauds).selectExpr("account_id", "1 AS involved"), "involved")
+    # No id is hot in a table of accounts, and a plain join leaves one that is stored by id where it is.
+    return accounts.join(involved, "account_id", "left").select(*accounts.columns, "involved").fillna(0, ["involved"])
 
 
 def threshold_sweep(scores: DataFrame, stride: int = 5) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from muletrace.graph import louvain
 from muletrace.graph.betweenness import betweenness
+from muletrace.models.evaluation import with_involvement
 from muletrace.operators import buckets, similarity, star
 from muletrace.operators.accounts import edges
 from muletrace.operators.cycles import search
@@ -177,3 +178,11 @@ def test_facts_that_fill_daily_files_are_written_where_they_are(spark, tx, tmp_p
     expected = keyed(star.flagged_facts(tx, legs), star.type_dimension(tx))
     assert checksum(written) == checksum(expected.select(*written.columns))
     assert not star.fills_daily_files(tx.withColumn("step", F.expr("int(1 + tx_id % 744)")))
+
+
+def test_bucketed_accounts_stay_in_place_to_learn_who_is_involved(spark, tx, nodes):
+    accounts = buckets.stored_by(nodes, "accounts", "account_id", 2)
+    labels, fraud = spark.range(1).selectExpr("id AS tx_id", "1 AS is_fraud"), tx.where("tx_id = 0").first()
+    with shuffling_under(spark, ACCOUNTS):
+        judged = as_dict(with_involvement(accounts, tx, labels), "account_id", "involved")
+    assert judged == {f"C{n}": int(f"C{n}" in (fraud.name_orig, fraud.name_dest)) for n in range(ACCOUNTS)}
