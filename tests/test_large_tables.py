@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from muletrace.graph import louvain
 from muletrace.graph.betweenness import betweenness
 from muletrace.models.evaluation import with_involvement
-from muletrace.operators import buckets, similarity, star
+from muletrace.operators import buckets, communities, similarity, star
 from muletrace.operators.accounts import edges
 from muletrace.operators.cycles import search
 from muletrace.operators.relational import skew_join
@@ -186,3 +186,12 @@ def test_bucketed_accounts_stay_in_place_to_learn_who_is_involved(spark, tx, nod
     with shuffling_under(spark, ACCOUNTS):
         judged = as_dict(with_involvement(accounts, tx, labels), "account_id", "involved")
     assert judged == {f"C{n}": int(f"C{n}" in (fraud.name_orig, fraud.name_dest)) for n in range(ACCOUNTS)}
+
+
+def test_community_statistics_reach_bucketed_accounts_without_shuffling_them(spark, tx, nodes):
+    accounts = buckets.stored_by(nodes.select("account_id"), "accounts", "account_id", 2)
+    statistics = materialize(communities.community_statistics(communities.community_flows(tx, nodes)), "statistics")
+    described = partial(communities.with_community_statistics, accounts, nodes.where("community_id > 0"), statistics)
+    expected = checksum(described())
+    with shuffling_under(spark, ACCOUNTS):
+        assert checksum(described(buckets=2)) == expected
