@@ -23,7 +23,7 @@ def account_cases(tx: DataFrame, scores: DataFrame, cashout_legs: DataFrame, cou
     seen_once = both_ends(tx).where("sent OR name_orig != name_dest")
     dealings = seen_once.join(F.broadcast(few_cases), "account_id")
     others = scores.selectExpr("account_id AS counterparty", "risk_score AS counterparty_score")
-    dealings = skew_join(dealings, others, "counterparty")
+    dealings = skew_join(dealings, sieve(others, dealings.select("counterparty"), "counterparty"), "counterparty")
     return with_membership(dealings, cashout_legs, "tx_id", "transfer_cashout_flag").selectExpr(
         "account_id",
         "tx_id",

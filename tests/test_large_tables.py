@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from muletrace.graph import louvain
 from muletrace.graph.betweenness import betweenness
 from muletrace.models.evaluation import with_involvement
-from muletrace.operators import buckets, communities, similarity, star
+from muletrace.operators import buckets, cases, communities, similarity, star
 from muletrace.operators.accounts import edges
 from muletrace.operators.cycles import search
 from muletrace.operators.relational import skew_join
@@ -18,6 +18,7 @@ from muletrace.plans import centrality
 from muletrace.plans.detection import AsRunDetection, Detection, Network
 from muletrace.plans.star_schema import StarSchema
 from muletrace.queries.runs import read_network
+from muletrace.rules import FLAGS
 from muletrace.sources.scratch import interim_scope, materialize, scratch_path
 from tests.support import as_dict, assert_same_rows, column, graph, pay, rows_of, shuffling_under, stated, transactions
 
@@ -195,3 +196,11 @@ def test_community_statistics_reach_bucketed_accounts_without_shuffling_them(spa
     expected = checksum(described())
     with shuffling_under(spark, ACCOUNTS):
         assert checksum(described(buckets=2)) == expected
+
+
+def test_a_case_study_shuffles_only_the_scores_of_counterparties(spark, tx, nodes):
+    scores = nodes.selectExpr("*", *(f"0 AS {flag}" for flag in FLAGS), "IF(account_id = 'C5', 50, 1) AS risk_score")
+    expected = dict.fromkeys(column(tx.where("'C5' IN (name_orig, name_dest)"), "tx_id"), 1)
+    with shuffling_under(spark, ACCOUNTS):
+        study = cases.account_cases(tx, scores, tx.where("tx_id = 5"), count=1)
+        assert as_dict(study, "tx_id", "counterparty_score") == expected
