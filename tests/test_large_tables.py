@@ -204,3 +204,10 @@ def test_a_case_study_shuffles_only_the_scores_of_counterparties(spark, tx, node
     with shuffling_under(spark, ACCOUNTS):
         study = cases.account_cases(tx, scores, tx.where("tx_id = 5"), count=1)
         assert as_dict(study, "tx_id", "counterparty_score") == expected
+
+
+def test_a_bucketed_run_gives_the_stated_scores_stored_by_account(spark, awkward_data, as_if_large):
+    scores = Detection(read_network(spark, awkward_data)).scores
+    with shuffling_under(spark, 1):
+        assert_same_rows(scores.dropDuplicates(["account_id"]), stated(awkward_data, "risk_score"))
+    assert scores.count() == len(stated(awkward_data, "risk_score"))
